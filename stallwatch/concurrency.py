@@ -1,0 +1,24 @@
+"""Running independent Spark actions side by side, so that a small one does not idle the cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The results of ``actions`` in order. If any fails, its error is raised once all have ended.
+
+    Each action keeps the caller's job group, scheduler pool and scratch scope.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inherit(copy_context().run), action) for action in actions]
+    return [future.result() for future in running]

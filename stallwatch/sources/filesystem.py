@@ -1,0 +1,37 @@
+"""The few file-system questions that jobs ask, answered by whichever store Spark itself uses."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below ``folder``, which may be a local path or any URI that Spark can read."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    store, location = resolve(spark, path)
+    return store.exists(location)
+
+
+def require(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Raise ``FileNotFoundError`` naming every one of ``paths`` that is absent."""
+    missing = [path for path in paths if not exists(spark, path)]
+    if missing:
+        raise FileNotFoundError(f"Input not found: {', '.join(missing)}")
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern, in name order."""
+    store, location = resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in store.globStatus(location) or [])

@@ -1,0 +1,91 @@
+"""Intermediate tables, kept in the cluster's shared checkpoint folder.
+
+A table that several passes read is written once as Parquet instead of being cached. It then
+survives the loss of any executor, every pass sees the very same values and reads only the columns
+it needs, and Spark knows its true size when it chooses how to join it.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from stallwatch.sources import filesystem
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(_application_folder(spark, f"file://{tempfile.gettempdir()}"))
+    return context.getCheckpointDir()
+
+
+@cache
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder of this application's own below ``parent``, to be removed when it ends."""
+    folder = filesystem.join(parent, f"stallwatch-{uuid.uuid4().hex}")
+    store, location = filesystem.resolve(spark, folder)
+    store.mkdirs(location)
+    store.deleteOnExit(location)
+    return folder
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder that lasts until the scope or the application ends."""
+    parent = _scope.get() or _application_folder(spark, shared_folder(spark))
+    return filesystem.join(parent, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
+    """Where the output ``name`` goes: below ``folder``, or to a scratch path without one."""
+    return filesystem.join(folder, name) if folder else scratch_path(spark, name)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the intermediate tables that were made inside it."""
+    folder = scratch_path(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        store, location = filesystem.resolve(spark, folder)
+        store.delete(location, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, and return them as a table with no lineage behind it."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of Python rows, such as model parameters, as a table of known size.
+
+    Going through Arrow makes it a local relation, which needs no Python worker to be read.
+    """
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
