@@ -9,7 +9,7 @@ from stallwatch.exploration.items import summarize_item_months
 from stallwatch.exploration.loyalty import rate_repeat_buying
 from stallwatch.functions import fields, tie_key, weighted_sum
 from stallwatch.operators.ordering import top_k
-from stallwatch.operators.scaling import fit_plain_scales
+from stallwatch.operators.scaling import fit_scales
 from stallwatch.sources.marketplace import Marketplace
 from stallwatch.sources.workspace import materialize
 
@@ -32,7 +32,7 @@ def with_exploratory_score(months: DataFrame) -> DataFrame:
     stored = materialize(months)
     scaled = {
         f"{name}_scaled": scale.z_score(name, flip=name in LOWER_IS_BETTER)
-        for name, scale in fit_plain_scales(stored, list(WEIGHTS)).items()
+        for name, scale in fit_scales(stored, list(WEIGHTS), impute=False).items()
     }
     score = weighted_sum({f"{name}_scaled": weight for name, weight in WEIGHTS.items()})
     return stored.selectExpr("*", *fields(**scaled, health_score=score))

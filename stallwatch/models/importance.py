@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions import clip, fields
-from stallwatch.operators.scaling import fit_imputing_scales
+from stallwatch.operators.scaling import fit_scales
 from stallwatch.plans.panel import PANEL_KEY
 from stallwatch.sources.schemas import ddl
 from stallwatch.sources.workspace import materialize, small_frame
@@ -48,7 +48,7 @@ class HealthForest:
 
     def __init__(self, scored: DataFrame, settings: ForestSettings = ForestSettings()) -> None:
         stored = materialize(scored.select(*PANEL_KEY, "health_score", *FOREST_FEATURES))
-        scales = fit_imputing_scales(stored, FOREST_FEATURES)
+        scales = fit_scales(stored, FOREST_FEATURES)
         filled = stored.selectExpr(
             *PANEL_KEY,
             "health_score",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions import fields, first_match, lookup, measures
 from stallwatch.operators.kmeans import KMeansSettings, fit_kmeans
 from stallwatch.operators.quantiles import exact_median
-from stallwatch.operators.scaling import fit_imputing_scales
+from stallwatch.operators.scaling import fit_scales
 from stallwatch.plans.snapshot import latest_snapshot, with_playbook
 from stallwatch.policy import PLAYBOOK, Playbook
 from stallwatch.sources.workspace import materialize, small_frame
@@ -69,7 +69,7 @@ def segment_sellers(
 def with_cluster_features(snapshot: DataFrame) -> DataFrame:
     """Store the snapshot, and add each feature, median-filled and standardised over sellers."""
     stored = materialize(snapshot)
-    scales = fit_imputing_scales(stored, CLUSTER_FEATURES)
+    scales = fit_scales(stored, CLUSTER_FEATURES)
     features = {f"{name}_std": scale.z_score(name) for name, scale in scales.items()}
     return stored.selectExpr("*", *fields(**features))
 

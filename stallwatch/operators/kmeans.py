@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from stallwatch.functions import fields, literal, measures
+from stallwatch.functions import fields, literal, measures, number_array
 from stallwatch.operators import kmeans_tasks
 
 Start = tuple[int, int]

@@ -27,8 +27,11 @@ def numeric_profile(values: DataFrame, variables: Sequence[str], weight: str = "
     return describe(padded, ["variable"], "value", QUARTILES, "weight").selectExpr(
         "variable",
         "value_count",
-        "mean_value",
-        *fields(std_dev="CASE WHEN value_count > 1 THEN sqrt(scatter / (value_count - 1)) END"),
+        *fields(
+            # The mean of a centred variable is 0, whatever rounding leaves of it.
+            mean_value="if(abs(mean_value) <= 1e-12, 0D, mean_value)",
+            std_dev="CASE WHEN value_count > 1 THEN sqrt(scatter / (value_count - 1)) END",
+        ),
         "min_value",
         *QUARTILES,
         "max_value",

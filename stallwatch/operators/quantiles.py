@@ -7,9 +7,12 @@ task. These operators never do, so one group may hold the whole table.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from itertools import accumulate, groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from stallwatch.functions import fields, finite_or_null, literal, measures, number_array, over
 
@@ -19,6 +22,9 @@ _STEPS = 4096
 _BUCKET = f"coalesce(bigint(sign(_value) * floor(log1p(abs(_value)) * {_STEPS})), 0)"
 _BUCKET_EDGE = f"(sign(_bucket) * expm1(abs(_bucket) / {_STEPS}))"
 
+_BRACKET_ACCURACY = 2000
+MAX_COLLECTED_TALLIES = 50_000
+
 
 def describe(
     rows: DataFrame,
@@ -122,6 +128,52 @@ def _interpolated(position: str) -> str:
     return f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))"
 
 
+def median_bracket(value: str) -> str:
+    """Aggregate: two values that are close in rank and sure to have the median between them.
+
+    It can ride along with any other aggregation. Pass the results to ``medians_in_brackets``.
+    """
+    margin = 2 / _BRACKET_ACCURACY
+    ends = f"percentile_approx({value}, array({0.5 - margin}, {0.5 + margin}), {_BRACKET_ACCURACY})"
+    return f"struct({ends}[0] AS low, {ends}[1] AS high, count({value}) AS size)"
+
+
+def medians_in_brackets(
+    rows: DataFrame, series: str, value: str, brackets: Mapping[int, Row]
+) -> dict[int, float]:
+    """The exact median of each numbered series that has an entry in ``brackets``.
+
+    Moving the values outside a bracket to its nearer end leaves the median where it is, and leaves
+    few distinct values. If there are provably at most ``MAX_COLLECTED_TALLIES`` of those, counting
+    them settles it in one short pass. Otherwise the search stays distributed.
+    """
+    medians = {number: ends.low for number, ends in brackets.items() if ends.low == ends.high}
+    unsettled = {number: ends for number, ends in brackets.items() if number not in medians}
+    if not unsettled:
+        return medians
+
+    def end(name: str) -> str:
+        ends = (unsettled[i][name] if i in unsettled else 0.0 for i in range(max(unsettled) + 1))
+        return f"{number_array(ends, 'double')}[{series}]"
+
+    narrowed = rows.where(
+        f"{value} IS NOT NULL AND {series} IN ({', '.join(map(str, unsettled))})"
+    ).selectExpr(series, *fields(_value=f"least(greatest({value}, {end('low')}), {end('high')})"))
+
+    # Each end is asked for two sketch errors from the middle and may be one more off.
+    most_tallies = sum(6 * ends.size / _BRACKET_ACCURACY + 4 for ends in unsettled.values())
+    if most_tallies > MAX_COLLECTED_TALLIES:
+        return medians | dict(exact_median(narrowed, [series], "_value", "median").collect())
+
+    tallies = sorted(narrowed.groupBy(series, "_value").count().collect())
+    for number, group in groupby(tallies, key=itemgetter(0)):
+        _, values, counts = zip(*group, strict=True)
+        through = list(accumulate(counts))
+        middle = ((through[-1] - 1) // 2, through[-1] // 2)
+        medians[number] = sum(values[bisect_right(through, place)] for place in middle) / 2
+    return medians
+
+
 def approximate_quantiles(
     rows: DataFrame,
     by: Sequence[str],

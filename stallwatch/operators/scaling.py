@@ -6,13 +6,14 @@ here need the exact median and the population deviation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from stallwatch.functions import fields, finite_or_null, literal, measures, stacked
-from stallwatch.operators.quantiles import describe
+from stallwatch.functions import fields, finite_or_null, literal, measures
+from stallwatch.operators.quantiles import median_bracket, medians_in_brackets
 
 # A deviation this small next to the mean is floating-point noise on a constant column.
 _NOISE = 1e-13
@@ -22,9 +23,11 @@ _NOISE = 1e-13
 class Scale:
     """How one column is standardised. Without a ``fill``, missing values stay missing."""
 
-    mean: float = 0.0
-    deviation: float = 0.0
-    fill: float | None = None
+    row_count: int
+    missing_count: int
+    fill: float | None
+    mean: float
+    deviation: float
 
     def filled(self, column: str) -> str:
         """SQL for the column with its missing values replaced."""
@@ -41,56 +44,68 @@ def z_score(value: str, mean: str, deviation: str, flip: bool = False) -> str:
     return f"if({deviation} > 0, {distance} / {deviation}, 0 * abs({distance}))"
 
 
-def scaling_statistics(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and column, which is named in ``metric``.
+def fit_scales(
+    rows: DataFrame, columns: Sequence[str], *, impute: bool = True, every_fill: bool = False
+) -> dict[str, Scale]:
+    """The scale of each column over all of ``rows``, which should be a stored table.
 
-    ``fill_value`` is the median of the finite values, or 0 if there are none. ``mean_value`` and
-    ``std_dev`` are those of the filled column; they follow from the unfilled moments without
-    another pass.
+    Args:
+        impute: Give a missing value the column's median, or 0 if it has none, before taking the
+            mean and deviation. Otherwise missing values are ignored, and stay missing.
+        every_fill: Find the median even of columns that have no gap to fill.
     """
-    values = rows.selectExpr(*by, stacked({name: name for name in columns}, "metric", "value"))
-    return (
-        describe(values, [*by, "metric"], "value", {"median": 0.5})
-        .selectExpr(
-            "*",
-            *fields(
-                row_count="value_count + missing_count",
-                fill_value="coalesce(median, 0D)",
-                _gap="coalesce(median - mean_value, 0D)",
-                _mean="coalesce(mean_value, 0D) + _gap * missing_count / row_count",
-                _between="_gap * _gap * value_count * missing_count / row_count",
-                _deviation="sqrt((coalesce(scatter, 0D) + _between) / row_count)",
-            ),
-        )
-        .selectExpr(
-            *by,
-            "metric",
-            "row_count",
-            "missing_count",
-            "fill_value",
-            *fields(mean_value="_mean", std_dev=_without_noise("_deviation", "_mean")),
+    [scales] = fit_pool_scales(rows, columns, "0", 1, impute=impute, every_fill=every_fill)
+    return scales
+
+
+def fit_pool_scales(
+    rows: DataFrame,
+    columns: Sequence[str],
+    pool: str,
+    pool_count: int,
+    *,
+    impute: bool = True,
+    every_fill: bool = False,
+) -> list[dict[str, Scale]]:
+    """``fit_scales`` for each of a few pools of rows, which ``pool`` numbers from 0."""
+    width = len(columns)
+    values = rows.selectExpr(
+        *fields(_pool=pool),
+        f"posexplode(array({', '.join(map(finite_or_null, columns))})) AS (_column, value)",
+    ).selectExpr(*fields(series=f"int(_pool * {width} + _column)"), "value")
+    summaries = values.groupBy("series").agg(
+        *measures(
+            rows="count(*)",
+            present="count(value)",
+            mean="coalesce(avg(value), 0D)",
+            variance="coalesce(var_pop(value), 0D)",
+            bracket=median_bracket("value") if impute else "NULL",
         )
     )
-
-
-def fit_imputing_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
-    """Scales that give a missing value the column's median before standardising."""
-    fitted = {
-        row.metric: Scale(row.mean_value, row.std_dev, row.fill_value)
-        for row in scaling_statistics(rows, columns).collect()
+    found = {row.series: row for row in summaries.collect()}
+    brackets = {
+        series: row.bracket
+        for series, row in found.items()
+        if impute and row.present and (every_fill or row.present < row.rows)
     }
-    return {name: fitted.get(name, Scale(fill=0.0)) for name in columns}
-
-
-def fit_plain_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
-    """Scales over the values that are present, which leave missing ones missing."""
-    moments = {}
-    for name in columns:
-        mean, deviation = (f"coalesce({f}({finite_or_null(name)}), 0D)" for f in ("avg", "stddev_pop"))
-        moments[name] = f"array({mean}, {_without_noise(deviation, mean)})"
-    [row] = rows.agg(*measures(**moments)).collect()
-    return {name: Scale(*row[name]) for name in columns}
-
-
-def _without_noise(deviation: str, mean: str) -> str:
-    return f"if({deviation} > {literal(_NOISE)} * abs({mean}), {deviation}, 0D)"
+    medians = medians_in_brackets(values, "series", "value", brackets)
+
+    def scale(series: int) -> Scale:
+        row = found.get(series, Row(rows=0, present=0, mean=0.0, variance=0.0))
+        return _scale(row, fill=0.0 if impute and not row.present else medians.get(series))
+
+    return [
+        {name: scale(p * width + i) for i, name in enumerate(columns)} for p in range(pool_count)
+    ]
+
+
+def _scale(summary: Row, fill: float | None) -> Scale:
+    """The moments of the filled column follow from those of the values that are present."""
+    missing = summary.rows - summary.present
+    mean, variance = summary.mean, summary.variance
+    if missing and fill is not None:
+        share, gap = missing / summary.rows, fill - mean
+        mean += share * gap
+        variance = (1 - share) * (variance + share * gap * gap)
+    deviation = math.sqrt(variance)
+    return Scale(summary.rows, missing, fill, mean, deviation if deviation > _NOISE * abs(mean) else 0.0)

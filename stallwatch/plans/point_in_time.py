@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stallwatch.functions import fields, finite_or_null, number_array
 from stallwatch.operators.ranking import percentile, with_pooled_rank_sum
-from stallwatch.operators.scaling import scaling_statistics, z_score
+from stallwatch.operators.scaling import fit_pool_scales, z_score
 from stallwatch.plans.panel import PANEL_KEY
 from stallwatch.plans.scores import health_band, with_composites
 from stallwatch.policy import SCORECARD, Scorecard
@@ -43,18 +43,17 @@ def score_point_in_time(panel: DataFrame, scorecard: Scorecard = SCORECARD) -> D
 
 def _pool_z_scores(pooled: DataFrame, pool_count: int, scorecard: Scorecard) -> dict[str, str]:
     """SQL for each metric's z-score under the statistics of the row's ``pool``."""
-    rows = scaling_statistics(pooled, scorecard.metrics, by=["pool"]).collect()
-    statistics = {(row.metric, row.pool): row.asDict() for row in rows}
+    pools = fit_pool_scales(pooled, scorecard.metrics, "pool", pool_count)
 
-    def of_pool(metric: str, name: str) -> str:
-        values = (statistics.get((metric, p), {}).get(name, 0.0) for p in range(pool_count))
+    def of_pool(metric: str, figure: str) -> str:
+        values = (getattr(scales[metric], figure) or 0.0 for scales in pools)
         return f"{number_array(values, 'double')}[pool]"
 
     return {
         metric: z_score(
-            f"coalesce({finite_or_null(metric)}, {of_pool(metric, 'fill_value')})",
-            of_pool(metric, "mean_value"),
-            of_pool(metric, "std_dev"),
+            f"coalesce({finite_or_null(metric)}, {of_pool(metric, 'fill')})",
+            of_pool(metric, "mean"),
+            of_pool(metric, "deviation"),
             flip=metric in scorecard.lower_is_better,
         )
         for metric in scorecard.metrics

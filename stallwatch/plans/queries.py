@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.operators.scaling import scaling_statistics
 from stallwatch.plans.facts import (
     ROLLUP_FIELDS,
     SALE_KEY,
@@ -29,6 +28,7 @@ from stallwatch.plans.point_in_time import score_point_in_time
 from stallwatch.plans.scores import (
     DELTAS,
     SCORES,
+    report_scales,
     score_panel,
     score_panel_approximately,
     standardize_panel,
@@ -111,7 +111,7 @@ def scoring_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill value, mean and deviation by which each scored metric is standardised."""
-    return scaling_statistics(scoring_metrics(spark, data_dir), SCORECARD.metrics)
+    return report_scales(scoring_metrics(spark, data_dir))
 
 
 def metric_zscores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ belongs after scoring and never before it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 
@@ -18,10 +19,10 @@ from stallwatch.functions import (
     weighted_sum,
 )
 from stallwatch.operators.ranking import percentile, with_approximate_percentiles, with_rank_sums
-from stallwatch.operators.scaling import fit_imputing_scales
+from stallwatch.operators.scaling import fit_scales
 from stallwatch.plans.panel import PANEL_KEY, SELLER_HISTORY
 from stallwatch.policy import COMPONENTS, COMPOSITES, NO_DECLINE, SCORECARD, Scorecard
-from stallwatch.sources.workspace import materialize
+from stallwatch.sources.workspace import materialize, small_frame
 
 SCORES = tuple(f"{name}_score" for name in COMPOSITES)
 DELTAS = tuple(f"{score}_delta" for score in SCORES)
@@ -74,11 +75,22 @@ def standardize_panel(panel: DataFrame, scorecard: Scorecard = SCORECARD) -> Dat
     stored = materialize(panel)
     z_scores = {
         metric: scale.z_score(metric, flip=metric in scorecard.lower_is_better)
-        for metric, scale in fit_imputing_scales(stored, scorecard.metrics).items()
+        for metric, scale in fit_scales(stored, scorecard.metrics).items()
     }
     return with_composites(stored, z_scores, scorecard)
 
 
+def report_scales(panel: DataFrame, scorecard: Scorecard = SCORECARD) -> DataFrame:
+    """One row per metric, with the figures by which ``standardize_panel`` fills and scales it."""
+    scales = fit_scales(materialize(panel.select(*scorecard.metrics)), scorecard.metrics, every_fill=True)
+    return small_frame(
+        panel.sparkSession,
+        [(metric, *astuple(scale)) for metric, scale in scales.items() if scale.row_count],
+        "metric string, row_count bigint, missing_count bigint,"
+        " fill_value double, mean_value double, std_dev double",
+    )
+
+
 def with_composites(rows: DataFrame, z_scores: Mapping[str, str], scorecard: Scorecard) -> DataFrame:
     """Add each metric's given z-score, and weigh those into the components and health."""
 
