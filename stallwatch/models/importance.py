@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,56 +44,67 @@ class ForestSettings:
 
 
 class HealthForest:
-    """A forest that predicts ``health_score`` from raw metrics, trained on every seller-month."""
+    """A forest that predicts ``health_score`` from raw metrics, trained on every given row.
+
+    Attributes:
+        training: The stored rows that it was trained on.
+    """
 
     def __init__(self, scored: DataFrame, settings: ForestSettings = ForestSettings()) -> None:
-        stored = materialize(scored.select(*PANEL_KEY, "health_score", *FOREST_FEATURES))
-        scales = fit_scales(stored, FOREST_FEATURES)
-        filled = stored.selectExpr(
-            *PANEL_KEY,
-            "health_score",
-            *fields(**{name: scale.filled(name) for name, scale in scales.items()}),
-        )
-        assembler = VectorAssembler(inputCols=list(FOREST_FEATURES), outputCol="features")
-        self._examples = assembler.transform(filled)
-
-        # Bootstrap draws follow a row's place in its partition. Fixing that place makes the forest
-        # the same on every run, also when a lost partition is recomputed.
-        tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        placed = filled.repartition(tasks, *PANEL_KEY).sortWithinPartitions(*PANEL_KEY)
-        self.model = RandomForestRegressor(
-            labelCol="health_score",
-            numTrees=settings.trees,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            featureSubsetStrategy="all",
-            seed=settings.seed,
-        ).fit(assembler.transform(placed))
+        self.training = materialize(scored.select(*PANEL_KEY, "health_score", *FOREST_FEATURES))
+        self._scales = fit_scales(self.training, FOREST_FEATURES, every_fill=True)
+        self._model = None
+        if any(scale.row_count for scale in self._scales.values()):
+            self._model = RandomForestRegressor(
+                labelCol="health_score",
+                numTrees=settings.trees,
+                minInstancesPerNode=settings.min_leaf_rows,
+                maxDepth=settings.max_depth,
+                maxBins=settings.max_bins,
+                featureSubsetStrategy="all",
+                seed=settings.seed,
+            ).fit(self._with_features(_in_fixed_order(self.training)))
 
     def importance(self) -> DataFrame:
         """Each feature's share of the reduction in squared error, and its rank."""
-        shares = dict(zip(FOREST_FEATURES, self.model.featureImportances.toArray(), strict=True))
+        shares = dict.fromkeys(FOREST_FEATURES, 0.0)
+        if self._model:
+            shares.update(zip(FOREST_FEATURES, self._model.featureImportances.toArray(), strict=True))
         ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
         return small_frame(
-            self._examples.sparkSession,
+            self.training.sparkSession,
             [(feature, shares[feature], rank) for rank, feature in enumerate(ranked, start=1)],
             ddl(IMPORTANCE_COLUMNS),
         )
 
-    def predictions(self) -> DataFrame:
-        """The forest's score for each seller-month it was trained on, and what it misses by."""
-        [extremes] = self._examples.agg(F.min("health_score"), F.max("health_score")).collect()
-        return self.model.transform(self._examples).selectExpr(
+    def predict(self, scored: DataFrame) -> DataFrame:
+        """The forest's score for each seller-month, and by how much the true one exceeds it."""
+        if self._model:
+            # Rounding alone can push a mean of leaves just outside the scores that it came from.
+            [seen] = self.training.agg(F.min("health_score"), F.max("health_score")).collect()
+            rows, score = self._model.transform(self._with_features(scored)), clip("prediction", *seen)
+        else:
+            rows, score = scored, "double(NULL)"
+        return rows.selectExpr(
             *PANEL_KEY,
             "health_score",
-            *fields(
-                # A mean of leaves can leave the range of the scores by rounding alone.
-                predicted_score=clip("prediction", *extremes),
-                residual="health_score - predicted_score",
-            ),
+            *fields(predicted_score=score, residual="health_score - predicted_score"),
         )
 
+    def _with_features(self, scored: DataFrame) -> DataFrame:
+        filled = ", ".join(scale.filled(name) for name, scale in self._scales.items())
+        return scored.withColumn("features", array_to_vector(F.expr(f"array({filled})")))
+
+
+def _in_fixed_order(months: DataFrame) -> DataFrame:
+    """Give each row a fixed place in a fixed partition.
+
+    Bootstrap draws follow that place, so the forest is then the same on every run, also when a lost
+    partition is recomputed.
+    """
+    tasks = int(months.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return months.repartition(tasks, *PANEL_KEY).sortWithinPartitions(*PANEL_KEY)
+
 
 def strongest_drivers(importance: DataFrame, count: int = 8) -> DataFrame:
     """The ``count`` most important features, with their importance unchanged."""

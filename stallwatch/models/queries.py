@@ -74,7 +74,8 @@ def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_health_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the forest behind the ranking reproduces each seller-month's score."""
-    return HealthForest(score_health(scoring_metrics(spark, data_dir))).predictions()
+    forest = HealthForest(score_health(scoring_metrics(spark, data_dir)))
+    return forest.predict(forest.training)
 
 
 def top_category_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ def totals_with_mode(
     label: str,
     default: str,
     votes: str = "count(*)",
+    gather_by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group, with ``totals`` and the most frequent non-null ``label``.
 
@@ -26,16 +27,15 @@ def totals_with_mode(
     Args:
         totals: Aggregates that add up over the labels of a group, such as sums and counts.
         votes: The aggregate that counts a label's votes.
+        gather_by: Some of ``by`` to partition the counted votes by, if the next step needs that.
     """
+    counted = rows.groupBy(*by, label).agg(*measures(_votes=votes, **totals))
+    if gather_by:
+        counted = counted.repartition(*gather_by)
     winner = f"min(if({label} IS NOT NULL, struct(-_votes, {label} AS label), NULL)).label"
-    return (
-        rows.groupBy(*by, label)
-        .agg(*measures(_votes=votes, **totals))
-        .groupBy(*by)
-        .agg(
-            *measures(
-                **{name: f"sum({name})" for name in totals},
-                **{label: f"coalesce({winner}, {literal(default)})"},
-            )
+    return counted.groupBy(*by).agg(
+        *measures(
+            **{name: f"sum({name})" for name in totals},
+            **{label: f"coalesce({winner}, {literal(default)})"},
         )
     )

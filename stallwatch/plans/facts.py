@@ -73,14 +73,15 @@ def build_sales(
 ) -> DataFrame:
     """Each seller's part of each dated order, with the order's times and delivery measures.
 
-    The flags leave out the joins whose columns a caller does not need.
+    The flags leave out the joins whose columns a caller does not need. The join by account sits
+    between the two joins by order: adaptive execution splits a hot key only in a join that has a
+    shuffle of its own on both sides.
     """
     orders = dated_orders(market.orders)
-    if buyers:
-        orders = with_buyers(orders, market.accounts)
-    # The joins by order come last and next to each other, so they share one shuffle of the orders.
     if reviews:
         orders = orders.join(roll_up_reviews(market.reviews), "order_id", "left")
+    if buyers:
+        orders = with_buyers(orders, market.accounts)
     lines = roll_up_lines_with_category(market) if categories else roll_up_lines(market.items)
     return lines.join(orders, "order_id")
 

@@ -148,8 +148,15 @@ def summarize_months(sales: DataFrame) -> DataFrame:
         metrics |= _BUYER_METRICS
 
     if category:
-        votes = totals["order_count"]
-        months = totals_with_mode(sales, PANEL_KEY, totals, "primary_category", UNKNOWN, votes)
+        months = totals_with_mode(
+            sales,
+            PANEL_KEY,
+            totals,
+            "primary_category",
+            UNKNOWN,
+            votes=totals["order_count"],
+            gather_by=["seller_id"],
+        )
     else:
         months = sales.groupBy(*PANEL_KEY).agg(*measures(**totals))
     return months.selectExpr(

@@ -27,3 +27,22 @@ def build_session(
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     conf = SparkConf().setAppName(app_name).setAll(list(merged.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def local_settings(cores: int, memory_gb: int) -> dict[str, str]:
+    """Settings for ``build_session`` on a single machine, with the JVM tuned for throughput."""
+    jvm_options = (
+        "-XX:+IgnoreUnrecognizedVMOptions",
+        "-XX:+UseParallelGC",
+        "-XX:+UseTransparentHugePages",
+        f"-Xms{memory_gb * 512}m",
+        # Room for generated classes, so that loading them never forces a full collection.
+        "-XX:MetaspaceSize=512m",
+        "-XX:ReservedCodeCacheSize=512m",
+    )
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": f"{memory_gb}g",
+        "spark.driver.extraJavaOptions": " ".join(jvm_options),
+    }
