@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import clip, fields, measures, month_text, stacked
+from stallwatch.operators.joins import find_hot_keys, look_up, salted_join
 from stallwatch.operators.stacking import union_all
 from stallwatch.plans.facts import HAS_SALE_KEY, SALE_KEY
 from stallwatch.plans.orders import RAW_REVIEW_SCORE, measure_orders, with_buyers
@@ -24,16 +25,28 @@ _STARS = clip(RAW_REVIEW_SCORE, *REVIEW_SCALE)
 # A line of an order without reviews still makes one item row.
 _ROWS_PER_LINE = "coalesce(reviews, 1)"
 
+# The table that holds some variables, if not the orders; how many item rows each of its rows
+# stands for; and those variables.
+_VARIABLE_SOURCES = (
+    (None, "lines * rows_per_line", {"raw_delay": "raw_delay", "delivery_delay": "delivery_delay"}),
+    ("order_reviews", "lines", {"review_score": _STARS}),
+    ("order_items", "rows_per_line", {"price": "price", "log_price": "log1p(price)"}),
+)
+
 
 def build_item_rows(market: Marketplace) -> DataFrame:
     """Each line of a known order with its buyer and whole-day delay, for each of its reviews."""
     reviews = market.reviews.selectExpr("order_id", *fields(review_score=_STARS))
-    orders = _orders(market)
-    # Spark can split a hot order on either side of an inner join, but not on the optional side of
-    # an outer one, so the unreviewed orders are added separately.
-    unreviewed = orders.join(reviews.select("order_id").distinct(), "order_id", "left_anti")
-    rated = orders.join(reviews, "order_id").unionByName(unreviewed, allowMissingColumns=True)
-    return market.items.join(with_buyers(rated, market.accounts), "order_id").selectExpr(
+    # An order may be hot on either side, and only an inner join can spread both. So unreviewed
+    # orders get a blank review in place of an outer join.
+    unreviewed = market.orders.join(reviews.select("order_id").distinct(), "order_id", "anti")
+    return salted_join(
+        look_up(market.items, with_buyers(_orders(market), market), "order_id"),
+        reviews.unionByName(unreviewed.select("order_id"), allowMissingColumns=True),
+        ["order_id"],
+        hot_left=find_hot_keys(market.items, "order_id"),
+        hot_right=find_hot_keys(market.reviews, "order_id"),
+    ).selectExpr(
         "order_id",
         "order_item_id",
         "seller_id",
@@ -51,7 +64,7 @@ def build_item_rows(market: Marketplace) -> DataFrame:
 def weigh_sales(market: Marketplace) -> DataFrame:
     """Each seller's part of each known order, with its ``item_rows`` and their ``gmv``."""
     lines = market.items.groupBy(*SALE_KEY).agg(*measures(lines="count(*)", price="sum(price)"))
-    return lines.join(_reviewed_orders(market), "order_id").selectExpr(
+    return look_up(lines, _reviewed_orders(market), "order_id", keys_like=market.items).selectExpr(
         "*",
         *fields(
             item_rows=f"lines * {_ROWS_PER_LINE}",
@@ -99,16 +112,10 @@ def weigh_item_values(market: Marketplace, variables: Sequence[str]) -> DataFram
             *fields(rows_per_line=_ROWS_PER_LINE),
         )
     )
-
-    # Where each variable is read, and how many item rows one row there stands for.
-    sources = [
-        (orders, "lines * rows_per_line", {"raw_delay": "raw_delay", "delivery_delay": "delivery_delay"}),
-        (market.reviews.join(orders, "order_id"), "lines", {"review_score": _STARS}),
-        (market.items.join(orders, "order_id"), "rows_per_line", {"price": "price", "log_price": "log1p(price)"}),
-    ]
     parts = []
-    for rows, weight, offered in sources:
+    for table, weight, offered in _VARIABLE_SOURCES:
         if wanted := {name: sql for name, sql in offered.items() if name in variables}:
+            rows = look_up(market.table(table), orders, "order_id") if table else orders
             long_form = stacked(wanted, "variable", "value")
             parts.append(rows.selectExpr("order_month_str", long_form, *fields(weight=weight)))
     return union_all(parts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import fields, measures
+from stallwatch.operators.joins import look_up
 from stallwatch.plans.facts import order_sellers
 from stallwatch.plans.orders import with_buyers
 from stallwatch.sources.marketplace import Marketplace
@@ -20,7 +21,8 @@ def find_repeat_buyers(market: Marketplace) -> DataFrame:
 
 def keep_repeat_buyers(rows: DataFrame, market: Marketplace) -> DataFrame:
     """Those of ``rows`` whose buyer has ordered from their seller more than once."""
-    return rows.join(find_repeat_buyers(market), _PAIR, "left_semi").select(*rows.columns)
+    kept = look_up(rows, find_repeat_buyers(market), _PAIR, "semi", keys_like=market.items)
+    return kept.select(*rows.columns)
 
 
 def rate_repeat_buying(market: Marketplace) -> DataFrame:
@@ -40,9 +42,6 @@ def rate_repeat_buying(market: Marketplace) -> DataFrame:
 
 def _count_orders(market: Marketplace) -> DataFrame:
     """Orders per seller and buyer. A seller's unknown buyers share one row."""
-    return (
-        order_sellers(market.items)
-        .join(with_buyers(market.orders, market.accounts), "order_id")
-        .groupBy(*_PAIR)
-        .agg(*measures(order_count="count(*)"))
-    )
+    orders = with_buyers(market.orders, market)
+    sales = look_up(order_sellers(market.items), orders, "order_id", keys_like=market.items)
+    return sales.groupBy(*_PAIR).agg(*measures(order_count="count(*)"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions import clip, fields
 from stallwatch.operators.scaling import fit_scales
 from stallwatch.plans.panel import PANEL_KEY
+from stallwatch.sizing import shuffle_partitions
 from stallwatch.sources.schemas import ddl
 from stallwatch.sources.workspace import materialize, small_frame
 
@@ -102,7 +103,7 @@ def _in_fixed_order(months: DataFrame) -> DataFrame:
     Bootstrap draws follow that place, so the forest is then the same on every run, also when a lost
     partition is recomputed.
     """
-    tasks = int(months.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(months.sparkSession)
     return months.repartition(tasks, *PANEL_KEY).sortWithinPartitions(*PANEL_KEY)
 
 

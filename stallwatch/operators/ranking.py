@@ -25,6 +25,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import fields, measures, number_array, over, tie_key
+from stallwatch.sizing import shuffle_partitions
 
 _LOWEST_KEY = -(2**63)
 _SLICES_PER_TASK = 4
@@ -66,8 +67,7 @@ def with_pooled_rank_sum(
     ``pool`` numbers the pools from 0 to ``pool_count - 1``. In a pool whose rows all tie, nobody
     is ahead or behind, and everyone scores 50.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = _SLICES_PER_TASK * tasks
+    spread = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     slices = _Slices.fit(rows, value, pool, pool_count, per_pool=max(16, spread / pool_count))
     within = over(["_slice", "_salt"], ["_key"])
     return (

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import fields, measures
+from stallwatch.operators.joins import look_up
 from stallwatch.operators.mode import totals_with_mode
 from stallwatch.operators.ordering import with_row_number
 from stallwatch.plans.orders import DELIVERY_MEASURES, dated_orders, roll_up_reviews, with_buyers
@@ -36,17 +37,18 @@ ROLLUP_FIELDS = (
 )
 
 
+def translate_products(market: Marketplace) -> DataFrame:
+    """Each product with the English name of its category, or null."""
+    return look_up(market.products, market.translations, "product_category_name", "left")
+
+
 def categorize_lines(market: Marketplace) -> DataFrame:
     """Add each line's local category name and its ``category``: English if known, else local."""
-    categories = market.products.join(market.translations, "product_category_name", "left")
     english_or_local = "coalesce(product_category_name_english, product_category_name)"
-    return market.items.join(
-        categories.selectExpr(
-            "product_id", "product_category_name", *fields(category=english_or_local)
-        ),
-        "product_id",
-        "left",
+    categories = translate_products(market).selectExpr(
+        "product_id", "product_category_name", *fields(category=english_or_local)
     )
+    return look_up(market.items, categories, "product_id", "left")
 
 
 def order_sellers(items: DataFrame) -> DataFrame:
@@ -73,17 +75,16 @@ def build_sales(
 ) -> DataFrame:
     """Each seller's part of each dated order, with the order's times and delivery measures.
 
-    The flags leave out the joins whose columns a caller does not need. The join by account sits
-    between the two joins by order: adaptive execution splits a hot key only in a join that has a
-    shuffle of its own on both sides.
+    The flags leave out the joins whose columns a caller does not need.
     """
     orders = dated_orders(market.orders)
+    if buyers:
+        orders = with_buyers(orders, market)
+    # The joins by order come last and next to each other, so they share one shuffle of the orders.
     if reviews:
         orders = orders.join(roll_up_reviews(market.reviews), "order_id", "left")
-    if buyers:
-        orders = with_buyers(orders, market.accounts)
     lines = roll_up_lines_with_category(market) if categories else roll_up_lines(market.items)
-    return lines.join(orders, "order_id")
+    return look_up(lines, orders, "order_id", keys_like=market.items)
 
 
 def with_purchase_sequence(sales: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def with_purchase_sequence(sales: DataFrame) -> DataFrame:
 def build_facts(market: Marketplace) -> DataFrame:
     """The full fact table: money, category, delivery, review, buyer, place and repeat signals."""
     places = market.sellers.select("seller_id", "seller_city", "seller_state")
-    sales = build_sales(market).join(places, "seller_id", "left")
+    sales = look_up(build_sales(market), places, "seller_id", "left", keys_like=market.items)
     return with_purchase_sequence(
         sales.selectExpr(
             *ROLLUP_FIELDS,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch.operators.joins import look_up
 from stallwatch.plans.facts import SALE_KEY, build_sales
 from stallwatch.plans.panel import summarize_months, with_momentum
 from stallwatch.sources.marketplace import Marketplace
@@ -46,12 +47,13 @@ class SalesLedger:
         ``market`` holds everything that has arrived up to and including ``version``.
         """
         mentioned = market.with_tables(
-            **{name: market.table(name).join(order_ids, "order_id", "semi") for name in ORDER_TABLES}
+            **{name: look_up(market.table(name), order_ids, "order_id", "semi") for name in ORDER_TABLES}
         )
         sales = build_sales(mentioned, categories=self._categories)
         category = ["primary_category"] if self._categories else []
         self._sales.upsert(sales.select(*_SALE_COLUMNS, *category), version)
 
         sellers = self._sales.written_in(version).select("seller_id").distinct()
-        history = self._sales.read(as_of=version).join(sellers, "seller_id", "semi")
+        stored = self._sales.read(as_of=version)
+        history = look_up(stored, sellers, "seller_id", "semi", keys_like=market.items)
         return with_momentum(summarize_months(history))

@@ -14,7 +14,9 @@ from stallwatch.functions import (
     parse_timestamp,
     seconds_between,
 )
+from stallwatch.operators.joins import look_up
 from stallwatch.policy import BAD_REVIEW_UP_TO, DELAY_LIMITS, GOOD_REVIEW_FROM, REVIEW_SCALE
+from stallwatch.sources.marketplace import Marketplace
 from stallwatch.sources.schemas import ORDER_TIMES
 
 DELIVERY_MEASURES = (
@@ -106,7 +108,7 @@ def with_review_flags(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_buyers(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+def with_buyers(orders: DataFrame, market: Marketplace) -> DataFrame:
     """Add the buyer behind each order's account, and the buyer's state; null if unknown."""
-    buyers = accounts.select("customer_id", "customer_unique_id", "customer_state")
-    return orders.join(buyers, "customer_id", "left")
+    buyers = market.accounts.select("customer_id", "customer_unique_id", "customer_state")
+    return look_up(orders, buyers, "customer_id", "left", keys_like=market.orders)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from stallwatch.functions import fields, literal, measures
 from stallwatch.operators.stacking import union_all
+from stallwatch.plans.facts import translate_products
 from stallwatch.plans.orders import RAW_REVIEW_SCORE, measure_orders
 from stallwatch.policy import REVIEW_SCALE
 from stallwatch.sources.marketplace import Marketplace
@@ -14,7 +15,6 @@ from stallwatch.sources.marketplace import Marketplace
 def audit_inputs(market: Marketplace) -> DataFrame:
     """One row per check, with the rows it looked at and the rows that failed it."""
     lowest, highest = REVIEW_SCALE
-    translated = market.products.join(market.translations, "product_category_name", "left")
     return union_all(
         [
             _dangling("line_without_order", market.items, market.orders, "order_id"),
@@ -37,7 +37,7 @@ def audit_inputs(market: Marketplace) -> DataFrame:
                 delivered_before_purchase="delivery_seconds < 0",
             ),
             _failing(
-                translated,
+                translate_products(market),
                 product_untranslated="product_category_name IS NOT NULL"
                 " AND product_category_name_english IS NULL",
             ),

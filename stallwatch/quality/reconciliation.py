@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from stallwatch.exploration.items import weigh_sales
 from stallwatch.functions import fields, first_match, literal, measures, money_sum, parse_timestamp
+from stallwatch.operators.joins import look_up
 from stallwatch.operators.stacking import union_all
 from stallwatch.plans.facts import build_sales
 from stallwatch.plans.panel import build_metrics
@@ -32,7 +33,7 @@ def find_dropped_lines(market: Marketplace) -> DataFrame:
         ),
     )
     return (
-        market.items.join(orders, "order_id", "left")
+        look_up(market.items, orders, "order_id", "left")
         .selectExpr(
             "order_id",
             "order_item_id",

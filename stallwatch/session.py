@@ -8,7 +8,7 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Joins on a hot product, account or order rely on adaptive execution to split the hot key.
+    # The hottest keys are salted. Adaptive execution splits what skew is left.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A scoring run compiles several hundred classes; the default cache of 100 would churn.

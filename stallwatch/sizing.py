@@ -1,0 +1,20 @@
+"""What a session's settings and Spark's own statistics say about the size of things."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle is spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that Spark broadcasts by itself; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: that of the files for a scan, and generous after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

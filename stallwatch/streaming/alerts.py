@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stallwatch.plans.facts import SALE_KEY, order_sellers
+from stallwatch.plans.facts import SALE_KEY
 from stallwatch.plans.orders import RAW_REVIEW_SCORE, measure_orders
 from stallwatch.policy import BAD_REVIEW_UP_TO
 from stallwatch.sources.marketplace import Marketplace
-from stallwatch.sources.workspace import materialize
 from stallwatch.streaming.runtime import Destination, LiveTable
+from stallwatch.streaming.sellers import once_per_seller
 
 
 def alert_late_bad_reviews(
@@ -23,12 +23,8 @@ def alert_late_bad_reviews(
     spark = orders.sparkSession
     late = measure_orders(orders).where("is_delivered AND late_days > 0")
     panned = reviews.where(f"{RAW_REVIEW_SCORE} <= {BAD_REVIEW_UP_TO}").select("order_id").distinct()
-    alerts = (
-        late.select("order_id", "order_month", "late_days")
-        .join(panned, "order_id")
-        .join(materialize(order_sellers(market.items)), "order_id")
-        .select(*SALE_KEY, "order_month", "late_days")
-    )
+    both = late.select("order_id", "order_month", "late_days").join(panned, "order_id")
+    alerts = once_per_seller(both, market).select(*SALE_KEY, "order_month", "late_days")
     # The file sink's own log hides the files of a batch that was not completed.
     writer = alerts.writeStream.format("parquet").option("path", destination.path())
     return LiveTable(

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import measures
-from stallwatch.plans.facts import order_sellers
 from stallwatch.plans.orders import dated_orders, with_buyers
 from stallwatch.sources.marketplace import Marketplace
-from stallwatch.sources.workspace import materialize
 from stallwatch.streaming.runtime import Destination, LiveTable
+from stallwatch.streaming.sellers import once_per_seller
 
 PAIR_KEY = ("seller_id", "customer_unique_id")
 
@@ -23,10 +22,9 @@ def track_repeat_orders(
     that arrives late simply becomes the new minimum.
     """
     first = "min(struct(order_purchase_timestamp, order_id))"
+    bought = with_buyers(dated_orders(orders), market.with_tables(market_orders=orders))
     histories = (
-        with_buyers(dated_orders(orders), market.accounts)
-        .where("customer_unique_id IS NOT NULL")
-        .join(materialize(order_sellers(market.items)), "order_id")
+        once_per_seller(bought.where("customer_unique_id IS NOT NULL"), market)
         .groupBy(*PAIR_KEY)
         .agg(
             *measures(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import fields, measures, money_sum
-from stallwatch.plans.facts import HAS_SALE_KEY, SALE_KEY, order_sellers
+from stallwatch.plans.facts import HAS_SALE_KEY, SALE_KEY, build_sales
 from stallwatch.plans.orders import RAW_REVIEW_SCORE, dated_orders, with_review_flags
 from stallwatch.plans.panel import (
     DELIVERY_METRICS,
@@ -18,6 +18,7 @@ from stallwatch.sources.marketplace import Marketplace
 from stallwatch.sources.versioned import VersionedTable
 from stallwatch.sources.workspace import materialize
 from stallwatch.streaming.runtime import Destination, LiveTable, store_batch
+from stallwatch.streaming.sellers import once_per_seller
 
 
 def track_sales(lines: DataFrame, market: Marketplace, destination: Destination) -> LiveTable:
@@ -49,8 +50,7 @@ def track_fulfillment(orders: DataFrame, market: Marketplace, destination: Desti
     """Delivered share, on-time share and mean lateness per seller-month, from a stream of orders."""
     shown = ("delivered_rate", "on_time_rate", "avg_late_days")
     metrics = (
-        dated_orders(orders)
-        .join(materialize(order_sellers(market.items)), "order_id")
+        once_per_seller(dated_orders(orders), market)
         .groupBy(*PANEL_KEY)
         .agg(*measures(**DELIVERY_TOTALS))
         .selectExpr(*PANEL_KEY, "order_count", *fields(**{n: DELIVERY_METRICS[n] for n in shown}))
@@ -68,8 +68,8 @@ def track_satisfaction(
     the seller-months that a batch touches are summed again from it.
     """
     spark = reviews.sparkSession
-    months = dated_orders(market.orders).select("order_id", "order_month")
-    sales = materialize(order_sellers(market.items).join(months, "order_id"))
+    dated = build_sales(market, buyers=False, reviews=False, categories=False)
+    sales = materialize(dated.select(*SALE_KEY, "order_month"))
     verdicts = VersionedTable(spark, destination.path("reviewed_sales"), [*PANEL_KEY, "order_id"])
     table = VersionedTable(spark, destination.path(), PANEL_KEY)
 

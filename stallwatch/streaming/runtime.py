@@ -13,6 +13,8 @@ from stallwatch.sources import filesystem
 from stallwatch.sources.schemas import TABLES, ddl
 from stallwatch.sources.versioned import VersionedTable
 
+BYTES_PER_BATCH = 2 * 2**30
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -20,11 +22,17 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def read_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of ``table`` that appear in ``folder``, with its declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files of ``table`` that appear in ``folder``, with its declared schema.
+
+    A batch holds at most ``files_per_batch`` files, or else ``BYTES_PER_BATCH``. That also bounds
+    what one hot key can send to one task before it is aggregated.
+    """
+    limit = (
+        {"maxFilesPerTrigger": files_per_batch}
+        if files_per_batch
+        else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    )
+    return spark.readStream.schema(ddl(TABLES[table])).options(**limit).parquet(folder)
 
 
 @dataclass(frozen=True)

@@ -3,25 +3,31 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from stallwatch.definitions import definition
 from stallwatch.exploration.items import build_item_rows, summarize_item_months
 from stallwatch.exploration.profiles import profile_items
-from stallwatch.plans.facts import build_facts, build_sales
+from stallwatch.exploration.queries import item_numeric_profile, repeat_buyer_items
+from stallwatch.operators.joins import find_hot_keys, salted_join
+from stallwatch.plans.facts import build_facts, build_sales, categorize_lines
+from stallwatch.plans.orders import with_buyers
 from stallwatch.plans.panel import build_panel
-from stallwatch.plans.queries import seller_momentum
+from stallwatch.plans.queries import order_seller_facts, seller_momentum
 from stallwatch.plans.scores import score_panel
+from stallwatch.quality.queries import dropped_order_lines
 from stallwatch.reports.cohorts import build_queues
-from stallwatch.sources.marketplace import Marketplace
 from stallwatch.sources.workspace import materialize
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 ROWS = 60_000
 
-# A cluster in miniature: no table fits a broadcast, and a few kilobytes make a partition large.
+# A cluster in miniature: no table fits a broadcast, and nothing is rebalanced at run time.
 MINIATURE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "24",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    "spark.sql.shuffle.partitions": "12",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "1m",
 }
 
 
@@ -33,7 +39,7 @@ def skewed_market(spark, market, hot):
         return f"md5(string({number})) AS {column}"
 
     def table(*columns):
-        return materialize(spark.range(0, ROWS, numPartitions=8).selectExpr(*columns))
+        return materialize(spark.range(0, ROWS, numPartitions=24).selectExpr(*columns))
 
     time = "string(TIMESTAMP_NTZ '2023-01-01' + make_dt_interval(0, 0, id))"
     return market.with_tables(
@@ -59,17 +65,53 @@ def final_plan(rows, capsys):
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("hot", ["product_id", "customer_id", "order_id"])
-def test_joins_split_a_hot_key(spark, market, configure, capsys, hot):
+def largest_task_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def with_plain_lines(market):
+    """Item rows of a marketplace in which only the reviews are piled on one order."""
+    return build_item_rows(market.with_tables(order_items=market.items.dropDuplicates(["order_id"])))
+
+
+@pytest.mark.parametrize(
+    ("hot", "build"),
+    [
+        ("product_id", categorize_lines),
+        ("customer_id", lambda market: with_buyers(market.orders, market)),
+        ("order_id", build_sales),
+        ("order_id", with_plain_lines),
+    ],
+)
+def test_no_task_gets_a_hot_key_whole(spark, market, configure, hot, build):
     skewed = skewed_market(spark, market, hot)
     configure(MINIATURE_CLUSTER)
-    assert re.search(rf"Join\(skew=true\) \[{hot}#", final_plan(build_sales(skewed), capsys))
+    assert largest_task_share(build(skewed)) < 0.2
 
 
-def test_item_rows_split_an_order_with_most_of_the_reviews(spark, market, configure, capsys):
-    skewed = skewed_market(spark, market, "order_id").with_tables(order_items=market.items)
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_changes_no_result(spark, how):
+    left = spark.range(0, 90, numPartitions=5).selectExpr("nullif(least(id % 9, 5), 0) AS k", "id AS a")
+    right = spark.range(0, 40, numPartitions=3).selectExpr("nullif(greatest(id % 8, 3), 4) AS k", "id AS b")
+    hot = {"hot_left": [5, 1, None, 77], "hot_right": [3, 5] if how == "inner" else []}
+    found = salted_join(left, right, ["k"], how, **hot)
+    assert_same_rows(found.collect(), left.join(right, "k", how).collect())
+
+
+def test_null_can_be_a_hot_key(spark, configure):
     configure(MINIATURE_CLUSTER)
-    assert "Join(skew=true) [order_id#" in final_plan(build_item_rows(skewed), capsys)
+    rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS k")
+    assert set(find_hot_keys(rows, "k")) == {"hot", None}
+    assert find_hot_keys(rows.where("false"), "k") == []
+
+
+@pytest.mark.parametrize(
+    "query", [order_seller_facts, repeat_buyer_items, item_numeric_profile, dropped_order_lines]
+)
+def test_salted_plans_match_their_definitions(spark, data_dir, configure, query):
+    configure(MINIATURE_CLUSTER | {"spark.sql.shuffle.partitions": "32"})
+    assert_matches_sql(query(spark, data_dir), data_dir, definition(query.__name__))
 
 
 def test_lines_times_reviews_are_counted_without_being_paired(spark, market):
