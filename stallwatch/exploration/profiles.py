@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stallwatch.exploration.items import ITEM_VARIABLES, weigh_item_values
-from stallwatch.functions import fields, literal, stacked
+from stallwatch.functions import fields, literal, measures, stacked
 from stallwatch.operators.profiling import numeric_profile, pairwise_correlations
 from stallwatch.operators.quantiles import approximate_quantiles
 from stallwatch.policy import ALL
@@ -34,6 +34,9 @@ def profile_item_tails(market: Marketplace) -> DataFrame:
     periods = f"explode(array(order_month_str, {literal(ALL)}))"
     values = (
         weigh_item_values(market, ["raw_delay", "price"])
+        # Whole days and cents repeat so often that tallying them leaves the sketch little to do.
+        .groupBy("order_month_str", "variable", "value")
+        .agg(*measures(weight="sum(weight)"))
         .selectExpr("*", *fields(period=periods))
         .where("period IS NOT NULL")
     )

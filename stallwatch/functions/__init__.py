@@ -21,10 +21,13 @@ from stallwatch.functions.times import (
     parse_timestamp,
     seconds_between,
 )
+from stallwatch.functions.vectors import difference, dot
 
 __all__ = [
     "SECONDS_PER_DAY",
     "clip",
+    "difference",
+    "dot",
     "fields",
     "finite_or_null",
     "first_match",

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwatch.concurrency import run_together
 from stallwatch.jobs.outputs import OutputFolders
 from stallwatch.models.effects import summarize_regressions
-from stallwatch.models.importance import ForestSettings, HealthForest
+from stallwatch.models.importance import HealthForest
 from stallwatch.models.segments import MAX_CLUSTERS, segment_sellers
+from stallwatch.operators.forest import ForestSettings
 from stallwatch.operators.kmeans import KMeansSettings
 from stallwatch.plans.panel import PANEL_COLUMNS, build_panel
 from stallwatch.plans.scores import score_panel

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions import clip, fields
+from stallwatch.operators.forest import ForestSettings, fit_forest
 from stallwatch.operators.scaling import fit_scales
 from stallwatch.plans.panel import PANEL_KEY
-from stallwatch.sizing import shuffle_partitions
 from stallwatch.sources.schemas import ddl
 from stallwatch.sources.workspace import materialize, small_frame
 
@@ -33,44 +29,24 @@ FOREST_FEATURES = (
 IMPORTANCE_COLUMNS = {"feature": "string", "importance": "double", "importance_rank": "int"}
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """The shape of the forest. The depth limit keeps the model's size independent of the data's."""
-
-    trees: int = 300
-    min_leaf_rows: int = 20
-    seed: int = 42
-    max_depth: int = 8
-    max_bins: int = 32
-
-
 class HealthForest:
-    """A forest that predicts ``health_score`` from raw metrics, trained on every given row.
+    """A forest that predicts ``health_score`` from raw metrics, a missing one taken as the median.
 
     Attributes:
-        training: The stored rows that it was trained on.
+        training: The stored seller-months that it was trained on, which are all those given.
     """
 
     def __init__(self, scored: DataFrame, settings: ForestSettings = ForestSettings()) -> None:
         self.training = materialize(scored.select(*PANEL_KEY, "health_score", *FOREST_FEATURES))
-        self._scales = fit_scales(self.training, FOREST_FEATURES, every_fill=True)
-        self._model = None
-        if any(scale.row_count for scale in self._scales.values()):
-            self._model = RandomForestRegressor(
-                labelCol="health_score",
-                numTrees=settings.trees,
-                minInstancesPerNode=settings.min_leaf_rows,
-                maxDepth=settings.max_depth,
-                maxBins=settings.max_bins,
-                featureSubsetStrategy="all",
-                seed=settings.seed,
-            ).fit(self._with_features(_in_fixed_order(self.training)))
+        scales = fit_scales(self.training, FOREST_FEATURES, every_fill=True)
+        filled = [scale.filled(name) for name, scale in scales.items()]
+        self._forest = fit_forest(self.training, PANEL_KEY, filled, "health_score", settings)
 
     def importance(self) -> DataFrame:
         """Each feature's share of the reduction in squared error, and its rank."""
         shares = dict.fromkeys(FOREST_FEATURES, 0.0)
-        if self._model:
-            shares.update(zip(FOREST_FEATURES, self._model.featureImportances.toArray(), strict=True))
+        if self._forest:
+            shares.update(zip(FOREST_FEATURES, self._forest.importances(), strict=True))
         ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
         return small_frame(
             self.training.sparkSession,
@@ -80,32 +56,17 @@ class HealthForest:
 
     def predict(self, scored: DataFrame) -> DataFrame:
         """The forest's score for each seller-month, and by how much the true one exceeds it."""
-        if self._model:
+        score = "double(NULL)"
+        if self._forest:
             # Rounding alone can push a mean of leaves just outside the scores that it came from.
             [seen] = self.training.agg(F.min("health_score"), F.max("health_score")).collect()
-            rows, score = self._model.transform(self._with_features(scored)), clip("prediction", *seen)
-        else:
-            rows, score = scored, "double(NULL)"
-        return rows.selectExpr(
+            scored, score = self._forest.predict(scored), clip("prediction", *seen)
+        return scored.selectExpr(
             *PANEL_KEY,
             "health_score",
             *fields(predicted_score=score, residual="health_score - predicted_score"),
         )
 
-    def _with_features(self, scored: DataFrame) -> DataFrame:
-        filled = ", ".join(scale.filled(name) for name, scale in self._scales.items())
-        return scored.withColumn("features", array_to_vector(F.expr(f"array({filled})")))
-
-
-def _in_fixed_order(months: DataFrame) -> DataFrame:
-    """Give each row a fixed place in a fixed partition.
-
-    Bootstrap draws follow that place, so the forest is then the same on every run, also when a lost
-    partition is recomputed.
-    """
-    tasks = shuffle_partitions(months.sparkSession)
-    return months.repartition(tasks, *PANEL_KEY).sortWithinPartitions(*PANEL_KEY)
-
 
 def strongest_drivers(importance: DataFrame, count: int = 8) -> DataFrame:
     """The ``count`` most important features, with their importance unchanged."""

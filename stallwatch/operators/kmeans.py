@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from stallwatch.functions import fields, literal, measures, number_array
+from stallwatch.functions import difference, dot, fields, literal, measures, number_array
 from stallwatch.operators import kmeans_tasks
 
 Start = tuple[int, int]
@@ -67,9 +67,8 @@ class Clustering:
 
         def distances(targets: np.ndarray) -> str:
             listed = ", ".join(number_array(target, "double") for target in targets)
-            gaps = "zip_with(_point, target, (x, y) -> x - y)"
-            total = f"aggregate({gaps}, 0D, (total, gap) -> total + gap * gap)"
-            return f"transform(array({listed}), target -> {total})"
+            gaps = f"transform(array({listed}), target -> {difference('_point', 'target')})"
+            return f"transform({gaps}, gap -> {dot('gap', 'gap')})"
 
         return rows.selectExpr(
             "*",

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.functions import clip, fields, literal, measures
+from stallwatch.functions import difference, dot, fields, literal, measures
 from stallwatch.sources.workspace import small_frame
 
 MAX_CELLS = 50_000
@@ -99,7 +99,7 @@ class FixedEffectsRegression:
         turn were left out.
         """
         left_out = "if(residual = 0, 0D, residual / (1 - leverage))"
-        variances = {t: f"sum(pow(_pull_{i} * {left_out}, 2))" for i, t in enumerate(self._terms)}
+        variances = {t: f"sum(pow(_pull[{i}] * {left_out}, 2))" for i, t in enumerate(self._terms)}
         return {
             (row.model, term): math.sqrt(row[term])
             for row in self._measured_rows().groupBy("model").agg(*measures(**variances)).collect()
@@ -112,30 +112,17 @@ class FixedEffectsRegression:
         With B the inverse Gram matrix, ``_pull`` is B x, the row's influence on each coefficient,
         and the leverage is x' B x.
         """
-        width = range(len(self._terms))
-
-        def times_offsets(factors: Sequence[str]) -> str:
-            return " + ".join(f"{factor} * _offset_{i}" for i, factor in enumerate(factors))
-
-        offsets = {f"_offset_{i}": f"{term} - _means[{i}]" for i, term in enumerate(self._terms)}
-        pulls = {
-            f"_pull_{i}": f"_pulls[{i}] + {times_offsets([f'_inverse[{i}][{j}]' for j in width])}"
-            for i in width
-        }
-        observed = f"array({', '.join(self._cells.columns)})[_response]"
-        return (
-            self._rows.join(F.broadcast(self._cell_table()), self._factors)
-            .selectExpr("*", *fields(**offsets, observed=f"double({observed})"))
-            .selectExpr("*", *fields(**pulls))
-            .selectExpr(
-                "*",
-                *fields(
-                    _hat=f"_leverage + {times_offsets([f'(_pulls[{i}] + _pull_{i})' for i in width])}",
-                    _error=f"observed - (_fitted + {times_offsets([f'_slopes[{i}]' for i in width])})",
-                    leverage=clip("_hat", 0, 1),
-                    residual=f"if(_is_exact OR _hat >= {literal(_FULL_LEVERAGE)}, 0D, _error)",
-                ),
-            )
+        return self._rows.join(F.broadcast(self._cell_table()), self._factors).selectExpr(
+            "*",
+            *fields(
+                observed=f"double(array({', '.join(self._cells.columns)})[_response])",
+                _offset=difference(f"array({', '.join(self._terms)})", "_cell_terms"),
+                _pull=f"zip_with(_cell_pull, _inverse, (base, row) -> base + {dot('row', '_offset')})",
+                _hat=f"_cell_leverage + {dot('_cell_pull', '_offset')} + {dot('_pull', '_offset')}",
+                _error=f"observed - _cell_fitted - {dot('_slopes', '_offset')}",
+                leverage="least(greatest(_hat, 0D), 1D)",
+                residual=f"if(_is_exact OR _hat >= {literal(_FULL_LEVERAGE)}, 0D, _error)",
+            ),
         )
 
     def _cell_table(self) -> DataFrame:
@@ -153,7 +140,8 @@ class FixedEffectsRegression:
                 (spread @ coefficients).tolist(),
                 (spread @ fit.inverse_gram @ spread.T).tolist(),
             )
-            for key, means, row in zip(cells.keys, cells.means, design, strict=True):
+            term_means = cells.means[:, : len(self._terms)]
+            for key, means, row in zip(cells.keys, term_means, design, strict=True):
                 pull = fit.inverse_gram @ row
                 records.append((*key, *shared, means, spread @ pull, row @ coefficients, row @ pull))
         return small_frame(
@@ -161,8 +149,8 @@ class FixedEffectsRegression:
             records,
             ", ".join(f"{factor} string" for factor in self._factors)
             + ", model string, _response int, _is_exact boolean, _slopes array<double>,"
-            " _inverse array<array<double>>, _means array<double>, _pulls array<double>,"
-            " _fitted double, _leverage double",
+            " _inverse array<array<double>>, _cell_terms array<double>, _cell_pull array<double>,"
+            " _cell_fitted double, _cell_leverage double",
         )
 
 

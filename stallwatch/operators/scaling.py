@@ -34,14 +34,12 @@ class Scale:
         return f"coalesce({finite_or_null(column)}, {literal(self.fill)})"
 
     def z_score(self, column: str, flip: bool = False) -> str:
-        """SQL for the standardised column."""
-        return z_score(self.filled(column), literal(self.mean), literal(self.deviation), flip)
-
-
-def z_score(value: str, mean: str, deviation: str, flip: bool = False) -> str:
-    """SQL for deviations above the mean, or below it with ``flip``; 0 if nothing varies."""
-    distance = f"({mean} - {value})" if flip else f"({value} - {mean})"
-    return f"if({deviation} > 0, {distance} / {deviation}, 0 * abs({distance}))"
+        """SQL for deviations above the mean, or below it with ``flip``; 0 if nothing varies."""
+        value, mean = self.filled(column), literal(self.mean)
+        if not self.deviation:
+            return f"if({value} IS NULL, NULL, 0D)"
+        distance = f"{mean} - {value}" if flip else f"{value} - {mean}"
+        return f"({distance}) / {literal(self.deviation)}"
 
 
 def fit_scales(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import fields, finite_or_null, number_array
 from stallwatch.operators.ranking import percentile, with_pooled_rank_sum
-from stallwatch.operators.scaling import fit_pool_scales, z_score
+from stallwatch.operators.scaling import fit_pool_scales
 from stallwatch.plans.panel import PANEL_KEY
 from stallwatch.plans.scores import health_band, with_composites
 from stallwatch.policy import SCORECARD, Scorecard
@@ -20,7 +22,8 @@ def score_point_in_time(panel: DataFrame, scorecard: Scorecard = SCORECARD) -> D
     rows too. So a row is evaluated once for every month from its own onwards. The calendar bounds
     that factor, and all pools share the same few passes.
     """
-    stored = materialize(panel.select(*PANEL_KEY, *scorecard.metrics))
+    metrics = fields(**{name: finite_or_null(name) for name in scorecard.metrics})
+    stored = materialize(panel.selectExpr(*PANEL_KEY, *metrics))
     months = stored.selectExpr("unix_date(order_month)").distinct().collect()
     calendar = sorted(day for [day] in months) or [0]
     own_pool = f"int(array_position({number_array(calendar, 'int')}, unix_date(order_month)) - 1)"
@@ -44,17 +47,16 @@ def score_point_in_time(panel: DataFrame, scorecard: Scorecard = SCORECARD) -> D
 def _pool_z_scores(pooled: DataFrame, pool_count: int, scorecard: Scorecard) -> dict[str, str]:
     """SQL for each metric's z-score under the statistics of the row's ``pool``."""
     pools = fit_pool_scales(pooled, scorecard.metrics, "pool", pool_count)
-
-    def of_pool(metric: str, figure: str) -> str:
-        values = (getattr(scales[metric], figure) or 0.0 for scales in pools)
-        return f"{number_array(values, 'double')}[pool]"
-
-    return {
-        metric: z_score(
-            f"coalesce({finite_or_null(metric)}, {of_pool(metric, 'fill')})",
-            of_pool(metric, "mean"),
-            of_pool(metric, "deviation"),
-            flip=metric in scorecard.lower_is_better,
-        )
-        for metric in scorecard.metrics
-    }
+    z_scores = {}
+    for metric in scorecard.metrics:
+        scales = [pool[metric] for pool in pools]
+        sign = -1 if metric in scorecard.lower_is_better else 1
+        fill = _of_pool(scale.fill or 0.0 for scale in scales)
+        mean = _of_pool(scale.mean for scale in scales)
+        factor = _of_pool(sign / scale.deviation if scale.deviation else 0.0 for scale in scales)
+        z_scores[metric] = f"(coalesce({metric}, {fill}) - {mean}) * {factor}"
+    return z_scores
+
+
+def _of_pool(values: Iterable[float]) -> str:
+    return f"get({number_array(values, 'double')}, pool)"

@@ -36,7 +36,6 @@ from stallwatch.plans.scores import (
 from stallwatch.plans.snapshot import ADVICE_COLUMNS, latest_snapshot, with_playbook
 from stallwatch.policy import COMPOSITES, SCORECARD
 from stallwatch.sources.marketplace import Marketplace
-from stallwatch.sources.schemas import ORDER_TIMES
 
 
 def parse_order_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,14 @@ from stallwatch.sources.versioned import VersionedTable
 
 BYTES_PER_BATCH = 2 * 2**30
 
+# State that never expires outgrows the heap, so it lives in RocksDB. A batch uploads only its
+# changes, and a join keeps one store per partition instead of four.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def read_stream(
@@ -96,12 +102,13 @@ def store_batch(table: VersionedTable, rows: DataFrame, batch: int) -> None:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires outgrows the heap, so use RocksDB unless a store has been chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Apply the state settings while a stream starts, unless the session has chosen a store."""
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    applied = unset if _STATE_STORE in unset else []
+    for key in applied:
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in applied:
+            spark.conf.unset(key)

@@ -2,12 +2,8 @@
 
 import pytest
 
-from stallwatch.models.importance import (
-    FOREST_FEATURES,
-    ForestSettings,
-    HealthForest,
-    strongest_drivers,
-)
+from stallwatch.models.importance import FOREST_FEATURES, HealthForest, strongest_drivers
+from stallwatch.operators.forest import ForestSettings
 
 FEW_TREES = ForestSettings(trees=12)
 

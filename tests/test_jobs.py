@@ -15,7 +15,7 @@ from stallwatch.jobs.exploratory_run import INPUT_TABLES, run_exploration
 from stallwatch.jobs.exports import SNAPSHOT_RECORD
 from stallwatch.jobs.outputs import OUTPUTS, OutputFolders, measure_outputs
 from stallwatch.jobs.scoring_run import RunSettings, run_scoring
-from stallwatch.models.importance import ForestSettings
+from stallwatch.operators.forest import ForestSettings
 from stallwatch.reports.dashboard import list_interventions
 from tests import marketplaces
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
@@ -85,7 +85,7 @@ def test_outputs_agree_on_sellers_and_sales(spark, data_dir, published):
 
 
 def test_a_failing_model_publishes_nothing(spark, exports, tmp_path):
-    with pytest.raises(Exception, match="numTrees"):
+    with pytest.raises(ValueError, match="at least one tree"):
         score(spark, exports, tmp_path, replace(SETTINGS, forest=ForestSettings(trees=0)))
     assert not list(tmp_path.iterdir())
 
