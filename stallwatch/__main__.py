@@ -32,7 +32,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (job, folders) in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0].replace("``", ""))
         for folder in folders:
-            command.add_argument(f"--{folder.replace('_', '-')}", required=True, help=FOLDERS[folder])
+            option = f"--{folder.replace('_', '-')}"
+            command.add_argument(option, required=True, help=FOLDERS[folder])
         if "data_dir" in folders:
             command.add_argument(
                 "--file",

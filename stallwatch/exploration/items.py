@@ -127,7 +127,9 @@ def _orders(market: Marketplace) -> DataFrame:
         "customer_id",
         "order_month",
         "order_month_str",
-        *fields(raw_delay="int(floor(delay_days))", delivery_delay=clip("raw_delay", *DELAY_LIMITS)),
+        *fields(
+            raw_delay="int(floor(delay_days))", delivery_delay=clip("raw_delay", *DELAY_LIMITS)
+        ),
     )
 
 

@@ -45,7 +45,8 @@ def profile_item_tails(market: Marketplace) -> DataFrame:
 
 def profile_months(scored: DataFrame) -> DataFrame:
     """The metrics and the score of the exploratory seller-months."""
-    values = scored.selectExpr(stacked({name: name for name in MONTH_VARIABLES}, "variable", "value"))
+    columns = {name: name for name in MONTH_VARIABLES}
+    values = scored.selectExpr(stacked(columns, "variable", "value"))
     return numeric_profile(values, MONTH_VARIABLES)
 
 

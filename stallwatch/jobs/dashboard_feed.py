@@ -44,7 +44,8 @@ RECORD_SETS = {
 
 def build_feed(spark: SparkSession, output_dir: str, dashboard_dir: str, feed_dir: str) -> None:
     """Write each record set to its own folder in ``feed_dir``. No score or model is recomputed."""
-    dashboard, interventions, importance, regressions = OutputFolders(output_dir, dashboard_dir).read(
+    published = OutputFolders(output_dir, dashboard_dir)
+    dashboard, interventions, importance, regressions = published.read(
         spark, ["dashboard_dataset", "intervention_list", "driver_importance", "driver_regressions"]
     )
     with scratch_scope(spark):

@@ -48,7 +48,8 @@ class ScoreHistory:
                 self._table.upsert(_restate(self._score(months), self.read()), newest)
 
     def _score(self, panel: DataFrame) -> DataFrame:
-        return score_health(panel, self._scorecard).select(*PANEL_KEY, "health_score", "health_band")
+        scored = score_health(panel, self._scorecard)
+        return scored.select(*PANEL_KEY, "health_score", "health_band")
 
 
 def _restate(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:

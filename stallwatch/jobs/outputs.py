@@ -31,7 +31,11 @@ _SCORED = (
     | {"health_drop_driver": "string", "dominant_issue": "string"}
 )
 _LIFETIME = {"active_months": "bigint", "lifetime_gmv": "double", "lifetime_orders": "bigint"}
-_LIFETIME_MEANS = dict.fromkeys(("avg_health_score", "avg_monthly_gmv", "lifetime_gmv_log"), "double")
+_LIFETIME_MEANS = {
+    "avg_health_score": "double",
+    "avg_monthly_gmv": "double",
+    "lifetime_gmv_log": "double",
+}
 _SEGMENT = {"cluster_id": "int", "segment": "string"}
 _ADVICE = {"recommended_action": "string", "intervention_priority": "string"}
 _LATEST_ADVICE = {f"latest_{name}": kind for name, kind in _ADVICE.items()}
@@ -93,7 +97,7 @@ class OutputFolders:
 def measure_outputs(spark: SparkSession, folders: OutputFolders) -> DataFrame:
     """Control totals of each published file set; null where a table lacks the column."""
     tables = folders.read(spark, list(OUTPUTS))
-    return union_all(_control_totals(name, rows) for name, rows in zip(OUTPUTS, tables, strict=True))
+    return union_all(map(_control_totals, OUTPUTS, tables))
 
 
 def _control_totals(name: str, rows: DataFrame) -> DataFrame:

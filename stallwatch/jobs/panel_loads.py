@@ -45,7 +45,8 @@ class StoredPanel:
             return
         received = self._received.items()
         run_together(
-            self._spark, [partial(table.upsert, load.table(name), number) for name, table in received]
+            self._spark,
+            [partial(table.upsert, load.table(name), number) for name, table in received],
         )
         so_far = load.with_tables(**{name: table.read() for name, table in received})
         mentioned = union_all(table.written_in(number).select("order_id") for _, table in received)

@@ -84,7 +84,9 @@ def compute_outputs(
     segments, importance, regressions = run_together(
         scored.sparkSession,
         [
-            lambda: segment_sellers(scored, settings.max_clusters, settings.kmeans, settings.playbook),
+            lambda: segment_sellers(
+                scored, settings.max_clusters, settings.kmeans, settings.playbook
+            ),
             lambda: HealthForest(scored, settings.forest).importance(),
             lambda: summarize_regressions(scored),
         ],

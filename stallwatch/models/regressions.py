@@ -56,7 +56,9 @@ def rank_categories(panel: DataFrame, keep: int = TOP_CATEGORIES) -> DataFrame:
     )
     group = f"if(_rank <= {keep}, primary_category, {literal(OTHER_CATEGORIES)})"
     return ranked.selectExpr(
-        "primary_category", "seller_months", *fields(category_rank="int(_rank)", category_group=group)
+        "primary_category",
+        "seller_months",
+        *fields(category_rank="int(_rank)", category_group=group),
     )
 
 

@@ -62,7 +62,8 @@ def segment_sellers(
     clustered = cluster_sellers(latest_snapshot(scored), max_clusters, search)
     clustered = clustered.drop("k", "squared_distance")
     labels = dict(profile_clusters(clustered).select("cluster_id", "segment").collect())
-    labelled = clustered.selectExpr("*", *fields(segment=lookup("cluster_id", labels, DEFAULT_SEGMENT)))
+    segment = lookup("cluster_id", labels, DEFAULT_SEGMENT)
+    labelled = clustered.selectExpr("*", *fields(segment=segment))
     return with_playbook(labelled, playbook)
 
 
@@ -82,7 +83,10 @@ def cluster_count(sellers: int, max_clusters: int = MAX_CLUSTERS) -> int:
 def cluster_sellers(
     snapshot: DataFrame, max_clusters: int = MAX_CLUSTERS, search: KMeansSettings = KMeansSettings()
 ) -> DataFrame:
-    """The stored snapshot with ``k``, ``cluster_id`` (least healthy first), ``squared_distance``."""
+    """The stored snapshot with ``k``, ``cluster_id`` and ``squared_distance``.
+
+    Clusters are numbered from the least healthy up.
+    """
     sellers = with_cluster_features(snapshot)
     k = cluster_count(sellers.count(), max_clusters)
     clustering = fit_kmeans(sellers, "seller_id", STANDARDIZED_FEATURES, [k], search).get(k)

@@ -1,6 +1,6 @@
 -- uses: latest_seller_snapshot
 WITH features AS (
-    SELECT seller_id, feature || '_std' AS feature, CASE WHEN isfinite(value) THEN value END AS value
+    SELECT seller_id, feature || '_std' AS feature, if(isfinite(value), value, NULL) AS value
     FROM latest_seller_snapshot
     UNPIVOT INCLUDE NULLS (
         value FOR feature IN (

@@ -83,13 +83,15 @@ class FixedEffectsRegression:
         columns = list(dict.fromkeys([*self._terms, *(f.response for f in formulas.values())]))
         self._cells = _Cells.measure(rows, factors, columns)
         self.fits: dict[str, Fit] = {
-            name: self._cells.solve(formula) for name, formula in formulas.items() if self._cells.keys
+            name: self._cells.solve(formula)
+            for name, formula in formulas.items()
+            if self._cells.keys
         }
 
     def diagnostics(self, *keep: str) -> DataFrame:
         """For each model and row: ``observed``, ``fitted``, ``residual`` and ``leverage``."""
         return self._measured_rows().selectExpr(
-            "model", *keep, "observed", *fields(fitted="observed - residual"), "residual", "leverage"
+            "model", *keep, "observed", "observed - residual AS fitted", "residual", "leverage"
         )
 
     def robust_errors(self) -> dict[tuple[str, str], float]:
@@ -117,7 +119,7 @@ class FixedEffectsRegression:
             *fields(
                 observed=f"double(array({', '.join(self._cells.columns)})[_response])",
                 _offset=difference(f"array({', '.join(self._terms)})", "_cell_terms"),
-                _pull=f"zip_with(_cell_pull, _inverse, (base, row) -> base + {dot('row', '_offset')})",
+                _pull=f"zip_with(_cell_pull, _inverse, (own, b) -> own + {dot('b', '_offset')})",
                 _hat=f"_cell_leverage + {dot('_cell_pull', '_offset')} + {dot('_pull', '_offset')}",
                 _error=f"observed - _cell_fitted - {dot('_slopes', '_offset')}",
                 leverage="least(greatest(_hat, 0D), 1D)",
@@ -143,7 +145,8 @@ class FixedEffectsRegression:
             term_means = cells.means[:, : len(self._terms)]
             for key, means, row in zip(cells.keys, term_means, design, strict=True):
                 pull = fit.inverse_gram @ row
-                records.append((*key, *shared, means, spread @ pull, row @ coefficients, row @ pull))
+                fitted, leverage = row @ coefficients, row @ pull
+                records.append((*key, *shared, means, spread @ pull, fitted, leverage))
         return small_frame(
             self._rows.sparkSession,
             records,
@@ -182,7 +185,7 @@ class _Cells:
     def measure(cls, rows: DataFrame, factors: Mapping[str, str], columns: list[str]) -> _Cells:
         """Reduce the table to its cells in one aggregation."""
         upper = np.triu_indices(len(columns))
-        covariances = (f"covar_pop({columns[i]}, {columns[j]})" for i, j in zip(*upper, strict=True))
+        covariances = (f"covar_pop({columns[i]}, {columns[j]})" for i, j in np.transpose(upper))
         cells = (
             rows.groupBy(*factors.values())
             .agg(
@@ -225,7 +228,8 @@ class _Cells:
         response = self.columns.index(formula.response)
         weights = np.sqrt(self.sizes)
         padding = np.zeros((len(self.within), len(self.indicators)))
-        x = np.block([[weights[:, None] * self.design(formula.terms)], [self.within[:, numeric], padding]])
+        between = weights[:, None] * self.design(formula.terms)
+        x = np.block([[between], [self.within[:, numeric], padding]])
         y = np.concatenate([weights * self.means[:, response], self.within[:, response]])
 
         inverse = np.linalg.pinv(x, rcond=_RANK_CUTOFF)

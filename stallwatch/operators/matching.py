@@ -70,7 +70,9 @@ def matched_effects(
             *by,
             *(name for name in totals if not name.startswith("_")),
             *fields(
-                naive_difference="try_divide(_treated_sum, treated) - try_divide(_control_sum, controls)",
+                naive_difference=(
+                    "try_divide(_treated_sum, treated) - try_divide(_control_sum, controls)"
+                ),
                 effect="try_divide(_gap, matched_treated)",
                 std_error=(
                     "try_divide(sqrt(abs(_gap_gap - 2 * effect * _gap_count"

@@ -66,7 +66,9 @@ def _correlation(a: str, b: str) -> str:
         paired = f"if({partner} IS NOT NULL, {column}, NULL)"
         return f"min({paired}) < max({paired})"
 
-    pearson = "1D" if a == b else clip(f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))", -1, 1)
+    # Spelt out because corr() fails on a constant column, even where its result is not used.
+    ratio = f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))"
+    pearson = "1D" if a == b else clip(ratio, -1, 1)
     return (
         f"struct(regr_count({a}, {b}) AS pair_count,"
         f" CASE WHEN {varies(a, b)} AND {varies(b, a)} THEN {pearson} END AS correlation)"

@@ -54,7 +54,7 @@ def describe(
         .agg(*measures(_rows="sum(_weight)"))
         .selectExpr("*", *fields(_bucket=_BUCKET, _ties="if(_value IS NULL, 0, _rows)"))
     )
-    positions = {name: f"({literal(float(p))} * (value_count - 1))" for name, p in fractions.items()}
+    positions = {name: f"({literal(p)} * (value_count - 1))" for name, p in fractions.items()}
     holds_a_rank = [
         f"(_before <= ceil({at}) AND floor({at}) < _before + _size)" for at in positions.values()
     ]

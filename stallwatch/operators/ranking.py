@@ -117,7 +117,8 @@ def with_approximate_percentiles(
 
 
 def _unpivot(rows: DataFrame, ids: Sequence[str], values: Mapping[str, str]) -> DataFrame:
-    return rows.selectExpr(*ids, f"posexplode(array({', '.join(values.values())})) AS (_pool, _value)")
+    listed = ", ".join(values.values())
+    return rows.selectExpr(*ids, f"posexplode(array({listed})) AS (_pool, _value)")
 
 
 @dataclass(frozen=True)
@@ -146,7 +147,9 @@ class _Slices:
     sizes: list[list[int]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, value: str, pool: str, pool_count: int, per_pool: float) -> _Slices:
+    def fit(
+        cls, rows: DataFrame, value: str, pool: str, pool_count: int, per_pool: float
+    ) -> _Slices:
         """Take two passes that shuffle only sketches and counts."""
         width = 2 ** max(1, math.ceil(math.log2(per_pool)))
         keyed = rows.selectExpr(*fields(_number=pool, _key=tie_key(value)))

@@ -106,4 +106,5 @@ def _scale(summary: Row, fill: float | None) -> Scale:
         mean += share * gap
         variance = (1 - share) * (variance + share * gap * gap)
     deviation = math.sqrt(variance)
-    return Scale(summary.rows, missing, fill, mean, deviation if deviation > _NOISE * abs(mean) else 0.0)
+    varies = deviation > _NOISE * abs(mean)
+    return Scale(summary.rows, missing, fill, mean, deviation if varies else 0.0)

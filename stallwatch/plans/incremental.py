@@ -47,7 +47,10 @@ class SalesLedger:
         ``market`` holds everything that has arrived up to and including ``version``.
         """
         mentioned = market.with_tables(
-            **{name: look_up(market.table(name), order_ids, "order_id", "semi") for name in ORDER_TABLES}
+            **{
+                name: look_up(market.table(name), order_ids, "order_id", "semi")
+                for name in ORDER_TABLES
+            }
         )
         sales = build_sales(mentioned, categories=self._categories)
         category = ["primary_category"] if self._categories else []

@@ -82,7 +82,8 @@ def standardize_panel(panel: DataFrame, scorecard: Scorecard = SCORECARD) -> Dat
 
 def report_scales(panel: DataFrame, scorecard: Scorecard = SCORECARD) -> DataFrame:
     """One row per metric, with the figures by which ``standardize_panel`` fills and scales it."""
-    scales = fit_scales(materialize(panel.select(*scorecard.metrics)), scorecard.metrics, every_fill=True)
+    stored = materialize(panel.select(*scorecard.metrics))
+    scales = fit_scales(stored, scorecard.metrics, every_fill=True)
     return small_frame(
         panel.sparkSession,
         [(metric, *astuple(scale)) for metric, scale in scales.items() if scale.row_count],
@@ -91,7 +92,9 @@ def report_scales(panel: DataFrame, scorecard: Scorecard = SCORECARD) -> DataFra
     )
 
 
-def with_composites(rows: DataFrame, z_scores: Mapping[str, str], scorecard: Scorecard) -> DataFrame:
+def with_composites(
+    rows: DataFrame, z_scores: Mapping[str, str], scorecard: Scorecard
+) -> DataFrame:
     """Add each metric's given z-score, and weigh those into the components and health."""
 
     def blend(weights: Mapping[str, float]) -> str:

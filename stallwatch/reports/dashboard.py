@@ -89,5 +89,5 @@ def list_filter_values(panel: DataFrame) -> DataFrame:
         panel.selectExpr(f"stack({len(FILTERS)}, {pairs}) AS (filter_name, filter_value)")
         .dropna()
         .distinct()
-        .selectExpr("*", *fields(position=f"row_number() {over(['filter_name'], ['filter_value'])}"))
+        .selectExpr("*", f"row_number() {over(['filter_name'], ['filter_value'])} AS position")
     )

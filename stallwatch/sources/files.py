@@ -1,4 +1,4 @@
-"""Files for other tools: CSV and JSON Lines as spreadsheets and browsers expect them, and Parquet."""
+"""Files for other tools: CSV as spreadsheets expect it, JSON Lines for browsers, and Parquet."""
 
 from __future__ import annotations
 

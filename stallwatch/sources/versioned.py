@@ -96,7 +96,8 @@ class VersionedTable:
     def _parts(self) -> list[_Part]:
         """Completed parts in order. A version's compaction follows its changes."""
         parts = {}
-        for marker in filesystem.glob(self._spark, filesystem.join(self._path, "*-*-*", "_SUCCESS")):
+        markers = filesystem.join(self._path, "*-*-*", "_SUCCESS")
+        for marker in filesystem.glob(self._spark, markers):
             folder = marker.rpartition("/")[0]
             version, kind, _ = folder.rpartition("/")[2].split("-")
             parts.setdefault((version, kind), _Part(int(version), kind, folder))

@@ -22,7 +22,8 @@ def alert_late_bad_reviews(
     """
     spark = orders.sparkSession
     late = measure_orders(orders).where("is_delivered AND late_days > 0")
-    panned = reviews.where(f"{RAW_REVIEW_SCORE} <= {BAD_REVIEW_UP_TO}").select("order_id").distinct()
+    is_bad = f"{RAW_REVIEW_SCORE} <= {BAD_REVIEW_UP_TO}"
+    panned = reviews.where(is_bad).select("order_id").distinct()
     both = late.select("order_id", "order_month", "late_days").join(panned, "order_id")
     alerts = once_per_seller(both, market).select(*SALE_KEY, "order_month", "late_days")
     # The file sink's own log hides the files of a batch that was not completed.

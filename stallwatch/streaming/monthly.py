@@ -46,8 +46,10 @@ def track_sales(lines: DataFrame, market: Marketplace, destination: Destination)
     return destination.upsert(totals, PANEL_KEY)
 
 
-def track_fulfillment(orders: DataFrame, market: Marketplace, destination: Destination) -> LiveTable:
-    """Delivered share, on-time share and mean lateness per seller-month, from a stream of orders."""
+def track_fulfillment(
+    orders: DataFrame, market: Marketplace, destination: Destination
+) -> LiveTable:
+    """Delivered share, on-time share and lateness per seller-month, from a stream of orders."""
     shown = ("delivered_rate", "on_time_rate", "avg_late_days")
     metrics = (
         once_per_seller(dated_orders(orders), market)
@@ -75,7 +77,8 @@ def track_satisfaction(
 
     def refresh(revised_orders: DataFrame, batch: int) -> None:
         # An outer join cannot skip the stream's side, whose state must advance in every batch.
-        store_batch(verdicts, with_review_flags(revised_orders).join(sales, "order_id", "left"), batch)
+        revised_sales = with_review_flags(revised_orders).join(sales, "order_id", "left")
+        store_batch(verdicts, revised_sales, batch)
         touched = verdicts.written_in(batch).select(*PANEL_KEY).distinct()
         metrics = (
             verdicts.read()

@@ -116,7 +116,8 @@ def products(**categories: str | None) -> list[dict]:
 
 def translations(**english: str | None) -> list[dict]:
     """Rows of ``category_translation``."""
-    return [dict(zip(TABLES["category_translation"], pair, strict=True)) for pair in english.items()]
+    columns = TABLES["category_translation"]
+    return [dict(zip(columns, names, strict=True)) for names in english.items()]
 
 
 def worked_example() -> Tables:
@@ -152,7 +153,8 @@ def odd() -> Tables:
     scale, times in a daylight-saving gap, and names that clash with the library's own labels.
     """
     draw = random.Random(7)
-    sellers = ["odd-hot"] * 6 + ["odd-A", "odd-a", "odd-é", "odd-😀", "odd-'q'", "odd-unlisted", None]
+    sellers = ["odd-hot"] * 6
+    sellers += ["odd-A", "odd-a", "odd-é", "odd-😀", "odd-'q'", "odd-unlisted", None]
     prices = [10, 10, 19.99, 0.01, 250, 1200.5, 0, -1, -30, None]
     scores = [1, 2, 3, 4, 4, 5, 5, 5, 0, 6, 4.5, float("nan"), None]
     statuses = ["delivered"] * 8 + ["Delivered", "delivered ", "canceled", None]

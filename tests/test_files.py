@@ -82,7 +82,8 @@ def test_files_that_disagree_on_their_header_are_refused(spark, tmp_path):
 def test_json_has_explicit_nulls_and_no_nan(spark, tmp_path):
     rows = [(1, 'say "é"', float("nan")), (2, None, 0.1 + 0.2)]
     write_json(small_frame(spark, rows, "id int, text string, x double"), str(tmp_path), ["id"])
-    lines = "".join(path.read_text("utf-8") for path in sorted(tmp_path.glob("part-*"))).splitlines()
+    files = sorted(tmp_path.glob("part-*"))
+    lines = "".join(path.read_text("utf-8") for path in files).splitlines()
     assert [json.loads(line) for line in lines] == [
         {"id": 1, "text": 'say "é"', "x": None},
         {"id": 2, "text": None, "x": 0.1 + 0.2},

@@ -41,7 +41,8 @@ def test_money_adds_up_to_the_cent(spark):
 
 
 def test_rounding_noise_does_not_break_a_tie(evaluate):
-    noisy, clean, distinct = evaluate(sql.tie_key(literal(v)) for v in (0.1 + 0.2, 0.3, 0.300000001))
+    values = (0.1 + 0.2, 0.3, 0.300000001)
+    noisy, clean, distinct = evaluate(sql.tie_key(literal(value)) for value in values)
     assert noisy == clean < distinct
 
 
@@ -64,7 +65,8 @@ def test_anything_but_an_exact_time_is_null(evaluate):
 def test_daylight_saving_shifts_nothing(evaluate):
     before, skipped = (sql.parse_timestamp(f"'2023-03-12 {at}'") for at in ("01:00:00", "02:30:00"))
     month = sql.month_start(skipped)
-    assert evaluate([skipped, sql.seconds_between(before, skipped), month, sql.month_text(month)]) == [
+    elapsed = sql.seconds_between(before, skipped)
+    assert evaluate([skipped, elapsed, month, sql.month_text(month)]) == [
         datetime(2023, 3, 12, 2, 30),
         5400,
         date(2023, 3, 1),

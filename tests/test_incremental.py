@@ -37,7 +37,9 @@ def tables(data_dir):
 @pytest.fixture(scope="module")
 def loads(tables):
     """Three loads in random order, so that an order's rows are spread over all of them."""
-    shuffled = {name: random.Random(1).sample(tables[name], len(tables[name])) for name in ORDER_TABLES}
+    shuffled = {
+        name: random.Random(1).sample(tables[name], len(tables[name])) for name in ORDER_TABLES
+    }
     return [{name: rows[i::3] for name, rows in shuffled.items()} for i in range(3)]
 
 
@@ -59,7 +61,8 @@ def test_stream_survives_a_crash_and_matches_the_batch_result(
     def run(*numbers):
         for source in sources:
             for i in numbers:
-                marketplaces.write_table(source, loads[i][source], tmp_path / source / f"{i}.parquet")
+                file = tmp_path / source / f"{i}.parquet"
+                marketplaces.write_table(source, loads[i][source], file)
         streams = [read_stream(spark, s, str(tmp_path / s), files_per_batch=1) for s in sources]
         return start(*streams, market, destination).result()
 

@@ -26,7 +26,9 @@ SETTINGS = RunSettings(forest=ForestSettings(trees=10))
 
 def score(spark, exports, folder, settings=SETTINGS):
     folders = OutputFolders(str(folder / "outputs"), str(folder / "dashboard"))
-    report = run_scoring(spark, exports, folders.output_dir, folders.dashboard_dir, settings=settings)
+    report = run_scoring(
+        spark, exports, folders.output_dir, folders.dashboard_dir, settings=settings
+    )
     return folders, report
 
 
@@ -71,7 +73,8 @@ def test_published_scores_match_their_definition(spark, data_dir, published):
 
 def test_outputs_agree_on_sellers_and_sales(spark, data_dir, published):
     folders, report = published
-    [(months, sellers, _, gmv, *_)] = run_sql(data_dir, definition("marketplace_headlines")).fetchall()
+    headlines = run_sql(data_dir, definition("marketplace_headlines"))
+    [(months, sellers, gmv)] = headlines.select("seller_months", "sellers", "total_gmv").fetchall()
     assert (report.seller_months, report.sellers) == (months, sellers)
     assert {row.output: row[1:4] for row in measure_outputs(spark, folders).collect()} == {
         "seller_month_metrics": (months, sellers, gmv),

@@ -23,7 +23,9 @@ def test_effect_by_hand(spark):
     }
     rows = [(*key, value) for key, values in outcomes.items() for value in values]
     table = small_frame(
-        spark, [(i, *row) for i, row in enumerate(rows)], "id int, cell string, late boolean, y double"
+        spark,
+        [(i, *row) for i, row in enumerate(rows)],
+        "id int, cell string, late boolean, y double",
     )
     [row] = matched_effects(table, [], "cell", "late", "y", unit="id").collect()
     assert (row.treated, row.controls, row.matched_treated, row.matched_controls) == (4, 4, 3, 3)
@@ -84,7 +86,8 @@ def test_intervals_cover_a_zero_effect_nineteen_times_in_twenty(spark):
     )
     studies = matched_effects(rows, ["study"], "cell", "late", "y", "unit").toPandas()
     assert studies["naive_difference"].mean() > 2
-    assert ((studies["ci_low"] < 0) & (studies["ci_high"] > 0)).mean() == pytest.approx(0.95, abs=0.025)
+    covers_zero = (studies["ci_low"] < 0) & (studies["ci_high"] > 0)
+    assert covers_zero.mean() == pytest.approx(0.95, abs=0.025)
 
 
 def test_only_a_later_month_counts_as_a_return(spark):

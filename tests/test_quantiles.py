@@ -39,7 +39,8 @@ def weighted(spark, groups):
 
 
 def test_exact_summary_equals_numpy(weighted, groups):
-    found = {r.name: r for r in describe(weighted, ["name"], "value", FRACTIONS, "weight").collect()}
+    summary = describe(weighted, ["name"], "value", FRACTIONS, "weight")
+    found = {row.name: row for row in summary.collect()}
     for name, (values, weights) in groups.items():
         spelt_out, row = np.repeat(values, weights), found[name]
         assert (row.value_count, row.min_value, row.max_value) == (
@@ -66,7 +67,7 @@ def test_estimates_stay_within_their_rank_error(weighted, groups):
 
 
 @pytest.mark.parametrize("collect_limit", [0, quantiles.MAX_COLLECTED_TALLIES])
-def test_fill_is_the_exact_median_on_either_side_of_the_size_check(spark, monkeypatch, collect_limit):
+def test_fill_is_the_exact_median_for_small_and_large_tables(spark, monkeypatch, collect_limit):
     monkeypatch.setattr(quantiles, "MAX_COLLECTED_TALLIES", collect_limit)
     values = np.random.default_rng(2).lognormal(size=(20_000, 3))
     values[:100, 0] = values[:101, 1] = values[2:, 2] = np.nan

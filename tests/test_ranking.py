@@ -66,14 +66,16 @@ def test_approximate_scores_are_close_and_keep_the_order(rows, values, max_error
 
 
 def test_row_numbers_run_on_across_slices(spark):
-    rows = spark.range(600).selectExpr("id", "nullif(least(id % 7, 3), 0) AS team", "id * 37 % 101 AS at")
+    team = "nullif(least(id % 7, 3), 0) AS team"
+    rows = spark.range(600).selectExpr("id", team, "id * 37 % 101 AS at")
     found = with_row_number(rows, "place", ["team"], "at div 10", ["at", "id"]).toPandas()
     expected = found.sort_values(["at", "id"]).groupby("team").cumcount() + 1
     pd.testing.assert_series_equal(found["place"], expected.sort_index(), check_names=False)
 
 
 def test_mode_prefers_the_lowest_label_and_ignores_nulls(spark):
-    labels = {1: ["b", "a", "b", "a", None, None, None], 2: [None], 3: ["toys", "Zoo"], 4: list("abb")}
-    rows = small_frame(spark, [(k, x) for k, xs in labels.items() for x in xs], "k int, label string")
+    labels = {1: [*"baba", None, None, None], 2: [None], 3: ["toys", "Zoo"], 4: [*"abb"]}
+    votes = [(key, label) for key, given in labels.items() for label in given]
+    rows = small_frame(spark, votes, "k int, label string")
     found = totals_with_mode(rows, ["k"], {"n": "count(*)"}, "label", "none").collect()
     assert sorted(found) == [(1, 7, "a"), (2, 1, "none"), (3, 2, "Zoo"), (4, 3, "b")]

@@ -28,7 +28,8 @@ def months(scored, segments):
 
 def cohort(sellers, segment="All", priority="All"):
     in_segment = (sellers["segment"] == segment) | (segment == "All")
-    return sellers[in_segment & ((sellers["intervention_priority"] == priority) | (priority == "All"))]
+    has_priority = (sellers["intervention_priority"] == priority) | (priority == "All")
+    return sellers[in_segment & has_priority]
 
 
 def gmv_at_risk(rows):
@@ -72,7 +73,8 @@ def test_segment_mix(spark, model_dir, sellers):
 
 def test_segment_cohort_summary(spark, model_dir, sellers):
     rows = queries.segment_cohort_summary(spark, model_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted(product({"All", *sellers["segment"]}, SETTINGS))
+    settings = product({"All", *sellers["segment"]}, SETTINGS)
+    assert sorted(row[:2] for row in rows) == sorted(settings)
     for segment, priority, *figures in rows:
         members = cohort(sellers, segment, priority)
         expected = [
@@ -92,7 +94,8 @@ def test_segment_queues(spark, model_dir, sellers):
     expected = []
     for segment, priority in product(set(sellers["segment"]), SETTINGS):
         queue = cohort(in_order, segment, priority)["seller_id"]
-        expected += [(segment, priority, i + 1, s, len(queue)) for i, s in enumerate(queue.head(30))]
+        for rank, seller in enumerate(queue.head(30), start=1):
+            expected.append((segment, priority, rank, seller, len(queue)))
     rows = queries.segment_intervention_queues(spark, model_dir).collect()
     assert_same_rows([(*row[:4], row.cohort_size) for row in rows], expected)
 
@@ -111,7 +114,7 @@ def test_segment_risk_overview(spark, model_dir, months):
 
 
 def test_one_cohort_can_be_selected(segments, sellers):
-    for setting in [("All", "All"), (sellers["segment"][0], "All"), ("All", "Low"), ("None", "Low")]:
+    for setting in product(["All", sellers["segment"][0], "No such segment"], ["All", "Low"]):
         assert cohorts.select_cohort(segments, *setting).count() == len(cohort(sellers, *setting))
 
 

@@ -72,7 +72,8 @@ def largest_task_share(rows):
 
 def with_plain_lines(market):
     """Item rows of a marketplace in which only the reviews are piled on one order."""
-    return build_item_rows(market.with_tables(order_items=market.items.dropDuplicates(["order_id"])))
+    one_line_each = market.items.dropDuplicates(["order_id"])
+    return build_item_rows(market.with_tables(order_items=one_line_each))
 
 
 @pytest.mark.parametrize(
@@ -92,8 +93,8 @@ def test_no_task_gets_a_hot_key_whole(spark, market, configure, hot, build):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salting_changes_no_result(spark, how):
-    left = spark.range(0, 90, numPartitions=5).selectExpr("nullif(least(id % 9, 5), 0) AS k", "id AS a")
-    right = spark.range(0, 40, numPartitions=3).selectExpr("nullif(greatest(id % 8, 3), 4) AS k", "id AS b")
+    left = spark.range(0, 90, 1, 5).selectExpr("nullif(least(id % 9, 5), 0) AS k", "id AS a")
+    right = spark.range(0, 40, 1, 3).selectExpr("nullif(greatest(id % 8, 3), 4) AS k", "id AS b")
     hot = {"hot_left": [5, 1, None, 77], "hot_right": [3, 5] if how == "inner" else []}
     found = salted_join(left, right, ["k"], how, **hot)
     assert_same_rows(found.collect(), left.join(right, "k", how).collect())
@@ -101,7 +102,8 @@ def test_salting_changes_no_result(spark, how):
 
 def test_null_can_be_a_hot_key(spark, configure):
     configure(MINIATURE_CLUSTER)
-    rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS k")
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS k"
+    rows = spark.range(9000).selectExpr(key)
     assert set(find_hot_keys(rows, "k")) == {"hot", None}
     assert find_hot_keys(rows.where("false"), "k") == []
 
@@ -132,7 +134,8 @@ def test_queues_are_cut_before_they_are_shuffled(segments, capsys):
 
 
 def test_unused_tables_and_columns_are_not_read(spark, data_dir, capsys):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(seller_momentum(spark, data_dir), capsys))
+    plan = final_plan(seller_momentum(spark, data_dir), capsys)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert sorted(re.sub(r"#\d+L?", "", columns) for columns in scans) == [
         "order_id,order_purchase_timestamp",
         "order_id,seller_id,price",

@@ -37,7 +37,8 @@ def best_cost_of_plain_lloyd(points, k, starts=20):
 
 @pytest.fixture(scope="module")
 def features(scored):
-    return with_cluster_features(latest_snapshot(scored)).select("seller_id", *STANDARDIZED_FEATURES)
+    sellers = with_cluster_features(latest_snapshot(scored))
+    return sellers.select("seller_id", *STANDARDIZED_FEATURES)
 
 
 def test_every_row_shapes_the_centres_when_the_warm_up_sees_few(spark):

@@ -54,7 +54,7 @@ def test_lifetime_repeat_rate_counts_first_and_undated_orders(spark, worked_dir)
 def test_the_undated_line_goes_to_quarantine(spark, worked_dir, tmp_path):
     dropped_order_lines(spark, worked_dir, str(tmp_path))
     [row] = spark.read.parquet(str(tmp_path / "dropped_order_lines")).collect()
-    assert (row.order_id, row.reason, row.raw_purchase_time) == ("o4", "no_purchase_time", "garbage")
+    assert row == ("o4", 1, "p1", "B", 5, "no_purchase_time", "garbage")
 
 
 def test_what_counts_as_late(spark, tmp_path):
@@ -66,7 +66,8 @@ def test_what_counts_as_late(spark, tmp_path):
         order("cancelled", "c", bought, "2020-01-12 00:00:00", promised, "canceled"),
         order("no promise", "c", bought, promised, None),
     ]
-    market = Marketplace.from_parquet(spark, marketplaces.write({"market_orders": orders}, tmp_path))
+    folder = marketplaces.write({"market_orders": orders}, tmp_path)
+    market = Marketplace.from_parquet(spark, folder)
     assert {
         row.order_id: (row.on_time_delivery, row.late_days, row.delay_days_clipped)
         for row in measure_orders(market.orders).collect()
@@ -82,7 +83,8 @@ def test_what_counts_as_late(spark, tmp_path):
 def test_reviews_are_averaged_before_they_are_bounded_and_judged(spark, tmp_path):
     scores = {"middling": [3, 4], "off scale": [10, 0], "unscored": [None, float("nan")]}
     reviews = [review(key, score) for key, given in scores.items() for score in given]
-    market = Marketplace.from_parquet(spark, marketplaces.write({"order_reviews": reviews}, tmp_path))
+    folder = marketplaces.write({"order_reviews": reviews}, tmp_path)
+    market = Marketplace.from_parquet(spark, folder)
     assert {
         row.order_id: (row.review_score, row.good_review, row.bad_review)
         for row in roll_up_reviews(market.reviews).collect()
