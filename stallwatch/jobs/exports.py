@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwatch.functions import fields
 from stallwatch.operators.ordering import with_row_number
 from stallwatch.plans.panel import PANEL_COLUMNS, PANEL_KEY
-from stallwatch.reports.dashboard import INTERVENTION_COLUMNS, list_interventions
+from stallwatch.reports.dashboard import list_interventions
 from stallwatch.sources.files import (
     NULL_TOKENS,
     read_csv,
@@ -55,9 +55,10 @@ def export_snapshot(snapshot: DataFrame, path: str) -> DataFrame:
 
 
 def export_interventions(segments: DataFrame, path: str) -> DataFrame:
-    """Write the intervention list as CSV, and return it from there."""
-    write_csv(list_interventions(segments), path, ["seller_id"])
-    return read_csv(segments.sparkSession, path, INTERVENTION_COLUMNS)
+    """Write the intervention list as CSV, and return it."""
+    interventions = list_interventions(segments)
+    write_csv(interventions, path, ["seller_id"])
+    return interventions
 
 
 def ingest_reviews(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:

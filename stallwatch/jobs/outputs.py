@@ -22,9 +22,12 @@ from stallwatch.sources import filesystem
 from stallwatch.sources.files import read_csv, write_csv
 from stallwatch.sources.schemas import Columns
 
+# A run with another scorecard may not have all of these.
+_METRIC_Z_SCORES = {f"{name}_z": "double" for name in SCORECARD.metrics}
 _SCORED = (
     PANEL_COLUMNS
-    | {f"{name}_z": "double" for name in (*SCORECARD.metrics, *COMPOSITES)}
+    | _METRIC_Z_SCORES
+    | {f"{name}_z": "double" for name in COMPOSITES}
     | dict.fromkeys(SCORES, "double")
     | {"health_band": "string"}
     | dict.fromkeys(DELTAS, "double")
@@ -89,8 +92,9 @@ class OutputFolders:
     def read(self, spark: SparkSession, names: Sequence[str]) -> list[DataFrame]:
         """Read outputs back with their types. Fails, naming them, if any are missing."""
         filesystem.require(spark, map(self.path, names))
+        read = partial(read_csv, spark, optional=_METRIC_Z_SCORES)
         return run_together(
-            spark, [partial(read_csv, spark, self.path(n), OUTPUTS[n].columns) for n in names]
+            spark, [partial(read, self.path(name), OUTPUTS[name].columns) for name in names]
         )
 
 

@@ -31,9 +31,9 @@ class _Response(NamedTuple):
 
 
 _RESPONSES = {
-    REVIEW_MODEL: _Response("The review score", "review points", scale=1, decimals=3),
-    REPEAT_MODEL: _Response("The repeat rate", "percentage points", scale=100, decimals=2),
-    HEALTH_MODEL: _Response("The health score", "health points", scale=1, decimals=2),
+    REVIEW_MODEL: _Response("Reviews", "review points", scale=1, decimals=3),
+    REPEAT_MODEL: _Response("Repeat buying", "percentage points", scale=100, decimals=2),
+    HEALTH_MODEL: _Response("Health", "health points", scale=1, decimals=2),
 }
 # The terms that a seller can act on, and what one step of each is called.
 _STEPS = {"avg_late_days": "late day", "avg_review_score": "review point"}
@@ -51,7 +51,7 @@ def with_sentences(estimates: DataFrame) -> DataFrame:
     branches = []
     for model, (subject, unit, scale, decimals) in _RESPONSES.items():
         effect = f"round({scale} * coefficient, {decimals})"
-        sentence = f"{subject} differs by %.{decimals}f {unit} in association with one more %s."
+        sentence = f"{subject}: %.{decimals}f {unit} are associated with one more %s."
         branches.append(
             f"WHEN model = {literal(model)} AND {step} IS NOT NULL THEN"
             f" struct({effect} AS effect, {literal(unit)} AS unit,"

@@ -7,8 +7,8 @@ size and earlier reviews, and in the stricter matchings the same category and st
 
 Outcomes are changes from the seller's own previous month, so lasting differences between sellers
 cancel (difference in differences). The estimate is causal if, without the late deliveries, matched
-sellers would have changed alike. The placebo outcome probes that: it precedes the treatment, so
-its effect should be near zero.
+sellers would have changed alike. The placebo outcome probes that. It is the change in reviews
+between two punctual months before the treatment, so its effect should be near zero.
 """
 
 from __future__ import annotations
@@ -33,8 +33,12 @@ MATCHINGS = {
 DOSE = "late_share"
 
 
+def _earlier(metric: str, months: int = 1) -> str:
+    return f"lag({metric}, {months}) {SELLER_HISTORY}"
+
+
 def _change(metric: str) -> str:
-    return f"{metric} - lag({metric}) {SELLER_HISTORY}"
+    return f"{metric} - {_earlier(metric)}"
 
 
 OUTCOMES = {
@@ -42,7 +46,10 @@ OUTCOMES = {
     "review_score": _change("avg_review_score"),
     "bad_review_rate": _change("if(avg_review_score IS NULL, NULL, bad_review_rate)"),
     "buyer_return_rate": _change("buyer_return_rate"),
-    "placebo_earlier_review_score": f"lag(avg_review_score, 2) {SELLER_HISTORY}",
+    "placebo_review_score": (
+        f"CASE WHEN {_earlier('on_time_rate', 2)} = 1"
+        f" THEN {_earlier('avg_review_score')} - {_earlier('avg_review_score', 2)} END"
+    ),
 }
 
 
@@ -73,12 +80,12 @@ def lateness_effects(panel: DataFrame) -> DataFrame:
         "primary_category",
         "seller_state",
         *fields(
-            was_punctual=f"lag(on_time_rate) {SELLER_HISTORY} = 1",
+            was_punctual=f"{_earlier('on_time_rate')} = 1",
             # A delivery without a promised date is not on time, but it is not known to be late.
             turned_late="CASE WHEN on_time_rate = 1 THEN false"
             " WHEN on_time_rate < 1 AND avg_late_days > 0 THEN true END",
             size_tier="floor(log2(order_count))",
-            review_tier=f"floor(lag(avg_review_score) {SELLER_HISTORY})",
+            review_tier=f"floor({_earlier('avg_review_score')})",
             **{f"_{name}": sql for name, sql in OUTCOMES.items()},
         ),
     )

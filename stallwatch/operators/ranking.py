@@ -29,8 +29,12 @@ from stallwatch.sizing import shuffle_partitions
 
 _LOWEST_KEY = -(2**63)
 _SLICES_PER_TASK = 4
-# The sketch places a cut to within this fraction of a slice's size, inverted.
+# The sketch misplaces a cut by at most one part in this many of a slice.
 _CUT_PRECISION = 16
+# Every task sends a sketch that grows with the number of cuts. Beyond this many cuts per pool,
+# exact ranking places them from a draw of fixed size instead.
+_MAX_SKETCHED_CUTS = 256
+_DRAWS_PER_CUT = 64
 
 
 def percentile(rank_sum: str, pool_size: str) -> str:
@@ -68,7 +72,10 @@ def with_pooled_rank_sum(
     is ahead or behind, and everyone scores 50.
     """
     spread = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    slices = _Slices.fit(rows, value, pool, pool_count, per_pool=max(16, spread / pool_count))
+    keys = _keys(rows, value, pool)
+    per_pool = max(16, spread / pool_count)
+    sketched = _draw(keys, _DRAWS_PER_CUT * per_pool) if per_pool > _MAX_SKETCHED_CUTS else keys
+    slices = _Slices.measure(keys, _Cuts.place(sketched, pool_count, per_pool))
     within = over(["_slice", "_salt"], ["_key"])
     return (
         rows.selectExpr(
@@ -103,9 +110,8 @@ def with_approximate_percentiles(
     the rows, and is otherwise off by at most half a slice.
     """
     slack = 1 + 4 / _CUT_PRECISION
-    slices = _Slices.fit(
-        _unpivot(rows, [], values), "_value", "_pool", len(values), per_pool=50 * slack / max_error
-    )
+    keys = _keys(_unpivot(rows, [], values), "_value", "_pool")
+    slices = _Slices.measure(keys, _Cuts.place(keys, len(values), per_pool=50 * slack / max_error))
     scores = {
         name: percentile(
             slices.middle(slices.cuts.slice_of(tie_key(value), str(pool))),
@@ -121,6 +127,16 @@ def _unpivot(rows: DataFrame, ids: Sequence[str], values: Mapping[str, str]) ->
     return rows.selectExpr(*ids, f"posexplode(array({listed})) AS (_pool, _value)")
 
 
+def _keys(rows: DataFrame, value: str, pool: str) -> DataFrame:
+    return rows.selectExpr(*fields(_number=pool, _key=tie_key(value)))
+
+
+def _draw(keys: DataFrame, per_pool: float) -> DataFrame:
+    """About ``per_pool`` keys of each pool, or all of a smaller one."""
+    sizes = keys.groupBy("_number").count().collect()
+    return keys.sampleBy("_number", {pool: min(1.0, per_pool / size) for pool, size in sizes}, 0)
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """``per_pool`` ascending keys for each pool in turn, each pool's first below any real key."""
@@ -128,6 +144,18 @@ class _Cuts:
     keys: list[int]
     per_pool: int
 
+    @classmethod
+    def place(cls, keys: DataFrame, pool_count: int, per_pool: float) -> _Cuts:
+        """Sketch each pool, and cut it at ``per_pool`` or more evenly spaced quantiles."""
+        width = 2 ** max(1, math.ceil(math.log2(per_pool)))
+        fractions = number_array((i / width for i in range(1, width)), "double")
+        sketch = f"percentile_approx(_key, {fractions}, {_CUT_PRECISION * width})"
+        found = dict(keys.groupBy("_number").agg(*measures(cuts=sketch)).collect())
+        unused = [_LOWEST_KEY] * (width - 1)
+        return cls(
+            [key for p in range(pool_count) for key in (_LOWEST_KEY, *found.get(p, unused))], width
+        )
+
     def slice_of(self, key: str, pool: str) -> str:
         """SQL for a binary search: slice 2i is cut i itself, and 2i + 1 lies just above it."""
         keys = number_array(self.keys, "bigint")
@@ -147,27 +175,13 @@ class _Slices:
     sizes: list[list[int]]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, value: str, pool: str, pool_count: int, per_pool: float
-    ) -> _Slices:
-        """Take two passes that shuffle only sketches and counts."""
-        width = 2 ** max(1, math.ceil(math.log2(per_pool)))
-        keyed = rows.selectExpr(*fields(_number=pool, _key=tie_key(value)))
-
-        fractions = number_array((i / width for i in range(1, width)), "double")
-        sketch = f"percentile_approx(_key, {fractions}, {_CUT_PRECISION * width})"
-        found = dict(keyed.groupBy("_number").agg(*measures(keys=sketch)).collect())
-        unused = [_LOWEST_KEY] * (width - 1)
-        cuts = _Cuts(
-            [key for p in range(pool_count) for key in (_LOWEST_KEY, *found.get(p, unused))], width
-        )
-
-        sliced = keyed.selectExpr(*fields(_slice=cuts.slice_of("_key", "_number")))
+    def measure(cls, keys: DataFrame, cuts: _Cuts) -> _Slices:
+        """Count the rows of every slice."""
+        sliced = keys.selectExpr(*fields(_slice=cuts.slice_of("_key", "_number")))
         counts = dict(sliced.groupBy("_slice").count().collect())
-        sizes = [
-            [counts.get(2 * width * p + i, 0) for i in range(2 * width)] for p in range(pool_count)
-        ]
-        return cls(cuts, sizes)
+        sizes = [counts.get(number, 0) for number in range(2 * len(cuts.keys))]
+        step = 2 * cuts.per_pool
+        return cls(cuts, [sizes[first : first + step] for first in range(0, len(sizes), step)])
 
     def before(self, slice_number: str) -> str:
         """SQL for the number of rows in the earlier slices of the same pool."""

@@ -12,12 +12,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from stallwatch.functions import fields, finite_or_null, literal, measures
-from stallwatch.operators.quantiles import median_bracket, medians_in_brackets
+from stallwatch.functions import finite_or_null, literal, measures
+from stallwatch.operators.quantiles import describe, median_bracket, medians_in_brackets
 
 # A deviation this small next to the mean is floating-point noise on a constant column.
 _NOISE = 1e-13
 
+_MOMENTS = {
+    "rows": "count(*)",
+    "present": "count(value)",
+    "mean": "coalesce(avg(value), 0D)",
+    "variance": "coalesce(var_pop(value), 0D)",
+}
+
 
 @dataclass(frozen=True)
 class Scale:
@@ -42,6 +49,9 @@ class Scale:
         return f"({distance}) / {literal(self.deviation)}"
 
 
+_NO_ROWS = Scale(row_count=0, missing_count=0, fill=None, mean=0.0, deviation=0.0)
+
+
 def fit_scales(
     rows: DataFrame, columns: Sequence[str], *, impute: bool = True, every_fill: bool = False
 ) -> dict[str, Scale]:
@@ -52,49 +62,50 @@ def fit_scales(
             mean and deviation. Otherwise missing values are ignored, and stay missing.
         every_fill: Find the median even of columns that have no gap to fill.
     """
-    [scales] = fit_pool_scales(rows, columns, "0", 1, impute=impute, every_fill=every_fill)
-    return scales
-
-
-def fit_pool_scales(
-    rows: DataFrame,
-    columns: Sequence[str],
-    pool: str,
-    pool_count: int,
-    *,
-    impute: bool = True,
-    every_fill: bool = False,
-) -> list[dict[str, Scale]]:
-    """``fit_scales`` for each of a few pools of rows, which ``pool`` numbers from 0."""
-    width = len(columns)
-    values = rows.selectExpr(
-        *fields(_pool=pool),
-        f"posexplode(array({', '.join(map(finite_or_null, columns))})) AS (_column, value)",
-    ).selectExpr(*fields(series=f"int(_pool * {width} + _column)"), "value")
-    summaries = values.groupBy("series").agg(
-        *measures(
-            rows="count(*)",
-            present="count(value)",
-            mean="coalesce(avg(value), 0D)",
-            variance="coalesce(var_pop(value), 0D)",
-            bracket=median_bracket("value") if impute else "NULL",
-        )
-    )
-    found = {row.series: row for row in summaries.collect()}
+    values = _long_form(rows, columns)
+    sketch = {"bracket": median_bracket("value")} if impute else {}
+    summaries = values.groupBy("column").agg(*measures(**_MOMENTS, **sketch)).collect()
     brackets = {
-        series: row.bracket
-        for series, row in found.items()
+        row.column: row.bracket
+        for row in summaries
         if impute and row.present and (every_fill or row.present < row.rows)
     }
-    medians = medians_in_brackets(values, "series", "value", brackets)
+    fills = medians_in_brackets(values, "column", "value", brackets)
+    if impute:
+        fills |= {row.column: 0.0 for row in summaries if not row.present}
+    found = {row.column: _scale(row, fills.get(row.column)) for row in summaries}
+    return {name: found.get(i, _NO_ROWS) for i, name in enumerate(columns)}
+
+
+def fit_cumulative_scales(
+    rows: DataFrame, columns: Sequence[str], period: str, period_count: int
+) -> dict[str, list[Scale]]:
+    """Each column's imputing scale for every period, over that period and all earlier ones.
+
+    The column ``period`` numbers the periods from 0.
+    """
+    values = _long_form(rows, columns, period)
+    onwards = f"explode(sequence({period}, {period_count - 1})) AS through"
+    key = ["column", "through"]
+    summaries = values.selectExpr("*", onwards).groupBy(*key).agg(*measures(**_MOMENTS)).collect()
+
+    fills = {}
+    if gappy := {row.column for row in summaries if row.present < row.rows}:
+        # Tallied first, so that only distinct values are repeated for the later periods.
+        tallies = values.where(values["column"].isin(gappy)).groupBy(*values.columns).count()
+        medians = describe(tallies.selectExpr("*", onwards), key, "value", {"fill": 0.5}, "count")
+        fills = {row[:2]: row.fill or 0.0 for row in medians.select(*key, "fill").collect()}
+    found = {row[:2]: _scale(row, fills.get(row[:2])) for row in summaries}
+    return {
+        name: [found.get((i, through), _NO_ROWS) for through in range(period_count)]
+        for i, name in enumerate(columns)
+    }
 
-    def scale(series: int) -> Scale:
-        row = found.get(series, Row(rows=0, present=0, mean=0.0, variance=0.0))
-        return _scale(row, fill=0.0 if impute and not row.present else medians.get(series))
 
-    return [
-        {name: scale(p * width + i) for i, name in enumerate(columns)} for p in range(pool_count)
-    ]
+def _long_form(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """One row per cell: the number of its ``column``, and its ``value`` if that is finite."""
+    cells = ", ".join(map(finite_or_null, columns))
+    return rows.selectExpr(*keep, f"posexplode(array({cells})) AS (column, value)")
 
 
 def _scale(summary: Row, fill: float | None) -> Scale:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import fields, finite_or_null, number_array
 from stallwatch.operators.ranking import percentile, with_pooled_rank_sum
-from stallwatch.operators.scaling import fit_pool_scales
+from stallwatch.operators.scaling import Scale, fit_cumulative_scales
 from stallwatch.plans.panel import PANEL_KEY
 from stallwatch.plans.scores import health_band, with_composites
 from stallwatch.policy import SCORECARD, Scorecard
@@ -27,11 +27,14 @@ def score_point_in_time(panel: DataFrame, scorecard: Scorecard = SCORECARD) -> D
     months = stored.selectExpr("unix_date(order_month)").distinct().collect()
     calendar = sorted(day for [day] in months) or [0]
     own_pool = f"int(array_position({number_array(calendar, 'int')}, unix_date(order_month)) - 1)"
-    pooled = stored.selectExpr("*", *fields(own_pool=own_pool)).selectExpr(
-        "*", *fields(pool=f"explode(sequence(own_pool, {len(calendar) - 1}))")
-    )
-
-    z_scores = _pool_z_scores(pooled, len(calendar), scorecard)
+    dated = stored.selectExpr("*", *fields(own_pool=own_pool))
+
+    scales = fit_cumulative_scales(dated, scorecard.metrics, "own_pool", len(calendar))
+    z_scores = {
+        metric: _z_score(metric, scales[metric], flip=metric in scorecard.lower_is_better)
+        for metric in scorecard.metrics
+    }
+    pooled = dated.selectExpr("*", f"explode(sequence(own_pool, {len(calendar) - 1})) AS pool")
     health = with_composites(pooled, z_scores, scorecard)
     ranked = with_pooled_rank_sum(health, PANEL_KEY, "health_z", "pool", len(calendar))
     return ranked.where("pool = own_pool").selectExpr(
@@ -44,18 +47,13 @@ def score_point_in_time(panel: DataFrame, scorecard: Scorecard = SCORECARD) -> D
     )
 
 
-def _pool_z_scores(pooled: DataFrame, pool_count: int, scorecard: Scorecard) -> dict[str, str]:
-    """SQL for each metric's z-score under the statistics of the row's ``pool``."""
-    pools = fit_pool_scales(pooled, scorecard.metrics, "pool", pool_count)
-    z_scores = {}
-    for metric in scorecard.metrics:
-        scales = [pool[metric] for pool in pools]
-        sign = -1 if metric in scorecard.lower_is_better else 1
-        fill = _of_pool(scale.fill or 0.0 for scale in scales)
-        mean = _of_pool(scale.mean for scale in scales)
-        factor = _of_pool(sign / scale.deviation if scale.deviation else 0.0 for scale in scales)
-        z_scores[metric] = f"(coalesce({metric}, {fill}) - {mean}) * {factor}"
-    return z_scores
+def _z_score(metric: str, scales: Sequence[Scale], flip: bool) -> str:
+    """SQL for the metric's z-score under the scale of the row's ``pool``."""
+    sign = -1 if flip else 1
+    fill = _of_pool(scale.fill or 0.0 for scale in scales)
+    mean = _of_pool(scale.mean for scale in scales)
+    factor = _of_pool(sign / scale.deviation if scale.deviation else 0.0 for scale in scales)
+    return f"(coalesce({metric}, {fill}) - {mean}) * {factor}"
 
 
 def _of_pool(values: Iterable[float]) -> str:

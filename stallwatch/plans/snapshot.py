@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import fields, first_match, literal, lookup, money_sum, over
-from stallwatch.policy import PLAYBOOK, PRIORITIES, Playbook
+from stallwatch.policy import HIGH, LOW, MEDIUM, PLAYBOOK, Playbook
 
 # The advice for a seller-month, and what it rests on.
 ADVICE_COLUMNS = (
@@ -62,15 +62,14 @@ def with_playbook(scored: DataFrame, playbook: Playbook = PLAYBOOK) -> DataFrame
     def alarm(score: float, drop: float) -> str:
         return f"health_score < {score} OR health_score_delta <= {-drop}"
 
-    high, medium, low = PRIORITIES
     alarms = {
-        high: alarm(playbook.high_below, playbook.high_drop),
-        medium: alarm(playbook.medium_below, playbook.medium_drop),
+        HIGH: alarm(playbook.high_below, playbook.high_drop),
+        MEDIUM: alarm(playbook.medium_below, playbook.medium_drop),
     }
     return scored.selectExpr(
         "*",
         *fields(
             recommended_action=f"if({thriving}, {literal(playbook.thriving_action)}, {remedy})",
-            intervention_priority=first_match(alarms, low),
+            intervention_priority=first_match(alarms, LOW),
         ),
     )

@@ -10,7 +10,7 @@ COMPONENTS = ("fulfillment", "satisfaction", "retention", "growth")
 COMPOSITES = (*COMPONENTS, "health")
 
 # Most urgent first.
-PRIORITIES = ("High", "Medium", "Low")
+PRIORITIES = HIGH, MEDIUM, LOW = ("High", "Medium", "Low")
 
 AT_RISK = "At-Risk"
 NO_DECLINE = "no_decline"

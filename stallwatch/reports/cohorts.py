@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions import fields, literal, lookup, measures, money_sum, over, stacked
 from stallwatch.operators.ordering import top_k
 from stallwatch.operators.quantiles import exact_median
-from stallwatch.policy import ALL, COMPONENTS, PRIORITIES
+from stallwatch.policy import ALL, COMPONENTS, HIGH, MEDIUM, PRIORITIES
 from stallwatch.sources.workspace import small_frame
 
 BY_PRIORITY = ("priority_filter",)
@@ -24,8 +24,7 @@ _FILTERED_COLUMN = {"segment_filter": "segment", "priority_filter": "interventio
 
 QUEUE_LENGTH = 30
 
-_HIGH, _MEDIUM, _ = map(literal, PRIORITIES)
-IS_FLAGGED = f"intervention_priority IN ({_HIGH}, {_MEDIUM})"
+IS_FLAGGED = f"intervention_priority IN ({literal(HIGH)}, {literal(MEDIUM)})"
 GMV_AT_RISK = money_sum(f"if({IS_FLAGGED}, lifetime_gmv, NULL)")
 
 
@@ -53,7 +52,7 @@ def summarize_cohorts(sellers: DataFrame, filters: Sequence[str] = BY_PRIORITY)
     members = in_cohorts(sellers, filters)
     totals = {
         "gmv_at_risk": GMV_AT_RISK,
-        "high_priority": f"count_if(intervention_priority = {_HIGH})",
+        "high_priority": f"count_if(intervention_priority = {literal(HIGH)})",
         **{f"{name}_issues": f"count_if(dominant_issue = {literal(name)})" for name in COMPONENTS},
         **{f"{name}_score": f"avg(coalesce({name}_score, 0))" for name in COMPONENTS},
     }

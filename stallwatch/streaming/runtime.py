@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,14 +16,15 @@ from stallwatch.sources.versioned import VersionedTable
 
 BYTES_PER_BATCH = 2 * 2**30
 
-# State that never expires outgrows the heap, so it lives in RocksDB. A batch uploads only its
-# changes, and a join keeps one store per partition instead of four.
+# State that never expires outgrows the heap, so it lives in RocksDB unless the session names
+# another store. A batch uploads only its changes, and a join keeps one store per partition.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_SETTINGS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_SETTINGS_LOCK = Lock()
 
 
 def read_stream(
@@ -58,12 +60,19 @@ class LiveTable:
 class Destination:
     """Where a stream keeps its tables and its progress, and how often it looks for new rows.
 
-    A stream that is started again on the same folder goes on where it stopped. Without an
-    ``interval``, such as ``"5 minutes"``, it works through what has arrived and then stops.
+    A stream that is started again on the same folder goes on where it stopped.
+
+    Attributes:
+        interval: Such as ``"5 minutes"``. Without one, the stream works through what has arrived
+            and then stops.
+        partitions: How many parts the state is kept in, fixed at the first start. Every part is
+            committed in every batch, so about one per core is right. By default it is the session's
+            number of shuffle partitions.
     """
 
     folder: str
     interval: str | None = None
+    partitions: int | None = None
 
     def path(self, name: str = "table") -> str:
         """The folder of one of the stream's tables."""
@@ -73,7 +82,7 @@ class Destination:
         """Start ``writer`` with this destination's checkpoint and trigger."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
-        with _state_on_disk(spark):
+        with _stream_settings(spark, self.partitions):
             return writer.start()
 
     def for_each_batch(
@@ -101,14 +110,20 @@ def store_batch(table: VersionedTable, rows: DataFrame, batch: int) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings while a stream starts, unless the session has chosen a store."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    applied = unset if _STATE_STORE in unset else []
-    for key in applied:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Hold a stream's settings on the session while it starts and takes its own copy of them."""
+    with _SETTINGS_LOCK:
+        settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_STATE_SETTINGS)
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        originals = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in originals.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -55,7 +55,7 @@ def test_matching_removes_a_seasonal_confounder(spark):
 
     for matching in MATCHINGS:
         found = {row.outcome: row for row in rows if row.matched_on == matching}
-        reviews, placebo = found["review_score"], found["placebo_earlier_review_score"]
+        reviews, placebo = found["review_score"], found["placebo_review_score"]
         assert reviews.naive_difference < -1
         assert reviews.effect == pytest.approx(-0.6, abs=3 * reviews.std_error)
         assert reviews.effect_per_late_order == pytest.approx(-1.2, abs=0.05)
@@ -65,9 +65,9 @@ def test_matching_removes_a_seasonal_confounder(spark):
 
 def brute_force_placebo(panel):
     earlier = panel.groupby("seller_id").shift
-    cohort = panel.assign(
-        tier=np.floor(earlier(1)["avg_review_score"]), value=earlier(2)["avg_review_score"]
-    )[earlier(1)["on_time_rate"] == 1].dropna()
+    last, before_last = earlier(1)["avg_review_score"], earlier(2)["avg_review_score"]
+    twice_punctual = (earlier(1)["on_time_rate"] == 1) & (earlier(2)["on_time_rate"] == 1)
+    cohort = panel.assign(tier=np.floor(last), value=last - before_last)[twice_punctual]
     gaps = []
     for _, alike in cohort.groupby(["order_month", "tier"]):
         late = alike["on_time_rate"] < 1

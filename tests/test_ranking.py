@@ -37,7 +37,7 @@ def exact_scores(rows, columns):
     return ranked.orderBy("id").selectExpr(*scores).toPandas()
 
 
-@pytest.mark.parametrize("partitions", ["1", "50"])
+@pytest.mark.parametrize("partitions", ["1", "50", "4000"])
 def test_scores_equal_average_ranks_however_the_work_is_cut(rows, values, configure, partitions):
     configure({"spark.sql.shuffle.partitions": partitions})
     expected = values[list(COLUMNS)].rank(pct=True) * 100
