@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.concurrency import run_together
 from stallwatch.functions import fields, weighted_sum
+from stallwatch.sizing import task_memory_mb
 
 _TREES_PER_GROVE = 40
 _ROWS_PER_PARTITION = 100_000
@@ -79,6 +80,8 @@ def fit_forest(
     # on every run and every cluster, also when a lost partition is recomputed.
     placed = rows.repartition(partitions, *ids).sortWithinPartitions(*ids)
     examples = _with_vectors(placed, features)
+    # More room for histograms means fewer passes, and the same trees.
+    histogram_mb = max(16, task_memory_mb(rows.sparkSession) // 4)
 
     def grow(number: int, trees: int) -> RandomForestRegressionModel:
         return _GroveRegressor(
@@ -90,6 +93,7 @@ def fit_forest(
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
             featureSubsetStrategy="all",
+            maxMemoryInMB=histogram_mb,
             seed=int(np.random.default_rng([settings.seed, number]).integers(2**31)),
         ).fit(examples)
 

@@ -30,10 +30,10 @@ def totals_with_mode(
         gather_by: Some of ``by`` to partition the counted votes by, if the next step needs that.
     """
     counted = rows.groupBy(*by, label).agg(*measures(_votes=votes, **totals))
-    if gather_by:
-        counted = counted.repartition(*gather_by)
+    # A group is now one row per label, so there is little to gain by merging before the shuffle.
+    gathered = counted.repartition(*(gather_by or by))
     winner = f"min(if({label} IS NOT NULL, struct(-_votes, {label} AS label), NULL)).label"
-    return counted.groupBy(*by).agg(
+    return gathered.groupBy(*by).agg(
         *measures(
             **{name: f"sum({name})" for name in totals},
             **{label: f"coalesce({winner}, {literal(default)})"},

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     # The hottest keys are salted. Adaptive execution splits what skew is left.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing instead of sorting wherever every partition is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A scoring run compiles several hundred classes; the default cache of 100 would churn.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column costs a dozen calls into the JVM each time.

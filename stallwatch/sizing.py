@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_memory_mb(spark: SparkSession) -> int:
+    """The share of a heap that one running task can count on."""
+    if is_single_machine(spark):
+        heap = spark._jvm.Runtime.getRuntime().maxMemory() // 2**20
+        return heap // spark.sparkContext.defaultParallelism
+    return spark._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "4"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -55,11 +55,8 @@ def read_csv(
     if absent:
         raise ValueError(f"{path} has no column named {', '.join(absent)}")
 
-    tokens = ", ".join(literal(token) for token in ("", *null_tokens))
     typed = {
-        name: f"try_cast(if(`{name}` IN ({tokens}), NULL, `{name}`) AS {kind})"
-        if name in present
-        else f"CAST(NULL AS {kind})"
+        name: _parse(f"`{name}`" if name in present else "string(NULL)", kind, null_tokens)
         for name, kind in columns.items()
     }
     if file_column:
@@ -103,6 +100,14 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _parse(text: str, kind: str, null_tokens: Sequence[str]) -> str:
+    value = f"if({text} IN ({', '.join(map(literal, ['', *null_tokens]))}), NULL, {text})"
+    if kind in ("int", "bigint"):
+        # pandas writes whole numbers as 1.0 in any column that has a gap.
+        value = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {value})"
+    return f"try_cast({value} AS {kind})"
+
+
 def _writer(rows: DataFrame, path: str, order_by: Sequence[str]) -> DataFrameWriter:
     _refuse_foreign_content(rows.sparkSession, path)
     ordered = rows.orderBy(*order_by) if order_by else rows

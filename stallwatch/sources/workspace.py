@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stallwatch.sizing import is_single_machine
 from stallwatch.sources import filesystem
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -33,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(_application_folder(spark, f"file://{tempfile.gettempdir()}"))
     return context.getCheckpointDir()

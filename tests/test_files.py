@@ -64,6 +64,12 @@ def test_columns_bind_by_name_in_a_spreadsheet_export(spark, tmp_path, single_li
     ]
 
 
+def test_whole_numbers_may_be_written_as_floats(spark, tmp_path):
+    (tmp_path / "counts.csv").write_text("n\n10\n10.0\n-3.0\n1.5\nmany\n")
+    rows = read_csv(spark, str(tmp_path), {"n": "bigint"}).collect()
+    assert [row.n for row in rows] == [10, 10, -3, None, None]
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     (tmp_path / "sellers.csv").write_text("seller_id,seller_city\n")
     with pytest.raises(FileNotFoundError, match=r"market_orders\.csv.*products\.csv"):
