@@ -16,7 +16,6 @@ from stallwatch.quality.inventory import measure_tables
 from stallwatch.sources import filesystem
 from stallwatch.sources.files import write_csv
 from stallwatch.sources.marketplace import Marketplace
-from stallwatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +39,7 @@ def run_exploration(
 ) -> Exploration:
     """Score the CSV exports in ``data_dir``, and write the scores and five reports as CSV."""
     exports = Marketplace.from_csv(spark, data_dir, tables=INPUT_TABLES, file_names=file_names)
-
-    def parse_once(name: str) -> tuple[str, DataFrame]:
-        return name, materialize(exports.table(name))
-
-    parsed = run_together(spark, [partial(parse_once, name) for name in INPUT_TABLES])
-    market = Marketplace.from_frames(**dict(parsed))
+    market = exports.staged(INPUT_TABLES)
     scores = explore_seller_months(market)
 
     def publish(name: str, build: Callable[[], DataFrame], *order_by: str) -> tuple[str, str]:

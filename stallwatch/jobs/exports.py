@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.functions import fields
-from stallwatch.operators.ordering import with_row_number
+from stallwatch.operators.ordering import number_across_slices
 from stallwatch.plans.panel import PANEL_COLUMNS, PANEL_KEY
 from stallwatch.reports.dashboard import list_interventions
 from stallwatch.sources.files import (
@@ -39,7 +39,9 @@ def export_panel(panel: DataFrame, path: str) -> DataFrame:
     records = read_csv(panel.sparkSession, path, PANEL_COLUMNS, file_column="_file")
     # One task reads a file from start to end, so ids rise with the place in the file.
     placed = materialize(records.selectExpr("*", *fields(_place="monotonically_increasing_id()")))
-    numbered = with_row_number(placed, "row_position", by=[], slice_by="_file", order_by=["_place"])
+    numbered = number_across_slices(
+        placed, "row_position", by=[], slice_by="_file", order_by=["_place"]
+    )
     return numbered.drop("_file", "_place")
 
 

@@ -20,6 +20,7 @@ from stallwatch.plans.scores import score_panel
 from stallwatch.policy import PLAYBOOK, SCORECARD, Playbook, Scorecard
 from stallwatch.reports.dashboard import attach_segments, list_interventions
 from stallwatch.sources.marketplace import Marketplace
+from stallwatch.sources.schemas import TABLES
 from stallwatch.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -60,10 +61,10 @@ def run_scoring(
     previous outputs as they were. Each output replaces its predecessor, so it is always safe to run
     the job again.
     """
-    market = Marketplace.from_csv(spark, data_dir, file_names=file_names)
+    exports = Marketplace.from_csv(spark, data_dir, file_names=file_names)
     folders = OutputFolders(output_dir, dashboard_dir)
     with scratch_scope(spark):
-        tables = compute_outputs(market, settings)
+        tables = compute_outputs(exports.staged(list(TABLES)), settings)
         folders.write(spark, tables)
         report = RunReport(
             seller_months=tables["seller_month_scores"].count(),

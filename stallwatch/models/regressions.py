@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.functions import fields, literal, measures
 from stallwatch.operators.least_squares import FixedEffectsRegression, Formula, two_sided_p_value
-from stallwatch.operators.ordering import with_row_number
+from stallwatch.operators.ordering import number_across_slices
 from stallwatch.sources.schemas import ddl
 from stallwatch.sources.workspace import materialize, small_frame
 
@@ -47,7 +47,7 @@ ESTIMATE_COLUMNS = {
 
 def rank_categories(panel: DataFrame, keep: int = TOP_CATEGORIES) -> DataFrame:
     """Rank categories by their number of busy seller-months, and fold all but ``keep`` of them."""
-    ranked = with_row_number(
+    ranked = number_across_slices(
         _count_categories(_busy_months(panel)),
         "_rank",
         by=[],

@@ -5,33 +5,58 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallwatch.functions import fields, over
+from stallwatch.operators.joins import find_hot_keys
+from stallwatch.sources.workspace import materialize
 
 
 def with_row_number(
+    rows: DataFrame, name: str, by: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Number each group's rows from 1, however large a group is. ``order_by`` must have no ties.
+
+    An ordinary group is sorted by one window. A hot group is cut into ranges of equal size, which
+    are numbered separately. Rows with a null in ``by`` are in no group, and get a null number.
+    """
+    stored = materialize(rows)
+    group = F.xxhash64(*by)
+    hot = find_hot_keys(stored.withColumn("_group", group), "_group")
+    number = fields(**{name: _if_grouped(by, f"row_number() {over(by, order_by)}")})
+    if not hot:
+        return stored.selectExpr("*", *number)
+
+    ranges = stored.where(group.isin(hot)).repartitionByRange(*by, *order_by)
+    # Range boundaries come from a sample, so they are stored to be the same for every reader.
+    sliced = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    large = number_across_slices(sliced, name, by, "_range", order_by).drop("_range")
+    return stored.where(~group.isin(hot)).selectExpr("*", *number).unionByName(large)
+
+
+def number_across_slices(
     rows: DataFrame, name: str, by: Sequence[str], slice_by: str, order_by: Sequence[str]
 ) -> DataFrame:
-    """Number each group's rows from 1, in the order of ``slice_by`` and then ``order_by``.
+    """Number each group's rows from 1, in the order of ``slice_by`` and then of ``order_by``.
 
-    Rows are sorted only within a slice. The slices of a group meet only as counts, which give each
-    the number of rows before it. ``rows`` is read twice. Rows with a null in ``by`` or ``slice_by``
-    belong to no group and get a null number.
+    Rows are sorted only within a slice. The slices of a group meet only as one count each, which
+    gives each the number of rows before it. ``rows`` is read twice.
     """
     sliced = rows.selectExpr("*", *fields(_slice=slice_by))
     keys = [*by, "_slice"]
-    is_grouped = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     offsets = (
-        sliced.where(is_grouped)
-        .groupBy(*keys)
+        sliced.groupBy(*keys)
         .count()
         .selectExpr(*keys, *fields(_before=f"sum(count) {over(by, ['_slice'])} - count"))
-        .where("_before > 0")
     )
-    number = f"if({is_grouped}, coalesce(_before, 0) + row_number() {over(keys, order_by)}, NULL)"
+    number = _if_grouped(keys, f"_before + row_number() {over(keys, order_by)}")
     return sliced.join(offsets, keys, "left").selectExpr(*rows.columns, *fields(**{name: number}))
 
 
+def _if_grouped(by: Sequence[str], number: str) -> str:
+    return f"if({' AND '.join(f'{key} IS NOT NULL' for key in by)}, bigint({number}), NULL)"
+
+
 def top_k(
     rows: DataFrame, name: str, by: Sequence[str], order_by: Sequence[str], k: int
 ) -> DataFrame:

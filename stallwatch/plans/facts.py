@@ -16,7 +16,6 @@ from stallwatch.plans.orders import DELIVERY_MEASURES, dated_orders, roll_up_rev
 from stallwatch.policy import UNKNOWN
 from stallwatch.sources.marketplace import Marketplace
 from stallwatch.sources.schemas import ORDER_TIMES
-from stallwatch.sources.workspace import materialize
 
 SALE_KEY = ("order_id", "seller_id")
 HAS_SALE_KEY = "order_id IS NOT NULL AND seller_id IS NOT NULL"
@@ -90,14 +89,12 @@ def build_sales(
 def with_purchase_sequence(sales: DataFrame) -> DataFrame:
     """Number each buyer's orders with each seller, and flag all but the first as repeats.
 
-    An unknown buyer has no number and never repeats. A pair's history is sorted hour by hour, so a
-    reseller who places a large share of all orders is spread over many tasks.
+    An unknown buyer has no number and never repeats.
     """
     numbered = with_row_number(
-        materialize(sales),
+        sales,
         "customer_seller_order_number",
         by=["seller_id", "customer_unique_id"],
-        slice_by="24 * unix_date(date(order_purchase_timestamp)) + hour(order_purchase_timestamp)",
         order_by=["order_purchase_timestamp", "order_id"],
     )
     return numbered.selectExpr(

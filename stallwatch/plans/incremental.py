@@ -57,6 +57,7 @@ class SalesLedger:
         self._sales.upsert(sales.select(*_SALE_COLUMNS, *category), version)
 
         sellers = self._sales.written_in(version).select("seller_id").distinct()
-        stored = self._sales.read(as_of=version)
-        history = look_up(stored, sellers, "seller_id", "semi", keys_like=market.items)
+        history = self._sales.read(
+            as_of=version, keep=lambda rows: look_up(rows, sellers, "seller_id", "semi")
+        )
         return with_momentum(summarize_months(history))

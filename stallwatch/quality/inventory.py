@@ -14,13 +14,13 @@ from stallwatch.sources.workspace import small_frame
 
 
 def measure_tables(market: Marketplace, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
-    """The number of rows and columns of each table."""
+    """The number of rows and of declared columns of each table."""
     return union_all(
         market.table(name).agg(
             *measures(
                 table_name=literal(name),
                 row_count="count(*)",
-                column_count=literal(len(market.table(name).columns)),
+                column_count=literal(len(TABLES[name])),
             )
         )
         for name in tables

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
-from functools import cache
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch.concurrency import run_together
 from stallwatch.sources import filesystem
 from stallwatch.sources.files import NULL_TOKENS, read_csv
 from stallwatch.sources.schemas import OPTIONAL_COLUMNS, TABLES, ddl
+from stallwatch.sources.workspace import materialize
 
 
 class Marketplace:
@@ -74,6 +76,19 @@ class Marketplace:
         """The same marketplace with some of its tables exchanged."""
         return Marketplace(lambda name: tables[name] if name in tables else self.table(name))
 
+    def staged(self, tables: Sequence[str]) -> Marketplace:
+        """The same marketplace with ``tables`` stored as Parquet, so that text is parsed once.
+
+        Columns that no metric uses, such as review comments, are not carried along.
+        """
+
+        def stage(name: str) -> DataFrame:
+            return materialize(self.table(name).drop(*OPTIONAL_COLUMNS))
+
+        spark = self.table(tables[0]).sparkSession
+        stored = run_together(spark, [partial(stage, name) for name in tables])
+        return self.with_tables(**dict(zip(tables, stored, strict=True)))
+
     @property
     def orders(self) -> DataFrame:
         """One row per order."""

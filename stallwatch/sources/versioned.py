@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallwatch.functions import fields
 from stallwatch.operators.ordering import top_k
 from stallwatch.operators.stacking import union_all
 from stallwatch.sources import filesystem
@@ -51,14 +51,21 @@ class VersionedTable:
         """The versions that have been written in full, in rising order."""
         return sorted({part.version for part in self._parts()})
 
-    def read(self, as_of: float = math.inf) -> DataFrame:
-        """The table's rows, as they were after version ``as_of`` if one is given."""
+    def read(
+        self, as_of: float = math.inf, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The table's rows, as they were after version ``as_of`` if one is given.
+
+        ``keep`` selects rows by their keys. It runs before the parts are merged, so only the
+        selected rows are shuffled.
+        """
         parts = self._live_parts(as_of)
         if not parts:
             raise FileNotFoundError(f"Nothing is stored in {self._path} yet.")
-        if not self._keys:
-            return self._scan(*parts)
-        return self._newest([self._scan(part) for part in parts])
+        if not self._keys or len(parts) == 1:
+            return keep(self._scan(*parts))
+        rows = union_all(self._scan(p).withColumn("_version", F.lit(p.version)) for p in parts)
+        return top_k(keep(rows), "_age", self._keys, ["_version DESC"], 1).drop("_version", "_age")
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that ``version`` added or replaced."""
@@ -113,11 +120,3 @@ class VersionedTable:
         rows = reader.parquet(*(part.path for part in parts))
         self._schema = rows.schema
         return rows
-
-    def _newest(self, layers: list[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        rows = union_all(
-            layer.selectExpr("*", *fields(_layer=str(i))) for i, layer in enumerate(layers)
-        )
-        return top_k(rows, "_age", self._keys, ["_layer DESC"], 1).drop("_layer", "_age")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import fields, measures, money_sum
+from stallwatch.operators.joins import look_up
 from stallwatch.plans.facts import HAS_SALE_KEY, SALE_KEY, build_sales
 from stallwatch.plans.orders import RAW_REVIEW_SCORE, dated_orders, with_review_flags
 from stallwatch.plans.panel import (
@@ -81,8 +82,7 @@ def track_satisfaction(
         store_batch(verdicts, revised_sales, batch)
         touched = verdicts.written_in(batch).select(*PANEL_KEY).distinct()
         metrics = (
-            verdicts.read()
-            .join(touched, list(PANEL_KEY), "semi")
+            verdicts.read(keep=lambda rows: look_up(rows, touched, PANEL_KEY, "semi"))
             .groupBy(*PANEL_KEY)
             .agg(*measures(**REVIEW_TOTALS))
             .selectExpr(*PANEL_KEY, *fields(reviewed_orders="_reviewed", **REVIEW_METRICS))

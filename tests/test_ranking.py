@@ -65,10 +65,18 @@ def test_approximate_scores_are_close_and_keep_the_order(rows, values, max_error
         assert by_value.first().is_monotonic_increasing
 
 
-def test_row_numbers_run_on_across_slices(spark):
-    team = "nullif(least(id % 7, 3), 0) AS team"
-    rows = spark.range(600).selectExpr("id", team, "id * 37 % 101 AS at")
-    found = with_row_number(rows, "place", ["team"], "at div 10", ["at", "id"]).toPandas()
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_row_numbers_of_hot_and_ordinary_groups(spark, configure, broadcast_limit):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    team = "CASE id % 4 WHEN 0 THEN id % 100 WHEN 1 THEN NULL ELSE -1 END AS team"
+    rows = spark.range(600).selectExpr("id", team, "id * 37 % 3 AS at")
+    found = with_row_number(rows, "place", ["team"], ["at", "id"]).toPandas()
+    assert sorted(found["id"]) == list(range(600))
     expected = found.sort_values(["at", "id"]).groupby("team").cumcount() + 1
     pd.testing.assert_series_equal(found["place"], expected.sort_index(), check_names=False)
 

@@ -10,7 +10,12 @@ from stallwatch.exploration.items import build_item_rows, summarize_item_months
 from stallwatch.exploration.profiles import profile_items
 from stallwatch.exploration.queries import item_numeric_profile, repeat_buyer_items
 from stallwatch.operators.joins import find_hot_keys, salted_join
-from stallwatch.plans.facts import build_facts, build_sales, categorize_lines
+from stallwatch.plans.facts import (
+    build_facts,
+    build_sales,
+    categorize_lines,
+    with_purchase_sequence,
+)
 from stallwatch.plans.orders import with_buyers
 from stallwatch.plans.panel import build_panel
 from stallwatch.plans.queries import order_seller_facts, seller_momentum
@@ -91,6 +96,19 @@ def test_no_task_gets_a_hot_key_whole(spark, market, configure, hot, build):
     assert largest_task_share(build(skewed)) < 0.2
 
 
+def test_one_buyers_orders_in_one_second_are_numbered_by_many_tasks(spark, configure):
+    configure(MINIATURE_CLUSTER)
+    sales = spark.range(ROWS).selectExpr(
+        "md5(string(id)) AS order_id",
+        "'only seller' AS seller_id",
+        "string(if(id % 3 = 0, 0, id)) AS customer_unique_id",
+        "TIMESTAMP_NTZ '2023-01-01' AS order_purchase_timestamp",
+    )
+    numbered = with_purchase_sequence(sales)
+    assert numbered.where("is_repeat_order").count() == ROWS // 3 - 1
+    assert largest_task_share(numbered.where("customer_seller_order_number > 0")) < 0.2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salting_changes_no_result(spark, how):
     left = spark.range(0, 90, 1, 5).selectExpr("nullif(least(id % 9, 5), 0) AS k", "id AS a")
