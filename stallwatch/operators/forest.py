@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.concurrency import run_together
 from stallwatch.functions import fields, weighted_sum
-from stallwatch.sizing import task_memory_mb
+from stallwatch.sizing import shuffle_partitions, task_memory_mb
 
 _TREES_PER_GROVE = 40
 _ROWS_PER_PARTITION = 100_000
@@ -41,6 +41,7 @@ class ForestSettings:
 class Forest:
     """Fitted groves, each with its share of the trees, over the SQL expressions ``features``."""
 
+    ids: Sequence[str]
     features: Sequence[str]
     groves: Sequence[RandomForestRegressionModel]
     shares: Sequence[float]
@@ -52,7 +53,7 @@ class Forest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the mean over all trees."""
-        voted = _with_vectors(rows, self.features)
+        voted = _as_examples(rows, self.ids, self.features, shuffle_partitions(rows.sparkSession))
         for grove in self.groves:
             voted = grove.transform(voted)
         votes = (grove.getPredictionCol() for grove in self.groves)
@@ -76,10 +77,7 @@ def fit_forest(
     partitions = math.ceil(rows.count() / _ROWS_PER_PARTITION)
     if not partitions:
         return None
-    # Bootstrap draws follow a row's place in its partition. With that fixed, the forest is the same
-    # on every run and every cluster, also when a lost partition is recomputed.
-    placed = rows.repartition(partitions, *ids).sortWithinPartitions(*ids)
-    examples = _with_vectors(placed, features)
+    examples = _as_examples(rows, ids, features, partitions)
     # More room for histograms means fewer passes, and the same trees.
     histogram_mb = max(16, task_memory_mb(rows.sparkSession) // 4)
 
@@ -100,7 +98,7 @@ def fit_forest(
     count = math.ceil(settings.trees / _TREES_PER_GROVE)
     sizes = [len(range(number, settings.trees, count)) for number in range(count)]
     groves = run_together(rows.sparkSession, [partial(grow, *grove) for grove in enumerate(sizes)])
-    return Forest(features, groves, [size / settings.trees for size in sizes])
+    return Forest(ids, features, groves, [size / settings.trees for size in sizes])
 
 
 class _Grove(RandomForestRegressionModel):
@@ -121,5 +119,18 @@ class _GroveRegressor(RandomForestRegressor):
         return _Grove(java_model)
 
 
-def _with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_features", array_to_vector(F.expr(f"array({', '.join(features)})")))
+def _as_examples(
+    rows: DataFrame, ids: Sequence[str], features: Sequence[str], partitions: int
+) -> DataFrame:
+    """Add the feature vector, and give each row a fixed place in a fixed partition.
+
+    Bootstrap draws follow that place, so the forest is the same on every run and every cluster,
+    also when a lost partition is recomputed. Similar rows are placed together: they reach the same
+    tree nodes, which then stay in the processor's cache.
+    """
+    similarity = [F.expr(f"float({feature})") for feature in features]
+    return (
+        rows.repartition(partitions, *ids)
+        .sortWithinPartitions(*similarity, *ids)
+        .withColumn("_features", array_to_vector(F.expr(f"array({', '.join(features)})")))
+    )

@@ -57,8 +57,7 @@ def sample_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(sample_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample marketplace with odd rows added."""
-    tables = marketplaces.combine(marketplaces.read(sample_root / "sf0.001"), marketplaces.odd())
-    return marketplaces.write(tables, tmp_path_factory.mktemp("marketplace"))
+    return marketplaces.with_odd_rows(sample_root / "sf0.001", tmp_path_factory.mktemp("small"))
 
 
 @pytest.fixture(scope="session")
@@ -80,9 +79,9 @@ def market(spark: SparkSession, data_dir: str) -> Marketplace:
 
 
 @pytest.fixture(scope="session")
-def model_dir(sample_root: Path) -> str:
-    """A marketplace with enough sellers to fit models on."""
-    return str(sample_root / "sf0.01")
+def model_dir(sample_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A sample marketplace with enough sellers to fit models on, and odd rows added."""
+    return marketplaces.with_odd_rows(sample_root / "sf0.01", tmp_path_factory.mktemp("larger"))
 
 
 @pytest.fixture(scope="session")

@@ -76,6 +76,11 @@ def combine(*parts: Tables) -> Tables:
     return {name: [row for part in parts for row in part.get(name, [])] for name in TABLES}
 
 
+def with_odd_rows(source: Path, folder: Path) -> str:
+    """Write the tables of ``source`` to ``folder``, with the rows of ``odd`` added."""
+    return write(combine(read(source), odd()), folder)
+
+
 def order(order_id, account, bought, arrived=None, promised=None, status="delivered") -> dict:
     """A row of ``market_orders``."""
     return {

@@ -1,8 +1,10 @@
-"""The forest: planted signals, and accuracy on sellers it has not seen."""
+"""The forest: planted signals, exact trees, and accuracy on sellers it has not seen."""
 
+import numpy as np
 import pytest
 
 from stallwatch.models.importance import FOREST_FEATURES, HealthForest, strongest_drivers
+from stallwatch.models.queries import driver_importance, forest_health_predictions
 from stallwatch.operators.forest import ForestSettings
 
 FEW_TREES = ForestSettings(trees=12)
@@ -49,3 +51,43 @@ def test_the_default_forest_explains_the_score_of_unseen_sellers(scored):
     assert shares["log_gmv"] + shares["order_count"] < 0.1
     top = [row.importance for row in strongest_drivers(forest.importance()).collect()]
     assert top == sorted(shares.values(), reverse=True)[:8]
+
+
+def exact_tree_gains(x, y, copies, min_leaf=20):
+    """Each feature's reduction in squared error in an unlimited tree with exact splits."""
+    gains, open_nodes = np.zeros(x.shape[1]), [np.flatnonzero(copies)]
+    while open_nodes:
+        rows = open_nodes.pop()
+        if len(rows) < 2 * min_leaf:
+            continue
+        ordered = rows[np.argsort(x[rows], axis=0)]
+        size, total = copies[ordered].cumsum(axis=0), (copies * y)[ordered].cumsum(axis=0)
+        left = total[:-1] ** 2 / size[:-1]
+        right = (total[-1] - total[:-1]) ** 2 / (size[-1] - size[:-1])
+        gain = left + right - total[-1] ** 2 / size[-1]
+        gain[np.diff(np.take_along_axis(x, ordered, axis=0), axis=0) < 1e-9] = 0
+        gain[: min_leaf - 1] = gain[1 - min_leaf :] = 0
+        place, feature = np.unravel_index(gain.argmax(), gain.shape)
+        if gain[place, feature] > 0:
+            gains[feature] += gain[place, feature]
+            open_nodes += np.split(ordered[:, feature], [place + 1])
+    return gains
+
+
+def test_importance_is_close_to_that_of_exact_unlimited_trees(spark, model_dir, scored):
+    table = scored.orderBy("seller_id", "order_month").toPandas()
+    features = table[list(FOREST_FEATURES)]
+    x, y = features.fillna(features.median()).to_numpy(), table["health_score"].to_numpy()
+    draws = np.random.default_rng(0).poisson(size=(300, len(y)))
+    gains = np.array([exact_tree_gains(x, y, copies) for copies in draws])
+    expected = (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)
+
+    found = {row.feature: row.importance for row in driver_importance(spark, model_dir).collect()}
+    assert [found[name] for name in FOREST_FEATURES] == pytest.approx(expected, abs=0.04)
+
+
+def test_every_month_gets_a_prediction_within_the_range_of_scores(spark, data_dir):
+    found = forest_health_predictions(spark, data_dir).toPandas()
+    scores = found["health_score"]
+    assert found["predicted_score"].between(scores.min(), scores.max()).all()
+    assert (found["residual"] == scores - found["predicted_score"]).all()
