@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stallwatch.sizing import is_single_machine
-from stallwatch.sources import filesystem
+from stallwatch.cluster import filesystem
+from stallwatch.cluster.sizing import is_single_machine
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 

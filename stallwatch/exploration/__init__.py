@@ -1,4 +1,4 @@
-"""The exploratory analysis: a second, simpler score, and the profiles used to judge its inputs.
+"""The exploratory analysis: a second, simpler score, and profiles of what goes into it.
 
 It weighs by order line and review where the main score weighs by order. A second review doubles
 an order's sales here, so its figures are for exploring and not for accounting.

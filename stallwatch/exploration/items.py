@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from stallwatch.cluster.workspace import materialize
 from stallwatch.functions import clip, fields, measures, month_text, stacked
 from stallwatch.operators.joins import find_hot_keys, look_up, salted_join
 from stallwatch.operators.stacking import union_all
@@ -17,7 +18,6 @@ from stallwatch.plans.facts import HAS_SALE_KEY, SALE_KEY
 from stallwatch.plans.orders import RAW_REVIEW_SCORE, measure_orders, with_buyers
 from stallwatch.policy import DELAY_LIMITS, GOOD_REVIEW_FROM, REVIEW_SCALE
 from stallwatch.sources.marketplace import Marketplace
-from stallwatch.sources.workspace import materialize
 
 ITEM_VARIABLES = ("raw_delay", "delivery_delay", "review_score", "price", "log_price")
 

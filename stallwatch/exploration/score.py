@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.cluster.workspace import materialize
 from stallwatch.exploration.items import summarize_item_months
 from stallwatch.exploration.loyalty import rate_repeat_buying
 from stallwatch.functions import fields, tie_key, weighted_sum
 from stallwatch.operators.ordering import top_k
 from stallwatch.operators.scaling import fit_scales
 from stallwatch.sources.marketplace import Marketplace
-from stallwatch.sources.workspace import materialize
 
 # The weight of each standardised metric. Delay counts against a seller.
 WEIGHTS = {"avg_delay": 0.2, "avg_review": 0.3, "good_review_rate": 0.4, "gmv": 0.1}

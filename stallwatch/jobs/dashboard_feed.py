@@ -9,7 +9,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.concurrency import run_together
+from stallwatch.cluster import filesystem
+from stallwatch.cluster.concurrency import run_together
+from stallwatch.cluster.workspace import scratch_scope
 from stallwatch.functions import fields, literal, measures
 from stallwatch.jobs.outputs import OutputFolders
 from stallwatch.models.effects import pick_headlines
@@ -17,9 +19,7 @@ from stallwatch.models.importance import strongest_drivers
 from stallwatch.operators.stacking import union_all
 from stallwatch.reports.dashboard import build_cards
 from stallwatch.reports.trends import health_by_month, health_by_segment
-from stallwatch.sources import filesystem
 from stallwatch.sources.files import write_json
-from stallwatch.sources.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 

@@ -9,11 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.concurrency import run_together
+from stallwatch.cluster import filesystem
+from stallwatch.cluster.concurrency import run_together
 from stallwatch.exploration.profiles import correlate_months, profile_items, profile_months
 from stallwatch.exploration.score import explore_seller_months, find_extremes
 from stallwatch.quality.inventory import measure_tables
-from stallwatch.sources import filesystem
 from stallwatch.sources.files import write_csv
 from stallwatch.sources.marketplace import Marketplace
 

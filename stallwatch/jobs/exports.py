@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch.cluster.workspace import materialize
 from stallwatch.functions import fields
 from stallwatch.operators.ordering import number_across_slices
 from stallwatch.plans.panel import PANEL_COLUMNS, PANEL_KEY
@@ -17,7 +18,6 @@ from stallwatch.sources.files import (
     write_parquet,
 )
 from stallwatch.sources.schemas import TABLES
-from stallwatch.sources.workspace import materialize
 
 SNAPSHOT_RECORD = {
     "seller_id": "string",

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch.cluster.workspace import materialize, scratch_scope
 from stallwatch.functions import fields, first_match
 from stallwatch.plans.panel import PANEL_KEY
 from stallwatch.plans.scores import score_health
 from stallwatch.policy import SCORECARD, Scorecard
 from stallwatch.sources.versioned import VersionedTable
-from stallwatch.sources.workspace import materialize, scratch_scope
 
 _MONTH_NUMBER = "12 * year(order_month) + month(order_month)"
 _CHANGES = {"inserted": "previous_band IS NULL", "band_changed": "previous_band != health_band"}
@@ -24,7 +24,8 @@ class ScoreHistory:
     """Every seller-month's health as of the last closed month, kept under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, scorecard: Scorecard = SCORECARD) -> None:
-        self._table = VersionedTable(spark, path, PANEL_KEY)
+        # Every close restates every row, so few parts are allowed to pile up.
+        self._table = VersionedTable(spark, path, PANEL_KEY, max_parts=3)
         self._scorecard = scorecard
 
     def read(self) -> DataFrame:

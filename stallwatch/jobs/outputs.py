@@ -9,7 +9,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.concurrency import run_together
+from stallwatch.cluster import filesystem
+from stallwatch.cluster.concurrency import run_together
 from stallwatch.functions import literal, measures, money_sum
 from stallwatch.models.effects import REGRESSION_COLUMNS
 from stallwatch.models.importance import IMPORTANCE_COLUMNS
@@ -18,7 +19,6 @@ from stallwatch.plans.panel import PANEL_COLUMNS, PANEL_KEY
 from stallwatch.plans.scores import DELTAS, SCORES
 from stallwatch.policy import COMPOSITES, SCORECARD
 from stallwatch.reports.dashboard import INTERVENTION_COLUMNS
-from stallwatch.sources import filesystem
 from stallwatch.sources.files import read_csv, write_csv
 from stallwatch.sources.schemas import Columns
 

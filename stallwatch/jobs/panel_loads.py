@@ -6,16 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.concurrency import run_together
+from stallwatch.cluster import filesystem
+from stallwatch.cluster.concurrency import run_together
+from stallwatch.cluster.workspace import materialize, scratch_scope
 from stallwatch.functions import fields
 from stallwatch.operators.stacking import union_all
 from stallwatch.plans.incremental import SalesLedger
 from stallwatch.plans.panel import PANEL_COLUMNS, PANEL_KEY, with_place
-from stallwatch.sources import filesystem
 from stallwatch.sources.marketplace import Marketplace
 from stallwatch.sources.schemas import ORDER_TABLES
 from stallwatch.sources.versioned import VersionedTable
-from stallwatch.sources.workspace import materialize, scratch_scope
 
 
 class StoredPanel:
@@ -44,6 +44,10 @@ class StoredPanel:
         if number in applied:
             return
         received = self._received.items()
+        begun = {version for _, table in received for version in table.versions()}
+        if unfinished := begun - {number, *applied}:
+            raise ValueError(f"Load {min(unfinished)} was interrupted. Apply it again first.")
+
         run_together(
             self._spark,
             [partial(table.upsert, load.table(name), number) for name, table in received],

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch.cluster.workspace import output_path
 from stallwatch.jobs.exports import export_interventions, export_panel, export_snapshot
 from stallwatch.jobs.month_close import ScoreHistory
 from stallwatch.models.queries import seller_segments
 from stallwatch.plans.queries import latest_seller_snapshot, scoring_metrics, seller_month_metrics
-from stallwatch.sources.workspace import output_path
 
 
 def export_metrics_csv(

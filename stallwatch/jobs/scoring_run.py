@@ -8,7 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.concurrency import run_together
+from stallwatch.cluster.concurrency import run_together
+from stallwatch.cluster.workspace import materialize, scratch_scope
 from stallwatch.jobs.outputs import OutputFolders
 from stallwatch.models.effects import summarize_regressions
 from stallwatch.models.importance import HealthForest
@@ -21,7 +22,6 @@ from stallwatch.policy import PLAYBOOK, SCORECARD, Playbook, Scorecard
 from stallwatch.reports.dashboard import attach_segments, list_interventions
 from stallwatch.sources.marketplace import Marketplace
 from stallwatch.sources.schemas import TABLES
-from stallwatch.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from stallwatch.cluster.workspace import materialize
 from stallwatch.functions import fields, literal, lookup
 from stallwatch.models.regressions import (
     ESTIMATE_COLUMNS,
@@ -16,7 +17,6 @@ from stallwatch.models.regressions import (
     fit_regressions,
 )
 from stallwatch.plans.snapshot import latest_snapshot
-from stallwatch.sources.workspace import materialize
 
 REGRESSION_COLUMNS = ESTIMATE_COLUMNS | {"interpretation": "string"}
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.cluster.workspace import materialize, small_frame
 from stallwatch.functions import clip, fields
 from stallwatch.operators.forest import ForestSettings, fit_forest
 from stallwatch.operators.scaling import fit_scales
 from stallwatch.plans.panel import PANEL_KEY
 from stallwatch.sources.schemas import ddl
-from stallwatch.sources.workspace import materialize, small_frame
 
 # The eight scored metrics, and two measures of size that the score does not use.
 FOREST_FEATURES = (

@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from stallwatch.cluster.workspace import materialize
 from stallwatch.functions import fields, literal, measures, over, stacked
 from stallwatch.operators.matching import matched_effects
 from stallwatch.plans.facts import build_sales
 from stallwatch.plans.panel import PANEL_KEY, SELLER_HISTORY, summarize_months, with_place
 from stallwatch.sources.marketplace import Marketplace
-from stallwatch.sources.workspace import materialize
 
 _ALIKE = ("order_month", "size_tier", "review_tier")
 MATCHINGS = {

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.cluster.workspace import materialize, small_frame
 from stallwatch.functions import fields, literal, measures
 from stallwatch.operators.least_squares import FixedEffectsRegression, Formula, two_sided_p_value
 from stallwatch.operators.ordering import number_across_slices
 from stallwatch.sources.schemas import ddl
-from stallwatch.sources.workspace import materialize, small_frame
 
 REVIEW_MODEL = "H1_review_delay"
 REPEAT_MODEL = "H2_repeat_review_delay"

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.cluster.workspace import materialize, small_frame
 from stallwatch.functions import fields, first_match, lookup, measures
 from stallwatch.operators.kmeans import KMeansSettings, fit_kmeans
 from stallwatch.operators.quantiles import exact_median
 from stallwatch.operators.scaling import fit_scales
 from stallwatch.plans.snapshot import latest_snapshot, with_playbook
 from stallwatch.policy import PLAYBOOK, Playbook
-from stallwatch.sources.workspace import materialize, small_frame
 
 PROFILE_SCORES = (
     "health_score",

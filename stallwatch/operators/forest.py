@@ -18,9 +18,9 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.concurrency import run_together
+from stallwatch.cluster.concurrency import run_together
+from stallwatch.cluster.sizing import shuffle_partitions, task_memory_mb
 from stallwatch.functions import fields, weighted_sum
-from stallwatch.sizing import shuffle_partitions, task_memory_mb
 
 _TREES_PER_GROVE = 40
 _ROWS_PER_PARTITION = 100_000

@@ -13,7 +13,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.sizing import broadcast_limit, estimated_bytes, shuffle_partitions
+from stallwatch.cluster.sizing import broadcast_limit, estimated_bytes, shuffle_partitions
 
 # Lesser skew, beyond the heaviest keys, is left to adaptive execution.
 _MAX_HOT_KEYS = 100

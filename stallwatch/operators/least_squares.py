@@ -19,8 +19,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.cluster.workspace import small_frame
 from stallwatch.functions import difference, dot, fields, literal, measures
-from stallwatch.sources.workspace import small_frame
 
 MAX_CELLS = 50_000
 

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.cluster.sizing import shuffle_partitions
+from stallwatch.cluster.workspace import materialize
 from stallwatch.functions import fields, over
 from stallwatch.operators.joins import find_hot_keys
-from stallwatch.sources.workspace import materialize
 
 
 def with_row_number(
@@ -27,10 +28,13 @@ def with_row_number(
     if not hot:
         return stored.selectExpr("*", *number)
 
-    ranges = stored.where(group.isin(hot)).repartitionByRange(*by, *order_by)
+    # A hot group compresses so well that, without a fixed count, Spark would merge its partitions.
+    tasks = shuffle_partitions(rows.sparkSession)
+    ranges = stored.where(group.isin(hot)).repartitionByRange(2 * tasks, *by, *order_by)
     # Range boundaries come from a sample, so they are stored to be the same for every reader.
     sliced = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-    large = number_across_slices(sliced, name, by, "_range", order_by).drop("_range")
+    spread = sliced.repartition(tasks, *by, "_range")
+    large = number_across_slices(spread, name, by, "_range", order_by).drop("_range")
     return stored.where(~group.isin(hot)).selectExpr("*", *number).unionByName(large)
 
 

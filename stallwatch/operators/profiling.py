@@ -7,9 +7,9 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
+from stallwatch.cluster.workspace import small_frame
 from stallwatch.functions import clip, fields, finite_or_null, literal, measures
 from stallwatch.operators.quantiles import describe
-from stallwatch.sources.workspace import small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 

@@ -24,8 +24,8 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from stallwatch.cluster.sizing import shuffle_partitions
 from stallwatch.functions import fields, measures, number_array, over, tie_key
-from stallwatch.sizing import shuffle_partitions
 
 _LOWEST_KEY = -(2**63)
 _SLICES_PER_TASK = 4

@@ -6,13 +6,13 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from stallwatch.cluster.workspace import materialize
 from stallwatch.functions import fields, finite_or_null, number_array
 from stallwatch.operators.ranking import percentile, with_pooled_rank_sum
 from stallwatch.operators.scaling import Scale, fit_cumulative_scales
 from stallwatch.plans.panel import PANEL_KEY
 from stallwatch.plans.scores import health_band, with_composites
 from stallwatch.policy import SCORECARD, Scorecard
-from stallwatch.sources.workspace import materialize
 
 
 def score_point_in_time(panel: DataFrame, scorecard: Scorecard = SCORECARD) -> DataFrame:

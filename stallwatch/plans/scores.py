@@ -11,6 +11,7 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 
+from stallwatch.cluster.workspace import materialize, small_frame
 from stallwatch.functions import (
     fields,
     first_match,
@@ -22,7 +23,6 @@ from stallwatch.operators.ranking import percentile, with_approximate_percentile
 from stallwatch.operators.scaling import fit_scales
 from stallwatch.plans.panel import PANEL_KEY, SELLER_HISTORY
 from stallwatch.policy import COMPONENTS, COMPOSITES, NO_DECLINE, SCORECARD, Scorecard
-from stallwatch.sources.workspace import materialize, small_frame
 
 SCORES = tuple(f"{name}_score" for name in COMPOSITES)
 DELTAS = tuple(f"{score}_delta" for score in SCORES)

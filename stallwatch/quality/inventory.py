@@ -6,11 +6,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from stallwatch.cluster.workspace import small_frame
 from stallwatch.functions import fields, literal, measures
 from stallwatch.operators.stacking import union_all
 from stallwatch.sources.marketplace import Marketplace
 from stallwatch.sources.schemas import TABLES
-from stallwatch.sources.workspace import small_frame
 
 
 def measure_tables(market: Marketplace, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:

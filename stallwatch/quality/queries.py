@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch.cluster.workspace import output_path
 from stallwatch.quality.audit import audit_inputs
 from stallwatch.quality.reconciliation import find_dropped_lines, reconcile_stages
 from stallwatch.sources.files import write_parquet
 from stallwatch.sources.marketplace import Marketplace
-from stallwatch.sources.workspace import output_path
 
 
 def input_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.cluster.workspace import small_frame
 from stallwatch.functions import fields, literal, lookup, measures, money_sum, over, stacked
 from stallwatch.operators.ordering import top_k
 from stallwatch.operators.quantiles import exact_median
 from stallwatch.policy import ALL, COMPONENTS, HIGH, MEDIUM, PRIORITIES
-from stallwatch.sources.workspace import small_frame
 
 BY_PRIORITY = ("priority_filter",)
 BY_SEGMENT_AND_PRIORITY = ("segment_filter", "priority_filter")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch.cluster.workspace import materialize
 from stallwatch.models.segments import segment_sellers
 from stallwatch.plans.facts import build_sales
 from stallwatch.plans.panel import summarize_months, with_place
@@ -14,7 +15,6 @@ from stallwatch.reports import cohorts, dashboard, movement, trends
 from stallwatch.reports.reach import estimate_reach
 from stallwatch.reports.risk import summarize_risk
 from stallwatch.sources.marketplace import Marketplace
-from stallwatch.sources.workspace import materialize
 
 
 def marketplace_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why health changed each month: sellers and mean scores by the driver of their drop."""
+    """Why health changed each month: sellers and mean scores by what drove their drop."""
     return trends.drops_by_month(_scores(spark, data_dir))
 
 

@@ -7,12 +7,12 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
+from stallwatch.cluster.workspace import materialize
 from stallwatch.functions import fields, literal, measures, over
 from stallwatch.operators.quantiles import exact_median
 from stallwatch.policy import ALL, AT_RISK
 from stallwatch.reports.cohorts import GMV_AT_RISK
 from stallwatch.reports.dashboard import FILTERS
-from stallwatch.sources.workspace import materialize
 
 
 def summarize_risk(months: DataFrame, within: Sequence[str] = ()) -> DataFrame:

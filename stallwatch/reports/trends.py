@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from stallwatch.cluster.workspace import materialize
 from stallwatch.functions import fields, literal, measures, money_sum, over
 from stallwatch.operators.quantiles import exact_median
 from stallwatch.plans.scores import SCORES
 from stallwatch.policy import AT_RISK, DELAY_LIMITS, NO_DECLINE
-from stallwatch.sources.workspace import materialize
 
 _MONTH = "order_month_str"
 

@@ -6,8 +6,8 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from stallwatch.cluster import filesystem
 from stallwatch.functions import fields, finite_or_null, literal
-from stallwatch.sources import filesystem
 from stallwatch.sources.schemas import Columns, ddl
 
 # What upstream systems write for "no value", besides an empty field.

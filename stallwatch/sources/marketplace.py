@@ -7,11 +7,11 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.concurrency import run_together
-from stallwatch.sources import filesystem
+from stallwatch.cluster import filesystem
+from stallwatch.cluster.concurrency import run_together
+from stallwatch.cluster.workspace import materialize
 from stallwatch.sources.files import NULL_TOKENS, read_csv
 from stallwatch.sources.schemas import OPTIONAL_COLUMNS, TABLES, ddl
-from stallwatch.sources.workspace import materialize
 
 
 class Marketplace:

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallwatch.cluster import filesystem
 from stallwatch.operators.ordering import top_k
 from stallwatch.operators.stacking import union_all
-from stallwatch.sources import filesystem
 
 _WHOLE, _CHANGES = "whole", "changes"
 

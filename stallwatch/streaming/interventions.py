@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from stallwatch.cluster.workspace import materialize, scratch_scope
 from stallwatch.plans.incremental import SalesLedger
 from stallwatch.plans.panel import PANEL_KEY
 from stallwatch.plans.scores import score_panel
@@ -11,7 +12,6 @@ from stallwatch.plans.snapshot import ADVICE_COLUMNS, latest_snapshot, with_play
 from stallwatch.policy import PLAYBOOK, SCORECARD, Playbook, Scorecard
 from stallwatch.sources.marketplace import Marketplace
 from stallwatch.sources.versioned import VersionedTable
-from stallwatch.sources.workspace import materialize, scratch_scope
 from stallwatch.streaming.runtime import Destination, LiveTable
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from stallwatch.cluster.workspace import materialize
 from stallwatch.functions import fields, measures, money_sum
 from stallwatch.operators.joins import look_up
 from stallwatch.plans.facts import HAS_SALE_KEY, SALE_KEY, build_sales
@@ -17,7 +18,6 @@ from stallwatch.plans.panel import (
 )
 from stallwatch.sources.marketplace import Marketplace
 from stallwatch.sources.versioned import VersionedTable
-from stallwatch.sources.workspace import materialize
 from stallwatch.streaming.runtime import Destination, LiveTable, store_batch
 from stallwatch.streaming.sellers import once_per_seller
 

@@ -10,7 +10,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stallwatch.sources import filesystem
+from stallwatch.cluster import filesystem
 from stallwatch.sources.schemas import TABLES, ddl
 from stallwatch.sources.versioned import VersionedTable
 

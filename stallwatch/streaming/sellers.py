@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from stallwatch.cluster.workspace import materialize
 from stallwatch.operators.joins import look_up
 from stallwatch.plans.facts import order_sellers
 from stallwatch.sources.marketplace import Marketplace
-from stallwatch.sources.workspace import materialize
 
 
 def once_per_seller(orders: DataFrame, market: Marketplace) -> DataFrame:

@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch.cluster.workspace import materialize
 from stallwatch.models.segments import segment_sellers
 from stallwatch.plans.queries import seller_month_scores
 from stallwatch.session import build_session, local_settings
 from stallwatch.sources.marketplace import Marketplace
-from stallwatch.sources.workspace import materialize
 from tests import marketplaces
 
 

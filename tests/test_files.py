@@ -6,12 +6,12 @@ from itertools import product
 
 import pytest
 
+from stallwatch.cluster.workspace import small_frame
 from stallwatch.jobs.exports import ingest_reviews
 from stallwatch.quality.inventory import measure_columns
 from stallwatch.sources.files import NULL_TOKENS, read_csv, write_csv, write_json
 from stallwatch.sources.marketplace import Marketplace
 from stallwatch.sources.schemas import TABLES
-from stallwatch.sources.workspace import small_frame
 from tests import marketplaces
 from tests.comparison import assert_same_rows
 
@@ -30,11 +30,12 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path):
 
 
 def test_reviews_from_another_writer_arrive_unchanged(spark, tmp_path):
+    columns = TABLES["order_reviews"]
     answered = datetime(2023, 3, 12, 2, 30, 0, 123456)
 
     def reviews(comments):
         return [
-            dict(zip(TABLES["order_reviews"], (f"r{i}", "007", 6.5, text, text, None, answered)))
+            dict(zip(columns, (f"r{i}", "007", 6.5, text, text, None, answered), strict=True))
             for i, text in enumerate(comments)
         ]
 
@@ -46,7 +47,7 @@ def test_reviews_from_another_writer_arrive_unchanged(spark, tmp_path):
 
 @pytest.mark.parametrize("single_line", [(), ("sellers",)])
 def test_columns_bind_by_name_in_a_spreadsheet_export(spark, tmp_path, single_line):
-    text = '﻿seller_state,note,seller_id,seller_city\r\nNA,x,007," a,b"\r\nLK,y,008,\r\n'
+    text = '\ufeffseller_state,note,seller_id,seller_city\r\nNA,x,007," a,b"\r\nLK,y,008,\r\n'
     (tmp_path / "shops.csv").write_bytes(text.encode())
     market = Marketplace.from_csv(
         spark,

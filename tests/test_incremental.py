@@ -71,16 +71,35 @@ def test_stream_survives_a_crash_and_matches_the_batch_result(
     assert_matches_sql(run(2), data_dir, definition(name))
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, data_dir, market, loads, tmp_path):
+    inbox, settings = tmp_path / "inbox", spark.conf.getAll
+    inbox.mkdir()
+    destination = Destination(str(tmp_path / "stream"), interval="100 milliseconds", partitions=2)
+    live = track_fulfillment(read_stream(spark, "market_orders", str(inbox)), market, destination)
+    try:
+        assert spark.conf.getAll == settings
+        for number, load in enumerate(loads):
+            marketplaces.write_table("market_orders", load["market_orders"], tmp_path / "upload")
+            (tmp_path / "upload").rename(inbox / f"{number}.parquet")
+            live.query.processAllAvailable()
+        assert_matches_sql(live.read(), data_dir, definition("monthly_fulfillment"))
+    finally:
+        live.query.stop()
+
+
 def test_stored_panel_is_right_after_every_load(spark, tables, loads, tmp_path):
     folder, first_loads = tmp_path / "store", {}
     for number, load in enumerate(loads, start=1):
         delivery = marketplaces.write(tables | load, tmp_path / f"load-{number}")
-        StoredPanel(spark, str(folder)).apply(Marketplace.from_parquet(spark, delivery), number)
+        arrivals = Marketplace.from_parquet(spark, delivery)
+        StoredPanel(spark, str(folder)).apply(arrivals, number)
+        panel = StoredPanel(spark, str(folder))
         if number == 2:
             # As if the job had stopped before its last step.
             max(folder.glob("panel/*/_SUCCESS")).unlink()
-        panel = StoredPanel(spark, str(folder))
-        panel.apply(Marketplace.from_parquet(spark, delivery), number)
+            with pytest.raises(ValueError, match="Load 2 was interrupted"):
+                panel.apply(arrivals, 3)
+        panel.apply(arrivals, number)
 
         received = marketplaces.combine(*loads[:number])
         so_far = tables | {name: received[name] for name in ORDER_TABLES}

@@ -6,10 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from stallwatch.cluster.workspace import small_frame
 from stallwatch.models.lateness import MATCHINGS, OUTCOMES, buyer_return_rates, lateness_effects
 from stallwatch.models.queries import late_delivery_quasi_experiment
 from stallwatch.operators.matching import matched_effects
-from stallwatch.sources.workspace import small_frame
 
 
 def test_effect_by_hand(spark):

@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
+from stallwatch.cluster.workspace import small_frame
 from stallwatch.operators import quantiles
 from stallwatch.operators.profiling import pairwise_correlations
 from stallwatch.operators.quantiles import approximate_quantiles, describe
 from stallwatch.operators.scaling import fit_scales
-from stallwatch.sources.workspace import small_frame
 
 FRACTIONS = {"p00": 0.0, "p01": 0.01, "p25": 0.25, "p50": 0.5, "p99": 0.99, "p100": 1.0}
 NOT_FINITE = [None, float("nan"), float("inf")]

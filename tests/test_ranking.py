@@ -4,10 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from stallwatch.cluster.workspace import materialize, small_frame
 from stallwatch.operators.mode import totals_with_mode
 from stallwatch.operators.ordering import with_row_number
 from stallwatch.operators.ranking import percentile, with_approximate_percentiles, with_rank_sums
-from stallwatch.sources.workspace import materialize, small_frame
 
 COLUMNS = ("smooth", "heavy_tie", "few_values", "crowded")
 

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from stallwatch.cluster.workspace import small_frame
 from stallwatch.models import queries
 from stallwatch.models.effects import pick_headlines, with_sentences
 from stallwatch.models.regressions import (
@@ -18,7 +19,6 @@ from stallwatch.models.regressions import (
     build_sample,
 )
 from stallwatch.operators.least_squares import FixedEffectsRegression, Formula, two_sided_p_value
-from stallwatch.sources.workspace import small_frame
 
 
 def dense_fit(sample, formula, factors):

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stallwatch.cluster.workspace import materialize
 from stallwatch.definitions import definition
 from stallwatch.exploration.items import build_item_rows, summarize_item_months
 from stallwatch.exploration.profiles import profile_items
@@ -22,7 +23,6 @@ from stallwatch.plans.queries import order_seller_facts, seller_momentum
 from stallwatch.plans.scores import score_panel
 from stallwatch.quality.queries import dropped_order_lines
 from stallwatch.reports.cohorts import build_queues
-from stallwatch.sources.workspace import materialize
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 ROWS = 60_000
@@ -37,9 +37,9 @@ MINIATURE_CLUSTER = {
 
 
 def skewed_market(spark, market, hot):
-    """A marketplace in which a third of the references in column ``hot`` go to the same id."""
+    """A marketplace in which a third of the values in the column ``hot`` are the same id."""
 
-    def reference(column):
+    def foreign_key(column):
         number = "if(id % 3 = 0, 0, id)" if column == hot else "id"
         return f"md5(string({number})) AS {column}"
 
@@ -50,17 +50,19 @@ def skewed_market(spark, market, hot):
     return market.with_tables(
         market_orders=table(
             "md5(string(id)) AS order_id",
-            reference("customer_id"),
+            foreign_key("customer_id"),
             "'delivered' AS order_status",
             *(f"{time} AS {name}" for name in market.orders.columns[3:]),
         ),
         order_items=table(
-            *map(reference, ("order_id", "product_id", "seller_id")),
+            *map(foreign_key, ("order_id", "product_id", "seller_id")),
             "id AS order_item_id",
             "CAST(1 AS DECIMAL(18, 2)) AS price",
             "price AS freight_value",
         ),
-        order_reviews=table("string(id) AS review_id", reference("order_id"), "5D AS review_score"),
+        order_reviews=table(
+            "string(id) AS review_id", foreign_key("order_id"), "5D AS review_score"
+        ),
     )
 
 

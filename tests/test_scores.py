@@ -5,12 +5,12 @@ from datetime import date
 
 import pytest
 
+from stallwatch.cluster.workspace import small_frame
 from stallwatch.plans.panel import PANEL_COLUMNS, PANEL_KEY
 from stallwatch.plans.queries import approx_health_scores
 from stallwatch.plans.scores import SCORES, health_band, score_health, score_panel
 from stallwatch.plans.snapshot import with_playbook
 from stallwatch.policy import PLAYBOOK, SCORECARD
-from stallwatch.sources.workspace import small_frame
 from tests.comparison import assert_same_rows
 
 

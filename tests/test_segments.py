@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 
+from stallwatch.cluster.workspace import materialize, small_frame
 from stallwatch.models import queries
 from stallwatch.models.segments import (
     PROFILE_SCORES,
@@ -15,7 +16,6 @@ from stallwatch.models.segments import (
 )
 from stallwatch.operators.kmeans import KMeansSettings, fit_kmeans
 from stallwatch.plans.snapshot import latest_snapshot
-from stallwatch.sources.workspace import materialize, small_frame
 
 
 def as_rows(spark, points):

@@ -6,9 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from stallwatch.concurrency import run_together
+from stallwatch.cluster.concurrency import run_together
+from stallwatch.cluster.workspace import materialize, scratch_scope, shared_folder, small_frame
 from stallwatch.sources.versioned import VersionedTable
-from stallwatch.sources.workspace import materialize, scratch_scope, shared_folder, small_frame
 
 
 def pairs(spark, **values):
