@@ -32,6 +32,7 @@ REPEAT_WINDOW = 8
 # put through the arcsine root, which evens out their variance.
 _FEATURES = (
     ("ln(word_chars / n_words)", 0.10),
+    ("log1p(n_distinct_words) / log1p(n_words)", 0.04),
     ("asin(sqrt(n_symbols / word_chars))", 0.04),
     ("asin(sqrt(n_capitals / word_chars))", 0.06),
     ("asin(sqrt(1 - n_letters / word_chars))", 0.08),
@@ -151,6 +152,7 @@ def _measure(texts: DataFrame, settings: QualitySettings) -> DataFrame:
         "strata",
         *fields(
             n_words="bigint(size(words))",
+            n_distinct_words="size(array_distinct(words))",
             word_chars="bigint(char_length(joined))",
             n_symbols=characters("#*$%&|<>"),
             n_capitals=characters(r"\p{Lu}"),

@@ -21,7 +21,7 @@ _SLICE_BYTES = 8 * 2**20
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 10_000
 # Tells tokenizers that drop white space from those that encode it.
-_SPACING_PROBE = "  It's a\ttest,  of 12\r\n\nkinds\x0bof\x0c ́spacing .\n"
+_SPACING_PROBE = "  It's a\ttest,  of 12\r\n\nkinds\x0bof\x0c \u0301spacing .\n"
 
 
 class Encoder:
@@ -93,14 +93,19 @@ def tokenize_pieces(
     """
     if max_length < 1:
         raise ValueError("A piece must hold at least one id.")
-    tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
-    # A worker keeps a broadcast value from task to task, and with it the words it has seen.
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        # A worker keeps a broadcast value from task to task, and with it the words it has seen.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(Tokenizer.from_str(shared.value["definition"]))
+        return shared.value["encoder"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_within(byte_lengths(batch["text"]), _SLICE_BYTES):
-                ids, counts = encoder.value.encode(batch["text"][part])
+                ids, counts = encoder().encode(batch["text"][part])
                 closed = np.insert(ids, np.cumsum(counts), end_id).astype(ID_TYPE, copy=False)
                 yield _cut_pieces(batch["doc_id"][part], closed, counts + 1, max_length)
 
