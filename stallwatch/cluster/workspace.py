@@ -7,7 +7,7 @@ it needs, and Spark knows its true size when it chooses how to join it.
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -22,13 +22,16 @@ from pyspark.sql.types import StructType
 from stallwatch.cluster import filesystem
 from stallwatch.cluster.sizing import is_single_machine
 
+LOCAL_SCRATCH = "STALLWATCH_LOCAL_SCRATCH"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset. It then uses the folder that its launcher
+    names in ``STALLWATCH_LOCAL_SCRATCH``, or else its warehouse. The session is never changed.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -36,8 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(_application_folder(spark, f"file://{tempfile.gettempdir()}"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_SCRATCH) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 @cache
