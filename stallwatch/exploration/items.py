@@ -6,13 +6,13 @@ spells them out. Everything else counts the reviews of an order and uses that as
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from stallwatch.cluster.workspace import materialize
 from stallwatch.functions import clip, fields, measures, month_text, stacked
-from stallwatch.operators.joins import find_hot_keys, look_up, salted_join
+from stallwatch.operators.joins import KeyProbe, join_many_to_many, look_up, with_lot
 from stallwatch.operators.stacking import union_all
 from stallwatch.plans.facts import HAS_SALE_KEY, SALE_KEY
 from stallwatch.plans.orders import RAW_REVIEW_SCORE, measure_orders, with_buyers
@@ -34,18 +34,25 @@ _VARIABLE_SOURCES = (
 )
 
 
-def build_item_rows(market: Marketplace) -> DataFrame:
-    """Each line of a known order with its buyer and whole-day delay, for each of its reviews."""
-    reviews = market.reviews.selectExpr("order_id", *fields(review_score=_STARS))
+def build_item_rows(
+    market: Marketplace, keep: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """Each line of a known order with its buyer and whole-day delay, for each of its reviews.
+
+    ``keep`` selects lines once their buyers are known, and before reviews multiply them.
+    """
+    orders = with_buyers(_orders(market), market)
+    lines = look_up(with_lot(market.items), orders, "order_id", keys_like=market.item_keys)
+    reviews = with_lot(market.reviews).selectExpr("order_id", "_lot", *fields(review_score=_STARS))
     # An order may be hot on either side, and only an inner join can spread both. So unreviewed
     # orders get a blank review in place of an outer join.
     unreviewed = market.orders.join(reviews.select("order_id").distinct(), "order_id", "anti")
-    return salted_join(
-        look_up(market.items, with_buyers(_orders(market), market), "order_id"),
+    return join_many_to_many(
+        keep(lines),
         reviews.unionByName(unreviewed.select("order_id"), allowMissingColumns=True),
-        ["order_id"],
-        hot_left=find_hot_keys(market.items, "order_id"),
-        hot_right=find_hot_keys(market.reviews, "order_id"),
+        "order_id",
+        market.item_keys,
+        KeyProbe(market.reviews, "order_id"),
     ).selectExpr(
         "order_id",
         "order_item_id",
@@ -64,7 +71,8 @@ def build_item_rows(market: Marketplace) -> DataFrame:
 def weigh_sales(market: Marketplace) -> DataFrame:
     """Each seller's part of each known order, with its ``item_rows`` and their ``gmv``."""
     lines = market.items.groupBy(*SALE_KEY).agg(*measures(lines="count(*)", price="sum(price)"))
-    return look_up(lines, _reviewed_orders(market), "order_id", keys_like=market.items).selectExpr(
+    sales = look_up(lines, _reviewed_orders(market), "order_id", keys_like=market.item_keys)
+    return sales.selectExpr(
         "*",
         *fields(
             item_rows=f"lines * {_ROWS_PER_LINE}",

@@ -21,7 +21,7 @@ def find_repeat_buyers(market: Marketplace) -> DataFrame:
 
 def keep_repeat_buyers(rows: DataFrame, market: Marketplace) -> DataFrame:
     """Those of ``rows`` whose buyer has ordered from their seller more than once."""
-    kept = look_up(rows, find_repeat_buyers(market), _PAIR, "semi", keys_like=market.items)
+    kept = look_up(rows, find_repeat_buyers(market), _PAIR, "semi", keys_like=market.item_keys)
     return kept.select(*rows.columns)
 
 
@@ -43,5 +43,5 @@ def rate_repeat_buying(market: Marketplace) -> DataFrame:
 def _count_orders(market: Marketplace) -> DataFrame:
     """Orders per seller and buyer. A seller's unknown buyers share one row."""
     orders = with_buyers(market.orders, market)
-    sales = look_up(order_sellers(market.items), orders, "order_id", keys_like=market.items)
+    sales = look_up(order_sellers(market.items), orders, "order_id", keys_like=market.item_keys)
     return sales.groupBy(*_PAIR).agg(*measures(order_count="count(*)"))

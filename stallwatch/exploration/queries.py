@@ -37,7 +37,7 @@ def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_buyer_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """What those buyers bought from that seller, and how it went: their item rows."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return keep_repeat_buyers(build_item_rows(market), market)
+    return build_item_rows(market, keep=lambda lines: keep_repeat_buyers(lines, market))
 
 
 def lifetime_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:

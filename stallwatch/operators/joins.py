@@ -2,24 +2,74 @@
 
 Adaptive execution can split a skewed join, but only if both sides come straight from a shuffle, and
 it measures compressed bytes, in which a key that repeats a million times looks small. So the
-heaviest keys are found beforehand and salted: their rows are dealt over many tasks, and their
-partners are copied to each. Which keys are salted changes the balance and never the result.
+heaviest keys are found beforehand and salted: their rows are dealt over as many tasks as their
+weight calls for, and their partners are copied to each. Which keys are salted changes the balance
+and never the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Mapping, Sequence
+from functools import cached_property
+from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from stallwatch.cluster.sizing import broadcast_limit, estimated_bytes, shuffle_partitions
 
+# Hot values of a key, each with its share of a join's work.
+Shares = Mapping[object, float]
+
 # Lesser skew, beyond the heaviest keys, is left to adaptive execution.
 _MAX_HOT_KEYS = 100
 # Key frequencies are estimated from about this much of a table.
 _PROBE_BYTES = 8 * 2**20
-_SALTS_PER_TASK = 4
+_SALTS_PER_TASK = 8
+_NONE: Shares = MappingProxyType({})
+
+
+class KeyProbe:
+    """How the rows of a table are spread over each of some key columns.
+
+    All the keys are measured in one pass, on first use. A table that fits a broadcast is not
+    measured, and nor is a stream: its batches are probed one by one.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._rows = rows
+        self._keys = keys
+
+    @property
+    def total(self) -> float:
+        """The estimated number of rows."""
+        return self._measured[0]
+
+    def heaviest(self, key: str) -> dict[object, float]:
+        """The estimated number of rows of the most frequent values of ``key``, null included."""
+        return self._measured[1][key]
+
+    def hot(self, key: str) -> Shares:
+        """The values of ``key`` that would each take half a task's share of the rows."""
+        return _hot_shares(self.heaviest(key), self.total, self._rows)
+
+    @cached_property
+    def _measured(self) -> tuple[float, dict[str, dict[object, float]]]:
+        if self._rows.isStreaming or _fits_a_broadcast(self._rows):
+            return 0, {key: {} for key in self._keys}
+        fraction = min(1.0, _PROBE_BYTES / max(1, estimated_bytes(self._rows)))
+        sample = self._rows.select(*self._keys).sample(fraction, seed=0)
+        sketches = (f"approx_top_k({key}, {_MAX_HOT_KEYS})" for key in self._keys)
+        [(total, *found)] = sample.selectExpr("count(*)", *sketches).collect()
+        counts = ({value: n / fraction for value, n in top if n > 1} for top in found)
+        return total / fraction, dict(zip(self._keys, counts, strict=True))
+
+
+def find_hot_keys(rows: DataFrame, key: str) -> Shares:
+    """The values of ``key``, null included, that would each take half a task's share of rows."""
+    return KeyProbe(rows, key).hot(key)
 
 
 def look_up(
@@ -28,36 +78,35 @@ def look_up(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    keys_like: DataFrame | None = None,
+    keys_like: KeyProbe | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
     Args:
         on: The join columns. Only the first is checked for hot values.
         how: ``inner``, ``left``, ``semi`` or ``anti``.
-        keys_like: A stored table with the same hot keys as ``rows``, which is then read in their
-            place so that they are not computed twice.
+        keys_like: The probe of a stored table with the same hot keys as ``rows``, which are then
+            not computed twice.
     """
     columns = [on] if isinstance(on, str) else list(on)
-    probed = rows if keys_like is None else keys_like
-    needs_no_salt = _fits_a_broadcast(probed) or _fits_a_broadcast(table)
-    hot = [] if needs_no_salt else find_hot_keys(probed, columns[0])
+    probe = keys_like or KeyProbe(rows, columns[0])
+    hot = _NONE if _fits_a_broadcast(table) else probe.hot(columns[0])
     return salted_join(rows, table, columns, how, hot_left=hot)
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that would each take half a task's share of ``rows``.
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, key: str, left_like: KeyProbe, right_like: KeyProbe
+) -> DataFrame:
+    """An inner join in which a key weighs as much as the product of its rows on the two sides.
 
-    A table that fits a broadcast has none worth the search. Nor has a stream, whose batches are of
-    bounded size.
+    The larger side of each heavy key is dealt out. Both sides must come from ``with_lot``.
     """
-    if rows.isStreaming or _fits_a_broadcast(rows):
-        return []
-    probe = rows.select(key).sample(min(1.0, _PROBE_BYTES / max(1, estimated_bytes(rows))), seed=0)
-    heaviest = f"approx_top_k({key}, {_MAX_HOT_KEYS})"
-    [(total, counts)] = probe.selectExpr("count(*)", heaviest).collect()
-    half_a_task = total / shuffle_partitions(rows.sparkSession) / 2
-    return [value for value, count in counts if count > max(1, half_a_task)]
+    lefts, rights = left_like.heaviest(key), right_like.heaviest(key)
+    pairs = {value: lefts.get(value, 1) * rights.get(value, 1) for value in lefts | rights}
+    pairs.pop(None, None)
+    hot = _hot_shares(pairs, max(left_like.total, right_like.total, sum(pairs.values())), left)
+    hot_left = {value: hot[value] for value in hot if lefts.get(value, 1) >= rights.get(value, 1)}
+    return salted_join(left, right, [key], hot_left=hot_left, hot_right=hot).drop("_lot")
 
 
 def salted_join(
@@ -66,8 +115,8 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    hot_left: Collection = (),
-    hot_right: Collection = (),
+    hot_left: Shares = _NONE,
+    hot_right: Shares = _NONE,
 ) -> DataFrame:
     """An equi-join that spreads the given hot values of the first of the columns ``on``."""
     if hot_right and how != "inner":
@@ -75,26 +124,52 @@ def salted_join(
     if not hot_left and not hot_right:
         return left.join(right, list(on), how)
 
-    only_right = [value for value in hot_right if value not in hot_left]
+    only_right = {value: share for value, share in hot_right.items() if value not in hot_left}
     left = _with_salt(left, on[0], dealt=hot_left, copied=only_right)
     right = _with_salt(right, on[0], dealt=only_right, copied=hot_left)
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
-def _with_salt(rows: DataFrame, key: str, dealt: Collection, copied: Collection) -> DataFrame:
-    """Give rows with a ``dealt`` key one of many salts, and those with a ``copied`` key all."""
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    salt = F.lit(0)
-    if dealt:
-        # Salting by partition also parts identical rows, and a retry deals them the same way.
-        is_dealt = F.col(key).isNull() | F.col(key).isin(*dealt)
-        salt = F.when(is_dealt, F.spark_partition_id() % salts).otherwise(salt)
-    salted = rows.withColumn("_salt", salt)
+def with_lot(rows: DataFrame) -> DataFrame:
+    """Add ``_lot`` where a table is scanned, so that later joins can part even identical rows."""
+    return rows.withColumn("_lot", _lot(rows))
+
+
+def _lot(rows: DataFrame) -> Column:
+    """A number that differs from row to row, and is the same when a task is run again.
+
+    It is the row's place in its file if that is known, and otherwise a hash of its plain values.
+    """
+    if "_lot" in rows.columns:
+        return F.col("_lot")
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    if hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString():
+        return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    plain = (rows[at] for at, field in enumerate(rows.schema) if isinstance(field.dataType, AtomicType))
+    return F.xxhash64(F.spark_partition_id(), *plain)
+
+
+def _with_salt(rows: DataFrame, key: str, dealt: Shares, copied: Shares) -> DataFrame:
+    """Give rows with a ``dealt`` key one of that key's salts, and those with a ``copied`` key all."""
+    most = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+    def salts(shares: Shares) -> Column:
+        cases = F.when(F.lit(False), 1)
+        for value, share in shares.items():
+            cases = cases.when(F.col(key).eqNullSafe(value), math.ceil(share * most))
+        return cases.otherwise(1)
+
+    salted = rows.withColumn("_salt", F.pmod(_lot(rows), salts(dealt)) if dealt else F.expr("0L"))
     if copied:
-        every_salt = F.when(F.col(key).isin(*copied), F.expr(f"sequence(0, {salts - 1})"))
-        salted = salted.withColumn("_salt", F.explode(every_salt.otherwise(F.array("_salt"))))
+        every_salt = F.sequence("_salt", F.col("_salt") + salts(copied) - 1)
+        salted = salted.withColumn("_salt", F.explode(every_salt))
     return salted
 
 
+def _hot_shares(weights: Mapping[object, float], total: float, rows: DataFrame) -> Shares:
+    half_a_task = total / shuffle_partitions(rows.sparkSession) / 2
+    return {value: weight / total for value, weight in weights.items() if weight > half_a_task}
+
+
 def _fits_a_broadcast(rows: DataFrame) -> bool:
     return not rows.isStreaming and estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

@@ -14,17 +14,22 @@ from stallwatch.operators.joins import find_hot_keys
 
 
 def with_row_number(
-    rows: DataFrame, name: str, by: Sequence[str], order_by: Sequence[str]
+    rows: DataFrame, name: str, by: Sequence[str], order_by: Sequence[str], may_be_hot: bool = True
 ) -> DataFrame:
     """Number each group's rows from 1, however large a group is. ``order_by`` must have no ties.
 
     An ordinary group is sorted by one window. A hot group is cut into ranges of equal size, which
     are numbered separately. Rows with a null in ``by`` are in no group, and get a null number.
+    Without ``may_be_hot``, the rows are neither stored nor searched for hot groups.
     """
+    # Rows in no group need not meet, however many they are.
+    stray = f"coalesce({_if_grouped(by, '0')}, xxhash64({', '.join(order_by)}))"
+    number = fields(**{name: _if_grouped(by, f"row_number() {over([*by, stray], order_by)}")})
+    if not may_be_hot:
+        return rows.selectExpr("*", *number)
     stored = materialize(rows)
     group = F.xxhash64(*by)
-    hot = find_hot_keys(stored.withColumn("_group", group), "_group")
-    number = fields(**{name: _if_grouped(by, f"row_number() {over(by, order_by)}")})
+    hot = list(find_hot_keys(stored.withColumn("_group", group), "_group"))
     if not hot:
         return stored.selectExpr("*", *number)
 

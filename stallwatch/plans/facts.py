@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import fields, measures
-from stallwatch.operators.joins import look_up
+from stallwatch.operators.joins import find_hot_keys, look_up
 from stallwatch.operators.mode import totals_with_mode
 from stallwatch.operators.ordering import with_row_number
 from stallwatch.plans.orders import DELIVERY_MEASURES, dated_orders, roll_up_reviews, with_buyers
@@ -47,7 +47,7 @@ def categorize_lines(market: Marketplace) -> DataFrame:
     categories = translate_products(market).selectExpr(
         "product_id", "product_category_name", *fields(category=english_or_local)
     )
-    return look_up(market.items, categories, "product_id", "left")
+    return look_up(market.items, categories, "product_id", "left", keys_like=market.item_keys)
 
 
 def order_sellers(items: DataFrame) -> DataFrame:
@@ -83,19 +83,21 @@ def build_sales(
     if reviews:
         orders = orders.join(roll_up_reviews(market.reviews), "order_id", "left")
     lines = roll_up_lines_with_category(market) if categories else roll_up_lines(market.items)
-    return look_up(lines, orders, "order_id", keys_like=market.items)
+    return look_up(lines, orders, "order_id", keys_like=market.item_keys)
 
 
-def with_purchase_sequence(sales: DataFrame) -> DataFrame:
+def with_purchase_sequence(sales: DataFrame, market: Marketplace | None = None) -> DataFrame:
     """Number each buyer's orders with each seller, and flag all but the first as repeats.
 
-    An unknown buyer has no number and never repeats.
+    An unknown buyer has no number and never repeats. Given the ``market`` that the sales come from,
+    they are stored and searched for a hot pair only if its tables allow for one.
     """
     numbered = with_row_number(
         sales,
         "customer_seller_order_number",
         by=["seller_id", "customer_unique_id"],
         order_by=["order_purchase_timestamp", "order_id"],
+        may_be_hot=market is None or _may_have_a_hot_pair(market),
     )
     return numbered.selectExpr(
         "*", *fields(is_repeat_order="coalesce(customer_seller_order_number > 1, false)")
@@ -105,7 +107,7 @@ def with_purchase_sequence(sales: DataFrame) -> DataFrame:
 def build_facts(market: Marketplace) -> DataFrame:
     """The full fact table: money, category, delivery, review, buyer, place and repeat signals."""
     places = market.sellers.select("seller_id", "seller_city", "seller_state")
-    sales = look_up(build_sales(market), places, "seller_id", "left", keys_like=market.items)
+    sales = look_up(build_sales(market), places, "seller_id", "left", keys_like=market.item_keys)
     return with_purchase_sequence(
         sales.selectExpr(
             *ROLLUP_FIELDS,
@@ -122,5 +124,17 @@ def build_facts(market: Marketplace) -> DataFrame:
             *DELIVERY_MEASURES,
             "good_review",
             "bad_review",
+        ),
+        market,
+    )
+
+
+def _may_have_a_hot_pair(market: Marketplace) -> bool:
+    """A seller and a buyer are hot together only if each is: the buyer by one account or many."""
+    return bool(
+        market.item_keys.hot("seller_id").keys() - {None}
+        and (
+            market.order_keys.hot("customer_id").keys() - {None}
+            or find_hot_keys(market.accounts, "customer_unique_id").keys() - {None}
         )
     )

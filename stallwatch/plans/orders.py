@@ -111,4 +111,4 @@ def with_review_flags(orders: DataFrame) -> DataFrame:
 def with_buyers(orders: DataFrame, market: Marketplace) -> DataFrame:
     """Add the buyer behind each order's account, and the buyer's state; null if unknown."""
     buyers = market.accounts.select("customer_id", "customer_unique_id", "customer_state")
-    return look_up(orders, buyers, "customer_id", "left", keys_like=market.orders)
+    return look_up(orders, buyers, "customer_id", "left", keys_like=market.order_keys)

@@ -71,9 +71,10 @@ def order_review_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each order in its buyer's history with the seller."""
-    sales = build_sales(Marketplace.from_parquet(spark, data_dir), reviews=False, categories=False)
+    market = Marketplace.from_parquet(spark, data_dir)
+    sales = build_sales(market, reviews=False, categories=False)
     return with_purchase_sequence(
-        sales.select(*SALE_KEY, "customer_unique_id", "order_purchase_timestamp")
+        sales.select(*SALE_KEY, "customer_unique_id", "order_purchase_timestamp"), market
     )
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.cluster import filesystem
 from stallwatch.cluster.concurrency import run_together
 from stallwatch.cluster.workspace import materialize
+from stallwatch.operators.joins import KeyProbe
 from stallwatch.sources.files import NULL_TOKENS, read_csv
 from stallwatch.sources.schemas import OPTIONAL_COLUMNS, TABLES, ddl
 
@@ -89,6 +90,16 @@ class Marketplace:
         stored = run_together(spark, [partial(stage, name) for name in tables])
         return self.with_tables(**dict(zip(tables, stored, strict=True)))
 
+    @cached_property
+    def item_keys(self) -> KeyProbe:
+        """The hot orders, products and sellers among the lines, found in one pass."""
+        return KeyProbe(self.items, "order_id", "product_id", "seller_id")
+
+    @cached_property
+    def order_keys(self) -> KeyProbe:
+        """The hot accounts among the orders."""
+        return KeyProbe(self.orders, "customer_id")
+
     @property
     def orders(self) -> DataFrame:
         """One row per order."""

@@ -115,8 +115,9 @@ def test_one_buyers_orders_in_one_second_are_numbered_by_many_tasks(spark, confi
 def test_salting_changes_no_result(spark, how):
     left = spark.range(0, 90, 1, 5).selectExpr("nullif(least(id % 9, 5), 0) AS k", "id AS a")
     right = spark.range(0, 40, 1, 3).selectExpr("nullif(greatest(id % 8, 3), 4) AS k", "id AS b")
-    hot = {"hot_left": [5, 1, None, 77], "hot_right": [3, 5] if how == "inner" else []}
-    found = salted_join(left, right, ["k"], how, **hot)
+    hot_left = {5: 0.4, 1: 0.1, None: 0.1, 77: 1.0}
+    hot_right = {3: 0.5, 5: 0.1} if how == "inner" else {}
+    found = salted_join(left, right, ["k"], how, hot_left=hot_left, hot_right=hot_right)
     assert_same_rows(found.collect(), left.join(right, "k", how).collect())
 
 
@@ -125,7 +126,7 @@ def test_null_can_be_a_hot_key(spark, configure):
     key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS k"
     rows = spark.range(9000).selectExpr(key)
     assert set(find_hot_keys(rows, "k")) == {"hot", None}
-    assert find_hot_keys(rows.where("false"), "k") == []
+    assert find_hot_keys(rows.where("false"), "k") == {}
 
 
 @pytest.mark.parametrize(
