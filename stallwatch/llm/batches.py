@@ -63,3 +63,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def step_order(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How to walk many sequences, laid end to end, in step and without padding.
+
+    Returns the items' positions step by step, in one row going forwards and one going backwards,
+    and the bounds of the steps. Longer sequences come first within a step, so those that go on are
+    always the first of the step before.
+    """
+    longest_first = np.argsort(-lengths, kind="stable")
+    running = np.bincount(lengths)[::-1].cumsum()[::-1][1:]
+    sequences = longest_first[ragged_range(0, running)]
+    steps, bounds = np.repeat(np.arange(len(running)), running), bounds_of(lengths)
+    order = np.stack([bounds[sequences] + steps, bounds[sequences + 1] - 1 - steps])
+    return order, bounds_of(running)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.llm.batches import ragged_range, text_bytes, text_slices
 from stallwatch.llm.tables import named, spread, valid_text, with_fields
-from stallwatch.llm.training import Adam, training_sample
+from stallwatch.llm.training import Adam, preselect, training_sample
 
 UNDETERMINED = "und"
 
@@ -142,7 +142,8 @@ def fit_language_model(
         lot.alias("lot"),
     )
     most_bytes = 16 * settings.excerpt_chars * settings.sample_documents
-    sample = training_sample(examples, settings.sample_documents, most_bytes)
+    drawn, languages = preselect(examples, settings.sample_documents)
+    sample = training_sample(drawn, languages, settings.sample_documents, most_bytes)
     return train_network(sample["text"], sample["label"].to_pylist(), settings)
 
 

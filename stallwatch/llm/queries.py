@@ -10,17 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.cluster import filesystem
+from stallwatch.cluster.workspace import output_path
+from stallwatch.llm.archive_reader import read_index, read_records, resolve_revisits
+from stallwatch.llm.archive_writer import write_archives
+from stallwatch.llm.embedding_dedup import group_similar_vectors
+from stallwatch.llm.extraction import extract_main_text, fit_block_labeller
 from stallwatch.llm.language import fit_language_model, identify_languages
 from stallwatch.llm.mixing import mix_sources
 from stallwatch.llm.packing import PackingSettings, pack_pieces
 from stallwatch.llm.quality import judge_quality
 from stallwatch.llm.simhash import group_near_duplicates
 from stallwatch.llm.tokens import tokenize_pieces
+from stallwatch.llm.toxicity import fit_toxicity_model, score_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +82,41 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(docs.where(~is_held_out()))
     identified = identify_languages(docs.select("doc_id", "text"), model)
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near-duplicates within its label, and its group."""
+    return group_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is and where, by a model that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "offending",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_block_labeller(pages)).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages below ``folder``, and describe each as it is read back from there."""
+    pages = read_table(spark, data_dir, "pages")
+    records = read_records(read_index(write_archives(pages, output_path(spark, folder, "archives"))))
+    digests = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    resolved = resolve_revisits(records.withColumns(digests).drop("payload"), list(digests))
+    return resolved.select("page_id", *digests, "record_type", "refers_to")

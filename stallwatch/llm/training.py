@@ -16,37 +16,41 @@ MAX_CLASSES = 1000
 _OVERDRAW = 1.25
 
 
-def training_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.RecordBatch:
-    """At most ``max_rows`` distinct texts of ``max_bytes`` in all, shared equally among the labels.
+def preselect(rows: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
+    """Somewhat over ``max_rows`` of ``rows``, shared equally among labels; and how many those are.
 
-    ``rows`` has ``text``, a ``label`` that is not null, and ``lot``, a 64-bit hash that decides
-    which rows are drawn, so the sample is the same under any partitioning. Texts stay whole; one
-    that is larger than a quarter of its label's share is passed over. The result has ``text``,
-    ``label`` and ``population``, the number of all rows with that label.
+    ``rows`` has a ``label`` that is not null and ``lot``, a 64-bit hash that decides which rows are
+    drawn, so the draw is the same under any partitioning.
     """
     classes = rows.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"A classifier can learn at most {MAX_CLASSES} labels.")
-    class_rows, class_bytes = (max(1, n // max(1, len(classes))) for n in (max_rows, max_bytes))
-    label_type = rows.schema["label"].dataType.simpleString()
-    sizes = small_frame(rows.sparkSession, classes, f"label {label_type}, population bigint")
+    shares = [(label, _OVERDRAW * max_rows / len(classes) / count) for label, count in classes]
+    schema = f"label {rows.schema['label'].dataType.simpleString()}, share double"
+    joined = rows.join(F.broadcast(small_frame(rows.sparkSession, shares, schema)), "label")
+    return joined.where(F.abs(F.col("lot") / 2.0**63) <= F.col("share")), len(classes)
 
+
+def training_sample(drawn: DataFrame, labels: int, max_rows: int, max_bytes: int) -> pa.RecordBatch:
+    """Fetch the ``text`` and ``label`` of at most ``max_rows`` preselected rows of ``max_bytes``.
+
+    Each of the ``labels`` gets an equal share of both. Texts are distinct and stay whole; one that
+    is null or larger than a quarter of its label's share is passed over.
+    """
+    class_rows, class_bytes = (max(1, most // max(1, labels)) for most in (max_rows, max_bytes))
     so_far = Window.partitionBy("label").orderBy("lot", "text")
     sample = (
-        rows.join(F.broadcast(sizes), "label")
-        .withColumn("lot", F.abs(F.col("lot") / 2.0**63))
-        .where(F.col("lot") * F.col("population") <= _OVERDRAW * class_rows)
-        .where(F.octet_length("text") <= class_bytes // 4)
-        .groupBy("label", "population", "text")
+        drawn.where(F.octet_length("text") <= class_bytes // 4)
+        .groupBy("label", "text")
         .agg(F.min("lot").alias("lot"))
-        .withColumn("rows", F.count("*").over(so_far))
+        .withColumn("place", F.row_number().over(so_far))
+        .where(F.col("place") <= class_rows)
         .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-        .where((F.col("rows") <= class_rows) & (F.col("bytes") <= class_bytes))
+        .where(F.col("bytes") <= class_bytes)
         .toArrow()
-        .sort_by([("label", "ascending"), ("rows", "ascending")])
+        .sort_by([("label", "ascending"), ("place", "ascending")])
     )
-    names = ("text", "label", "population")
-    return pa.record_batch({name: sample[name].combine_chunks() for name in names})
+    return pa.record_batch({name: sample[name].combine_chunks() for name in ("text", "label")})
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
