@@ -4,9 +4,10 @@ MLlib fits one start at a time, so the best of twenty reads the table twenty tim
 one pass advances every start, for every number of clusters asked for: tasks reduce their rows to
 per-cluster sums, and only those sums are shuffled.
 
-To need fewer passes, each start is first refined on a draw of fixed size (Bradley and Fayyad,
-"Refining initial points for k-means clustering", 1998). The draw only picks where to begin.
-Centres, costs and the winning start all come from iterating over every row.
+The starts also share their seeding (Bahmani et al., "Scalable k-means++", 2012). A few passes draw
+candidates from all rows, each time in proportion to the squared distance from those drawn before,
+so a rare far row is found however large the table. Every row is then summed into its nearest
+candidate, and each start clusters these weighted means to place its first centres.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from stallwatch.functions import difference, dot, fields, literal, measures, number_array
+from stallwatch.functions import difference, dot, fields, measures, number_array
 from stallwatch.operators import kmeans_tasks
 
 Start = tuple[int, int]
@@ -32,14 +33,16 @@ class KMeansSettings:
     Attributes:
         tolerance: A start has converged once the squared moves of its centres sum to this or less.
             The default suits standardised features.
-        warm_up_rows: The expected size of the draw that places a start's first centres.
+        seeding_rounds: How many passes draw candidates for the first centres.
+        oversampling: How many candidates a pass draws for each cluster asked for.
     """
 
     starts: int = 20
     max_iterations: int = 300
     seed: int = 42
     tolerance: float = 1e-4
-    warm_up_rows: int = 8192
+    seeding_rounds: int = 4
+    oversampling: int = 32
 
 
 @dataclass(frozen=True)
@@ -95,7 +98,7 @@ def fit_kmeans(
     so it should be a stored table or a plain projection of one.
     """
     points = rows.selectExpr(*fields(id=id_column, point=f"array({', '.join(features)})"))
-    moving = _first_centres(points, cluster_counts, settings)
+    moving = _first_centres(points, len(features), cluster_counts, settings)
     best: dict[int, Clustering] = {}
     for remaining in reversed(range(settings.max_iterations)):
         if not moving:
@@ -112,21 +115,37 @@ def fit_kmeans(
 
 
 def _first_centres(
-    points: DataFrame, cluster_counts: Sequence[int], settings: KMeansSettings
+    points: DataFrame, width: int, cluster_counts: Sequence[int], settings: KMeansSettings
 ) -> dict[Start, np.ndarray]:
-    """Give each start its own draw, chosen by hash so that it is the same on every run."""
-    share = min(1.0, settings.warm_up_rows / max(1, points.count()))
-    draws = (
-        points.selectExpr("*", f"explode(sequence(0, {settings.starts - 1})) AS start")
-        .selectExpr("start", "point", *fields(lot=f"xxhash64(id, start, {settings.seed})"))
-        .where(f"abs(double(lot)) <= {literal(share * 2.0**63)}")
-    )
-    search = (list(cluster_counts), settings.seed, settings.max_iterations, settings.tolerance)
-    starts = draws.groupBy("start").applyInArrow(
-        lambda draw: kmeans_tasks.warm_up(draw, *search),
-        "k bigint, start bigint, centres array<array<double>>",
-    )
-    return {(row.k, row.start): np.array(row.centres) for row in starts.collect()}
+    """Seed every start from all rows. Draws go by hash, so they are the same on every run."""
+    chosen = np.empty((0, width))
+    per_round = settings.oversampling * max(cluster_counts, default=0)
+    for turn in range(settings.seeding_rounds):
+        lot = f"(shiftrightunsigned(xxhash64(id, {turn}, {settings.seed}), 12) + 0.5D) / {2**52}"
+        finishers = points.selectExpr("point", *fields(wait=f"-ln({lot})")).mapInArrow(
+            partial(kmeans_tasks.race, chosen=chosen, winners=per_round),
+            "finish double, point array<double>",
+        )
+        drawn = finishers.orderBy("finish", "point").limit(per_round).collect()
+        chosen = np.vstack([chosen, *(row.point for row in drawn)])
+        if len(drawn) < per_round:
+            break
+    if not len(chosen):
+        return {}
+
+    cells = _sum_clusters(points, {(0, 0): chosen}, width)[0, 0]
+    summary, _ = _update(chosen, cells, len(cells))
+    return {
+        (k, start): kmeans_tasks.cluster_candidates(
+            summary.means,
+            summary.sizes,
+            k,
+            settings.max_iterations,
+            np.random.default_rng([settings.seed, start, k]),
+        )
+        for k in cluster_counts
+        for start in range(settings.starts)
+    }
 
 
 def _sum_clusters(

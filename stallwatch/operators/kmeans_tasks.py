@@ -1,9 +1,9 @@
-"""The NumPy steps of k-means that run inside Spark tasks."""
+"""The NumPy steps of k-means."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -14,23 +14,23 @@ SAME_POINT = 1e-18
 _SEED_CANDIDATES = 4
 
 
-def warm_up(
-    draw: pa.Table, cluster_counts: Sequence[int], seed: int, iterations: int, tolerance: float
-) -> pa.Table:
-    """One start's first centres for each number of clusters, from that start's draw."""
-    start = draw["start"][0].as_py()
-    points = _as_matrix(draw.sort_by("lot")["point"].combine_chunks())
-    found = []
-    for k in cluster_counts:
-        centres = _spread_seeds(points, k, np.random.default_rng([seed, start, k]))
-        for _ in range(iterations):
-            sizes, totals = _totals(points, _nearest(points, centres), len(centres))
-            filled = sizes > 0
-            previous, centres = centres[filled], totals[filled] / sizes[filled, None]
-            if np.square(centres - previous).sum() <= tolerance / 100:
-                break
-        found.append({"k": k, "start": start, "centres": centres.tolist()})
-    return pa.Table.from_pylist(found)
+def race(
+    batches: Iterator[pa.RecordBatch], chosen: np.ndarray, winners: int
+) -> Iterator[pa.RecordBatch]:
+    """The points of each batch that finish first, if each runs its exponential ``wait`` at a speed
+    of its squared distance from ``chosen``. That draws them in proportion to this distance.
+    """
+    for batch in filter(len, batches):
+        points = _as_matrix(batch["point"])
+        speeds = np.ones(len(points))
+        if len(chosen):
+            speeds = np.square(points - chosen[_nearest(points, chosen)]).sum(axis=1)
+        running = np.flatnonzero(speeds > SAME_POINT)
+        finishes = batch["wait"].to_numpy()[running] / speeds[running]
+        first = np.argsort(finishes)[:winners]
+        yield pa.record_batch(
+            {"finish": finishes[first], "point": batch["point"].take(running[first])}
+        )
 
 
 def sum_clusters(
@@ -43,7 +43,7 @@ def sum_clusters(
         for (k, start), own in centres.items():
             labels = _nearest(points, own)
             distances = np.square(points - own[labels]).sum(axis=1)
-            sizes, totals = _totals(points, labels, len(own))
+            sizes, totals = _totals(points, np.ones(len(points), np.int64), labels, len(own))
             costs = np.bincount(labels, distances, len(own))
             farthest = {"reach": distances.max(), "outlier": points[distances.argmax()]}
             sums += [
@@ -54,6 +54,23 @@ def sum_clusters(
         yield pa.RecordBatch.from_pylist(sums)
 
 
+def cluster_candidates(
+    candidates: np.ndarray,
+    weights: np.ndarray,
+    k: int,
+    iterations: int,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """Up to ``k`` centres for ``candidates`` that each stand for ``weights`` rows."""
+    centres = _spread_seeds(candidates, weights, k, random)
+    for _ in range(iterations):
+        sizes, totals = _totals(candidates, weights, _nearest(candidates, centres), len(centres))
+        previous, centres = centres, totals[sizes > 0] / sizes[sizes > 0, None]
+        if np.array_equal(centres, previous):
+            break
+    return centres
+
+
 def _as_matrix(points: pa.ListArray) -> np.ndarray:
     return points.flatten().to_numpy().reshape(len(points), -1)
 
@@ -62,18 +79,24 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (np.square(centres).sum(axis=1) - points @ (2 * centres.T)).argmin(axis=1)
 
 
-def _totals(points: np.ndarray, labels: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.bincount(labels, minlength=k), np.eye(k)[labels].T @ points
+def _totals(
+    points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    sums = [np.bincount(labels, column * weights, k) for column in points.T]
+    return np.bincount(labels, weights, k).astype(np.int64), np.column_stack(sums)
 
 
-def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread_seeds(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007); fewer seeds if points run out."""
-    seeds = [points[random.integers(len(points))]]
+    seeds = [random.choice(points, p=weights / weights.sum())]
     distances = np.square(points - seeds[0]).sum(axis=1)
     while len(seeds) < k and distances.max() > SAME_POINT:
-        candidates = random.choice(points, _SEED_CANDIDATES, p=distances / distances.sum())
+        chances = weights * distances / (weights @ distances)
+        candidates = random.choice(points, _SEED_CANDIDATES, p=chances)
         outcomes = np.minimum(distances, np.square(points - candidates[:, None]).sum(axis=2))
-        best = outcomes.sum(axis=1).argmin()
+        best = (outcomes @ weights).argmin()
         seeds.append(candidates[best])
         distances = outcomes[best]
     return np.array(seeds)

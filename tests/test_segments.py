@@ -1,6 +1,7 @@
 """K-means against planted groups and against MLlib, and the labels put on its clusters."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -41,13 +42,13 @@ def features(scored):
     return sellers.select("seller_id", *STANDARDIZED_FEATURES)
 
 
-def test_every_row_shapes_the_centres_when_the_warm_up_sees_few(spark):
+def test_every_row_shapes_the_centres_when_there_are_few_candidates(spark):
     planted = np.repeat([0, 1, 2], [2000, 700, 300])
     points = np.array([[-9, 0], [0, 9], [9, 0]])[planted]
     points = points + np.random.default_rng(4).normal(size=points.shape)
     rows = as_rows(spark, points)
 
-    found = fit_kmeans(rows, "id", ["x", "y"], [3], KMeansSettings(starts=4, warm_up_rows=60))[3]
+    found = fit_kmeans(rows, "id", ["x", "y"], [3], KMeansSettings(starts=4, oversampling=2))[3]
 
     labels = found.assign(rows, ["x", "y"]).orderBy("id").toPandas()["cluster_id"]
     assert (labels == planted).all()
@@ -56,12 +57,50 @@ def test_every_row_shapes_the_centres_when_the_warm_up_sees_few(spark):
 
 def test_rare_points_get_a_cluster_but_no_cluster_stays_empty(spark):
     rows = as_rows(spark, [(0.1, 0.1)] * 2000 + [(5.0, 5.0), (9.0, 0.0)])
-    found = fit_kmeans(rows, "id", ["x", "y"], [3, 5], KMeansSettings(starts=2, warm_up_rows=20))
+    found = fit_kmeans(rows, "id", ["x", "y"], [3, 5], KMeansSettings(starts=2, oversampling=1))
     for clustering in found.values():
         assert clustering.sizes.tolist() == [2000, 1, 1]
         assert clustering.cost == pytest.approx(0, abs=1e-9)
 
 
+def test_one_giant_among_300_000_sellers_is_found(spark):
+    random = np.random.default_rng(8)
+    points = random.normal(size=(300_000, 2))
+    points[:, 0] += 3 * random.integers(3, size=len(points))
+    points[123_456, 1] = 3000
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    table = pa.table({"id": np.arange(len(points)), "x": points[:, 0], "y": points[:, 1]})
+    rows = materialize(spark.createDataFrame(table))
+
+    found = fit_kmeans(rows, "id", ["x", "y"], [5, 8])
+
+    for k, allowance in ((5, 1.10), (8, 1.15)):
+        assert found[k].sizes.min() == 1
+        assert found[k].cost <= allowance * best_cost_of_seeded_lloyd(points, k)
+    rerun = fit_kmeans(materialize(rows.repartition(5)), "id", ["x", "y"], [5, 8])
+    assert all(np.allclose(rerun[k].centres, found[k].centres) for k in found)
+
+
+def best_cost_of_seeded_lloyd(points, k, starts=20):
+    """K-means++ on a fine grid of tallies of all points, with the cost taken on the points."""
+    cells, tallies = np.unique(points.round(2), axis=0, return_counts=True)
+    random, costs = np.random.default_rng(0), []
+
+    def distances(rows, centres):
+        return np.array([np.square(rows.T - centre[:, None]).sum(axis=0) for centre in centres])
+
+    for _ in range(starts):
+        centres = [random.choice(points)]
+        while len(centres) < k:
+            chances = tallies * distances(cells, centres).min(axis=0)
+            centres.append(random.choice(cells, p=chances / chances.sum()))
+        for _ in range(40):
+            labels = distances(cells, centres).argmin(axis=0)
+            centres = [np.average(cells, 0, tallies * (labels == c)) for c in np.unique(labels)]
+        costs.append(distances(points, centres).min(axis=0).sum())
+    return min(costs)
+
+
 def test_one_row_is_one_cluster(spark):
     assert fit_kmeans(as_rows(spark, [(1.0, 2.0)]), "id", ["x", "y"], [2])[2].k == 1
 
