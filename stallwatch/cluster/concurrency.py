@@ -13,12 +13,14 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int | None = None
+) -> list[Result]:
     """The results of ``actions`` in order. If any fails, its error is raised once all have ended.
 
     Each action keeps the caller's job group, scheduler pool and scratch scope.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inherit(copy_context().run), action) for action in actions]
     return [future.result() for future in running]

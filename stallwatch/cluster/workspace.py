@@ -15,12 +15,13 @@ from contextvars import ContextVar
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stallwatch.cluster import filesystem
 from stallwatch.cluster.sizing import is_single_machine
+from stallwatch.functions import measures
 
 LOCAL_SCRATCH = "STALLWATCH_LOCAL_SCRATCH"
 
@@ -84,6 +85,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Store ``rows`` like ``materialize``, and evaluate SQL ``aggregates`` in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *measures(**aggregates)))
+    return stored, observation.get
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of Python rows, such as model parameters, as a table of known size.
 

@@ -77,7 +77,8 @@ def fit_forest(
     partitions = math.ceil(rows.count() / _ROWS_PER_PARTITION)
     if not partitions:
         return None
-    examples = _as_examples(rows, ids, features, partitions)
+    # Cached with their lineage: they are shuffled once, and a lost partition is rebuilt in order.
+    examples = _as_examples(rows, ids, features, partitions).select("_features", label).persist()
     # More room for histograms means fewer passes, and the same trees.
     histogram_mb = max(16, task_memory_mb(rows.sparkSession) // 4)
 
@@ -97,7 +98,14 @@ def fit_forest(
 
     count = math.ceil(settings.trees / _TREES_PER_GROVE)
     sizes = [len(range(number, settings.trees, count)) for number in range(count)]
-    groves = run_together(rows.sparkSession, [partial(grow, *grove) for grove in enumerate(sizes)])
+    # Each grove caches a bagged copy of the rows, so only as many run as fill the cores.
+    at_once = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / partitions)
+    try:
+        examples.count()
+        growing = [partial(grow, *grove) for grove in enumerate(sizes)]
+        groves = run_together(rows.sparkSession, growing, at_once)
+    finally:
+        examples.unpersist()
     return Forest(ids, features, groves, [size / settings.trees for size in sizes])
 
 
