@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
+import tempfile
 from collections.abc import Sequence
+from pathlib import Path
 
+from stallwatch.cluster.workspace import LOCAL_SCRATCH
 from stallwatch.jobs.dashboard_feed import build_feed
 from stallwatch.jobs.exploratory_run import run_exploration
 from stallwatch.jobs.scoring_run import run_scoring
 from stallwatch.session import build_session
+from stallwatch.sources.schemas import TABLES
 
 FOLDERS = {
     "data_dir": "folder with the CSV exports",
@@ -43,6 +48,15 @@ def build_parser() -> argparse.ArgumentParser:
                 metavar=("TABLE", "NAME"),
                 help="read TABLE from the file NAME instead of TABLE.csv; may be repeated",
             )
+            command.add_argument(
+                "--single-line",
+                nargs="+",
+                action="extend",
+                default=[],
+                choices=list(TABLES),
+                metavar="TABLE",
+                help="tables with no line break inside a field, whose files many tasks may share",
+            )
     return parser
 
 
@@ -52,6 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, _ = JOBS[options.pop("job")]
     if "file" in options:
         options["file_names"] = dict(options.pop("file"))
+    os.environ.setdefault(LOCAL_SCRATCH, Path(tempfile.gettempdir()).resolve().as_uri())
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stallwatch").setLevel(logging.INFO)
     job(build_session(), **options)

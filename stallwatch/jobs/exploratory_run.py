@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,9 +36,16 @@ def run_exploration(
     report_dir: str,
     *,
     file_names: Mapping[str, str] | None = None,
+    single_line: Collection[str] = (),
 ) -> Exploration:
-    """Score the CSV exports in ``data_dir``, and write the scores and five reports as CSV."""
-    exports = Marketplace.from_csv(spark, data_dir, tables=INPUT_TABLES, file_names=file_names)
+    """Score the CSV exports in ``data_dir``, and write the scores and five reports as CSV.
+
+    Name in ``single_line`` the tables that have no line break inside a field; many tasks can then
+    share one large file.
+    """
+    exports = Marketplace.from_csv(
+        spark, data_dir, tables=INPUT_TABLES, file_names=file_names, single_line=single_line
+    )
     market = exports.staged(INPUT_TABLES)
     scores = explore_seller_months(market)
 

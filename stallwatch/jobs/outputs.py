@@ -90,8 +90,11 @@ class OutputFolders:
         )
 
     def read(self, spark: SparkSession, names: Sequence[str]) -> list[DataFrame]:
-        """Read outputs back with their types. Fails, naming them, if any are missing."""
+        """Read outputs back with their types. Names any that are absent or partly written."""
         filesystem.require(spark, map(self.path, names))
+        markers = {name: filesystem.join(self.path(name), "_SUCCESS") for name in names}
+        if torn := [name for name in names if not filesystem.exists(spark, markers[name])]:
+            raise FileNotFoundError(f"Output not completed: {', '.join(map(self.path, torn))}")
         read = partial(read_csv, spark, optional=_METRIC_Z_SCORES)
         return run_together(
             spark, [partial(read, self.path(name), OUTPUTS[name].columns) for name in names]

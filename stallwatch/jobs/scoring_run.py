@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,15 +53,17 @@ def run_scoring(
     dashboard_dir: str,
     *,
     file_names: Mapping[str, str] | None = None,
+    single_line: Collection[str] = (),
     settings: RunSettings = RunSettings(),
 ) -> RunReport:
     """Read the seven CSV exports in ``data_dir`` and publish the seven outputs as CSV.
 
     Nothing is published until every table and model has been computed, so a failure leaves the
     previous outputs as they were. Each output replaces its predecessor, so it is always safe to run
-    the job again.
+    the job again. Name in ``single_line`` the tables that have no line break inside a field; many
+    tasks can then share one large file.
     """
-    exports = Marketplace.from_csv(spark, data_dir, file_names=file_names)
+    exports = Marketplace.from_csv(spark, data_dir, file_names=file_names, single_line=single_line)
     folders = OutputFolders(output_dir, dashboard_dir)
     with scratch_scope(spark):
         tables = compute_outputs(exports.staged(list(TABLES)), settings)

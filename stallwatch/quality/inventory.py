@@ -14,13 +14,13 @@ from stallwatch.sources.schemas import TABLES
 
 
 def measure_tables(market: Marketplace, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
-    """The number of rows and of declared columns of each table."""
+    """The number of rows of each table, and of the columns in its files, used or not."""
     return union_all(
         market.table(name).agg(
             *measures(
                 table_name=literal(name),
                 row_count="count(*)",
-                column_count=literal(len(TABLES[name])),
+                column_count=literal(len(market.as_exported(name).columns)),
             )
         )
         for name in tables

@@ -16,6 +16,11 @@ NULL_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 # A file whose records may span lines is read by one task, so no file is allowed to grow large.
 RECORDS_PER_FILE = 1_000_000
 
+# The option that makes Spark put ``_SUCCESS`` into a folder once all of it is written.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+_LONGEST_HEADER = 2**20
+
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and spaces are data.
 _CSV_DIALECT = {
     "header": True,
@@ -39,7 +44,7 @@ def read_csv(
 
     Spark binds a CSV schema by position, so fields are read as text under the header's own names
     and cast afterwards. Order and extra columns therefore do not matter. The files of one folder
-    must agree on their header. A value that does not fit its type becomes null.
+    must agree on their header and line ending. A value that does not fit its type becomes null.
 
     Args:
         null_tokens: Texts that mean null. An empty field always does.
@@ -48,8 +53,27 @@ def read_csv(
             one large file over many tasks.
         file_column: If given, an added column with the name of each record's file.
     """
+    text = scan_csv(spark, path, multiline)
+    return cast_fields(text, path, columns, null_tokens, optional, file_column)
+
+
+def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """All fields of a headed CSV file, or a folder of them, as text."""
     filesystem.require(spark, [path])
-    text = spark.read.csv(path, multiLine=multiline, enforceSchema=False, **_CSV_DIALECT)
+    # Left to find the line ending by itself, the parser also rewrites it inside quoted fields.
+    ending = {"lineSep": _line_ending(spark, path)} if multiline else {}
+    return spark.read.csv(path, multiLine=multiline, enforceSchema=False, **ending, **_CSV_DIALECT)
+
+
+def cast_fields(
+    text: DataFrame,
+    path: str,
+    columns: Columns,
+    null_tokens: Sequence[str] = (),
+    optional: Collection[str] = (),
+    file_column: str | None = None,
+) -> DataFrame:
+    """The second half of ``read_csv``: type the ``text`` that was scanned from ``path``."""
     present = set(text.columns)
     absent = [name for name in columns if name not in present and name not in optional]
     if absent:
@@ -100,6 +124,13 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """What ends the header line: LF, CRLF or CR."""
+    first = spark.read.text(path, lineSep="\n").selectExpr(f"left(value, {_LONGEST_HEADER})").head()
+    _, carriage_return, rest = (first[0] if first else "").partition("\r")
+    return "\r" if rest else f"{carriage_return}\n"
+
+
 def _parse(text: str, kind: str, null_tokens: Sequence[str]) -> str:
     value = f"if({text} IN ({', '.join(map(literal, ['', *null_tokens]))}), NULL, {text})"
     if kind in ("int", "bigint"):
@@ -111,7 +142,8 @@ def _parse(text: str, kind: str, null_tokens: Sequence[str]) -> str:
 def _writer(rows: DataFrame, path: str, order_by: Sequence[str]) -> DataFrameWriter:
     _refuse_foreign_content(rows.sparkSession, path)
     ordered = rows.orderBy(*order_by) if order_by else rows
-    return ordered.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE)
+    options = {"maxRecordsPerFile": RECORDS_PER_FILE, MARK_SUCCESS: True}
+    return ordered.write.mode("overwrite").options(**options)
 
 
 def _refuse_foreign_content(spark: SparkSession, path: str) -> None:

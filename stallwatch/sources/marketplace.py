@@ -11,19 +11,26 @@ from stallwatch.cluster import filesystem
 from stallwatch.cluster.concurrency import run_together
 from stallwatch.cluster.workspace import materialize
 from stallwatch.operators.joins import KeyProbe
-from stallwatch.sources.files import NULL_TOKENS, read_csv
+from stallwatch.sources.files import NULL_TOKENS, cast_fields, scan_csv
 from stallwatch.sources.schemas import OPTIONAL_COLUMNS, TABLES, ddl
 
+Opener = Callable[[str], DataFrame]
+
 
 class Marketplace:
     """The input tables. Each is opened on first use, so a job needs only those it reads.
 
     Orders, accounts, sellers, products and translations have a filled, unique key. Lines and
     reviews may repeat. Any other value may be null, and any id may point nowhere.
+
+    Attributes:
+        table: Gives a table by its name, with the declared columns.
+        as_exported: Gives it with the columns that its files really have.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, open_table: Opener, open_export: Opener | None = None) -> None:
         self.table = cache(open_table)
+        self.as_exported = open_export or self.table
 
     @classmethod
     def from_frames(cls, **tables: DataFrame) -> Marketplace:
@@ -34,11 +41,13 @@ class Marketplace:
     def from_parquet(cls, spark: SparkSession, folder: str) -> Marketplace:
         """Read ``<folder>/<table>.parquet``, each a file or a folder of files."""
 
-        def open_table(name: str) -> DataFrame:
-            path = filesystem.join(folder, f"{name}.parquet")
-            return spark.read.schema(ddl(TABLES[name])).parquet(path)
+        def path(name: str) -> str:
+            return filesystem.join(folder, f"{name}.parquet")
 
-        return cls(open_table)
+        return cls(
+            lambda name: spark.read.schema(ddl(TABLES[name])).parquet(path(name)),
+            lambda name: spark.read.parquet(path(name)),
+        )
 
     @classmethod
     def from_csv(
@@ -61,21 +70,20 @@ class Marketplace:
         paths = {table: filesystem.join(folder, names[table]) for table in tables}
         filesystem.require(spark, paths.values())
 
+        @cache
+        def scan(name: str) -> DataFrame:
+            return scan_csv(spark, paths[name], multiline=name not in single_line)
+
         def open_table(name: str) -> DataFrame:
-            return read_csv(
-                spark,
-                paths[name],
-                TABLES[name],
-                null_tokens=NULL_TOKENS,
-                optional=OPTIONAL_COLUMNS,
-                multiline=name not in single_line,
-            )
+            return cast_fields(scan(name), paths[name], TABLES[name], NULL_TOKENS, OPTIONAL_COLUMNS)
 
-        return cls(open_table)
+        return cls(open_table, scan)
 
     def with_tables(self, **tables: DataFrame) -> Marketplace:
         """The same marketplace with some of its tables exchanged."""
-        return Marketplace(lambda name: tables[name] if name in tables else self.table(name))
+        return Marketplace(
+            lambda name: tables[name] if name in tables else self.table(name), self.as_exported
+        )
 
     def staged(self, tables: Sequence[str]) -> Marketplace:
         """The same marketplace with ``tables`` stored as Parquet, so that text is parsed once.

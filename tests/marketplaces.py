@@ -61,11 +61,11 @@ def write_table(name: str, rows: list[dict], path: Path) -> None:
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
-def write_as_csv(tables: Tables, folder: Path) -> str:
+def write_as_csv(tables: Tables, folder: Path, line_ending: str = "\r\n") -> str:
     """Write the tables with Python's own CSV writer, their columns in reverse order."""
     for name, rows in tables.items():
         with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
-            writer = csv.DictWriter(file, list(reversed(TABLES[name])), lineterminator="\n")
+            writer = csv.DictWriter(file, list(reversed(TABLES[name])), lineterminator=line_ending)
             writer.writeheader()
             writer.writerows(rows)
     return str(folder)

@@ -8,7 +8,7 @@ import pytest
 
 from stallwatch.cluster.workspace import small_frame
 from stallwatch.jobs.exports import ingest_reviews
-from stallwatch.quality.inventory import measure_columns
+from stallwatch.quality.inventory import measure_columns, measure_tables
 from stallwatch.sources.files import NULL_TOKENS, read_csv, write_csv, write_json
 from stallwatch.sources.marketplace import Marketplace
 from stallwatch.sources.schemas import TABLES
@@ -29,7 +29,8 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path):
     assert set(read_csv(spark, str(tmp_path), columns).collect()) == set(rows)
 
 
-def test_reviews_from_another_writer_arrive_unchanged(spark, tmp_path):
+@pytest.mark.parametrize("line_ending", ["\n", "\r\n", "\r"])
+def test_reviews_from_another_writer_arrive_unchanged(spark, tmp_path, line_ending):
     columns = TABLES["order_reviews"]
     answered = datetime(2023, 3, 12, 2, 30, 0, 123456)
 
@@ -39,7 +40,8 @@ def test_reviews_from_another_writer_arrive_unchanged(spark, tmp_path):
             for i, text in enumerate(comments)
         ]
 
-    marketplaces.write_as_csv({"order_reviews": reviews([*TEXTS, "", *NULL_TOKENS])}, tmp_path)
+    tables = {"order_reviews": reviews([*TEXTS, "", *NULL_TOKENS])}
+    marketplaces.write_as_csv(tables, tmp_path, line_ending)
     loaded = ingest_reviews(spark, str(tmp_path / "order_reviews.csv"), str(tmp_path / "table"))
     expected = reviews([*TEXTS, None, *(None for _ in NULL_TOKENS)])
     assert_same_rows(loaded.collect(), [row.values() for row in expected])
@@ -65,6 +67,17 @@ def test_columns_bind_by_name_in_a_spreadsheet_export(spark, tmp_path, single_li
     ]
 
 
+def test_a_large_file_without_inner_line_breaks_is_shared_by_tasks(spark, tmp_path, configure):
+    rows = "".join(f"{number},a,b,c,d,e\n" for number in range(20_000))
+    (tmp_path / "sellers.csv").write_text(f"seller_id,seller_city,seller_state,x,y,z\n{rows}")
+    configure({"spark.sql.files.maxPartitionBytes": "64k"})
+    market = Marketplace.from_csv(spark, str(tmp_path), tables=["sellers"], single_line=["sellers"])
+    assert market.sellers.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert measure_tables(
+        market.staged(["sellers"]), ["sellers"]
+    ).collect() == [("sellers", 20_000, 6)]
+
+
 def test_whole_numbers_may_be_written_as_floats(spark, tmp_path):
     (tmp_path / "counts.csv").write_text("n\n10\n10.0\n-3.0\n1.5\nmany\n")
     rows = read_csv(spark, str(tmp_path), {"n": "bigint"}).collect()
