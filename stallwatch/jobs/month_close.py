@@ -16,7 +16,6 @@ from stallwatch.plans.scores import score_health
 from stallwatch.policy import SCORECARD, Scorecard
 from stallwatch.sources.versioned import VersionedTable
 
-_MONTH_NUMBER = "12 * year(order_month) + month(order_month)"
 _CHANGES = {"inserted": "previous_band IS NULL", "band_changed": "previous_band != health_band"}
 
 
@@ -33,26 +32,40 @@ class ScoreHistory:
         return self._table.read()
 
     def close_newest_month(self, panel: DataFrame) -> None:
-        """Score the whole panel and merge it in. Closing the same month again changes nothing.
+        """Score the whole panel and merge it in, writing only the rows that differ.
 
-        On first use, the earlier months are scored among themselves and stored beforehand, so that
-        there is something to compare with.
+        A month can be closed again after late rows have come. If no score has changed, nothing is
+        written and the previous values stay. On first use, the earlier months are scored among
+        themselves and stored beforehand, so that there is something to compare with.
         """
         with scratch_scope(panel.sparkSession):
-            months = materialize(panel.selectExpr("*", *fields(_month=_MONTH_NUMBER)))
-            [[newest]] = months.agg(F.coalesce(F.max("_month"), F.lit(1))).collect()
-            closed = self._table.versions()
-            if not closed:
-                earlier = self._score(months.where(f"_month < {newest}"))
-                self._table.replace(_restate(earlier, stored=None), newest - 1)
-            if newest not in closed:
-                self._table.upsert(_restate(self._score(months), self.read()), newest)
+            months = materialize(panel)
+            if not self._table.versions():
+                [[newest]] = months.agg(F.max("order_month")).collect()
+                earlier = self._score(months.where(F.col("order_month") < newest))
+                self._table.replace(_restate(earlier, stored=None), 0)
+
+            fresh, stored = materialize(self._score(months)), self.read()
+            differing, vanished = _compare(fresh, stored)
+            version = self._table.versions()[-1] + 1
+            if vanished:
+                self._table.replace(_restate(fresh, stored), version)
+            elif differing:
+                self._table.upsert(_restate(fresh, stored).subtract(stored), version)
 
     def _score(self, panel: DataFrame) -> DataFrame:
         scored = score_health(panel, self._scorecard)
         return scored.select(*PANEL_KEY, "health_score", "health_band")
 
 
+def _compare(fresh: DataFrame, stored: DataFrame) -> tuple[int, int]:
+    """How many seller-months have another score than the stored one, and how many are gone."""
+    before = stored.selectExpr(*PANEL_KEY, *fields(_stored="health_score"))
+    both = fresh.join(before, list(PANEL_KEY), "full")
+    counts = ("count_if(NOT health_score <=> _stored)", "count_if(health_score IS NULL)")
+    return tuple(both.selectExpr(*counts).first())
+
+
 def _restate(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
     if stored is None:
         nothing = fields(previous_score="double(NULL)", previous_band="string(NULL)")
