@@ -11,6 +11,7 @@ from stallwatch.cluster.concurrency import run_together
 from stallwatch.cluster.workspace import materialize, scratch_scope
 from stallwatch.functions import fields
 from stallwatch.operators.stacking import union_all
+from stallwatch.operators.touched import Touched
 from stallwatch.plans.incremental import SalesLedger
 from stallwatch.plans.panel import PANEL_COLUMNS, PANEL_KEY, with_place
 from stallwatch.sources.marketplace import Marketplace
@@ -29,7 +30,8 @@ class StoredPanel:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._received = {
-            name: VersionedTable(spark, filesystem.join(folder, name)) for name in ORDER_TABLES
+            name: VersionedTable(spark, filesystem.join(folder, name), sort_by=["order_id"])
+            for name in ORDER_TABLES
         }
         self._ledger = SalesLedger(spark, filesystem.join(folder, "sales"))
         self._panel = VersionedTable(spark, filesystem.join(folder, "panel"), PANEL_KEY)
@@ -55,16 +57,17 @@ class StoredPanel:
         so_far = load.with_tables(**{name: table.read() for name, table in received})
         mentioned = union_all(table.written_in(number).select("order_id") for _, table in received)
         with scratch_scope(self._spark):
-            months = self._ledger.revise(so_far, materialize(mentioned.distinct()), number)
+            months = self._ledger.revise(so_far, mentioned, number)
             fresh = with_place(months, load.sellers).selectExpr(
                 *PANEL_COLUMNS, *fields(first_load=f"int({number})")
             )
-            self._panel.upsert(self._differences(fresh) if applied else fresh, number)
+            self._panel.upsert(self._differences(materialize(fresh)) if applied else fresh, number)
 
     def _differences(self, fresh: DataFrame) -> DataFrame:
         """The rows that are new or revised. A revised one keeps its ``first_load``."""
         values = f"struct({', '.join(PANEL_COLUMNS)})"
-        stored = self.read().selectExpr(*PANEL_KEY, *fields(_stored=values, _first="first_load"))
+        touched = self._panel.read(keep=Touched(fresh, ["seller_id"]).keep)
+        stored = touched.selectExpr(*PANEL_KEY, *fields(_stored=values, _first="first_load"))
         return (
             fresh.join(stored, list(PANEL_KEY), "left")
             .where(f"NOT _stored <=> {values}")

@@ -145,12 +145,14 @@ def _lot(rows: DataFrame) -> Column:
     hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
     if hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString():
         return F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    plain = (rows[at] for at, field in enumerate(rows.schema) if isinstance(field.dataType, AtomicType))
+    plain = (
+        rows[at] for at, field in enumerate(rows.schema) if isinstance(field.dataType, AtomicType)
+    )
     return F.xxhash64(F.spark_partition_id(), *plain)
 
 
 def _with_salt(rows: DataFrame, key: str, dealt: Shares, copied: Shares) -> DataFrame:
-    """Give rows with a ``dealt`` key one of that key's salts, and those with a ``copied`` key all."""
+    """Give rows with a ``dealt`` key one of its salts, and those with a ``copied`` key all."""
     most = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
 
     def salts(shares: Shares) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.operators.joins import look_up
+from stallwatch.operators.touched import Touched
 from stallwatch.plans.facts import SALE_KEY, build_sales
 from stallwatch.plans.panel import summarize_months, with_momentum
 from stallwatch.sources.marketplace import Marketplace
@@ -41,23 +41,19 @@ class SalesLedger:
         self._sales = VersionedTable(spark, path, SALE_KEY)
         self._categories = categories
 
-    def revise(self, market: Marketplace, order_ids: DataFrame, version: int) -> DataFrame:
-        """Restate the given orders, and return all months of the sellers who have a part in them.
+    def revise(self, market: Marketplace, mentions: DataFrame, version: int) -> DataFrame:
+        """Restate the orders that ``mentions`` names, and return all months of their sellers.
 
         ``market`` holds everything that has arrived up to and including ``version``.
         """
+        orders = Touched(mentions, ["order_id"])
         mentioned = market.with_tables(
-            **{
-                name: look_up(market.table(name), order_ids, "order_id", "semi")
-                for name in ORDER_TABLES
-            }
+            **{name: orders.keep(market.table(name)) for name in ORDER_TABLES}
         )
         sales = build_sales(mentioned, categories=self._categories)
         category = ["primary_category"] if self._categories else []
         self._sales.upsert(sales.select(*_SALE_COLUMNS, *category), version)
 
-        sellers = self._sales.written_in(version).select("seller_id").distinct()
-        history = self._sales.read(
-            as_of=version, keep=lambda rows: look_up(rows, sellers, "seller_id", "semi")
-        )
+        sellers = Touched(self._sales.written_in(version), ["seller_id"])
+        history = self._sales.read(as_of=version, keep=sellers.keep)
         return with_momentum(summarize_months(history))

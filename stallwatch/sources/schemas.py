@@ -84,6 +84,16 @@ OPTIONAL_COLUMNS = frozenset(
     }
 )
 
+# What can arrive as a stream: any table, and the steps that orders take towards delivery.
+STREAMS = TABLES | {
+    "status_changes": {
+        "order_id": "string",
+        "stage": "string",
+        "changed_at": "timestamp_ntz",
+        "promised_at": "timestamp_ntz",
+    }
+}
+
 
 def ddl(columns: Columns) -> str:
     """Columns and their types as the schema text that Spark's readers take."""

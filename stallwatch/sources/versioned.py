@@ -2,8 +2,7 @@
 
 Each write is an ordinary Parquet folder named for its version, and counts only once Spark has put
 its ``_SUCCESS`` marker there. A stop in mid-write therefore leaves the table as it was, and writing
-a version again changes nothing. No file is ever rewritten or deleted, so readers are never
-disturbed.
+a version again changes nothing. No file is ever rewritten, so readers are not disturbed.
 """
 
 from __future__ import annotations
@@ -18,10 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallwatch.cluster import filesystem
+from stallwatch.cluster.sizing import estimated_bytes
 from stallwatch.operators.ordering import top_k
 from stallwatch.operators.stacking import union_all
+from stallwatch.sources.files import MARK_SUCCESS
 
-_WHOLE, _CHANGES = "whole", "changes"
+# One version's rows; all changes since the last whole copy; and the table. They sort in this order.
+_CHANGES, _MERGED, _WHOLE = "changes", "merged", "whole"
+# The table is written anew once the changes since have this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 class _Part(NamedTuple):
@@ -34,18 +38,25 @@ class VersionedTable:
     """A table under ``path`` in which a later row replaces an earlier one with the same ``keys``.
 
     Without keys, rows are only ever added. A write costs as much as its changes. So that reads stay
-    cheap too, a keyed table is written out whole once ``max_parts`` parts have piled up.
-    One writer at a time may use a table, with rising version numbers.
+    cheap too, parts are compacted once ``max_parts`` have piled up, and sorted by ``sort_by`` or
+    else the keys. One writer at a time may use a table, with rising version numbers.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_parts: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        max_parts: int = 16,
+        sort_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._path = path
         self._keys = list(keys)
         self._max_parts = max_parts
+        self._sort_by = list(sort_by or keys)
         self._schema: StructType | None = None
+        self._own_copies: list[str] = []
 
     def versions(self) -> list[int]:
         """The versions that have been written in full, in rising order."""
@@ -62,10 +73,7 @@ class VersionedTable:
         parts = self._live_parts(as_of)
         if not parts:
             raise FileNotFoundError(f"Nothing is stored in {self._path} yet.")
-        if not self._keys or len(parts) == 1:
-            return keep(self._scan(*parts))
-        rows = union_all(self._scan(p).withColumn("_version", F.lit(p.version)) for p in parts)
-        return top_k(keep(rows), "_age", self._keys, ["_version DESC"], 1).drop("_version", "_age")
+        return self._merge(parts, keep)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that ``version`` added or replaced."""
@@ -76,17 +84,42 @@ class VersionedTable:
         if not self._is_new(version):
             return False
         self._write(changes, version, _CHANGES)
-        if self._keys and len(self._live_parts()) >= self._max_parts:
-            self._write(self.read(), version, _WHOLE)
+        if len(parts := self._live_parts()) >= max(2, self._max_parts):
+            self._compact(parts, version)
         return True
 
     def replace(self, rows: DataFrame, version: int) -> bool:
         """Make ``rows`` the whole table. Returns False if the version already exists."""
         if not self._is_new(version):
             return False
-        self._write(rows, version, _WHOLE)
+        self._own_copies.append(self._write(rows, version, _WHOLE))
         return True
 
+    def retire_copies(self, keep: int) -> None:
+        """Remove the copies that this object's ``replace`` wrote, but for the last ``keep``."""
+        while len(self._own_copies) > max(1, keep):
+            store, location = filesystem.resolve(self._spark, self._own_copies.pop(0))
+            store.delete(location, True)
+
+    def _merge(
+        self, parts: Sequence[_Part], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        if not self._keys or len(parts) == 1:
+            return keep(self._scan(*parts))
+        rows = union_all(self._scan(p).withColumn("_version", F.lit(p.version)) for p in parts)
+        return top_k(keep(rows), "_age", self._keys, ["_version DESC"], 1).drop("_version", "_age")
+
+    def _compact(self, parts: Sequence[_Part], version: int) -> None:
+        """Leave a large whole copy alone while the changes to it are small; merge just those."""
+        base, *changes = parts
+        limit = _REWRITE_SHARE * estimated_bytes(self._scan(base))
+        is_minor = base.kind == _WHOLE and estimated_bytes(self._scan(*changes)) < limit
+        rows = self._merge(changes if is_minor else parts)
+        if self._sort_by:
+            # The hash lets a hot value spread over several ranges.
+            rows = rows.orderBy(*self._sort_by, F.xxhash64(*rows.columns))
+        self._write(rows, version, _MERGED if is_minor else _WHOLE)
+
     def _is_new(self, version: int) -> bool:
         versions = self.versions()
         if version in versions:
@@ -95,10 +128,11 @@ class VersionedTable:
             raise ValueError(f"Version {version} is older than what {self._path} already holds.")
         return True
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         folder = filesystem.join(self._path, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        rows.write.option(MARK_SUCCESS, True).parquet(folder)
         self._schema = rows.schema
+        return folder
 
     def _parts(self) -> list[_Part]:
         """Completed parts in order. A version's compaction follows its changes."""
@@ -111,9 +145,15 @@ class VersionedTable:
         return list(parts.values())
 
     def _live_parts(self, as_of: float = math.inf) -> list[_Part]:
-        """The last whole copy and the changes since."""
-        parts = [part for part in self._parts() if part.version <= as_of]
-        return parts[max((i for i, part in enumerate(parts) if part.kind == _WHOLE), default=0) :]
+        """The last whole copy, the last merger of the changes to it, and the changes since."""
+        live: list[_Part] = []
+        for part in self._parts():
+            if part.version > as_of:
+                break
+            if part.kind != _CHANGES:
+                live = [base for base in live if part.kind == _MERGED and base.kind == _WHOLE]
+            live.append(part)
+        return live
 
     def _scan(self, *parts: _Part) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read

@@ -8,6 +8,7 @@ from stallwatch.plans.facts import SALE_KEY
 from stallwatch.plans.orders import RAW_REVIEW_SCORE, measure_orders
 from stallwatch.policy import BAD_REVIEW_UP_TO
 from stallwatch.sources.marketplace import Marketplace
+from stallwatch.sources.versioned import VersionedTable
 from stallwatch.streaming.runtime import Destination, LiveTable
 from stallwatch.streaming.sellers import once_per_seller
 
@@ -20,15 +21,14 @@ def alert_late_bad_reviews(
     Either may arrive first, by any margin. Only late orders and the first bad review of an order
     are held in state, so further reviews neither repeat nor withdraw an alert.
     """
-    spark = orders.sparkSession
+    alerts = VersionedTable(orders.sparkSession, destination.path())
     late = measure_orders(orders).where("is_delivered AND late_days > 0")
     is_bad = f"{RAW_REVIEW_SCORE} <= {BAD_REVIEW_UP_TO}"
     panned = reviews.where(is_bad).select("order_id").distinct()
     both = late.select("order_id", "order_month", "late_days").join(panned, "order_id")
-    alerts = once_per_seller(both, market).select(*SALE_KEY, "order_month", "late_days")
-    # The file sink's own log hides the files of a batch that was not completed.
-    writer = alerts.writeStream.format("parquet").option("path", destination.path())
-    return LiveTable(
-        destination.start(spark, writer),
-        lambda: spark.read.schema(alerts.schema).parquet(destination.path()),
-    )
+
+    def append(rows: DataFrame, batch: int) -> None:
+        raised = once_per_seller(rows, market).select(*SALE_KEY, "order_month", "late_days")
+        alerts.upsert(raised, batch)
+
+    return LiveTable(destination.for_each_batch(both, append, mode="append"), alerts.read)

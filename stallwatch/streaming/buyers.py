@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stallwatch.functions import measures
+from stallwatch.cluster.workspace import materialize
+from stallwatch.functions import fields, measures
 from stallwatch.plans.orders import dated_orders, with_buyers
 from stallwatch.sources.marketplace import Marketplace
 from stallwatch.streaming.runtime import Destination, LiveTable
-from stallwatch.streaming.sellers import once_per_seller
+from stallwatch.streaming.sellers import narrow_market, once_per_seller
 
 PAIR_KEY = ("seller_id", "customer_unique_id")
+_PURCHASE = ("order_id", "customer_unique_id", "order_purchase_timestamp")
 
 
 def track_repeat_orders(
@@ -21,19 +23,28 @@ def track_repeat_orders(
     A pair's state is a minimum, a maximum and a count, however long its history. An earlier order
     that arrives late simply becomes the new minimum.
     """
-    first = "min(struct(order_purchase_timestamp, order_id))"
-    bought = with_buyers(dated_orders(orders), market.with_tables(market_orders=orders))
-    histories = (
-        once_per_seller(bought.where("customer_unique_id IS NOT NULL"), market)
-        .groupBy(*PAIR_KEY)
-        .agg(
-            *measures(
-                first_order_id=f"{first}.order_id",
-                first_purchase=f"{first}.order_purchase_timestamp",
-                last_purchase="max(order_purchase_timestamp)",
-                order_count="count(*)",
-                repeat_orders="count(*) - 1",
+
+    def contribute(batch: DataFrame) -> DataFrame:
+        known = narrow_market(market, batch, "customer_id", "buyer_accounts")
+        bought = with_buyers(dated_orders(batch), known.with_tables(market_orders=batch))
+        return (
+            once_per_seller(materialize(bought.select(*_PURCHASE).dropna()), market)
+            .groupBy(*PAIR_KEY)
+            .agg(
+                *measures(
+                    earliest="min(struct(order_purchase_timestamp, order_id))",
+                    last_purchase="max(order_purchase_timestamp)",
+                    order_count="count(*)",
+                )
             )
         )
+
+    merges = {"earliest": "min", "last_purchase": "max", "order_count": "sum"}
+    shown = fields(
+        first_order_id="earliest.order_id",
+        first_purchase="earliest.order_purchase_timestamp",
+        last_purchase="last_purchase",
+        order_count="order_count",
+        repeat_orders="order_count - 1",
     )
-    return destination.upsert(histories, PAIR_KEY)
+    return destination.accumulate(orders, contribute, PAIR_KEY, merges, shown)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stallwatch.cluster.workspace import materialize, scratch_scope
 from stallwatch.plans.incremental import SalesLedger
 from stallwatch.plans.panel import PANEL_KEY
 from stallwatch.plans.scores import score_panel
@@ -21,26 +20,27 @@ def refresh_interventions(
     destination: Destination,
     scorecard: Scorecard = SCORECARD,
     playbook: Playbook = PLAYBOOK,
+    kept_copies: int = 3,
 ) -> LiveTable:
     """Publish a complete table with one row per seller after every batch.
 
     Metrics are recomputed only for the sellers in the batch. Ranks pool everyone, so the scores are
     then redone over the stored panel, and may change for sellers that the batch does not mention.
+    A run keeps the last ``kept_copies`` of the tables it publishes, for readers still at work.
     """
     spark = lines.sparkSession
-    received = VersionedTable(spark, destination.path("order_items"))
+    received = VersionedTable(spark, destination.path("order_items"), sort_by=["order_id"])
     ledger = SalesLedger(spark, destination.path("sales"), categories=False)
     panel = VersionedTable(spark, destination.path("panel"), PANEL_KEY)
     published = VersionedTable(spark, destination.path())
 
     def refresh(new_lines: DataFrame, batch: int) -> None:
         received.upsert(new_lines, batch)
-        with scratch_scope(spark):
-            orders = materialize(received.written_in(batch).select("order_id").distinct())
-            months = ledger.revise(market.with_tables(order_items=received.read()), orders, batch)
-            needed = dict.fromkeys([*PANEL_KEY, "gmv", "order_count", *scorecard.metrics])
-            panel.upsert(months.select(*needed), batch)
-            sellers = with_playbook(latest_snapshot(score_panel(panel.read(), scorecard)), playbook)
-            published.replace(sellers.select(*ADVICE_COLUMNS, "lifetime_gmv"), batch)
+        months = ledger.revise(market.with_tables(order_items=received.read()), new_lines, batch)
+        needed = dict.fromkeys([*PANEL_KEY, "gmv", "order_count", *scorecard.metrics])
+        panel.upsert(months.select(*needed), batch)
+        sellers = with_playbook(latest_snapshot(score_panel(panel.read(), scorecard)), playbook)
+        published.replace(sellers.select(*ADVICE_COLUMNS, "lifetime_gmv"), batch)
+        published.retire_copies(kept_copies)
 
     return LiveTable(destination.for_each_batch(lines, refresh), published.read)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stallwatch.cluster.workspace import materialize
-from stallwatch.functions import fields, measures, money_sum
+from stallwatch.functions import fields, measures
 from stallwatch.operators.joins import look_up
+from stallwatch.operators.touched import Touched
 from stallwatch.plans.facts import HAS_SALE_KEY, SALE_KEY, build_sales
 from stallwatch.plans.orders import RAW_REVIEW_SCORE, dated_orders, with_review_flags
 from stallwatch.plans.panel import (
@@ -18,8 +19,8 @@ from stallwatch.plans.panel import (
 )
 from stallwatch.sources.marketplace import Marketplace
 from stallwatch.sources.versioned import VersionedTable
-from stallwatch.streaming.runtime import Destination, LiveTable, store_batch
-from stallwatch.streaming.sellers import once_per_seller
+from stallwatch.streaming.runtime import Destination, LiveTable
+from stallwatch.streaming.sellers import narrow_market, once_per_seller
 
 
 def track_sales(lines: DataFrame, market: Marketplace, destination: Destination) -> LiveTable:
@@ -28,37 +29,42 @@ def track_sales(lines: DataFrame, market: Marketplace, destination: Destination)
     Streams cannot count distinct values. So the first line of each order and seller is picked out
     by a deduplication and passed on as one extra row that counts the order.
     """
-    months = materialize(dated_orders(market.orders).select("order_id", "order_month"))
     lines = lines.where(HAS_SALE_KEY)
     new_orders = lines.select(*SALE_KEY).distinct().selectExpr("*", *fields(is_new_order="true"))
-    totals = (
-        lines.select(*SALE_KEY, "price", "order_item_id")
-        .unionByName(new_orders, allowMissingColumns=True)
-        .join(months, "order_id")
-        .groupBy(*PANEL_KEY)
-        .agg(
-            *measures(
-                gmv=money_sum("price"),
-                item_count="count(order_item_id)",
-                order_count="count(is_new_order)",
-            )
-        )
+    changes = lines.select(*SALE_KEY, "price", "order_item_id").unionByName(
+        new_orders, allowMissingColumns=True
     )
-    return destination.upsert(totals, PANEL_KEY)
+    totals = {
+        "gmv": "sum(price)",
+        "item_count": "count(order_item_id)",
+        "order_count": "count(is_new_order)",
+    }
+
+    def contribute(batch: DataFrame) -> DataFrame:
+        # Summed first, so that a hot order reaches the join as one row per seller.
+        sales = materialize(batch.groupBy(*SALE_KEY).agg(*measures(**totals)))
+        orders = narrow_market(market, sales, "order_id", "market_orders").orders
+        dated = look_up(sales, dated_orders(orders), "order_id")
+        return dated.groupBy(*PANEL_KEY).agg(*measures(**{name: f"sum({name})" for name in totals}))
+
+    shown = [*fields(gmv="coalesce(double(gmv), 0D)"), "item_count", "order_count"]
+    merges = dict.fromkeys(totals, "sum")
+    return destination.accumulate(changes, contribute, PANEL_KEY, merges, shown)
 
 
 def track_fulfillment(
     orders: DataFrame, market: Marketplace, destination: Destination
 ) -> LiveTable:
     """Delivered share, on-time share and lateness per seller-month, from a stream of orders."""
-    shown = ("delivered_rate", "on_time_rate", "avg_late_days")
-    metrics = (
-        once_per_seller(dated_orders(orders), market)
-        .groupBy(*PANEL_KEY)
-        .agg(*measures(**DELIVERY_TOTALS))
-        .selectExpr(*PANEL_KEY, "order_count", *fields(**{n: DELIVERY_METRICS[n] for n in shown}))
-    )
-    return destination.upsert(metrics, PANEL_KEY)
+
+    def contribute(batch: DataFrame) -> DataFrame:
+        sales = once_per_seller(dated_orders(batch), market)
+        return sales.groupBy(*PANEL_KEY).agg(*measures(**DELIVERY_TOTALS))
+
+    rates = ("delivered_rate", "on_time_rate", "avg_late_days")
+    shown = ["order_count", *fields(**{name: DELIVERY_METRICS[name] for name in rates})]
+    merges = dict.fromkeys(DELIVERY_TOTALS, "sum")
+    return destination.accumulate(orders, contribute, PANEL_KEY, merges, shown)
 
 
 def track_satisfaction(
@@ -71,18 +77,16 @@ def track_satisfaction(
     the seller-months that a batch touches are summed again from it.
     """
     spark = reviews.sparkSession
-    dated = build_sales(market, buyers=False, reviews=False, categories=False)
-    sales = materialize(dated.select(*SALE_KEY, "order_month"))
     verdicts = VersionedTable(spark, destination.path("reviewed_sales"), [*PANEL_KEY, "order_id"])
     table = VersionedTable(spark, destination.path(), PANEL_KEY)
 
     def refresh(revised_orders: DataFrame, batch: int) -> None:
-        # An outer join cannot skip the stream's side, whose state must advance in every batch.
-        revised_sales = with_review_flags(revised_orders).join(sales, "order_id", "left")
-        store_batch(verdicts, revised_sales, batch)
-        touched = verdicts.written_in(batch).select(*PANEL_KEY).distinct()
+        touched = narrow_market(market, revised_orders, "order_id", "market_orders", "order_items")
+        sales = build_sales(touched, buyers=False, reviews=False, categories=False)
+        dated = materialize(sales.select(*SALE_KEY, "order_month"))
+        verdicts.upsert(look_up(dated, with_review_flags(revised_orders), "order_id"), batch)
         metrics = (
-            verdicts.read(keep=lambda rows: look_up(rows, touched, PANEL_KEY, "semi"))
+            verdicts.read(keep=Touched(dated, PANEL_KEY).keep)
             .groupBy(*PANEL_KEY)
             .agg(*measures(**REVIEW_TOTALS))
             .selectExpr(*PANEL_KEY, *fields(reviewed_orders="_reviewed", **REVIEW_METRICS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stallwatch.cluster import filesystem
-from stallwatch.sources.schemas import TABLES, ddl
+from stallwatch.cluster.workspace import materialize, scratch_path, scratch_scope
+from stallwatch.functions import measures
+from stallwatch.operators.touched import Touched
+from stallwatch.sources.schemas import STREAMS, ddl
 from stallwatch.sources.versioned import VersionedTable
 
 BYTES_PER_BATCH = 2 * 2**30
@@ -28,19 +31,23 @@ _SETTINGS_LOCK = Lock()
 
 
 def read_stream(
-    spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    table: str,
+    folder: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files of ``table`` that appear in ``folder``, with its declared schema.
 
-    A batch holds at most ``files_per_batch`` files, or else ``BYTES_PER_BATCH``. That also bounds
-    what one hot key can send to one task before it is aggregated.
+    A batch holds at most ``files_per_batch`` files, or else ``bytes_per_batch``. Each batch scans
+    the tables at rest once, so raise the limit to work through a backlog.
     """
     limit = (
         {"maxFilesPerTrigger": files_per_batch}
         if files_per_batch
-        else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        else {"maxBytesPerTrigger": bytes_per_batch}
     )
-    return spark.readStream.schema(ddl(TABLES[table])).options(**limit).parquet(folder)
+    return spark.readStream.schema(ddl(STREAMS[table])).options(**limit).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -86,27 +93,52 @@ class Destination:
             return writer.start()
 
     def for_each_batch(
-        self, changes: DataFrame, handle: Callable[[DataFrame, int], None]
+        self, changes: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "update"
     ) -> StreamingQuery:
-        """Pass each batch's new or changed rows to ``handle``, again if the batch is replayed."""
-        writer = changes.writeStream.outputMode("update").foreachBatch(handle)
-        return self.start(changes.sparkSession, writer)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> LiveTable:
-        """Maintain a table from a streaming aggregation by ``keys``."""
+        """Pass each batch's new or changed rows to ``handle``, again if the batch is replayed.
+
+        The rows are stored first. That advances the stream's own state exactly once, whether
+        ``handle`` reads them often or, on a replay, not at all.
+        """
+        spark = changes.sparkSession
+
+        def run(rows: DataFrame, batch: int) -> None:
+            with scratch_scope(spark):
+                rows.write.parquet(path := scratch_path(spark, "batch"))
+                handle(spark.read.schema(rows.schema).parquet(path), batch)
+
+        return self.start(spark, changes.writeStream.outputMode(mode).foreachBatch(run))
+
+    def accumulate(
+        self,
+        changes: DataFrame,
+        contribute: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        merges: Mapping[str, str],
+        shown: Sequence[str],
+    ) -> LiveTable:
+        """Maintain running totals by ``keys``, revising only those that a batch adds to.
+
+        Args:
+            contribute: Makes a batch's totals: the keys and the columns of ``merges``.
+            merges: For each total, the aggregate function that combines two of its values.
+            shown: The expressions that a reader sees after the keys.
+        """
         table = VersionedTable(changes.sparkSession, self.path(), keys)
-        query = self.for_each_batch(changes, lambda rows, batch: store_batch(table, rows, batch))
-        return LiveTable(query, table.read)
-
 
-def store_batch(table: VersionedTable, rows: DataFrame, batch: int) -> None:
-    """Upsert a batch exactly once.
-
-    A replayed batch is not stored again, but it is still computed: that is what advances the
-    stream's own state.
-    """
-    if not table.upsert(rows, batch):
-        rows.write.format("noop").mode("append").save()
+        def add(rows: DataFrame, batch: int) -> None:
+            if batch in (stored := table.versions()):
+                return
+            totals = contribute(rows)
+            if stored:
+                fresh = materialize(totals)
+                merged = {name: f"{merge}({name})" for name, merge in merges.items()}
+                both = fresh.unionByName(table.read(keep=Touched(fresh, keys).keep))
+                totals = both.groupBy(*keys).agg(*measures(**merged)).to(fresh.schema)
+            table.upsert(totals, batch)
+
+        query = self.for_each_batch(changes, add)
+        return LiveTable(query, lambda: table.read().selectExpr(*keys, *shown))
 
 
 @contextmanager

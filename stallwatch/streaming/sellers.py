@@ -1,4 +1,4 @@
-"""Joining a stream of orders to the sellers on their lines, which are at rest."""
+"""Joining a batch to the tables at rest. Only the rows that the batch touches are shuffled."""
 
 from __future__ import annotations
 
@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame
 
 from stallwatch.cluster.workspace import materialize
 from stallwatch.operators.joins import look_up
+from stallwatch.operators.touched import Touched
 from stallwatch.plans.facts import order_sellers
 from stallwatch.sources.marketplace import Marketplace
 
 
+def narrow_market(market: Marketplace, batch: DataFrame, key: str, *tables: str) -> Marketplace:
+    """``market`` with only those rows of ``tables`` whose ``key`` occurs in ``batch``."""
+    touched = Touched(batch, [key])
+    return market.with_tables(**{name: touched.keep(market.table(name)) for name in tables})
+
+
 def once_per_seller(orders: DataFrame, market: Marketplace) -> DataFrame:
-    """Repeat each order for each of its distinct sellers, who are found once and not per batch."""
-    return look_up(materialize(order_sellers(market.items)), orders, "order_id")
+    """Repeat each order of a batch for each of its distinct sellers."""
+    lines = narrow_market(market, orders, "order_id", "order_items").items
+    return look_up(materialize(order_sellers(lines)), orders, "order_id")

@@ -15,6 +15,7 @@ from stallwatch.plans.queries import seller_month_scores
 from stallwatch.session import build_session, local_settings
 from stallwatch.sources.marketplace import Marketplace
 from tests import marketplaces
+from tests.stages import event_log_settings
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        **event_log_settings(tmp_path_factory.mktemp("events")),
     }
     session = build_session("stallwatch-tests", settings)
     session.sparkContext.setLogLevel("ERROR")

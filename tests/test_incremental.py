@@ -1,20 +1,24 @@
 """Loads and streams give the batch results, however rows are dealt out, stopped or replayed."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from stallwatch.cluster.workspace import small_frame
 from stallwatch.definitions import definition
 from stallwatch.jobs.month_close import ScoreHistory
 from stallwatch.jobs.panel_loads import StoredPanel
 from stallwatch.plans.panel import PANEL_COLUMNS
+from stallwatch.sources import schemas
 from stallwatch.sources.marketplace import Marketplace
-from stallwatch.sources.schemas import ORDER_TABLES
+from stallwatch.sources.schemas import ORDER_TABLES, ddl
 from stallwatch.streaming.alerts import alert_late_bad_reviews
 from stallwatch.streaming.buyers import track_repeat_orders
 from stallwatch.streaming.interventions import refresh_interventions
 from stallwatch.streaming.monthly import track_fulfillment, track_sales, track_satisfaction
+from stallwatch.streaming.progress import track_order_progress
 from stallwatch.streaming.runtime import Destination, read_stream
 from tests import marketplaces
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -122,3 +126,50 @@ def test_closing_a_month_twice_keeps_the_previous_scores(spark, model_dir, score
     history.close_newest_month(panel)
     assert_same_rows(history.read().collect(), once)
     assert_matches_sql(history.read(), model_dir, definition("restated_scores"))
+
+
+def test_a_month_can_be_closed_again_after_late_rows(spark, scored, tmp_path):
+    panel, shown = scored.select(*PANEL_COLUMNS), ("seller_id", "order_month", "health_score")
+    is_late = "pmod(xxhash64(seller_id), 10) = 0"
+    history = ScoreHistory(spark, str(tmp_path))
+    history.close_newest_month(panel.where(f"NOT {is_late}"))
+    before = history.read().select(*shown).collect()
+
+    history.close_newest_month(panel)
+    after = history.read()
+    assert_same_rows(after.select(*shown).collect(), scored.select(*shown).collect())
+    assert after.where("change = 'inserted'").count() == panel.where(is_late).count() > 0
+    restated = after.where("change != 'inserted'").select(*shown[:2], "previous_score")
+    assert_same_rows(restated.collect(), before)
+
+    history.close_newest_month(panel.where(f"NOT {is_late}"))
+    assert_same_rows(history.read().select(*shown).collect(), before)
+
+
+def test_orders_leave_their_stage_and_fall_overdue_as_changes_arrive(spark, worked_dir, tmp_path):
+    market, inbox = Marketplace.from_parquet(spark, worked_dir), str(tmp_path / "inbox")
+    destination = Destination(str(tmp_path / "stream"))
+
+    def day(number):
+        return datetime(2020, 1, number)
+
+    def after(*changes):
+        rows = [(order, stage, day(at), day(10)) for order, stage, at in changes]
+        small_frame(
+            spark, rows, ddl(schemas.STREAMS["status_changes"])
+        ).write.parquet(inbox, "append")
+        stream = read_stream(spark, "status_changes", inbox)
+        return sorted(track_order_progress(stream, market, destination).result().collect())
+
+    assert after(("o1", "purchased", 1), ("o2", "shipped", 10), ("o3", "purchased", 2)) == [
+        ("A", "purchased", 2, day(1), 0),
+        ("A", "shipped", 1, day(10), 0),
+        ("B", "purchased", 1, day(1), 0),
+    ]
+    forget_last_commit(destination)
+    assert after(("o1", "delivered", 11), ("o2", "approved", 3)) == [
+        ("A", "delivered", 1, day(11), 0),
+        ("A", "purchased", 1, day(2), 1),
+        ("A", "shipped", 1, day(10), 1),
+        ("B", "delivered", 1, day(11), 0),
+    ]

@@ -5,11 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stallwatch.cluster.workspace import materialize
+from stallwatch.cluster.workspace import materialize, small_frame
 from stallwatch.definitions import definition
 from stallwatch.exploration.items import build_item_rows, summarize_item_months
 from stallwatch.exploration.profiles import profile_items
-from stallwatch.exploration.queries import item_numeric_profile, repeat_buyer_items
+from stallwatch.exploration.queries import (
+    item_numeric_profile,
+    item_review_rows,
+    repeat_buyer_items,
+)
+from stallwatch.jobs.panel_loads import StoredPanel
+from stallwatch.operators import touched
 from stallwatch.operators.joins import find_hot_keys, salted_join
 from stallwatch.plans.facts import (
     build_facts,
@@ -23,7 +29,13 @@ from stallwatch.plans.queries import order_seller_facts, seller_momentum
 from stallwatch.plans.scores import score_panel
 from stallwatch.quality.queries import dropped_order_lines
 from stallwatch.reports.cohorts import build_queues
+from stallwatch.streaming.buyers import track_repeat_orders
+from stallwatch.streaming.interventions import refresh_interventions
+from stallwatch.streaming.monthly import track_fulfillment, track_sales, track_satisfaction
+from stallwatch.streaming.runtime import Destination, read_stream
+from tests import marketplaces
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.stages import watch_stages
 
 ROWS = 60_000
 
@@ -98,6 +110,90 @@ def test_no_task_gets_a_hot_key_whole(spark, market, configure, hot, build):
     assert largest_task_share(build(skewed)) < 0.2
 
 
+@pytest.mark.parametrize("query", [item_review_rows, repeat_buyer_items])
+@pytest.mark.parametrize(("lines", "reviews"), [(600, 600), (3, 5000)])
+def test_a_hot_order_of_identical_rows_in_one_file_is_split(
+    spark, configure, tmp_path, query, lines, reviews
+):
+    tables = marketplaces.worked_example()
+    tables["order_items"] += [marketplaces.line("o2", "A", "p1", 1)] * lines
+    tables["order_reviews"] += [marketplaces.review("o2", 5)] * reviews
+    configure(MINIATURE_CLUSTER)
+    assert largest_task_share(query(spark, marketplaces.write(tables, tmp_path))) < 0.2
+
+
+def test_facts_probe_each_table_once_and_store_nothing_without_a_hot_pair(spark, market, configure):
+    skewed = skewed_market(spark, market, "product_id")
+    configure(MINIATURE_CLUSTER)
+    with watch_stages(spark) as stages:
+        build_facts(skewed)
+    assert sum(stage.rows_written for stage in stages) == 0
+    assert sum(stage.rows_read for stage in stages) <= 2 * ROWS + market.products.count()
+
+
+@pytest.mark.parametrize(
+    ("start", "source"),
+    [
+        (track_sales, "order_items"),
+        (track_satisfaction, "order_reviews"),
+        (track_fulfillment, "market_orders"),
+        (track_repeat_orders, "market_orders"),
+        (refresh_interventions, "order_items"),
+    ],
+)
+def test_a_small_batch_does_not_shuffle_the_history(
+    spark, market, configure, tmp_path, start, source
+):
+    history = skewed_market(spark, market, hot=None)
+    history.table(source).limit(20).write.parquet(str(tmp_path / "inbox"))
+    configure(MINIATURE_CLUSTER | {"spark.sql.shuffle.partitions": "2"})
+    with watch_stages(spark) as stages:
+        stream = read_stream(spark, source, str(tmp_path / "inbox"))
+        start(stream, history, Destination(str(tmp_path / "stream"))).result()
+    assert 0 < sum(stage.rows_shuffled for stage in stages) < ROWS / 20
+
+
+def test_a_small_load_does_not_shuffle_the_history(spark, market, configure, tmp_path):
+    history, panel = skewed_market(spark, market, hot=None), StoredPanel(spark, str(tmp_path))
+    panel.apply(history, 1)
+    sizes = {"market_orders": 0, "order_items": 20, "order_reviews": 20}
+    load = {name: materialize(history.table(name).limit(size)) for name, size in sizes.items()}
+    configure(MINIATURE_CLUSTER | {"spark.sql.shuffle.partitions": "2"})
+    with watch_stages(spark) as stages:
+        panel.apply(history.with_tables(**load), 2)
+    assert 0 < sum(stage.rows_shuffled for stage in stages) < ROWS / 20
+
+
+@pytest.mark.parametrize(
+    ("hot", "start", "source"),
+    [
+        ("order_id", track_sales, "order_items"),
+        ("customer_id", track_repeat_orders, "market_orders"),
+    ],
+)
+def test_no_task_gets_a_hot_key_of_a_batch_whole(
+    spark, market, configure, tmp_path, hot, start, source
+):
+    skewed = skewed_market(spark, market, hot)
+    skewed.table(source).coalesce(1).write.parquet(str(tmp_path / "inbox"))
+    configure(MINIATURE_CLUSTER)
+    with watch_stages(spark) as stages:
+        stream = read_stream(spark, source, str(tmp_path / "inbox"))
+        start(stream, skewed, Destination(str(tmp_path / "stream"))).result()
+    assert 0 < max(stage.most_rows_fetched for stage in stages) < 0.2 * ROWS
+
+
+@pytest.mark.parametrize(("pushed", "broadcast"), [(1000, 2**20), (0, 2**20), (0, 0)])
+def test_every_way_of_picking_touched_rows_picks_the_same(spark, monkeypatch, pushed, broadcast):
+    monkeypatch.setattr(touched, "MAX_PUSHED_KEYS", pushed)
+    monkeypatch.setattr(touched, "MAX_BROADCAST_BYTES", broadcast)
+    rows = [("it's", 1), ("it's", 2), ("a\\b", 1), ("${x}", 1), ("other", 1), (None, 1)]
+    history = small_frame(spark, rows, "key string, month int")
+    batch = history.where("month = 1 AND NOT key <=> 'other'")
+    kept = touched.Touched(batch, ["key", "month"]).keep(history)
+    assert sorted(kept.collect()) == [("${x}", 1), ("a\\b", 1), ("it's", 1)]
+
+
 def test_one_buyers_orders_in_one_second_are_numbered_by_many_tasks(spark, configure):
     configure(MINIATURE_CLUSTER)
     sales = spark.range(ROWS).selectExpr(

@@ -53,6 +53,29 @@ def test_compaction_bounds_the_parts_that_a_read_opens(spark, tmp_path):
     assert dict(table.read().collect()) == {"last": 4, **{f"k{i}": i for i in range(5)}}
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_small_changes_are_compacted_without_rewriting_a_large_table(spark, tmp_path, keys):
+    table = VersionedTable(spark, str(tmp_path), keys, max_parts=3, sort_by=["key"])
+    table.replace(spark.range(5000).selectExpr("md5(string(id)) AS key", "0 AS value"), 0)
+    for version in range(1, 5):
+        table.upsert(pairs(spark, same=version), version)
+        assert len({Path(file).parent for file in table.read().inputFiles()}) < 3
+    assert len(list(tmp_path.glob("*-whole-*"))) == 1
+    assert table.read().selectExpr("count(*)", "sum(value)").first() == (
+        (5001, 4) if keys else (5004, 10)
+    )
+    assert table.read(as_of=1).count() == 5001
+
+
+def test_only_a_writers_own_old_copies_are_retired(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(pairs(spark, a=0), 0)
+    table = VersionedTable(spark, str(tmp_path))
+    for version in range(1, 5):
+        table.replace(pairs(spark, a=version), version)
+        table.retire_copies(keep=2)
+    assert table.versions() == [0, 3, 4]
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     outside = location(materialize(spark.range(3)))
     with scratch_scope(spark):
