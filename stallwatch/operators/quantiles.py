@@ -84,6 +84,48 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> D
     return describe(rows, by, value, {name: 0.5}).select(*by, name)
 
 
+def cumulative_medians(
+    rows: DataFrame, series: str, period: str, period_count: int, value: str
+) -> DataFrame:
+    """The exact ``median`` of each series ``through`` each period, which are numbered from 0.
+
+    Only the histogram, whose size does not grow with the rows, is repeated for the later periods. A
+    value is looked at again only for those periods whose median lies in its bucket.
+    """
+    tallies = (
+        rows.selectExpr(series, period, *fields(_value=finite_or_null(value)))
+        .where("_value IS NOT NULL")
+        .groupBy(series, period, "_value")
+        .agg(*measures(_ties="count(*)"))
+        .selectExpr("*", *fields(_bucket=_BUCKET))
+    )
+    pool, middle = [series, "through"], "((value_count - 1) / 2)"
+    wanted = (
+        tallies.groupBy(series, period, "_bucket")
+        .agg(*measures(_size="sum(_ties)"))
+        .selectExpr("*", f"explode(sequence({period}, {period_count - 1})) AS through")
+        .groupBy(*pool, "_bucket")
+        .agg(*measures(_size="sum(_size)"))
+        .selectExpr(
+            "*",
+            *fields(
+                _before=f"sum(_size) {over(pool, ['_bucket'])} - _size",
+                value_count=f"sum(_size) {over(pool)}",
+            ),
+        )
+        .where(f"_before <= ceil({middle}) AND floor({middle}) < _before + _size")
+    )
+    running = f"_before + sum(_ties) {over([*pool, '_bucket'], ['_value'])}"
+    return (
+        tallies.join(wanted.hint("shuffle_hash"), [series, "_bucket"])
+        .where(f"{period} <= through")
+        .selectExpr("*", *fields(_through=running))
+        .groupBy(*pool, "value_count")
+        .agg(*measures(median=_interpolated(middle)))
+        .drop("value_count")
+    )
+
+
 def _histogram(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per bucket: its size, the rows before it and the summary of its whole group."""
     # Deviations are taken from the bucket's edge first, so large values do not cancel out.

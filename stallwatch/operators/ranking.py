@@ -22,13 +22,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from stallwatch.cluster.sizing import shuffle_partitions
+from stallwatch.cluster.sizing import estimated_bytes
 from stallwatch.functions import fields, measures, number_array, over, tie_key
 
 _LOWEST_KEY = -(2**63)
-_SLICES_PER_TASK = 4
+_ROWS_PER_SLICE = 1_000_000
+_MIN_SLICES = 16
 # The sketch misplaces a cut by at most one part in this many of a slice.
 _CUT_PRECISION = 16
 # Every task sends a sketch that grows with the number of cuts. Beyond this many cuts per pool,
@@ -71,11 +75,8 @@ def with_pooled_rank_sum(
     ``pool`` numbers the pools from 0 to ``pool_count - 1``. In a pool whose rows all tie, nobody
     is ahead or behind, and everyone scores 50.
     """
-    spread = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    keys = _keys(rows, value, pool)
-    per_pool = max(16, spread / pool_count)
-    sketched = _draw(keys, _DRAWS_PER_CUT * per_pool) if per_pool > _MAX_SKETCHED_CUTS else keys
-    slices = _Slices.measure(keys, _Cuts.place(sketched, pool_count, per_pool))
+    slices = _slice_pools(rows, value, pool, pool_count)
+    spread = slices.cuts.per_pool
     within = over(["_slice", "_salt"], ["_key"])
     return (
         rows.selectExpr(
@@ -101,6 +102,39 @@ def with_pooled_rank_sum(
     )
 
 
+def rank_against(
+    rows: DataFrame, crowd: DataFrame, value: str, pool: str, pool_count: int
+) -> DataFrame:
+    """``with_pooled_rank_sum`` for ``rows`` that are only a small part of each pool of ``crowd``.
+
+    The crowd is counted and never ranked. A slice's task gets the crowd's keys as one unsorted
+    array, and tallies them between the keys of its own few rows.
+    """
+    slices = _slice_pools(crowd, value, pool, pool_count)
+    place = fields(_key=tie_key(value), _slice=slices.cuts.slice_of("_key", pool))
+    on_cut = "getbit(_slice, 0) = 0"
+    placed = rows.selectExpr("*", *place, *fields(_within="0L"))
+    keys = crowd.selectExpr(*place).where(f"NOT {on_cut}")
+    packed = keys.groupBy("_slice").agg(*measures(_keys="collect_list(_key)"))
+
+    def tally(own: pa.Table, others: pa.Table) -> pa.Table:
+        levels, level_of = np.unique(own["_key"].to_numpy(), return_inverse=True)
+        rivals = pc.list_flatten(others["_keys"]).to_numpy()
+        passed = np.concatenate(
+            [np.searchsorted(levels, rivals, side) for side in ("left", "right")]
+        )
+        first_plus_last = np.bincount(passed, minlength=len(levels)).cumsum() + 1
+        return own.drop_columns("_within").append_column("_within", [first_plus_last[level_of]])
+
+    between_cuts = placed.where(f"NOT {on_cut}").groupBy("_slice").cogroup(packed.groupBy("_slice"))
+    rank_sum = f"if({on_cut}, {slices.middle('_slice')}, 2 * {slices.before('_slice')} + _within)"
+    return (
+        between_cuts.applyInArrow(tally, placed.schema.toNullable())
+        .unionByName(placed.where(on_cut))
+        .selectExpr(*rows.columns, *fields(rank_sum=rank_sum, pool_size=slices.pool_size(pool)))
+    )
+
+
 def with_approximate_percentiles(
     rows: DataFrame, values: Mapping[str, str], max_error: float
 ) -> DataFrame:
@@ -131,10 +165,19 @@ def _keys(rows: DataFrame, value: str, pool: str) -> DataFrame:
     return rows.selectExpr(*fields(_number=pool, _key=tie_key(value)))
 
 
-def _draw(keys: DataFrame, per_pool: float) -> DataFrame:
-    """About ``per_pool`` keys of each pool, or all of a smaller one."""
-    sizes = keys.groupBy("_number").count().collect()
-    return keys.sampleBy("_number", {pool: min(1.0, per_pool / size) for pool, size in sizes}, 0)
+def _slice_pools(rows: DataFrame, value: str, pool: str, pool_count: int) -> _Slices:
+    """Cut every pool into as many slices as the rows of the largest call for."""
+    keys, per_pool = _keys(rows, value, pool), _MIN_SLICES
+    sketched = keys
+    # A row takes at least a byte, so a small table need not be counted.
+    if estimated_bytes(rows) > _MIN_SLICES * _ROWS_PER_SLICE:
+        sizes = dict(keys.groupBy("_number").count().collect())
+        per_pool = max([per_pool, *(size / _ROWS_PER_SLICE for size in sizes.values())])
+        if per_pool > _MAX_SKETCHED_CUTS:
+            draws = _DRAWS_PER_CUT * per_pool
+            shares = {number: min(1.0, draws / size) for number, size in sizes.items()}
+            sketched = keys.sampleBy("_number", shares, 0)
+    return _Slices.measure(keys, _Cuts.place(sketched, pool_count, per_pool))
 
 
 @dataclass(frozen=True)

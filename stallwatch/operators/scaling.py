@@ -9,11 +9,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from stallwatch.functions import finite_or_null, literal, measures
-from stallwatch.operators.quantiles import describe, median_bracket, medians_in_brackets
+from stallwatch.operators.quantiles import cumulative_medians, median_bracket, medians_in_brackets
 
 # A deviation this small next to the mean is floating-point noise on a constant column.
 _NOISE = 1e-13
@@ -85,21 +87,37 @@ def fit_cumulative_scales(
     The column ``period`` numbers the periods from 0.
     """
     values = _long_form(rows, columns, period)
-    onwards = f"explode(sequence({period}, {period_count - 1})) AS through"
-    key = ["column", "through"]
-    summaries = values.selectExpr("*", onwards).groupBy(*key).agg(*measures(**_MOMENTS)).collect()
-
+    summaries = values.groupBy("column", period).agg(*measures(**_MOMENTS)).collect()
     fills = {}
     if gappy := {row.column for row in summaries if row.present < row.rows}:
-        # Tallied first, so that only distinct values are repeated for the later periods.
-        tallies = values.where(values["column"].isin(gappy)).groupBy(*values.columns).count()
-        medians = describe(tallies.selectExpr("*", onwards), key, "value", {"fill": 0.5}, "count")
-        fills = {row[:2]: row.fill or 0.0 for row in medians.select(*key, "fill").collect()}
-    found = {row[:2]: _scale(row, fills.get(row[:2])) for row in summaries}
-    return {
-        name: [found.get((i, through), _NO_ROWS) for through in range(period_count)]
-        for i, name in enumerate(columns)
-    }
+        with_gaps = values.where(values["column"].isin(gappy))
+        medians = cumulative_medians(with_gaps, "column", period, period_count, "value")
+        fills = {(i, through): 0.0 for i in gappy for through in range(period_count)}
+        fills |= {(row.column, row.through): row.median for row in medians.collect()}
+
+    by_period = {row[:2]: _Moments(*row[2:]) for row in summaries}
+    scales = {}
+    for i, name in enumerate(columns):
+        own = (by_period.get((i, number), _Moments()) for number in range(period_count))
+        so_far = enumerate(accumulate(own, _Moments.merge))
+        scales[name] = [_scale(moments, fills.get((i, through))) for through, moments in so_far]
+    return scales
+
+
+class _Moments(NamedTuple):
+    """The values of ``_MOMENTS`` for some rows."""
+
+    rows: int = 0
+    present: int = 0
+    mean: float = 0.0
+    variance: float = 0.0
+
+    def merge(self, other: _Moments) -> _Moments:
+        """Those of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
+        present = self.present + other.present
+        share, gap = other.present / max(1, present), other.mean - self.mean
+        variance = (1 - share) * (self.variance + share * gap * gap) + share * other.variance
+        return _Moments(self.rows + other.rows, present, self.mean + share * gap, variance)
 
 
 def _long_form(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
@@ -108,7 +126,7 @@ def _long_form(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame
     return rows.selectExpr(*keep, f"posexplode(array({cells})) AS (column, value)")
 
 
-def _scale(summary: Row, fill: float | None) -> Scale:
+def _scale(summary: Row | _Moments, fill: float | None) -> Scale:
     """The moments of the filled column follow from those of the values that are present."""
     missing = summary.rows - summary.present
     mean, variance = summary.mean, summary.variance

@@ -17,6 +17,7 @@ from stallwatch.policy import DELAY_LIMITS, MOMENTUM_LIMIT, UNKNOWN
 from stallwatch.sources.marketplace import Marketplace
 
 PANEL_KEY = ("seller_id", "order_month")
+MONTH_NUMBER = "(12 * year(order_month) + month(order_month))"
 SELLER_HISTORY = over(["seller_id"], ["order_month"])
 
 SALES_COLUMNS = {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from stallwatch.cluster.workspace import materialize
 from stallwatch.functions import fields, finite_or_null, number_array
-from stallwatch.operators.ranking import percentile, with_pooled_rank_sum
+from stallwatch.operators.ranking import percentile, rank_against
 from stallwatch.operators.scaling import Scale, fit_cumulative_scales
 from stallwatch.plans.panel import PANEL_KEY
 from stallwatch.plans.scores import health_band, with_composites
@@ -19,8 +19,8 @@ def score_point_in_time(panel: DataFrame, scorecard: Scorecard = SCORECARD) -> D
     """Score each seller-month against the rows of that month and earlier ones only.
 
     Each month's pool has medians, means and deviations of its own, and these reorder the earlier
-    rows too. So a row is evaluated once for every month from its own onwards. The calendar bounds
-    that factor, and all pools share the same few passes.
+    rows too. So a row is evaluated once for every month from its own onwards, but it is ranked
+    only in its own month; in the later ones it is a bare key that gets counted.
     """
     metrics = fields(**{name: finite_or_null(name) for name in scorecard.metrics})
     stored = materialize(panel.selectExpr(*PANEL_KEY, *metrics))
@@ -35,9 +35,10 @@ def score_point_in_time(panel: DataFrame, scorecard: Scorecard = SCORECARD) -> D
         for metric in scorecard.metrics
     }
     pooled = dated.selectExpr("*", f"explode(sequence(own_pool, {len(calendar) - 1})) AS pool")
-    health = with_composites(pooled, z_scores, scorecard)
-    ranked = with_pooled_rank_sum(health, PANEL_KEY, "health_z", "pool", len(calendar))
-    return ranked.where("pool = own_pool").selectExpr(
+    crowd = with_composites(pooled, z_scores, scorecard)
+    own = with_composites(dated.selectExpr("*", *fields(pool="own_pool")), z_scores, scorecard)
+    rows = own.select(*PANEL_KEY, "pool", "health_z")
+    return rank_against(rows, crowd, "health_z", "pool", len(calendar)).selectExpr(
         *PANEL_KEY,
         "pool_size",
         "health_z",

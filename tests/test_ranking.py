@@ -37,8 +37,11 @@ def exact_scores(rows, columns):
     return ranked.orderBy("id").selectExpr(*scores).toPandas()
 
 
-@pytest.mark.parametrize("partitions", ["1", "50", "4000"])
-def test_scores_equal_average_ranks_however_the_work_is_cut(rows, values, configure, partitions):
+@pytest.mark.parametrize(("partitions", "slice_rows"), [("1", 10**6), ("50", 200), ("4000", 3)])
+def test_scores_equal_average_ranks_however_the_work_is_cut(
+    rows, values, configure, monkeypatch, partitions, slice_rows
+):
+    monkeypatch.setattr("stallwatch.operators.ranking._ROWS_PER_SLICE", slice_rows)
     configure({"spark.sql.shuffle.partitions": partitions})
     expected = values[list(COLUMNS)].rank(pct=True) * 100
     pd.testing.assert_frame_equal(exact_scores(rows, COLUMNS), expected, rtol=1e-13)
