@@ -3,23 +3,33 @@
 Regressions compare late sellers with punctual ones, who may differ in much else. This study takes
 only seller-months that follow a fully punctual month. Those with a late delivery are the treated,
 those that stay punctual the controls, and they are compared only with their like: the same month,
-size and earlier reviews, and in the stricter matchings the same category and state.
+earlier size and earlier reviews, and in the stricter matchings the same category and state.
 
 Outcomes are changes from the seller's own previous month, so lasting differences between sellers
 cancel (difference in differences). The estimate is causal if, without the late deliveries, matched
 sellers would have changed alike. The placebo outcome probes that. It is the change in reviews
 between two punctual months before the treatment, so its effect should be near zero.
+
+Whether buyers return is watched for a fixed number of months. Its baseline is the last month whose
+watch ended before the month under study, so no purchase after a late delivery can enter it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallwatch.cluster.workspace import materialize
 from stallwatch.functions import fields, literal, measures, over, stacked
 from stallwatch.operators.matching import matched_effects
 from stallwatch.plans.facts import build_sales
-from stallwatch.plans.panel import PANEL_KEY, SELLER_HISTORY, summarize_months, with_place
+from stallwatch.plans.panel import (
+    MONTH_NUMBER,
+    PANEL_KEY,
+    SELLER_HISTORY,
+    summarize_months,
+    with_place,
+)
 from stallwatch.sources.marketplace import Marketplace
 
 _ALIKE = ("order_month", "size_tier", "review_tier")
@@ -31,6 +41,7 @@ MATCHINGS = {
 
 # How much lateness the treatment stands for. Dividing by it gives the effect per late order.
 DOSE = "late_share"
+FOLLOW_UP_MONTHS = 2
 
 
 def _earlier(metric: str, months: int = 1) -> str:
@@ -41,11 +52,17 @@ def _change(metric: str) -> str:
     return f"{metric} - {_earlier(metric)}"
 
 
+def _before_follow_up(metric: str) -> str:
+    """The seller's last known ``metric`` of a month whose follow-up ended before this month."""
+    closed = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {FOLLOW_UP_MONTHS + 1} PRECEDING"
+    return f"last({metric}, true) OVER (PARTITION BY seller_id ORDER BY {MONTH_NUMBER} {closed})"
+
+
 OUTCOMES = {
     DOSE: "1 - on_time_rate",
     "review_score": _change("avg_review_score"),
     "bad_review_rate": _change("if(avg_review_score IS NULL, NULL, bad_review_rate)"),
-    "buyer_return_rate": _change("buyer_return_rate"),
+    "buyer_return_rate": f"buyer_return_rate - {_before_follow_up('buyer_return_rate')}",
     "placebo_review_score": (
         f"CASE WHEN {_earlier('on_time_rate', 2)} = 1"
         f" THEN {_earlier('avg_review_score')} - {_earlier('avg_review_score', 2)} END"
@@ -61,13 +78,20 @@ def study_lateness(market: Marketplace) -> DataFrame:
 
 
 def buyer_return_rates(sales: DataFrame) -> DataFrame:
-    """The share of each seller-month's buyers who buy from the seller again in a later month."""
+    """The share of each seller-month's buyers who buy there again in the next few months.
+
+    A month whose follow-up the data do not reach has no row. ``sales`` is read twice.
+    """
     pair = ["seller_id", "customer_unique_id"]
+    [[newest]] = sales.agg(F.max("order_month")).collect()
+    next_visit = f"lead(order_month) {over(pair, ['order_month'])}"
     return (
         sales.where("customer_unique_id IS NOT NULL")
         .select(*pair, "order_month")
         .distinct()
-        .selectExpr("*", *fields(returns=f"order_month < max(order_month) {over(pair)}"))
+        .withColumn("watched_until", F.add_months("order_month", FOLLOW_UP_MONTHS))
+        .selectExpr("*", *fields(returns=f"coalesce({next_visit} <= watched_until, false)"))
+        .where(F.col("watched_until") <= newest)
         .groupBy(*PANEL_KEY)
         .agg(*measures(buyer_return_rate="avg(int(returns))"))
     )
@@ -84,7 +108,7 @@ def lateness_effects(panel: DataFrame) -> DataFrame:
             # A delivery without a promised date is not on time, but it is not known to be late.
             turned_late="CASE WHEN on_time_rate = 1 THEN false"
             " WHEN on_time_rate < 1 AND avg_late_days > 0 THEN true END",
-            size_tier="floor(log2(order_count))",
+            size_tier=f"floor(log2({_earlier('order_count')}))",
             review_tier=f"floor({_earlier('avg_review_score')})",
             **{f"_{name}": sql for name, sql in OUTCOMES.items()},
         ),

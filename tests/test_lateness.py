@@ -10,6 +10,7 @@ from stallwatch.cluster.workspace import small_frame
 from stallwatch.models.lateness import MATCHINGS, OUTCOMES, buyer_return_rates, lateness_effects
 from stallwatch.models.queries import late_delivery_quasi_experiment
 from stallwatch.operators.matching import matched_effects
+from tests import marketplaces
 
 
 def test_effect_by_hand(spark):
@@ -90,8 +91,8 @@ def test_intervals_cover_a_zero_effect_nineteen_times_in_twenty(spark):
     assert covers_zero.mean() == pytest.approx(0.95, abs=0.025)
 
 
-def test_only_a_later_month_counts_as_a_return(spark):
-    sales = [("u1", 1), ("u1", 1), ("u1", 3), ("u2", 1), ("u2", 1), (None, 1), (None, 3)]
+def test_a_return_is_a_purchase_in_a_later_month_within_the_follow_up(spark):
+    sales = [("u1", 1), ("u1", 1), ("u1", 3), ("u2", 1), ("u2", 1), (None, 1), (None, 3), ("u2", 5)]
     rows = small_frame(
         spark,
         [("A", buyer, date(2020, month, 1)) for buyer, month in sales],
@@ -100,6 +101,33 @@ def test_only_a_later_month_counts_as_a_return(spark):
     assert [row.buyer_return_rate for row in sorted(buyer_return_rates(rows).collect())] == [0.5, 0]
 
 
+def test_a_planted_loss_of_returning_buyers_is_recovered_from_orders(spark, tmp_path):
+    """Six in ten buyers return two months on; once a seller has been late in June, only three do.
+
+    That also keeps away buyers of May, so a baseline taken from May would hide the effect.
+    """
+    orders, lines, buyers = [], [], {}
+    for seller, month, number in np.ndindex(8, 9, 10):
+        month, turns_late = month + 1, seller < 4
+        buyer = f"{seller}-{month}-{number}"
+        buyers[buyer] = buyer
+        returns = number < (3 if turns_late and month + 2 > 6 else 6)
+        for visit in [month, month + 2][: 1 + returns]:
+            day, key = 20 if turns_late and visit == 6 else 5, f"{buyer}-{visit}"
+            times = (f"2020-{visit:02}-{day:02} 00:00:00" for day in (1, day, 10))
+            orders.append(marketplaces.order(key, buyer, *times))
+            lines.append(marketplaces.line(key, str(seller), "p", 10))
+    tables = {"market_orders": orders, "order_items": lines}
+    folder = marketplaces.write(
+        tables | {"buyer_accounts": marketplaces.accounts(**buyers)}, tmp_path
+    )
+
+    effects = late_delivery_quasi_experiment(spark, folder).where("outcome = 'buyer_return_rate'")
+
+    # A month has sixteen buyers: ten new ones and six who came back, and do not come a third time.
+    assert [row.effect for row in effects.collect()] == pytest.approx([-3 / 16] * len(MATCHINGS))
+
+
 def test_lateness_hurts_reviews_in_the_sample_marketplace(spark, model_dir):
     rows = late_delivery_quasi_experiment(spark, model_dir).collect()
     assert len(rows) == len(MATCHINGS) * len(OUTCOMES)
