@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwatch.cluster.workspace import output_path
 from stallwatch.jobs.exports import export_interventions, export_panel, export_snapshot
 from stallwatch.jobs.month_close import ScoreHistory
+from stallwatch.jobs.trials import assign_trial
 from stallwatch.models.queries import seller_segments
 from stallwatch.plans.queries import latest_seller_snapshot, scoring_metrics, seller_month_metrics
+from stallwatch.plans.scores import score_panel
+from stallwatch.plans.snapshot import latest_snapshot, with_playbook
 
 
 def export_metrics_csv(
@@ -46,3 +49,11 @@ def merge_restated_scores(
     history = ScoreHistory(spark, output_path(spark, output_dir, "score_history"))
     history.close_newest_month(scoring_metrics(spark, data_dir))
     return history.read()
+
+
+def intervention_trial_assignment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42
+) -> DataFrame:
+    """Pair similar flagged sellers and draw one of each pair for help, the other as control."""
+    advised = with_playbook(latest_snapshot(score_panel(scoring_metrics(spark, data_dir))))
+    return assign_trial(advised, output_path(spark, output_dir, "trial_assignment"), seed)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch.models.backtest import backtest_health
 from stallwatch.models.effects import (
     gains_from_punctuality,
     pick_headlines,
@@ -19,6 +20,7 @@ from stallwatch.models.regressions import (
     fit_regressions,
     rank_categories,
 )
+from stallwatch.models.retention import estimate_return_curves
 from stallwatch.models.segments import (
     STANDARDIZED_FEATURES,
     cluster_sellers,
@@ -125,6 +127,17 @@ def late_delivery_quasi_experiment(spark: SparkSession, data_dir: str) -> DataFr
     return study_lateness(Marketplace.from_parquet(spark, data_dir))
 
 
+def buyer_return_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon buyers return to a seller after each kind of first delivery and review."""
+    market = Marketplace.from_parquet(spark, data_dir)
+    return estimate_return_curves(build_sales(market, categories=False))
+
+
+def health_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each month's scores foretold lapsed sellers and retained sales."""
+    return backtest_health(scoring_metrics(spark, data_dir))
+
+
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_snapshot(score_panel(scoring_metrics(spark, data_dir)))
 

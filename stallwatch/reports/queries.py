@@ -12,8 +12,10 @@ from stallwatch.plans.queries import scoring_metrics, seller_month_scores
 from stallwatch.plans.scores import SCORES, score_health, score_panel
 from stallwatch.plans.snapshot import latest_snapshot, with_lifetime_totals, with_playbook
 from stallwatch.reports import cohorts, dashboard, movement, trends
+from stallwatch.reports.products import audit_products
 from stallwatch.reports.reach import estimate_reach
 from stallwatch.reports.risk import summarize_risk
+from stallwatch.reports.shipping import diagnose_shipping
 from stallwatch.sources.marketplace import Marketplace
 
 
@@ -54,6 +56,16 @@ def flagged_seller_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.track_recovery(with_playbook(_scores(spark, data_dir)))
 
 
+def shipping_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each seller's delivery time goes, and whether seller or carrier made orders late."""
+    return diagnose_shipping(Marketplace.from_parquet(spark, data_dir))
+
+
+def product_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's products, ranked by the bad reviews they draw despite punctual delivery."""
+    return audit_products(Marketplace.from_parquet(spark, data_dir))
+
+
 def approx_buyer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's estimated distinct buyers, per month and over all time."""
     sales = build_sales(Marketplace.from_parquet(spark, data_dir), reviews=False, categories=False)

@@ -33,6 +33,10 @@ DEFINED_BY = {
     "cluster_features": models.cluster_features,
     "top_category_groups": models.top_category_groups,
     "regression_sample": models.regression_sample,
+    "buyer_return_curves": models.buyer_return_curves,
+    "health_score_backtest": models.health_score_backtest,
+    "shipping_diagnostics": reports.shipping_diagnostics,
+    "product_quality_audit": reports.product_quality_audit,
     "marketplace_headlines": reports.marketplace_headlines,
     "monthly_health_trend": reports.monthly_health_trend,
     "band_mix": reports.band_mix,
@@ -66,6 +70,8 @@ DEFINED_BY = {
 SENSITIVE_TO_NO_DATA = (
     "metric_scaling_stats",
     "point_in_time_scores",
+    "buyer_return_curves",
+    "health_score_backtest",
     "marketplace_headlines",
     "cohort_kpis",
     "item_numeric_profile",

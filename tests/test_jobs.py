@@ -1,6 +1,7 @@
 """The whole jobs, from CSV exports to the files they publish."""
 
 import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -15,8 +16,10 @@ from stallwatch.jobs.exploratory_run import INPUT_TABLES, run_exploration
 from stallwatch.jobs.exports import SNAPSHOT_RECORD
 from stallwatch.jobs.outputs import OUTPUTS, OutputFolders, measure_outputs
 from stallwatch.jobs.scoring_run import RunSettings, run_scoring
+from stallwatch.jobs.trials import assign_trial
 from stallwatch.operators.forest import ForestSettings
 from stallwatch.reports.dashboard import list_interventions
+from stallwatch.sources.marketplace import Marketplace
 from tests import marketplaces
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
@@ -117,6 +120,13 @@ def test_feed_names_a_missing_output(spark, published, tmp_path):
         build_feed(spark, published[0].output_dir, str(tmp_path), str(tmp_path))
 
 
+def test_feed_refuses_a_partly_written_output(spark, published, tmp_path):
+    torn = tmp_path / "dashboard"
+    shutil.copytree(published[0].dashboard_dir, torn, ignore=shutil.ignore_patterns("_SUCCESS"))
+    with pytest.raises(FileNotFoundError, match="not completed.*dashboard_dataset"):
+        build_feed(spark, published[0].output_dir, str(torn), str(tmp_path / "feed"))
+
+
 def test_a_marketplace_without_orders_gives_empty_outputs(spark, empty_dir, tmp_path):
     exports = marketplaces.write_as_csv(marketplaces.read(Path(empty_dir)), tmp_path)
     folders, report = score(spark, exports, tmp_path)
@@ -163,3 +173,41 @@ def test_command_line_passes_folders_and_file_names(spark, monkeypatch, tmp_path
     folders = ["--data-dir", str(tmp_path), "--report-dir", str(tmp_path)]
     with pytest.raises(FileNotFoundError, match=r"order_items\.csv.*shops\.csv"):
         command_line.main(["explore", *folders, "--file", "sellers", "shops.csv"])
+
+
+@pytest.mark.parametrize("job", ["score", "explore"])
+def test_command_line_passes_on_which_tables_can_be_split(spark, monkeypatch, job):
+    def open_exports(*_, single_line, **__):
+        raise LookupError(single_line)
+
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    monkeypatch.setattr(Marketplace, "from_csv", open_exports)
+    folders = [f"--{folder.replace('_', '-')}=unused" for folder in command_line.JOBS[job][1]]
+    with pytest.raises(LookupError, match="'order_items', 'sellers'"):
+        command_line.main([job, *folders, "--single-line", "order_items", "sellers"])
+
+
+def test_a_trial_pairs_the_right_sellers_and_is_stored(spark, model_dir, tmp_path):
+    queries.intervention_trial_assignment(spark, model_dir, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "trial_assignment"))
+    assert_matches_sql(stored.drop("arm"), model_dir, definition("trial_pairs"))
+
+
+def test_trial_arms_are_fair_and_follow_only_the_seed(spark, tmp_path):
+    sellers = spark.range(2001).selectExpr(
+        "string(id) AS seller_id",
+        "DATE '2020-01-01' AS order_month",
+        "'High' AS intervention_priority",
+        "'Call' AS recommended_action",
+        "10D AS health_score",
+        "-double(id) AS lifetime_gmv",
+    )
+
+    def treated(rows, seed):
+        assigned = assign_trial(rows, str(tmp_path), seed).where("arm = 'treatment'")
+        return {int(row.seller_id) for row in assigned.collect()} - {2000}
+
+    drawn = treated(sellers, 42)
+    assert sorted(seller // 2 for seller in drawn) == list(range(1000))
+    assert sum(seller % 2 for seller in drawn) == pytest.approx(500, abs=50)
+    assert treated(sellers.repartition(3), 42) == drawn != treated(sellers, 43)
