@@ -43,13 +43,13 @@ _RECORDS = pa.schema(
 _WARC_ENDINGS = (".warc", ".warc.gz")
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _RANGES_PER_BATCH = 10_000
-# Records are fetched together, up to this much, unless a larger gap than the next lies between them.
+# The most that one read fetches, and the widest gap between records that it reads across.
 _READ_BYTES = 2 * 2**20
 _GAP_BYTES = 4096
 
 
 def read_index(archives: DataFrame) -> DataFrame:
-    """One row per record of each package: ``archive``, ``offset`` and ``length`` in it, and ``url``.
+    """One row per record: its ``archive``, its ``offset`` and ``length`` there, and its ``url``.
 
     ``archives`` has the packages' URIs in ``archive``; nulls are skipped and repeats read once. A
     package that is damaged, has no CDXJ index or compresses its WARC files raises ``ValueError`` in
@@ -67,7 +67,7 @@ def read_index(archives: DataFrame) -> DataFrame:
 
 
 def read_records(index: DataFrame, task_bytes: int = 32 * 2**20) -> DataFrame:
-    """The record at each range of ``index``; a task reads about ``task_bytes`` of neighbouring ones.
+    """The record at each range of ``index``; a task reads about ``task_bytes`` of neighbours.
 
     Returns ``page_id``, ``url``, ``record_type``, ``record_id``, ``date``, ``payload`` and, for a
     revisit, whose own payload is empty, ``original_record_id``. A missing header gives null.
@@ -93,7 +93,9 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits, others = stored.where(is_revisit).drop(*columns), stored.where(~is_revisit)
     originals = others.select(
-        F.col("record_id").alias("original_record_id"), F.col("page_id").alias("refers_to"), *columns
+        F.col("record_id").alias("original_record_id"),
+        F.col("page_id").alias("refers_to"),
+        *columns,
     ).dropDuplicates(["original_record_id"])
     resolved = look_up(revisits, originals, "original_record_id", "left")
     return others.unionByName(resolved, allowMissingColumns=True)

@@ -21,15 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.cluster import filesystem
+from stallwatch.cluster.workspace import materialize_measured
 from stallwatch.functions import fields, measures
-from stallwatch.llm.tables import materialize_measured, named, spread, valid_text
+from stallwatch.llm.tables import named, spread, valid_text
 from stallwatch.llm.warc_records import encode_record, index_line, safe_uri
 from stallwatch.operators.joins import look_up
 
 MANIFEST = "manifest"
 
 _WARC_NAME = "data.warc.gz"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Up to this size the originals of repeated payloads are broadcast, and the pages are not shuffled.
 _MAX_BROADCAST_BYTES = 32 * 2**20
@@ -90,14 +93,16 @@ def write_archives(
         valid_text(url_column).alias("url"),
         F.coalesce(named(html_column).cast("binary"), F.lit(b"")).alias("payload"),
     )
-    written = _with_originals(spread(payloads), settings).mapInArrow(write, "archive string, records bigint")
+    written = _with_originals(spread(payloads), settings).mapInArrow(
+        write, "archive string, records bigint"
+    )
     manifest = filesystem.join(folder, MANIFEST)
     written.write.parquet(manifest)
     return spark.read.schema(written.schema).parquet(manifest)
 
 
 def _with_originals(payloads: DataFrame, settings: ArchiveSettings) -> DataFrame:
-    """Add ``digest``, ``size`` and, in place of a repeated payload, the ``original`` that holds it."""
+    """Add ``digest``, ``size`` and, in place of a repeated payload, its ``original``."""
     digested = payloads.selectExpr(
         "*",
         *fields(
@@ -130,7 +135,9 @@ def _write_package(
     store, path = FileSystem.from_uri(archive)
     date, timestamp = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}", f"{captured_at:%Y%m%d%H%M%S}"
     lines, offset, checksum = [], 0, hashlib.sha256()
-    with store.open_output_stream(path, buffer_size=2**20) as sink, zipfile.ZipFile(sink, "w") as package:
+    with store.open_output_stream(
+        path, buffer_size=2**20
+    ) as sink, zipfile.ZipFile(sink, "w") as package:
         with package.open(f"archive/{_WARC_NAME}", "w", force_zip64=True) as warc:
             for page in pages:
                 record = _encode_page(page, date, settings.compression_level)
@@ -160,7 +167,9 @@ def _write_package(
 
 
 def _resource(path: str, digest: str, size: int) -> dict:
-    return {"name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{digest}", "bytes": size}
+    return {
+        "name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{digest}", "bytes": size
+    }
 
 
 def _encode_page(page: dict, date: str, level: int) -> bytes:
@@ -184,6 +193,6 @@ def _encode_page(page: dict, date: str, level: int) -> bytes:
 
 
 def _record_id(page: dict, digest: str, date: str) -> str:
-    """An id that follows from the record, so that a revisit can name one written by another task."""
+    """An id that follows from the record, so a revisit can name one that another task wrote."""
     name = repr((page["page_id"], page["url"], digest, date))
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"

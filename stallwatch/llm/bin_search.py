@@ -71,7 +71,7 @@ class _Packing:
         taken, their_fills = self.lengths[others], self.fills[self.homes[others]]
         room, their_room = self.capacity - self.fills[focus], self.capacity - their_fills
 
-        # The gain is convex in the amount shifted, so the best offer is the least or most that fits.
+        # The gain is convex in the amount shifted, so offer the least or the most that fits.
         least = np.minimum(np.searchsorted(sizes, taken - room), len(sizes) - 1)
         most = np.searchsorted(sizes, taken + their_room, "right") - 1
         given = sizes[np.stack([least, most])]
@@ -92,7 +92,7 @@ class _Packing:
         return True
 
     def _offers(self, own: np.ndarray) -> dict[int, list[int]]:
-        """For each total length that none, one or two of the sorted items ``own`` make, the items."""
+        """None, one or two of the sorted items ``own``, for each total length they can make."""
         own = own[own < self.items]
         lengths = self.lengths[own].tolist()
         # A third item of the same length makes no new total.

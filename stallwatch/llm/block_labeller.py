@@ -73,7 +73,7 @@ class BlockLabeller:
         return self._forward(leaves)[0]
 
     def gradients(self, leaves: Leaves, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """The gradient of the cross-entropy of the labelled blocks, divided by the number of all."""
+        """The gradient of the mean cross-entropy, to which unlabelled blocks add nothing."""
         chances, features, recurrence = self._forward(leaves)
         errors = ((chances - labels) * (labels != UNLABELLED) / len(labels)).astype(chances.dtype)
         width = len(self.weights["input_bias"])
@@ -95,7 +95,9 @@ class BlockLabeller:
         weights = self.weights
         tokens = weights["paths"][leaves.path_tokens]
         paths = np.add.reduceat(tokens, bounds_of(leaves.path_lengths)[:-1])
-        inputs = np.tanh(paths[leaves.paths] + leaves.dense @ weights["dense"] + weights["input_bias"])
+        inputs = np.tanh(
+            paths[leaves.paths] + leaves.dense @ weights["dense"] + weights["input_bias"]
+        )
         recurrence = LstmPass(weights, inputs, leaves.page_lengths)
         features = np.hstack([inputs, recurrence.outputs])
         return sigmoid(features @ weights["output"] + weights["output_bias"]), features, recurrence
@@ -162,7 +164,9 @@ def _draw_batch(
     dense = leaves.dense[blocks]
     dense[random.random(len(blocks)) < 0.5, :_WORD_BUCKETS] = 0
     used, paths = np.unique(leaves.paths[blocks], return_inverse=True)
-    return Leaves(lengths, dense, paths, _tokens_of(leaves, used), leaves.path_lengths[used]), blocks
+    return Leaves(
+        lengths, dense, paths, _tokens_of(leaves, used), leaves.path_lengths[used]
+    ), blocks
 
 
 def _tokens_of(leaves: Leaves, paths: np.ndarray) -> np.ndarray:

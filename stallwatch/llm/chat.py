@@ -80,10 +80,12 @@ class TranscriptModel:
         return cls(np.hstack([starts, moves, markers, spacings, endings, sizes]))
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The likeliest state of each line, for transcripts of ``lengths`` lines laid end to end."""
+        """The likeliest state of each line, for successive transcripts of ``lengths`` lines."""
         starts, moves, *emissions = np.hsplit(self.counts, _COLUMNS[1:-1])
         (order, _), bounds = step_order(lengths)
-        scores = sum(_logs(own).T[seen] for own, seen in zip(emissions, features[order].T, strict=True))
+        scores = sum(
+            _logs(own).T[seen] for own, seen in zip(emissions, features[order].T, strict=True)
+        )
         scores[: np.count_nonzero(lengths)] += _logs(starts.T)
         steps = [
             (slice(earlier, earlier + stop - start), slice(start, stop))
@@ -123,7 +125,9 @@ def fit_transcript_model(
     @F.arrow_udf("binary")
     def observe_lines(texts: pa.Array) -> pa.Array:
         lines = (observe(text, split_lines(text)) for text in texts.fill_null("").to_pylist())
-        return pa.array((bytes(value for line in own for value in line) for own in lines), pa.binary())
+        return pa.array(
+            (bytes(value for line in own for value in line) for own in lines), pa.binary()
+        )
 
     texts = spread(transcripts.select(valid_text(text_column).alias("text")))
     observed = materialize(texts.select(observe_lines("text").alias("observed")))
@@ -156,7 +160,9 @@ def format_chats(
             parsed = (turns for part in text_slices(texts) for turns in _parse(part, model))
             yield pa.array((_render(turns, template) for turns in parsed), result_type)
 
-    return with_fields(spread(transcripts), parse_transcripts(valid_text(text_column)), _CHAT_SCHEMA)
+    return with_fields(
+        spread(transcripts), parse_transcripts(valid_text(text_column)), _CHAT_SCHEMA
+    )
 
 
 def _logs(counts: np.ndarray) -> np.ndarray:

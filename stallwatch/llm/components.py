@@ -14,16 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.cluster.workspace import materialize
+from stallwatch.cluster.workspace import materialize, materialize_measured
 from stallwatch.functions import fields, measures
-from stallwatch.llm.tables import materialize_measured
 from stallwatch.operators.joins import look_up
 
 LINK_SCHEMA = "node bigint, root bigint"
 
 
 def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted nodes of the links ``left[i]``-``right[i]``, and the smallest that each reaches."""
+    """The sorted nodes of the links ``left[i]``-``right[i]``, and the smallest each reaches."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     ends = ends.reshape(2, -1)
     roots = np.arange(len(nodes))
@@ -64,7 +63,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def with_root(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to ``rows``, many of which may share a ``node``, the ``root`` of that node's component."""
+    """Add to ``rows``, many of which may share a ``node``, the ``root`` of its component."""
     rooted = look_up(rows, connected_components(links), "node", "left")
     return rooted.withColumn("root", F.coalesce("root", "node"))
 
@@ -84,7 +83,7 @@ def _merge_links(links: DataFrame) -> DataFrame:
 
 
 def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each batch to stars. The last node's link waits, as its links may go on in the next."""
+    """Reduce each batch to stars. The last node's link waits, as it may have more in the next."""
     waiting = []
     for batch in batches:
         ends = (np.concatenate([part[end] for part in (*waiting, batch)]) for end in (0, 1))

@@ -58,7 +58,9 @@ class ProjectionSettings:
     def sketch_distance(self) -> int:
         """The most bits in which the sketches of a link differ, but for half the miss rate."""
         bits, rate = 64 * _SKETCH_WORDS, self.flip_rate
-        chances = (math.comb(bits, k) * rate**k * (1 - rate) ** (bits - k) for k in range(bits, 0, -1))
+        chances = (
+            math.comb(bits, k) * rate**k * (1 - rate) ** (bits - k) for k in range(bits, 0, -1)
+        )
         return sum(tail > self.miss_rate / 2 for tail in accumulate(chances))
 
     def passes(self, run_bits: int) -> int:
@@ -130,7 +132,8 @@ def _find_links(distinct: DataFrame, settings: ProjectionSettings) -> DataFrame:
         _deal_into_tiles(places, settings)
         .groupBy(*_TILE)
         .applyInArrow(
-            lambda tile: _screen(tile, settings), "pass int, down bigint, across bigint, node bigint"
+            lambda tile: _screen(tile, settings),
+            "pass int, down bigint, across bigint, node bigint",
         )
     )
     # Ranks go on from one pass to the next, so they sort the passes too.
@@ -144,7 +147,9 @@ def _find_links(distinct: DataFrame, settings: ProjectionSettings) -> DataFrame:
         .join(trails, "node")
         .join(distinct.select("node", "group", "copies", "vector"), "node")
         .groupBy(*_TILE, "group")
-        .applyInArrow(lambda tile: _verify(tile, settings), "node bigint, root bigint, links bigint")
+        .applyInArrow(
+            lambda tile: _verify(tile, settings), "node bigint, root bigint, links bigint"
+        )
     )
 
 
@@ -213,7 +218,7 @@ def _points(vectors: pa.Array) -> np.ndarray:
 def _meetings(
     tile: pa.Table, ranks: np.ndarray, runs: np.ndarray, settings: ProjectionSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile's two blocks, and which of the first meet which later ones of the second."""
+    """The rows of a tile's two blocks, and which pairs of them meet, each pair once."""
     blocks = ranks // settings.block_rows
     down, across = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("down", "across"))
     ahead = ranks[across] - ranks[down, None]
@@ -247,7 +252,11 @@ def _verify(tile: pa.Table, settings: ProjectionSettings) -> pa.Table:
         left, right = left[apart], right[apart]
 
     copies = tile["copies"].to_numpy()
-    links = np.bincount(np.concatenate([left, right]), np.concatenate([copies[right], copies[left]]))
+    links = np.bincount(
+        np.concatenate([left, right]), np.concatenate([copies[right], copies[left]])
+    )
     linked, roots = local_roots(left, right)
     nodes = tile["node"].to_numpy()
-    return pa.table({"node": nodes[linked], "root": nodes[roots], "links": links[linked].astype("i8")})
+    return pa.table(
+        {"node": nodes[linked], "root": nodes[roots], "links": links[linked].astype("i8")}
+    )

@@ -50,7 +50,9 @@ def fit_block_labeller(
     words = [word for page in crawled for block in page for word in block.text.split()] or _FILLER
     random = Random(settings.seed)
     composed = [compose_example(words, random) for _ in range(settings.layouts)]
-    return train_labeller([*((page, label_by_landmarks(page)) for page in crawled), *composed], settings)
+    return train_labeller(
+        [*((page, label_by_landmarks(page)) for page in crawled), *composed], settings
+    )
 
 
 def extract_main_text(
@@ -67,7 +69,9 @@ def extract_main_text(
     @F.arrow_udf(_TEXT_SCHEMA)
     def label_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for htmls in batches:
-            yield pa.concat_arrays([_main_texts(part, model, separator) for part in text_slices(htmls)])
+            yield pa.concat_arrays(
+                [_main_texts(part, model, separator) for part in text_slices(htmls)]
+            )
 
     return with_fields(spread(pages), label_blocks(valid_text(html_column)), _TEXT_SCHEMA)
 

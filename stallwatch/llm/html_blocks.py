@@ -34,10 +34,12 @@ _TAG_MARKS = {"article": ARTICLE, "main": MAIN, "header": HEADER} | dict.fromkey
 # Tags that do not interrupt a run of text, tags without contents, and tags whose contents are not
 # text for the reader.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp"
-    " small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s"
+    " samp small span strike strong sub sup time tt u var wbr".split()
+)
+_VOID = frozenset(
+    "area base body col embed head hr html input link meta param source track".split()
 )
-_VOID = frozenset("area base body col embed head hr html input link meta param source track".split())
 _RAW_ENDS = {
     tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE)
     for tag in "iframe noscript script style svg template textarea title".split()

@@ -1,7 +1,7 @@
 """Training examples for the block labeller, for a crawl that nobody has annotated.
 
 Pages that say where their article is label themselves, as far as they say it. To learn what to do
-where pages say nothing, the crawl's own text is also set into random layouts, whose labels are known.
+where pages say nothing, the crawl's own text is also set into random layouts with known labels.
 """
 
 from __future__ import annotations
@@ -45,8 +45,10 @@ _STOCK_PHRASES = (
 
 
 def label_by_landmarks(blocks: Sequence[Block]) -> list[int]:
-    """1 for blocks that a page's markup shows to be article, 0 for furniture, else ``UNLABELLED``."""
-    plain = "".join(block.element.marks for block in blocks if BOILERPLATE not in block.element.marks)
+    """1 for blocks that the markup shows to be article, 0 for furniture, else ``UNLABELLED``."""
+    plain = "".join(
+        block.element.marks for block in blocks if BOILERPLATE not in block.element.marks
+    )
     landmark = next((mark for mark in (ARTICLE, MAIN) if mark in plain), None)
 
     def label(block: Block) -> int:
@@ -85,7 +87,9 @@ class _Layout:
         if self._chance(0.4):
             columns.insert(0, columns.pop(1))
         if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+            columns = [
+                "<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"
+            ]
         below = self._some(self._footer, rate=0.85) + self._some(self._notice, rate=0.2)
         body = above + self._wrapped("".join(columns)) + below
         # Some frameworks put a whole page into one form.
@@ -106,11 +110,14 @@ class _Layout:
             link = f" {self._link()} {self._text(3, 30)}" if self._chance(0.15) else ""
             return f"<{tag}>{_ARTICLE_TEXT}{self._text(1, most, stock=0.03)}{link}</{tag}>"
 
-        [kind] = self._random.choices(["text", "h2", "ul", "tr", "blockquote", "pre"], [40, 4, 2, 1, 2, 1])
+        [kind] = self._random.choices(
+            ["text", "h2", "ul", "tr", "blockquote", "pre"], [40, 4, 2, 1, 2, 1]
+        )
         if kind == "ul":
             return f"<ul>{''.join(prose('li', 30) for _ in range(self._count(2, 6)))}</ul>"
         if kind == "tr":
-            return f"<table><tr>{''.join(prose('td', 12) for _ in range(self._count(2, 6)))}</table>"
+            cells = "".join(prose("td", 12) for _ in range(self._count(2, 6)))
+            return f"<table><tr>{cells}</table>"
         if kind != "text":
             return prose(kind, 10 if kind == "h2" else 80)
         inset = self._some(self._advert, self._sidebar, self._form, rate=0.03 * self._telling)
@@ -147,7 +154,9 @@ class _Layout:
     def _comments(self) -> str:
         tag = self._random.choice(["div", "div", "li", "article" if self._semantic else "div"])
         names = self._random.choice(["", self._names("comments"), self._names("comments")])
-        body = self._random.choice(["<p>{}</p>", "<p>{}</p>", " {}", '<div class="content">{}</div>'])
+        body = self._random.choice(
+            ["<p>{}</p>", "<p>{}</p>", " {}", '<div class="content">{}</div>']
+        )
         signed, answerable = self._chance(0.7), self._chance(0.4)
 
         def comment() -> str:
@@ -156,14 +165,18 @@ class _Layout:
             return f"<{tag}{names}>{author}{body.format(self._text(3, 150))}{reply}</{tag}>"
 
         heading = f"<h2>{self._text(1, 3)}</h2>" if self._chance(0.6) else ""
-        return self._region("comments", heading + "".join(comment() for _ in range(self._count(1, 8))))
+        return self._region(
+            "comments", heading + "".join(comment() for _ in range(self._count(1, 8)))
+        )
 
     def _form(self) -> str:
         field = f"<label>{self._text(1, 4)}</label><input><button>{self._text(1, 2)}</button>"
         return self._region("form", (self._blurb(3, 30) if self._chance(0.5) else "") + field)
 
     def _footer(self) -> str:
-        return self._region("footer", self._blurb(2, 40) + (self._links(3) if self._chance(0.5) else ""))
+        return self._region(
+            "footer", self._blurb(2, 40) + (self._links(3) if self._chance(0.5) else "")
+        )
 
     def _region(self, kind: str, inner: str, tag: str | None = None) -> str:
         if not tag and kind in _SEMANTIC_TAGS and self._chance(self._semantic):
@@ -179,7 +192,9 @@ class _Layout:
         return f' class="{obscure}"' if self._chance(0.7) else ""
 
     def _wrapped(self, inner: str) -> str:
-        return f"<div{self._names(None)}>{self._wrapped(inner)}</div>" if self._chance(0.3) else inner
+        return f"<div{self._names(None)}>{self._wrapped(inner)}</div>" if self._chance(
+            0.3
+        ) else inner
 
     def _links(self, most_words: int) -> str:
         links = [self._link(most_words) for _ in range(self._count(2, 8))]
@@ -198,7 +213,9 @@ class _Layout:
         count = max(self._count(least, most), self._count(least, most))
         start = self._random.randrange(len(self._words))
         run = " ".join(self._words[at % len(self._words)] for at in range(start, start + count))
-        return escape(f"{self._random.choice(_STOCK_PHRASES)} {run}" if self._chance(stock) else run)
+        return escape(
+            f"{self._random.choice(_STOCK_PHRASES)} {run}" if self._chance(stock) else run
+        )
 
     def _some(self, *regions, rate: float = 0.45) -> str:
         return "".join(region() for region in regions if self._chance(rate))

@@ -2,8 +2,9 @@
 
 A text is lower-cased and cut into windows of fixed length. Filters of several widths slide over a
 window's one-hot bytes, each keeps its highest response, and a softmax layer turns those into
-probabilities (after Kim, 2014, and Zhang, Zhao and LeCun, 2015). A text's probabilities are the mean
-over all its windows, weighted by their letters, so its score tells how much of it is in the language.
+probabilities (after Kim, 2014, and Zhang, Zhao and LeCun, 2015). A text's probabilities are the
+mean over all its windows, weighted by their letters, so its score tells how much of it is in the
+language.
 """
 
 from __future__ import annotations
@@ -147,7 +148,9 @@ def fit_language_model(
     return train_network(sample["text"], sample["label"].to_pylist(), settings)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, replacing columns of those names.
 
     A text that is null or has no letter is ``und`` with score 0. A tie goes to the language that
@@ -169,7 +172,9 @@ def keep_identified(
     return docs.where(prediction["lang_pred"].isin(*wanted) & (prediction["score"] >= min_score))
 
 
-def train_network(texts: pa.Array, labels: Sequence[str], settings: LanguageSettings) -> LanguageModel:
+def train_network(
+    texts: pa.Array, labels: Sequence[str], settings: LanguageSettings
+) -> LanguageModel:
     """Fit the network to windows of ``texts``, drawing every language equally often."""
     random = np.random.default_rng(settings.seed)
     languages, numbers = np.unique(np.array(labels, object), return_inverse=True)
@@ -237,8 +242,10 @@ def _pair_tables(filters: np.ndarray) -> list[np.ndarray]:
     return [*tables, *filters[2 * len(tables) :]]
 
 
-def _pool(tables: list[np.ndarray], width: int, singles: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The heights of ``_find_peaks``, from pair tables and windows that are laid out by position."""
+def _pool(
+    tables: list[np.ndarray], width: int, singles: np.ndarray, pairs: np.ndarray
+) -> np.ndarray:
+    """The heights of ``_find_peaks``, from pair tables and windows laid out by position."""
     places = len(singles) - width + 1
     responses = None
     for at, table in zip(range(0, width, 2), tables, strict=True):

@@ -14,8 +14,11 @@ import pyarrow as pa
 
 from stallwatch.llm.batches import ragged_range, scramble
 
-SLOT_SCHEMA = "shard bigint, slot bigint, source_index bigint, epoch bigint, block bigint, room bigint"
+SLOT_SCHEMA = (
+    "shard bigint, slot bigint, source_index bigint, epoch bigint, block bigint, room bigint"
+)
 _FEISTEL_ROUNDS = 6
+_SHARDS_IN_TURN = 128
 
 
 def share_targets(
@@ -85,21 +88,21 @@ class Schedule:
     def source_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """How many blocks each source gives to all earlier shards, and how many to this one.
 
-        The shards are halved down to the one asked for. At each step a multinomial draw, seeded by
-        the range, parts the range's quotas between its halves, so the shards meet the quotas exactly
-        without any pass over all of them.
+        Shard after shard draws multinomial counts in proportion to the quotas that are left, so
+        the quotas are met exactly. To spare a task the draws of all earlier shards, a long range
+        of shards is first halved, with one draw for all of its first half.
         """
         low, high = 0, self.shards
         counts = self.quotas
         before = np.zeros_like(counts)
         while high - low > 1:
-            middle = (low + high) // 2
+            middle = (low + high) // 2 if high - low > _SHARDS_IN_TURN else low + 1
             random = np.random.default_rng([self.seed, low, high])
-            first_half = _draw_within(counts, (middle - low) * self.shard_blocks, random)
+            drawn = _draw_within(counts, (middle - low) * self.shard_blocks, random)
             if shard < middle:
-                high, counts = middle, first_half
+                high, counts = middle, drawn
             else:
-                low, before, counts = middle, before + first_half, counts - first_half
+                low, before, counts = middle, before + drawn, counts - drawn
         return before, counts
 
     def slots(self, shard: int) -> pa.RecordBatch:

@@ -70,7 +70,7 @@ class Mix:
         )
 
     def blocks(self) -> DataFrame:
-        """One row per ``shard`` and ``slot``: the block's ``source``, ``tokens`` and ``doc_ids``."""
+        """One row per ``shard`` and ``slot``: its ``source``, ``tokens`` and ``doc_ids``."""
         parts = self._with_documents(["row"], "shard, slot, source, offset, start, length")
         words = f"regexp_extract_all(document.text, {literal(WORD)}, 0)"
         part = "struct(span, slice(words, int(span.start) + 1, int(span.length)) AS tokens)"
@@ -99,7 +99,9 @@ class Mix:
         text = F.when(F.col("taken") == F.col("size"), F.col("document.text")).otherwise(
             F.expr(f"transform(array({_SPACED_WORDS}), words -> {stretches})[0]")
         )
-        return parts.select(F.col("document").withField("text", text).alias("drawn")).select("drawn.*")
+        return parts.select(
+            F.col("document").withField("text", text).alias("drawn")
+        ).select("drawn.*")
 
     def _with_documents(self, by: Sequence[str], span: str) -> DataFrame:
         """Gather the spans of each document, and join the ``document`` itself to them."""
@@ -142,7 +144,9 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
         *("row", "identity", "doc_id", "size", "start"),
         *fields(length="least(length, room - offset)"),
     )
-    return Mix(docs, ledger.select("row", "doc_id", "source", "size", "source_size", "target"), spans)
+    return Mix(
+        docs, ledger.select("row", "doc_id", "source", "size", "source_size", "target"), spans
+    )
 
 
 def _identity() -> Column:
@@ -178,11 +182,15 @@ def _plan_sources(
 def _pack_blocks(ledger: DataFrame, settings: MixSettings) -> DataFrame:
     """One row for each block that a document reaches into. A large source spans many tasks."""
     tokens = settings.block_tokens
-    shuffled = ledger.where("size > 0").withColumn("lot", F.xxhash64("identity", F.lit(settings.seed)))
+    shuffled = ledger.where("size > 0").withColumn(
+        "lot", F.xxhash64("identity", F.lit(settings.seed))
+    )
     laid_out = with_running_total(shuffled, "before", F.col("size"), ["source_index", "lot", "row"])
     return (
         laid_out.selectExpr("*", *fields(first="before - source_start", after="first + size"))
-        .selectExpr("*", f"explode(sequence(first DIV {tokens}, (after - 1) DIV {tokens})) AS block")
+        .selectExpr(
+            "*", f"explode(sequence(first DIV {tokens}, (after - 1) DIV {tokens})) AS block"
+        )
         .selectExpr(
             "*",
             *fields(
@@ -201,4 +209,6 @@ def _draw_slots(spark: SparkSession, schedule: Schedule) -> DataFrame:
 
     tasks = max(1, min(schedule.shards, shuffle_partitions(spark)))
     # Stored, since Spark would take the slots to be as few as the shards and broadcast them.
-    return materialize(spark.range(schedule.shards, numPartitions=tasks).mapInArrow(draw, SLOT_SCHEMA))
+    return materialize(
+        spark.range(schedule.shards, numPartitions=tasks).mapInArrow(draw, SLOT_SCHEMA)
+    )

@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.cluster.workspace import materialize_measured
 from stallwatch.functions import measures
 from stallwatch.llm.batches import bounds_of
 from stallwatch.llm.bin_search import best_fit_decreasing, exchange_until_stable
-from stallwatch.llm.tables import materialize_measured
 
-_PLAN_SCHEMA = "row bigint, lot bigint, length bigint, sequence_id bigint, offset bigint, fill bigint"
+_PLAN_SCHEMA = (
+    "row bigint, lot bigint, length bigint, sequence_id bigint, offset bigint, fill bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: ``length``, its ``ids`` end to end, and the ``pieces`` it is made of."""
+    """One row per sequence: ``length``, its ``ids`` end to end, and its ``pieces``."""
     parts = "sort_array(collect_list(struct(offset, length, doc_id, piece, ids)))"
     grouped = placed.groupBy("sequence_id").agg(*measures(length="sum(length)", parts=parts))
     return grouped.select(

@@ -20,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stallwatch.cluster.workspace import materialize
+from stallwatch.cluster.workspace import materialize, materialize_measured
 from stallwatch.functions import fields, measures
 from stallwatch.llm.batches import bounds_of, list_values, ragged_range, slices_within
 from stallwatch.llm.components import LINK_SCHEMA, spanning_links
-from stallwatch.llm.tables import materialize_measured, sum_counts
+from stallwatch.llm.tables import sum_counts
 from stallwatch.operators.joins import look_up
 
 BITS = 64
@@ -46,7 +46,9 @@ def link_near_codes(codes: DataFrame, max_distance: int, tile_codes: int = 512)
         raise ValueError(f"The distance must be from 0 to {BITS - 1}.")
     distinct, measured = materialize_measured(codes.select("node").distinct(), codes="count(*)")
     plan = plan_search(distinct, measured["codes"], max_distance)
-    entries = materialize(distinct.mapInArrow(plan.entries, "cell bigint, node bigint, probe boolean"))
+    entries = materialize(
+        distinct.mapInArrow(plan.entries, "cell bigint, node bigint, probe boolean")
+    )
     tiles = _gather_tiles(entries, tile_codes)
     return materialize(tiles.mapInArrow(partial(_verify, max_distance=max_distance), LINK_SCHEMA))
 
@@ -55,7 +57,7 @@ def link_near_codes(codes: DataFrame, max_distance: int, tile_codes: int = 512)
 class Partition:
     """Some bit positions, and for each segment of them the share of codes near each value.
 
-    ``nearness[s][v, d]`` is the share of all codes whose segment ``s`` is ``d`` bits away from ``v``.
+    ``nearness[s][v, d]`` is the share of all codes whose segment ``s`` is ``d`` bits from ``v``.
     """
 
     segments: Sequence[np.ndarray]
@@ -249,7 +251,7 @@ def _gather_tiles(entries: DataFrame, tile_codes: int) -> DataFrame:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Count differing bits. Every code finds all its neighbours, so the smaller one reports a pair."""
+    """Count differing bits. Every code finds all its neighbours, so only the smaller reports."""
     for batch in filter(len, batches):
         pairs = list_values(batch["probes"])[1] * list_values(batch["stored"])[1]
         for part in slices_within(pairs, _PAIRS_AT_ONCE):
@@ -257,6 +259,10 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
             stored, stored_counts = list_values(batch["stored"][part])
             partners = stored_counts.repeat(probe_counts)
             left = probes.repeat(partners)
-            right = stored[ragged_range(bounds_of(stored_counts)[:-1].repeat(probe_counts), partners)]
-            near = (left < right) & (np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance)
+            right = stored[
+                ragged_range(bounds_of(stored_counts)[:-1].repeat(probe_counts), partners)
+            ]
+            near = (left < right) & (
+                np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
+            )
             yield spanning_links(left[near], right[near])

@@ -1,9 +1,9 @@
 """Quality rules: two fixed limits, then robust outlier detection per language and source.
 
-Each text is reduced to a few statistics, transformed to be roughly normal. A document is rejected if
-its Mahalanobis distance from the minimum-covariance-determinant estimate of its peers is too large,
-so what counts as odd is learnt from each source and is not swayed by the junk in it. Everything is
-Spark SQL, and the texts are read once.
+Each text is reduced to a few statistics, transformed to be roughly normal. A document is rejected
+if its Mahalanobis distance from the minimum-covariance-determinant estimate of its peers is too
+large, so what counts as odd is learnt from each source and is not swayed by the junk in it.
+Everything is Spark SQL, and the texts are read once.
 """
 
 from __future__ import annotations
@@ -73,13 +73,15 @@ def judge_quality(
     ``base_failed`` tells that a fixed limit is broken. ``distance`` is the Mahalanobis distance,
     null if so, and ``kept`` tells that neither test objects.
 
-    A null or blank text has no words and fails. A null in ``by`` is a value like any other. Repeated
+    A null or blank text has no words and fails. A null in ``by`` is an ordinary value. Repeated
     rows are each counted and judged alike, and an empty table gives an empty result. Other columns
     are ignored; a carried one that is named like a result is replaced by it.
     """
     passed = [name for name in carry if name.lower() not in (*COUNTS, *VERDICT)]
     judged = _judge(docs, settings, carry, by, text_column)
-    return judged.select(*(F.col("carried")[name].alias(name) for name in passed), *COUNTS, *VERDICT)
+    return judged.select(
+        *(F.col("carried")[name].alias(name) for name in passed), *COUNTS, *VERDICT
+    )
 
 
 def keep_good_quality(
@@ -184,9 +186,12 @@ def _repeated_words(words: str) -> str:
     width = REPEAT_WINDOW
     places, window = f"sequence(1, size({words}) - {width - 1})", f"slice({words}, at, {width})"
     distinct = f"size(array_distinct(transform({places}, at -> xxhash64({window}))))"
-    ordered = f"sort_array(transform({places}, at -> struct(concat_ws(' ', {window}) AS run, at AS at)))"
+    placed = f"struct(concat_ws(' ', {window}) AS run, at AS at)"
+    ordered = f"sort_array(transform({places}, at -> {placed}))"
     has_twin = "(w, i) -> w.run = get(ordered, i - 1).run OR w.run = get(ordered, i + 1).run"
-    starts = let("ordered", ordered, f"sort_array(transform(filter(ordered, {has_twin}), w -> w.at))")
+    starts = let(
+        "ordered", ordered, f"sort_array(transform(filter(ordered, {has_twin}), w -> w.at))"
+    )
     advances = f"transform(starts, (at, i) -> least({width}, at - get(starts, i - 1)))"
     covered = let("starts", starts, f"aggregate({advances}, 0L, (total, more) -> total + more)")
     return (
@@ -200,9 +205,13 @@ def _choose_strata(passing: DataFrame, min_stratum: int) -> DataFrame:
     groups = passing.groupBy("strata").count()
     nested = materialize(
         groups.selectExpr(
-            "count", "strata[0] AS own", "size(strata) AS depths", "posexplode(strata) AS (up, stratum)"
+            "count",
+            *fields(own="strata[0]", depths="size(strata)"),
+            "posexplode(strata) AS (up, stratum)",
         )
     )
     sizes = nested.groupBy("stratum").agg(F.sum("count").alias("documents"))
-    fitting = look_up(nested, sizes, "stratum").where(f"documents >= {min_stratum} OR up = depths - 1")
+    fitting = look_up(nested, sizes, "stratum").where(
+        f"documents >= {min_stratum} OR up = depths - 1"
+    )
     return materialize(fitting.groupBy("own").agg(F.min_by("stratum", "up").alias("stratum")))

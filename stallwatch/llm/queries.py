@@ -113,7 +113,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive all pages below ``folder``, and describe each as it is read back from there."""
     pages = read_table(spark, data_dir, "pages")
-    records = read_records(read_index(write_archives(pages, output_path(spark, folder, "archives"))))
+    records = read_records(
+        read_index(write_archives(pages, output_path(spark, folder, "archives")))
+    )
     digests = {
         "payload_bytes": F.length("payload").cast("long"),
         "payload_digest": F.sha2("payload", 256),

@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.cluster.workspace import materialize_measured
 from stallwatch.functions import fields, literal, measures, over
-from stallwatch.llm.tables import materialize_measured
 from stallwatch.operators.joins import look_up
 from stallwatch.operators.ordering import top_k
 
@@ -53,7 +53,7 @@ class Estimates:
     width: int
 
     def with_distance(self, points: DataFrame, how: str = "inner") -> DataFrame:
-        """Join each point to its stratum's estimates, and add its ``squared_distance`` from them."""
+        """Join each point to its stratum's estimates, and add its ``squared_distance``."""
         if self.count <= _MAX_BROADCAST_ESTIMATES:
             joined = points.join(F.broadcast(self.table), "stratum", how)
         else:
@@ -103,7 +103,9 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 400.0
     for _ in range(50):
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (
+            low, middle
+        )
     return high
 
 
@@ -175,7 +177,9 @@ def _store(covariances: DataFrame, floors: Sequence[float]) -> tuple[Estimates,
     log_det = " + ".join(f"2 * ln(l{i}_{i})" for i in range(width))
     means = (f"m{i}" for i in range(width))
     table, measured = materialize_measured(
-        covariances.selectExpr("stratum", "start", "previous", *means, *fields(**factor, log_det=log_det)),
+        covariances.selectExpr(
+            "stratum", "start", "previous", *means, *fields(**factor, log_det=log_det)
+        ),
         estimates="count(*)",
         change="coalesce(max(abs(previous - log_det)), 0D)",
     )

@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash (Charikar, 2002), linked by a generalised pigeonhole search."""
+"""Near-duplicates by SimHash (Charikar, 2002), linked by a generalised pigeonhole search."""
 
 from __future__ import annotations
 
@@ -61,7 +61,9 @@ def group_near_duplicates(
     result each. A null id is never a component's name, unless all its ids are null. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    rooted = _rooted(docs, settings, id_column, text_column).withColumn("doc_id", F.col("identity.id"))
+    rooted = _rooted(docs, settings, id_column, text_column).withColumn(
+        "doc_id", F.col("identity.id")
+    )
     return with_component_id(rooted.drop("identity"), "doc_id").selectExpr(
         "doc_id", *fields(fingerprint="lower(lpad(hex(node), 16, '0'))"), "component_id"
     )
@@ -93,7 +95,9 @@ def _identity(id_column: str, text_column: str) -> Column:
     ).alias("identity")
 
 
-def _rooted(docs: DataFrame, settings: SimHashSettings, id_column: str, text_column: str) -> DataFrame:
+def _rooted(
+    docs: DataFrame, settings: SimHashSettings, id_column: str, text_column: str
+) -> DataFrame:
     """Each row's ``identity``, its fingerprint as ``node``, and the ``root`` of its group."""
     if settings.shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")

@@ -1,10 +1,10 @@
 """Toxicity by multiple-instance learning: labels on documents, scores on sentences.
 
-A sentence is toxic with a probability that is logistic in its words and their prefixes and suffixes.
+A sentence is toxic with a probability that is logistic in its words and their affixes.
 A document is toxic if any sentence is, so its probability is the noisy-or of theirs (Maron and
-Lozano-Perez, 1998; Viola, Platt and Zhang, 2006). Maximising the likelihood of document labels under
-that model teaches the sentence scores, which then point at the offending sentences. One bad sentence
-is never diluted by a long text around it.
+Lozano-Perez, 1998; Viola, Platt and Zhang, 2006). Maximising the likelihood of document labels
+under that model teaches the sentence scores, which then point at the offending sentences. One bad
+sentence is never diluted by a long text around it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from stallwatch.llm.tables import named, spread, valid_text, with_fields
 from stallwatch.llm.training import Adam, preselect, sigmoid, training_sample
 from stallwatch.llm.words import Words
 
-_SCORE_SCHEMA = "score double, offending array<struct<start: bigint, length: bigint, score: double>>"
+_SCORE_SCHEMA = "score double, offending array<struct<start bigint, length bigint, score double>>"
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # Features are the high bits of a hash, which leaves the low bits for a text's number in its slice.
@@ -49,14 +49,14 @@ class ToxicitySettings:
     sample_bytes: int = 32 * 2**20
     candidates: int = 2000
     evidence: float = 5.0
-    dropout: float = 0.2
+    dropout: float = 0.5
     steps: int = 200
     learning_rate: float = 0.4
     seed: int = 42
 
 
 class _Sentences:
-    """The sentences of some texts: stretches with a word, up to a line's end or a stop and a blank."""
+    """The sentences of some texts: runs of words up to a line's end, or a stop and a blank."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.words = words = Words(texts)
@@ -96,7 +96,7 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted feature hashes, their weights, and the log-odds of a sentence that has none of them."""
+    """Sorted feature hashes, their weights, and the log-odds of a sentence without any."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -114,11 +114,19 @@ class ToxicityModel:
         code_points = bounds_of(sentences.words.data >> 6 != 0b10)
         starts, ends = code_points[sentences.starts[chosen]], code_points[sentences.ends[chosen]]
         spans = pa.StructArray.from_arrays(
-            [starts - code_points[sentences.words.bounds[owners]], ends - starts, sigmoid(logits[chosen])],
+            [
+                starts - code_points[sentences.words.bounds[owners]],
+                ends - starts,
+                sigmoid(logits[chosen]),
+            ],
             ["start", "length", "score"],
         )
-        offending = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), spans)
-        return pa.StructArray.from_arrays([0.0 - np.expm1(-hazards), offending], ["score", "offending"])
+        offending = pa.ListArray.from_arrays(
+            np.searchsorted(owners, np.arange(len(texts) + 1)), spans
+        )
+        return pa.StructArray.from_arrays(
+            [0.0 - np.expm1(-hazards), offending], ["score", "offending"]
+        )
 
 
 def fit_toxicity_model(
@@ -150,7 +158,10 @@ def fit_toxicity_model(
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.3, text_column: str = "text"
+    docs: DataFrame,
+    model: ToxicityModel,
+    sentence_threshold: float = 0.3,
+    text_column: str = "text",
 ) -> DataFrame:
     """Add ``score`` from 0 to 1 and the ``offending`` sentences, replacing columns of those names.
 
@@ -162,7 +173,9 @@ def score_toxicity(
     @F.arrow_udf(_SCORE_SCHEMA)
     def score_sentences(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([model.score(part, sentence_threshold) for part in text_slices(texts)])
+            yield pa.concat_arrays(
+                [model.score(part, sentence_threshold) for part in text_slices(texts)]
+            )
 
     return with_fields(spread(docs), score_sentences(valid_text(text_column)), _SCORE_SCHEMA)
 
@@ -179,10 +192,18 @@ def train_noisy_or(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySetting
     optimiser = Adam({"weights": weights, "bias": bias})
     for step in range(settings.steps):
         shown = ~toxic[owners] | (random.random(len(owners)) >= settings.dropout)
-        logits = bias + shown * np.bincount(where, weights[which], len(owners))
-        hazards = np.bincount(owners, np.logaddexp(0, logits), len(texts)).clip(1e-12, 50)
-        slopes = np.where(toxic, -1 / np.expm1(hazards), 1.0)[owners] * sigmoid(logits)
-        gradient = np.bincount(which, (shown * slopes)[where], len(features)) + penalties
+        logits = bias + np.bincount(where, weights[which], len(owners))
+        hazards = np.logaddexp(0, logits)
+        whole, seen = (
+            np.bincount(owners, part, len(texts)).clip(1e-12, 500)
+            for part in (hazards, hazards * shown)
+        )
+        # With nothing hidden, this is the gradient of the noisy-or. Blame is shared out as in the
+        # whole document, so that hiding the offending sentence incriminates no other.
+        slopes = np.where(
+            toxic, -seen / np.expm1(seen) / whole, 1.0
+        )[owners] * sigmoid(logits) * shown
+        gradient = np.bincount(which, slopes[where], len(features)) + penalties
         rate = settings.learning_rate * (1 - step / settings.steps)
         optimiser.step({"weights": gradient, "bias": slopes.sum()}, rate)
         weights.clip(0, None, out=weights)
@@ -193,7 +214,9 @@ def _evidence(in_toxic: np.ndarray, where: np.ndarray, which: np.ndarray, count:
     """Each feature's log-likelihood ratio against falling into toxic texts as any sentence does."""
     toxic, clean = (np.bincount(which, side[where], count) + 1e-9 for side in (in_toxic, ~in_toxic))
     share, expected = toxic / (toxic + clean), (in_toxic.sum() + 1) / (len(in_toxic) + 2)
-    ratio = toxic * np.log(share / expected) + clean * np.log(clean / (toxic + clean) / (1 - expected))
+    ratio = toxic * np.log(share / expected) + clean * np.log(
+        clean / (toxic + clean) / (1 - expected)
+    )
     return np.maximum(0.1, ratio * (share > expected))
 
 

@@ -88,7 +88,9 @@ def split_lines(transcript: str) -> list[Line]:
             style = marker and marker.lastgroup
             body = start + (marker.end() if marker else 0)
             label = marker and marker[style].lower()
-            lines.append(Line(start, body, start + len(content), spaced and not fenced, style, label))
+            lines.append(
+                Line(start, body, start + len(content), spaced and not fenced, style, label)
+            )
         if text.startswith("```"):
             fences_left -= 1
             fenced = not fenced and fences_left > 0
@@ -106,7 +108,9 @@ def observe(transcript: str, lines: Sequence[Line]) -> list[tuple[int, int, int,
     for line, marker in zip(reversed(lines), reversed(markers), strict=True):
         size = 0
         if line.spaced or marker < Marker.STRAY:
-            size, passage_end = min(_LONGEST_SIZE, (passage_end - line.body).bit_length()), line.start
+            size, passage_end = min(
+                _LONGEST_SIZE, (passage_end - line.body).bit_length()
+            ), line.start
         spacing = 2 * turns_are_tight + (not line.spaced)
         features.append((marker, spacing, _ENDINGS.find(transcript[line.end - 1]) + 1, size))
     return features[::-1]

@@ -16,7 +16,7 @@ _HOST_AND_PATH = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:www\.)?([^/?#]*)([^#]*
 
 
 def encode_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
-    """A record as a gzip member of its own, so that it can be read alone. Null headers are left out."""
+    """A record as a gzip member of its own, to be read alone. Null headers are left out."""
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
     return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP)

@@ -23,7 +23,7 @@ class Words:
     """The lower-cased runs of letters and digits in some texts. A null text has none.
 
     Attributes:
-        data: The texts' bytes, each text closed by a line feed. Punctuation outside ASCII has become
+        data: The texts' bytes, each closed by a line feed. Punctuation outside ASCII has become
             white space, one code point for one.
         bounds: Where each text begins in ``data``, and where the last ends.
         starts: Where each word begins.
@@ -48,7 +48,7 @@ class Words:
         return scramble(scramble(head) + (tail ^ self.lengths.astype(np.uint64)))
 
     def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Word numbers with 64-bit hashes: of whole words, and of each size of prefix and suffix."""
+        """Word numbers with 64-bit hashes: of whole words, then of each size of affix."""
         yield np.arange(len(self.starts)), self.hashes()
         for size in _PREFIX_BYTES:
             words = np.flatnonzero(self.lengths >= size)
@@ -58,7 +58,9 @@ class Words:
             yield words, scramble(prefixes)
         for size in _SUFFIX_BYTES:
             words = np.flatnonzero(self.lengths >= size)
-            yield words, scramble(~self._read(self.starts[words] + self.lengths[words] - size, size))
+            yield words, scramble(
+                ~self._read(self.starts[words] + self.lengths[words] - size, size)
+            )
 
     def _read(self, starts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
         return self._octets[starts] & _LOW_BYTES[counts]
