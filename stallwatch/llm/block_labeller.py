@@ -25,7 +25,7 @@ from stallwatch.llm.words import Words
 
 _PATH_BUCKETS = 2**13
 _WORD_BUCKETS = 64
-_SHAPE_MEASURES = 10
+_SHAPE_MEASURES = 12
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,8 @@ class LabellerSettings:
     units: int = 24
     sample_pages: int = 300
     sample_bytes: int = 16 * 2**20
-    layouts: int = 1200
-    steps: int = 400
+    layouts: int = 1600
+    steps: int = 600
     batch_pages: int = 16
     stretch_blocks: int = 96
     learning_rate: float = 0.015
@@ -201,23 +201,27 @@ def _path_tokens(path: tuple[tuple[str, str], ...], marks: str) -> list[int]:
 
 
 def _shapes(page: Sequence[Block]) -> list[tuple[float, ...]]:
-    """How each block sits in its page: links, its family's share of the prose, and its nesting."""
+    """How each block sits in its page: links, its and its kin's share of the prose, and nesting."""
     families = [(b.element.parent, b.element.parent and b.element.parent.parent) for b in page]
     prose = [len(block.text) * (1 - block.link_share) for block in page]
     children: Counter[Element | None] = Counter()
     grandchildren: Counter[Element | None] = Counter()
-    for (parent, grandparent), chars in zip(families, prose, strict=True):
+    alike: Counter[tuple] = Counter()
+    for block, (parent, grandparent), chars in zip(page, families, prose, strict=True):
+        alike[block.element.path] += chars
         children[parent] += chars
         grandchildren[grandparent] += chars
     titled = {block.element.parent for block in page if block.element.tag == "h1"}
 
     total, rows = sum(prose) + 1, []
     last_family, last_depth = (None, None), 0
-    for block, (parent, grandparent) in zip(page, families, strict=True):
+    for block, (parent, grandparent), chars in zip(page, families, prose, strict=True):
         rows.append(
             (
                 block.link_share,
                 block.text[-1] in ".!?",
+                chars / total,
+                alike[block.element.path] / total,
                 children[parent] / total,
                 children[grandparent] / total,
                 grandchildren[grandparent] / total,

@@ -34,7 +34,7 @@ def fit_block_labeller(
     id_column: str = "page_id",
     html_column: str = "html",
 ) -> BlockLabeller:
-    """Train on a bounded sample of ``pages``, which need no labels. Ids only decide the draw.
+    """Train on a bounded sample of ``pages``, which need no labels. Ids only help to draw it.
 
     Null pages are passed over and repeated ones count once. From an empty table the network still
     learns the layouts.
@@ -42,7 +42,7 @@ def fit_block_labeller(
     rows = pages.select(
         valid_text(html_column).alias("text"),
         F.lit(0).alias("label"),
-        F.xxhash64(named(id_column), F.lit(settings.seed)).alias("lot"),
+        F.xxhash64(named(id_column), named(html_column), F.lit(settings.seed)).alias("lot"),
     )
     drawn, classes = preselect(rows, settings.sample_pages)
     sample = training_sample(drawn, classes, settings.sample_pages, settings.sample_bytes)

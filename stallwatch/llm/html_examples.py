@@ -46,10 +46,13 @@ _STOCK_PHRASES = (
 
 def label_by_landmarks(blocks: Sequence[Block]) -> list[int]:
     """1 for blocks that the markup shows to be article, 0 for furniture, else ``UNLABELLED``."""
-    plain = "".join(
-        block.element.marks for block in blocks if BOILERPLATE not in block.element.marks
-    )
-    landmark = next((mark for mark in (ARTICLE, MAIN) if mark in plain), None)
+    plain = [block for block in blocks if BOILERPLATE not in block.element.marks]
+
+    def holds_most_text(mark: str) -> bool:
+        return sum(len(b.text) * (1 if mark in b.element.marks else -1) for b in plain) > 0
+
+    # Teasers are often marked up as articles too, so a landmark counts only if it is the bulk.
+    landmark = next(filter(holds_most_text, (ARTICLE, MAIN)), None)
 
     def label(block: Block) -> int:
         marks = block.element.marks
@@ -75,9 +78,25 @@ class _Layout:
     def __init__(self, words: Sequence[str], random: Random) -> None:
         self._words, self._random = words, random
         self._semantic, self._telling = random.choice([(1, 0.9), (0.6, 0.6), (0, 0.9), (0, 0)])
-        self._paragraph_tag = random.choice(["p"] * 5 + ["div"])
+        named = self._names(None)
+        forms = ["<p>{}</p>", f"<p{named}>{{}}</p>", "<div>{}</div>", "{}<br>"]
+        [self._paragraph] = random.choices(
+            [*forms, f"<div{named}><p>{{}}</div>"], [6, 1, 1, 1.5, 1]
+        )
 
     def page(self) -> str:
+        return self._table_page() if self._chance(0.08) else self._flowing_page()
+
+    def _table_page(self) -> str:
+        passages = "".join(self._passage() for _ in range(self._count(2, 24)))
+        rows = [
+            [self._blurb(1, 6)],
+            [self._links(3), self._title() + passages, self._blurb(3, 25) * self._chance(0.6)],
+            [self._blurb(2, 20)],
+        ]
+        return f"<table>{''.join('<tr><td>' + '<td>'.join(cells) for cells in rows)}</table>"
+
+    def _flowing_page(self) -> str:
         above = self._some(self._notice, self._header, self._menu, self._advert)
         after = self._some(self._tools, self._advert, self._sidebar, self._comments, self._form)
         middle = self._some(self._menu, self._advert, rate=0.15) + self._article() + after
@@ -86,17 +105,13 @@ class _Layout:
         columns = [middle, self._some(self._sidebar), self._some(self._comments, rate=0.2)]
         if self._chance(0.4):
             columns.insert(0, columns.pop(1))
-        if self._chance(0.1):
-            columns = [
-                "<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"
-            ]
         below = self._some(self._footer, rate=0.85) + self._some(self._notice, rate=0.2)
         body = above + self._wrapped("".join(columns)) + below
         # Some frameworks put a whole page into one form.
         return f"<form>{body}</form>" if self._chance(0.03) else self._wrapped(body)
 
     def _article(self) -> str:
-        title = f"<h1>{_ARTICLE_TEXT}{self._text(2, 12)}</h1>" if self._chance(0.8) else ""
+        title = self._title()
         if self._chance(0.15):
             title = self._region("header", title + self._some(self._tools))
         body = "".join(self._passage() for _ in range(self._count(1, 24)))
@@ -105,10 +120,15 @@ class _Layout:
         ending = self._some(self._tools, self._footer, self._comments, rate=0.12)
         return self._region("article", title + self._wrapped(body) + ending)
 
+    def _title(self) -> str:
+        tag = self._random.choice(["h1", "h1", "h1", "h2"])
+        return f"<{tag}>{_ARTICLE_TEXT}{self._text(2, 12)}</{tag}>" * self._chance(0.8)
+
     def _passage(self) -> str:
-        def prose(tag: str, most: int) -> str:
+        def prose(tag: str | None, most: int) -> str:
             link = f" {self._link()} {self._text(3, 30)}" if self._chance(0.15) else ""
-            return f"<{tag}>{_ARTICLE_TEXT}{self._text(1, most, stock=0.03)}{link}</{tag}>"
+            text = f"{_ARTICLE_TEXT}{self._text(1, most, stock=0.03)}{link}"
+            return f"<{tag}>{text}</{tag}>" if tag else self._paragraph.format(text)
 
         [kind] = self._random.choices(
             ["text", "h2", "ul", "tr", "blockquote", "pre"], [40, 4, 2, 1, 2, 1]
@@ -121,7 +141,7 @@ class _Layout:
         if kind != "text":
             return prose(kind, 10 if kind == "h2" else 80)
         inset = self._some(self._advert, self._sidebar, self._form, rate=0.03 * self._telling)
-        return prose(self._paragraph_tag, self._random.choice([40, 250, 250])) + inset
+        return prose(None, self._random.choice([40, 250, 250])) + inset
 
     def _header(self) -> str:
         tag = self._random.choice(["h1", "div", "p"])
