@@ -14,7 +14,6 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stallwatch.cluster.sizing import shuffle_partitions
 from stallwatch.cluster.workspace import materialize
 from stallwatch.llm.batches import slices_within
+from stallwatch.llm.stores import open_store
 from stallwatch.llm.warc_records import decode_record, parse_index
 from stallwatch.llm.zip_directory import STORED, data_offset, read_directory, stream_member
 from stallwatch.operators.joins import look_up
@@ -104,7 +104,7 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
 @contextmanager
 def _opened(archive: str) -> Iterator[pa.NativeFile]:
     """Open a package for range reads, and name it in any complaint about its contents."""
-    store, path = FileSystem.from_uri(archive)
+    store, path = open_store(archive)
     with store.open_input_file(path) as file:
         try:
             yield file

@@ -16,13 +16,13 @@ from datetime import UTC, datetime
 from itertools import chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.cluster import filesystem
 from stallwatch.cluster.workspace import materialize_measured
 from stallwatch.functions import fields, measures
+from stallwatch.llm.stores import open_store
 from stallwatch.llm.tables import named, spread, valid_text
 from stallwatch.llm.warc_records import encode_record, index_line, safe_uri
 from stallwatch.operators.joins import look_up
@@ -132,7 +132,7 @@ def _write_package(
     archive: str, pages: Iterator[dict], captured_at: datetime, settings: ArchiveSettings
 ) -> int:
     """Write ``pages`` until they end or the package is full. Returns how many were written."""
-    store, path = FileSystem.from_uri(archive)
+    store, path = open_store(archive)
     date, timestamp = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}", f"{captured_at:%Y%m%d%H%M%S}"
     lines, offset, checksum = [], 0, hashlib.sha256()
     with store.open_output_stream(
