@@ -128,12 +128,12 @@ def fit_language_model(
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
-    """Train on a bounded sample of ``labelled``. The ids only decide which rows are drawn.
+    """Train on a bounded sample of ``labelled``. The ids only help to draw its rows.
 
     Rows without a label or without a letter teach nothing, and repeated texts count once. With no
     such rows at all, the model calls every text undetermined.
     """
-    lot = F.xxhash64(named(id_column), F.lit(settings.seed))
+    lot = F.xxhash64(named(id_column), named(text_column), F.lit(settings.seed))
     text = valid_text(text_column)
     starts = F.greatest(F.lit(1), F.char_length(text) - settings.excerpt_chars + 1)
     excerpt = F.substring(text, F.pmod(lot, starts).cast("int") + 1, settings.excerpt_chars)

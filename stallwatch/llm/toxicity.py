@@ -152,7 +152,7 @@ def fit_toxicity_model(
     )
     drawn, classes = preselect(verdicts, settings.sample_documents)
     texts = docs.select(named(id_column).alias("id"), valid_text(text_column).alias("text"))
-    examples = texts.join(F.broadcast(drawn), "id")
+    examples = texts.join(F.broadcast(drawn.limit(2 * settings.sample_documents)), "id")
     sample = training_sample(examples, classes, settings.sample_documents, settings.sample_bytes)
     return train_noisy_or(sample["text"], sample["label"].to_numpy() == 1, settings)
 

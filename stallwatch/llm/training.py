@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwatch.cluster.workspace import small_frame
-
 MAX_CLASSES = 1000
 # Rows are preselected with this much to spare, so that chance seldom leaves a class short.
 _OVERDRAW = 1.25
@@ -25,10 +23,11 @@ def preselect(rows: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
     classes = rows.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"A classifier can learn at most {MAX_CLASSES} labels.")
+    if not classes:
+        return rows, 0
     shares = [(label, _OVERDRAW * max_rows / len(classes) / count) for label, count in classes]
-    schema = f"label {rows.schema['label'].dataType.simpleString()}, share double"
-    joined = rows.join(F.broadcast(small_frame(rows.sparkSession, shares, schema)), "label")
-    return joined.where(F.abs(F.col("lot") / 2.0**63) <= F.col("share")), len(classes)
+    share = F.create_map(*(F.lit(part) for entry in shares for part in entry))[F.col("label")]
+    return rows.where(F.abs(F.col("lot") / 2.0**63) <= share), len(classes)
 
 
 def training_sample(drawn: DataFrame, labels: int, max_rows: int, max_bytes: int) -> pa.RecordBatch:
