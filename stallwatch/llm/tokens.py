@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -19,16 +20,25 @@ ID_TYPE = np.dtype("<u4")
 _ID_LISTS = pa.list_(pa.uint32())
 _SLICE_BYTES = 8 * 2**20
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 10_000
-# Tells tokenizers that drop white space from those that encode it.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_STOPS = ("", ".", ",", ";", ":", "!", "?")
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]{{1,40}})([{''.join(_STOPS)}]?)")
+# Texts on which a tokenizer shows whether each of the two short cuts is valid for it.
 _SPACING_PROBE = "  It's a\ttest,  of 12\r\n\nkinds\x0bof\x0c \u0301spacing .\n"
+_SPELLING_PROBE = [
+    f"{word}{stop}"
+    for letter in _LATIN_LETTERS
+    for word in (letter, f"a{letter}{letter}Z{letter}")
+    for stop in _STOPS
+]
 
 
 class Encoder:
-    """Encodes texts, sparing the tokenizer the words that it has already seen.
+    """Gives exactly a tokenizer's ids, with two short cuts where a probe shows them to be valid.
 
     If a tokenizer drops white space, a text's ids are those of its words in turn, and most words of
-    a corpus recur. Any other tokenizer is given whole texts.
+    a corpus recur, so they are remembered. And a new word of plain letters can go straight to the
+    tokenizer's model, past its slower normalising and splitting. Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -37,11 +47,18 @@ class Encoder:
         self._tokenizer = tokenizer
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], _ID_LISTS)
-        by_word = self._encode_words(_SPACING_PROBE.split()).flatten().to_pylist()
+        self._spelling = {ord(letter): self._spell(letter) for letter in _LATIN_LETTERS}
+        self._stop_ids = {stop: self._encode_text(stop) for stop in _STOPS}
+
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        by_word = [id_ for word in _SPACING_PROBE.split() for id_ in self._encode_text(word)]
         self._drops_spacing = by_word == self._encode_text(_SPACING_PROBE) and all(
             token.split() == [token] for token in added
         )
+        spelt = list(self._encode_words(_SPELLING_PROBE, spell=True))
+        self._spells_plainly = spelt == list(map(self._encode_text, _SPELLING_PROBE)) and not any(
+            map(_PLAIN_WORD.fullmatch, added)
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and how many each has. A null has none."""
@@ -60,9 +77,8 @@ class Encoder:
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         unseen = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
-        calls = range(0, len(unseen), _WORDS_PER_CALL)
-        fresh = (self._encode_words(unseen.slice(at, _WORDS_PER_CALL).to_pylist()) for at in calls)
-        word_ids = pa.concat_arrays([self._word_ids, *fresh])
+        fresh = pa.array(self._encode_words(unseen.to_pylist(), self._spells_plainly), _ID_LISTS)
+        word_ids = pa.concat_arrays([self._word_ids, fresh])
         if len(self._words) < _REMEMBERED_WORDS:
             self._words, self._word_ids = pa.concat_arrays([self._words, unseen]), word_ids
         return word_ids.take(places)
@@ -70,10 +86,23 @@ class Encoder:
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        per_word = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(bounds_of(per_word), np.array(encoded.ids, np.uint32))
+    def _encode_words(self, words: Sequence[str], spell: bool) -> Iterator[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+        for word in words:
+            if plain := spell and _PLAIN_WORD.fullmatch(word):
+                tokens = tokenize(plain[1].translate(self._spelling))
+                yield [token.id for token in tokens] + self._stop_ids[plain[2]]
+            else:
+                yield self._encode_text(word)
+
+    def _spell(self, letter: str) -> str:
+        """What the tokenizer's model is given in place of ``letter``."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            letter = normalizer.normalize_str(letter)
+        if splitter is not None:
+            letter = "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+        return letter
 
 
 def tokenize_pieces(
