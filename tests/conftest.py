@@ -54,7 +54,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 def sample_root() -> Path:
     """The folder that holds the sample marketplace in its three sizes."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
