@@ -9,7 +9,6 @@ from stallwatch.functions import fields, literal
 from stallwatch.operators.ordering import with_row_number
 from stallwatch.plans.panel import MONTH_NUMBER
 from stallwatch.reports.cohorts import IS_FLAGGED
-from stallwatch.sources.files import write_parquet
 
 RECENT_MONTHS = 3
 _STRATUM = ("intervention_priority", "recommended_action")
@@ -21,7 +20,7 @@ def assign_trial(advised: DataFrame, path: str, seed: int = 42) -> DataFrame:
 
     ``advised`` has every seller's latest month with its advice. Sellers who are due the same help
     as urgently are paired in order of lifetime sales. The draw is a hash of the seed and the pair,
-    so it is the same on every run.
+    so it is the same on every run. An assignment that is already at ``path`` is never replaced.
     """
     sellers, measured = materialize_measured(
         advised.select(*_COLUMNS), newest=f"max({MONTH_NUMBER})"
@@ -36,4 +35,5 @@ def assign_trial(advised: DataFrame, path: str, seed: int = 42) -> DataFrame:
             pair_number="(place + 1) DIV 2", arm=f"if({coin} = place % 2, 'treatment', 'control')"
         ),
     )
-    return write_parquet(assigned, path)
+    assigned.write.parquet(path)
+    return advised.sparkSession.read.schema(assigned.schema).parquet(path)

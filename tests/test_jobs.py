@@ -203,11 +203,11 @@ def test_trial_arms_are_fair_and_follow_only_the_seed(spark, tmp_path):
         "-double(id) AS lifetime_gmv",
     )
 
-    def treated(rows, seed):
-        assigned = assign_trial(rows, str(tmp_path), seed).where("arm = 'treatment'")
+    def treated(rows, seed, name):
+        assigned = assign_trial(rows, str(tmp_path / name), seed).where("arm = 'treatment'")
         return {int(row.seller_id) for row in assigned.collect()} - {2000}
 
-    drawn = treated(sellers, 42)
+    drawn = treated(sellers, 42, "first")
     assert sorted(seller // 2 for seller in drawn) == list(range(1000))
     assert sum(seller % 2 for seller in drawn) == pytest.approx(500, abs=50)
-    assert treated(sellers.repartition(3), 42) == drawn != treated(sellers, 43)
+    assert treated(sellers.repartition(3), 42, "again") == drawn != treated(sellers, 43, "other")
