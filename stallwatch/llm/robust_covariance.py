@@ -26,6 +26,7 @@ from stallwatch.operators.ordering import top_k
 # About 15 MB of estimates. More are joined by a shuffle, with the large strata salted.
 _MAX_BROADCAST_ESTIMATES = 50_000
 _RINGS_PER_LOG_UNIT = 24
+_BINS_PER_FLOOR = 2
 _REWEIGHTING_COVERAGE = 0.975
 _NORMAL_QUARTILE_RANGE = 1.349
 
@@ -78,7 +79,7 @@ def fit_robust_covariance(
     which keeps the covariance regular where most points share a value. ``points`` is read once per
     step, so it should be a stored table or a cheap projection of one.
     """
-    estimates, _ = _store(_starts(points, len(floors)), floors)
+    estimates, _ = _store(_starts(points, floors), floors)
     for _ in range(settings.max_steps):
         estimates, change = _store(_concentrate(points, estimates, settings.support), floors)
         if change <= settings.tolerance:
@@ -119,26 +120,37 @@ def _moments(width: int) -> dict[str, str]:
     return {"n": "1D"} | firsts | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in _pairs(width)}
 
 
-def _starts(points: DataFrame, width: int) -> DataFrame:
-    summary = points.groupBy("stratum").agg(
-        *(
-            column
-            for i in range(width)
-            for column in (
-                F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}"),
-                F.avg(f"x{i}").alias(f"mean{i}"),
-                F.var_pop(f"x{i}").alias(f"variance{i}"),
+def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """Two diagonal estimates of each stratum, both read off a histogram of each coordinate."""
+    width, axis = len(floors), ["stratum", "axis"]
+    steps = [literal(floor / _BINS_PER_FLOOR) for floor in floors]
+    rounded = ", ".join(f"rint(x{i} / {step}) * {step}" for i, step in enumerate(steps))
+    quartiles = {f"q{k}": f"min(if(below >= {k / 4}, value, NULL))" for k in (1, 2, 3)}
+    axes = (
+        points.selectExpr("stratum", f"posexplode(array({rounded})) AS (axis, value)")
+        .groupBy(*axis, "value")
+        .agg(*measures(n="count(*)"))
+        .selectExpr("*", *fields(below=f"sum(n) {over(axis, ['value'])} / sum(n) {over(axis)}"))
+        .groupBy(*axis)
+        .agg(
+            *measures(
+                mean="sum(n * value) / sum(n)",
+                square="sum(n * value * value) / sum(n)",
+                **quartiles,
             )
         )
     )
-    robust = "pow((q{0}[2] - q{0}[0]) / " + literal(_NORMAL_QUARTILE_RANGE) + ", 2)"
-    centres = {f"m{i}": f"if(start = 0, q{i}[1], mean{i})" for i in range(width)}
+    robust = f"0, q2, pow((q3 - q1) / {_NORMAL_QUARTILE_RANGE}, 2)"
+    both = f"stack(2, {robust}, 1, mean, square - mean * mean) AS (start, centre, variance)"
+    centres = {f"m{i}": f"max(if(axis = {i}, centre, NULL))" for i in range(width)}
     spreads = {
-        f"c{i}_{j}": f"if(start = 0, {robust.format(i)}, variance{i})" if i == j else "0D"
+        f"c{i}_{j}": f"max(if(axis = {i}, variance, NULL))" if i == j else "0D"
         for i, j in _pairs(width)
     }
-    return summary.selectExpr("*", "explode(array(0, 1)) AS start").selectExpr(
-        "stratum", "start", *fields(previous="double('inf')", **centres, **spreads)
+    return (
+        axes.selectExpr(*axis, both)
+        .groupBy("stratum", "start")
+        .agg(*measures(previous="double('inf')", **centres, **spreads))
     )
 
 
