@@ -27,6 +27,8 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 
 # Each word with the white space after it, so that a run of them is a stretch of the text.
 _SPACED_WORDS = f"regexp_extract_all(document.text, {literal(f'{WORD}[{BLANKS}]*')}, 0)"
+# Inside a lambda, ``slice`` would copy all of a document's words for every span.
+_SPAN_WORDS = "transform(sequence(span.start, span.start + span.length - 1), at -> words[at])"
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ class Mix:
         """One row per ``shard`` and ``slot``: its ``source``, ``tokens`` and ``doc_ids``."""
         parts = self._with_documents(["row"], "shard, slot, source, offset, start, length")
         words = f"regexp_extract_all(document.text, {literal(WORD)}, 0)"
-        part = "struct(span, slice(words, int(span.start) + 1, int(span.length)) AS tokens)"
+        part = f"struct(span, {_SPAN_WORDS} AS tokens)"
         cut = f"transform(array({words}), words -> transform(spans, span -> {part}))[0]"
         return (
             parts.selectExpr("document.doc_id", f"inline({cut})")
@@ -94,8 +96,7 @@ class Mix:
         stretches in their order.
         """
         parts = self._with_documents(["row", "epoch", "size"], "start, length")
-        stretch = "slice(words, int(span.start) + 1, int(span.length))"
-        stretches = f"array_join(flatten(transform(spans, span -> {stretch})), '')"
+        stretches = f"array_join(flatten(transform(spans, span -> {_SPAN_WORDS})), '')"
         text = F.when(F.col("taken") == F.col("size"), F.col("document.text")).otherwise(
             F.expr(f"transform(array({_SPACED_WORDS}), words -> {stretches})[0]")
         )

@@ -184,7 +184,9 @@ def _repeated_words(words: str) -> str:
         return f"transform(array({value}), {name} -> {body})[0]"
 
     width = REPEAT_WINDOW
-    places, window = f"sequence(1, size({words}) - {width - 1})", f"slice({words}, at, {width})"
+    places = f"sequence(0, size({words}) - {width})"
+    # Spelt out, because inside a lambda ``slice`` copies the whole array for every window.
+    window = ", ".join(f"{words}[at + {step}]" for step in range(width))
     distinct = f"size(array_distinct(transform({places}, at -> xxhash64({window}))))"
     placed = f"struct(concat_ws(' ', {window}) AS run, at AS at)"
     ordered = f"sort_array(transform({places}, at -> {placed}))"
