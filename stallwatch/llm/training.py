@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.cluster.workspace import materialize, small_frame
+
 MAX_CLASSES = 1000
 # Rows are preselected with this much to spare, so that chance seldom leaves a class short.
 _OVERDRAW = 1.25
@@ -37,18 +40,22 @@ def training_sample(drawn: DataFrame, labels: int, max_rows: int, max_bytes: int
     is null or larger than a quarter of its label's share is passed over.
     """
     class_rows, class_bytes = (max(1, most // max(1, labels)) for most in (max_rows, max_bytes))
-    so_far = Window.partitionBy("label").orderBy("lot", "text")
-    sample = (
+    texts = materialize(
         drawn.where(F.octet_length("text") <= class_bytes // 4)
         .groupBy("label", "text")
-        .agg(F.min("lot").alias("lot"))
-        .withColumn("place", F.row_number().over(so_far))
-        .where(F.col("place") <= class_rows)
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("bytes") <= class_bytes)
-        .toArrow()
-        .sort_by([("label", "ascending"), ("place", "ascending")])
+        .agg(F.xxhash64(F.min("lot"), "label", "text").alias("lot"))
     )
+    # Only the sizes are looked at to choose, so no more text is ever fetched than the bound allows.
+    sizes = texts.select("label", "lot", F.octet_length("text").alias("size")).limit(4 * max_rows)
+    used_rows, used_bytes, chosen = Counter(), Counter(), []
+    for label, lot, size in sorted(sizes.collect()):
+        used_rows[label] += 1
+        used_bytes[label] += size
+        if used_rows[label] <= class_rows and used_bytes[label] <= class_bytes:
+            chosen.append([lot])
+    lots = F.broadcast(small_frame(drawn.sparkSession, chosen, "lot bigint"))
+    sample = texts.join(lots, "lot", "semi").toArrow()
+    sample = sample.sort_by([("label", "ascending"), ("lot", "ascending")])
     return pa.record_batch({name: sample[name].combine_chunks() for name in ("text", "label")})
 
 
