@@ -135,9 +135,10 @@ def _write_package(
     store, path = open_store(archive)
     date, timestamp = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}", f"{captured_at:%Y%m%d%H%M%S}"
     lines, offset, checksum = [], 0, hashlib.sha256()
-    with store.open_output_stream(
-        path, buffer_size=2**20
-    ) as sink, zipfile.ZipFile(sink, "w") as package:
+    with (
+        store.open_output_stream(path, buffer_size=2**20) as sink,
+        zipfile.ZipFile(sink, "w") as package,
+    ):
         with package.open(f"archive/{_WARC_NAME}", "w", force_zip64=True) as warc:
             for page in pages:
                 record = _encode_page(page, date, settings.compression_level)

@@ -164,9 +164,8 @@ def _draw_batch(
     dense = leaves.dense[blocks]
     dense[random.random(len(blocks)) < 0.5, :_WORD_BUCKETS] = 0
     used, paths = np.unique(leaves.paths[blocks], return_inverse=True)
-    return Leaves(
-        lengths, dense, paths, _tokens_of(leaves, used), leaves.path_lengths[used]
-    ), blocks
+    batch = Leaves(lengths, dense, paths, _tokens_of(leaves, used), leaves.path_lengths[used])
+    return batch, blocks
 
 
 def _tokens_of(leaves: Leaves, paths: np.ndarray) -> np.ndarray:

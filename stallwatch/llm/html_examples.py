@@ -212,9 +212,9 @@ class _Layout:
         return f' class="{obscure}"' if self._chance(0.7) else ""
 
     def _wrapped(self, inner: str) -> str:
-        return f"<div{self._names(None)}>{self._wrapped(inner)}</div>" if self._chance(
-            0.3
-        ) else inner
+        if self._chance(0.3):
+            return f"<div{self._names(None)}>{self._wrapped(inner)}</div>"
+        return inner
 
     def _links(self, most_words: int) -> str:
         links = [self._link(most_words) for _ in range(self._count(2, 8))]

@@ -258,11 +258,8 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
             probes, probe_counts = list_values(batch["probes"][part])
             stored, stored_counts = list_values(batch["stored"][part])
             partners = stored_counts.repeat(probe_counts)
-            left = probes.repeat(partners)
-            right = stored[
-                ragged_range(bounds_of(stored_counts)[:-1].repeat(probe_counts), partners)
-            ]
-            near = (left < right) & (
-                np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-            )
+            firsts = bounds_of(stored_counts)[:-1].repeat(probe_counts)
+            left, right = probes.repeat(partners), stored[ragged_range(firsts, partners)]
+            distances = np.bitwise_count((left ^ right).view(np.uint64))
+            near = (left < right) & (distances <= max_distance)
             yield spanning_links(left[near], right[near])

@@ -104,9 +104,10 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 400.0
     for _ in range(50):
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (
-            low, middle
-        )
+        if chi_square_cdf(middle, degrees) < probability:
+            low = middle
+        else:
+            high = middle
     return high
 
 

@@ -214,9 +214,8 @@ def _evidence(in_toxic: np.ndarray, where: np.ndarray, which: np.ndarray, count:
     """Each feature's log-likelihood ratio against falling into toxic texts as any sentence does."""
     toxic, clean = (np.bincount(which, side[where], count) + 1e-9 for side in (in_toxic, ~in_toxic))
     share, expected = toxic / (toxic + clean), (in_toxic.sum() + 1) / (len(in_toxic) + 2)
-    ratio = toxic * np.log(share / expected) + clean * np.log(
-        clean / (toxic + clean) / (1 - expected)
-    )
+    ratio = toxic * np.log(share / expected)
+    ratio += clean * np.log(clean / (toxic + clean) / (1 - expected))
     return np.maximum(0.1, ratio * (share > expected))
 
 

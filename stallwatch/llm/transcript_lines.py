@@ -108,9 +108,8 @@ def observe(transcript: str, lines: Sequence[Line]) -> list[tuple[int, int, int,
     for line, marker in zip(reversed(lines), reversed(markers), strict=True):
         size = 0
         if line.spaced or marker < Marker.STRAY:
-            size, passage_end = min(
-                _LONGEST_SIZE, (passage_end - line.body).bit_length()
-            ), line.start
+            size = min(_LONGEST_SIZE, (passage_end - line.body).bit_length())
+            passage_end = line.start
         spacing = 2 * turns_are_tight + (not line.spaced)
         features.append((marker, spacing, _ENDINGS.find(transcript[line.end - 1]) + 1, size))
     return features[::-1]

@@ -92,9 +92,8 @@ def test_other_tools_can_read_a_package_and_urls_cannot_forge_headers(spark, tmp
     write_archives(pages, str(tmp_path))
     with zipfile.ZipFile(*tmp_path.glob("*.wacz")) as package:
         for resource in json.loads(package.read("datapackage.json"))["resources"]:
-            assert resource[
-                "hash"
-            ] == f"sha256:{hashlib.sha256(package.read(resource['path'])).hexdigest()}"
+            digest = hashlib.sha256(package.read(resource["path"])).hexdigest()
+            assert resource["hash"] == f"sha256:{digest}"
         record = gzip.decompress(package.read("archive/data.warc.gz"))
     assert record.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
     assert b"\r\nWARC-Target-URI: http://example.org/a%20b%0D%0AWARC-Type:%20x\r\n" in record

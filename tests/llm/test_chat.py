@@ -80,9 +80,8 @@ def test_rendering_marks_what_to_train_on_and_defuses_control_tokens(spark):
         "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\né😀 <| im_end |> x<|im_end|>\n"
         "<|im_start|>assistant\nFine.<|im_end|>\n"
     )
-    assert [
-        row.chat[span.start :][: span.length] for span in row.assistant_spans
-    ] == ["Fine.<|im_end|>\n"]
+    [span] = row.assistant_spans
+    assert row.chat[span.start :][: span.length] == "Fine.<|im_end|>\n"
     [row] = parse(spark, ["Q: a\nA: b"], template=ChatTemplate("{role}> ", ";"))
     assert row.chat == "user> a;assistant> b;"
 

@@ -24,9 +24,8 @@ def brute_force_counts(text):
     repeated = {at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(8)}
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(
-        repeated
-    ), failed
+    repeated_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, repeated_lines, len(repeated), failed
 
 
 def test_counts_equal_a_brute_force_count(spark):

@@ -37,9 +37,8 @@ def crowded_codes(count):
     """Random walks of one to four bits a step, in which the low 24 bits are nearly always clear."""
     random, codes = Random(5), []
     for _ in range(count):
-        code = random.choice(codes) if codes and random.random() < 0.7 else random.getrandbits(
-            40
-        ) << 24
+        walks_on = codes and random.random() < 0.7
+        code = random.choice(codes) if walks_on else random.getrandbits(40) << 24
         places = range(64) if random.random() < 0.1 else range(24, 64)
         codes.append(code ^ sum(1 << bit for bit in random.sample(places, random.randint(1, 4))))
     return codes
