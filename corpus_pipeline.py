@@ -64,12 +64,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``<sf_dir>/documents.parquet``. An empty table gives an empty result."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+    """Apply all stages to ``<sf_dir>/documents.parquet``. An empty table gives an empty result.
+
+    Only the last stage's table is left in the shared folder, until the application ends.
+    """
+    docs, result_path = read_table(spark, sf_dir, "documents"), scratch_path(spark, "packed")
+    with scratch_scope(spark):
+        paths = [*(scratch_path(spark, name) for name, _ in STAGES[:-1]), result_path]
+        for (_, stage), path in zip(STAGES, paths, strict=True):
+            with scratch_scope(spark):
+                kept = stage(spark, docs, sf_dir)
+                kept.write.parquet(path)
+            docs = spark.read.schema(kept.schema).parquet(path)
     return docs
