@@ -6,6 +6,7 @@ import pytest
 from stallwatch.models.importance import FOREST_FEATURES, HealthForest, strongest_drivers
 from stallwatch.models.queries import driver_importance, forest_health_predictions
 from stallwatch.operators.forest import ForestSettings
+from tests.stages import watch_stages
 
 FEW_TREES = ForestSettings(trees=12)
 
@@ -91,3 +92,9 @@ def test_every_month_gets_a_prediction_within_the_range_of_scores(spark, data_di
     scores = found["health_score"]
     assert found["predicted_score"].between(scores.min(), scores.max()).all()
     assert (found["residual"] == scores - found["predicted_score"]).all()
+
+
+def test_all_groves_share_one_shuffle_of_the_training_rows(spark):
+    with watch_stages(spark) as stages:
+        HealthForest(planted(spark, 997), ForestSettings(trees=81, max_depth=1))
+    assert [stage.rows_shuffled for stage in stages].count(997) == 1
