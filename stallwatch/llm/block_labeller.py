@@ -44,9 +44,9 @@ class LabellerSettings:
     units: int = 24
     sample_pages: int = 300
     sample_bytes: int = 16 * 2**20
-    layouts: int = 1600
+    layouts: int = 2400
     steps: int = 600
-    batch_pages: int = 16
+    batch_pages: int = 32
     stretch_blocks: int = 96
     learning_rate: float = 0.015
     seed: int = 42

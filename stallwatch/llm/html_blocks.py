@@ -62,6 +62,8 @@ _MARKUP = re.compile(
            | [!?][^>]*+ >? )""",
     re.DOTALL | re.VERBOSE,
 )
+# Python refuses to read a number of thousands of digits, and no character has one.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_][\w-]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -150,7 +152,7 @@ class _Reader:
         self._link_chars = 0
 
     def add_text(self, text: str) -> None:
-        self._parts.append(unescape(text))
+        self._parts.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
         if self.in_link:
             self._link_chars += len(self._parts[-1].strip())
 

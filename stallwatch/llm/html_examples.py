@@ -33,6 +33,20 @@ _NAMES = BOILERPLATE_NAMES | {"article": ARTICLE_NAMES, "main": MAIN_NAMES, "hea
 _SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside"} | {
     tag: tag for tag in ("article", "footer", "form", "header", "main")
 }
+# How often a site uses semantic tags, and how often telling names.
+_HABITS = ((1, 0.9), (0.6, 0.6), (0.6, 0), (0, 0.9), (0, 0), (0, 0))
+# What an article holds besides paragraphs: the markup around all items and around each, the most
+# items, and the most words in one.
+_SET_PIECES = (
+    ("{}", "<h2>{}</h2>", 1, 10),
+    ("{}", "<h3>{}</h3>", 1, 20),
+    ("<ul>{}</ul>", "<li>{}</li>", 6, 60),
+    ("<ol>{}</ol>", "<li>{}</li>", 6, 60),
+    ("<table><tr>{}</table>", "<td>{}</td>", 6, 12),
+    ("<blockquote>{}</blockquote>", "{}", 1, 80),
+    ("<blockquote>{}</blockquote>", "<p>{}</p>", 2, 80),
+    ("{}", "<pre>{}</pre>", 1, 80),
+)
 # Wording that is typical of page furniture.
 _STOCK_PHRASES = (
     "Advertisement",
@@ -47,12 +61,14 @@ _STOCK_PHRASES = (
 def label_by_landmarks(blocks: Sequence[Block]) -> list[int]:
     """1 for blocks that the markup shows to be article, 0 for furniture, else ``UNLABELLED``."""
     plain = [block for block in blocks if BOILERPLATE not in block.element.marks]
+    titles = [b for b in plain if b.element.tag == "h1" and HEADER not in b.element.marks]
 
-    def holds_most_text(mark: str) -> bool:
-        return sum(len(b.text) * (1 if mark in b.element.marks else -1) for b in plain) > 0
+    def is_credible(mark: str) -> bool:
+        """Teasers and comments are marked up as articles too, but lack the title or the bulk."""
+        has_bulk = sum(len(b.text) * (1 if mark in b.element.marks else -1) for b in plain) > 0
+        return has_bulk and (not titles or any(mark in title.element.marks for title in titles))
 
-    # Teasers are often marked up as articles too, so a landmark counts only if it is the bulk.
-    landmark = next(filter(holds_most_text, (ARTICLE, MAIN)), None)
+    landmark = next(filter(is_credible, (ARTICLE, MAIN)), None)
 
     def label(block: Block) -> int:
         marks = block.element.marks
@@ -77,7 +93,7 @@ class _Layout:
 
     def __init__(self, words: Sequence[str], random: Random) -> None:
         self._words, self._random = words, random
-        self._semantic, self._telling = random.choice([(1, 0.9), (0.6, 0.6), (0, 0.9), (0, 0)])
+        self._semantic, self._telling = random.choice(_HABITS)
         named = self._names(None)
         forms = ["<p>{}</p>", f"<p{named}>{{}}</p>", "<div>{}</div>", "{}<br>"]
         [self._paragraph] = random.choices(
@@ -85,10 +101,16 @@ class _Layout:
         )
 
     def page(self) -> str:
-        return self._table_page() if self._chance(0.08) else self._flowing_page()
+        kinds = (self._flowing_page, self._table_page, self._bare_page)
+        return self._random.choices(kinds, [86, 8, 6])[0]()
+
+    def _bare_page(self) -> str:
+        """No furniture, and perhaps no markup at all."""
+        body = self._random.choice([self._prose(250), self._passages(8), self._article()])
+        return self._wrapped(self._region("article", body) if self._chance(0.3) else body)
 
     def _table_page(self) -> str:
-        passages = "".join(self._passage() for _ in range(self._count(2, 24)))
+        passages = self._passage() + self._passages(24)
         rows = [
             [self._blurb(1, 6)],
             [self._links(3), self._title() + passages, self._blurb(3, 25) * self._chance(0.6)],
@@ -99,10 +121,13 @@ class _Layout:
     def _flowing_page(self) -> str:
         above = self._some(self._notice, self._header, self._menu, self._advert)
         after = self._some(self._tools, self._advert, self._sidebar, self._comments, self._form)
-        middle = self._some(self._menu, self._advert, rate=0.15) + self._article() + after
+        # Only where regions are marked can a page without an article be told from a short one.
+        article = "" if self._chance(0.12 * self._telling) else self._article() + after
+        middle = self._some(self._menu, self._advert, rate=0.15) + article
         if self._chance(0.5):
             middle = self._region("main", middle)
-        columns = [middle, self._some(self._sidebar), self._some(self._comments, rate=0.2)]
+        comments = self._some(self._comments, rate=0.2) if article else ""
+        columns = [middle, self._some(self._sidebar), comments]
         if self._chance(0.4):
             columns.insert(0, columns.pop(1))
         below = self._some(self._footer, rate=0.85) + self._some(self._notice, rate=0.2)
@@ -114,7 +139,11 @@ class _Layout:
         title = self._title()
         if self._chance(0.15):
             title = self._region("header", title + self._some(self._tools))
-        body = "".join(self._passage() for _ in range(self._count(1, 24)))
+        sections = (f"<section>{self._passages(6)}</section>" for _ in range(self._count(1, 6)))
+        body = "".join(sections) if self._chance(0.12) else self._passages(24)
+        if self._chance(0.08) and self._paragraph.startswith("<p"):
+            # No element at all sets this article apart from its surroundings.
+            return title + body
         if self._chance(0.3):
             body = self._region(self._random.choice(["main", "article"]), body, "div")
         ending = self._some(self._tools, self._footer, self._comments, rate=0.12)
@@ -124,24 +153,20 @@ class _Layout:
         tag = self._random.choice(["h1", "h1", "h1", "h2"])
         return f"<{tag}>{_ARTICLE_TEXT}{self._text(2, 12)}</{tag}>" * self._chance(0.8)
 
-    def _passage(self) -> str:
-        def prose(tag: str | None, most: int) -> str:
-            link = f" {self._link()} {self._text(3, 30)}" if self._chance(0.15) else ""
-            text = f"{_ARTICLE_TEXT}{self._text(1, most, stock=0.03)}{link}"
-            return f"<{tag}>{text}</{tag}>" if tag else self._paragraph.format(text)
+    def _passages(self, most: int) -> str:
+        return "".join(self._passage() for _ in range(self._count(1, most)))
 
-        [kind] = self._random.choices(
-            ["text", "h2", "ul", "tr", "blockquote", "pre"], [40, 4, 2, 1, 2, 1]
-        )
-        if kind == "ul":
-            return f"<ul>{''.join(prose('li', 30) for _ in range(self._count(2, 6)))}</ul>"
-        if kind == "tr":
-            cells = "".join(prose("td", 12) for _ in range(self._count(2, 6)))
-            return f"<table><tr>{cells}</table>"
-        if kind != "text":
-            return prose(kind, 10 if kind == "h2" else 80)
+    def _passage(self) -> str:
+        if self._chance(0.2):
+            outer, inner, items, words = self._random.choice(_SET_PIECES)
+            parts = (inner.format(self._prose(words)) for _ in range(self._count(1, items)))
+            return outer.format("".join(parts))
         inset = self._some(self._advert, self._sidebar, self._form, rate=0.03 * self._telling)
-        return prose(None, self._random.choice([40, 250, 250])) + inset
+        return self._paragraph.format(self._prose(self._random.choice([40, 250, 250]))) + inset
+
+    def _prose(self, most_words: int) -> str:
+        link = f" {self._link()} {self._text(3, 30)}" if self._chance(0.15) else ""
+        return f"{_ARTICLE_TEXT}{self._text(1, most_words, stock=0.03)}{link}"
 
     def _header(self) -> str:
         tag = self._random.choice(["h1", "div", "p"])
@@ -150,7 +175,8 @@ class _Layout:
         return self._region("header", f"<{tag}>{name}</{tag}>{motto}{self._some(self._menu)}")
 
     def _menu(self) -> str:
-        return self._region("menu", self._links(3))
+        links = self._links(3)
+        return links if self._chance(0.15) and "<ul>" in links else self._region("menu", links)
 
     def _tools(self) -> str:
         return self._region("tools", self._links(2))
@@ -177,14 +203,17 @@ class _Layout:
         body = self._random.choice(
             ["<p>{}</p>", "<p>{}</p>", " {}", '<div class="content">{}</div>']
         )
-        signed, answerable = self._chance(0.7), self._chance(0.4)
+        byline = self._random.choice(["", "<div>{}</div>", "<header>{}</header>", "<b>{}</b>"])
+        answerable = self._chance(0.4)
 
         def comment() -> str:
-            author = f"<div>{self._link(2)} {self._text(1, 4)}</div>" if signed else ""
+            author = byline.format(f"{self._link(2) * answerable} {self._text(1, 4)}")
             reply = "<div><a>Reply</a></div>" if answerable else ""
             return f"<{tag}{names}>{author}{body.format(self._text(3, 150))}{reply}</{tag}>"
 
-        heading = f"<h2>{self._text(1, 3)}</h2>" if self._chance(0.6) else ""
+        level = self._random.randint(2, 4)
+        wording = self._random.choice([*_NAMES["comments"], self._text(1, 3), self._text(1, 3)])
+        heading = f"<h{level}>{wording}</h{level}>" if self._chance(0.6) else ""
         return self._region(
             "comments", heading + "".join(comment() for _ in range(self._count(1, 8)))
         )

@@ -1,4 +1,4 @@
-"""Main text from pages in layouts that training never saw. The pages are made up for the tests."""
+"""Main text from held-out pages and hand-written layouts, which are made up for the tests."""
 
 import html
 import re
@@ -105,6 +105,7 @@ def test_an_empty_crawl_still_trains(spark):
         ("<a title='a>b' href=x>link</a><svg/>ed<textarea><p>no</textarea>", ["linked"]),
         ("<!DOCTYPE html><?xml?>a<script>never closed<p>b", ["a"]),
         ("a<!-- never closed", ["a"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="endless reference"),
         ('a<p class="cut', ["a"]),
     ],
 )
