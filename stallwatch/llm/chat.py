@@ -150,7 +150,7 @@ def format_chats(
     Turns are trimmed and lose their markers. A control token inside one is defused to ``<| so |>``,
     so that no text can forge a turn. A null or blank transcript has no turns and an empty chat; a
     tie between roles goes to the earlier of system, user and assistant. Each row is read whole and
-    by itself, with no shuffle. Columns named like the new ones are replaced.
+    by itself. Columns named like the new ones are replaced.
     """
     result_type = to_arrow_type(StructType.fromDDL(_CHAT_SCHEMA))
 

@@ -62,8 +62,8 @@ def extract_main_text(
 
     The text is the blocks that ``model`` takes for article, in page order, joined by ``separator``.
     Character references are decoded, and white space within a block becomes one space. A page that
-    is null or has no article gives the empty text. Each row is read whole and by itself, with no
-    shuffle. Columns named like the new ones are replaced.
+    is null or has no article gives the empty text. Each row is read whole and by itself.
+    Columns named like the new ones are replaced.
     """
 
     @F.arrow_udf(_TEXT_SCHEMA)

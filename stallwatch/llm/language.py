@@ -154,7 +154,7 @@ def identify_languages(
     """Add ``lang_pred`` and its ``score`` from 0 to 1, replacing columns of those names.
 
     A text that is null or has no letter is ``und`` with score 0. A tie goes to the language that
-    sorts first. Each row is judged by itself, over its whole text, with no shuffle.
+    sorts first. Each row is judged by itself, over its whole text.
     """
     return with_fields(spread(docs), _prediction(model, text_column), _PREDICTION_SCHEMA)
 

@@ -166,8 +166,7 @@ def score_toxicity(
     """Add ``score`` from 0 to 1 and the ``offending`` sentences, replacing columns of those names.
 
     A sentence is given by its ``start`` from 0 and its ``length``, in code points, and its own
-    score. A text that is null or has no word scores 0. Each row is judged by itself, over its whole
-    text, with no shuffle.
+    score. A text that is null or has no word scores 0. Each row is judged by itself, and whole.
     """
 
     @F.arrow_udf(_SCORE_SCHEMA)
