@@ -37,7 +37,9 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 
 def text_slices(texts: pa.Array, budget: int = 2**20) -> Iterator[pa.Array]:
     """``texts`` in runs of whole texts of about ``budget`` bytes."""
-    return (texts[part] for part in slices_within(byte_lengths(texts) + 1, budget))
+    yield from (texts[part] for part in slices_within(byte_lengths(texts) + 1, budget))
+    # A worker outlives its task, and would sit on this memory while other stages run.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -153,7 +153,7 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
 def _identity() -> Column:
     """Finds a document again, even if its id is null or shared with another."""
     content = F.xxhash64(F.isnull("source"), "source", "text")
-    return F.struct("doc_id", content.alias("content")).alias("identity")
+    return F.concat_ws(" ", F.hex(content), F.col("doc_id").cast("string")).alias("identity")
 
 
 def _plan_sources(

@@ -82,8 +82,11 @@ def drop_near_duplicates(
     """
     rooted = _rooted(docs, settings, id_column, text_column)
     keepers = rooted.groupBy("root").agg(F.min("identity").alias("identity"))
-    rows = docs.select(_identity(id_column, text_column), F.struct("*").alias("document"))
-    return rows.dropDuplicates(["identity"]).join(keepers, "identity", "semi").select("document.*")
+    # As a string, the key lets merging repeats and joining share one shuffle of the texts.
+    key = _identity(id_column, text_column).cast("string").alias("key")
+    rows = docs.select(key, F.struct("*").alias("document")).dropDuplicates(["key"])
+    kept = rows.join(keepers.selectExpr("string(identity) AS key"), "key", "semi")
+    return kept.select("document.*")
 
 
 def _identity(id_column: str, text_column: str) -> Column:

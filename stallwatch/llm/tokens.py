@@ -18,7 +18,7 @@ from stallwatch.llm.tables import named, spread, valid_text
 ID_TYPE = np.dtype("<u4")
 
 _ID_LISTS = pa.list_(pa.uint32())
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _REMEMBERED_WORDS = 1_000_000
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _STOPS = ("", ".", ",", ";", ":", "!", "?")
@@ -137,6 +137,7 @@ def tokenize_pieces(
                 ids, counts = encoder().encode(batch["text"][part])
                 closed = np.insert(ids, np.cumsum(counts), end_id).astype(ID_TYPE, copy=False)
                 yield _cut_pieces(batch["doc_id"][part], closed, counts + 1, max_length)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(named(id_column).alias("doc_id"), valid_text(text_column).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
