@@ -168,9 +168,8 @@ def _write_package(
 
 
 def _resource(path: str, digest: str, size: int) -> dict:
-    return {
-        "name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{digest}", "bytes": size
-    }
+    name = path.rpartition("/")[2]
+    return {"name": name, "path": path, "hash": f"sha256:{digest}", "bytes": size}
 
 
 def _encode_page(page: dict, date: str, level: int) -> bytes:

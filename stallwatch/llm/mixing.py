@@ -100,9 +100,8 @@ class Mix:
         text = F.when(F.col("taken") == F.col("size"), F.col("document.text")).otherwise(
             F.expr(f"transform(array({_SPACED_WORDS}), words -> {stretches})[0]")
         )
-        return parts.select(
-            F.col("document").withField("text", text).alias("drawn")
-        ).select("drawn.*")
+        drawn = F.col("document").withField("text", text)
+        return parts.select(drawn.alias("drawn")).select("drawn.*")
 
     def _with_documents(self, by: Sequence[str], span: str) -> DataFrame:
         """Gather the spans of each document, and join the ``document`` itself to them."""

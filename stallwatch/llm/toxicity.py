@@ -199,9 +199,8 @@ def train_noisy_or(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySetting
         )
         # With nothing hidden, this is the gradient of the noisy-or. Blame is shared out as in the
         # whole document, so that hiding the offending sentence incriminates no other.
-        slopes = np.where(
-            toxic, -seen / np.expm1(seen) / whole, 1.0
-        )[owners] * sigmoid(logits) * shown
+        blame = np.where(toxic, -seen / np.expm1(seen) / whole, 1.0)
+        slopes = blame[owners] * sigmoid(logits) * shown
         gradient = np.bincount(which, slopes[where], len(features)) + penalties
         rate = settings.learning_rate * (1 - step / settings.steps)
         optimiser.step({"weights": gradient, "bias": slopes.sum()}, rate)

@@ -58,9 +58,8 @@ class Words:
             yield words, scramble(prefixes)
         for size in _SUFFIX_BYTES:
             words = np.flatnonzero(self.lengths >= size)
-            yield words, scramble(
-                ~self._read(self.starts[words] + self.lengths[words] - size, size)
-            )
+            suffixes = self._read(self.starts[words] + self.lengths[words] - size, size)
+            yield words, scramble(~suffixes)
 
     def _read(self, starts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
         return self._octets[starts] & _LOW_BYTES[counts]

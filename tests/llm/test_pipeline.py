@@ -40,7 +40,5 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tokenizer_dir)
 def test_an_empty_corpus_passes_through_every_stage(spark, tokenizer_dir, tmp_path):
     as_documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == [
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
-    ]
+    assert packed.columns == "doc_id piece start length ids_crc32 sequence_id offset".split()
     assert packed.isEmpty()
