@@ -39,7 +39,7 @@ def event_log_settings(folder: Path) -> dict[str, str]:
 @contextmanager
 def watch_stages(spark: SparkSession) -> Iterator[list[Stage]]:
     """Yield a list that is filled from the event log when the block ends."""
-    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    [log] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("[!.]*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty()
     start, found = log.stat().st_size, []
