@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import fields, measures
-from stallwatch.operators.joins import find_hot_keys, look_up
+from stallwatch.operators.joins import KeyProbe, find_hot_keys, look_up
 from stallwatch.operators.mode import totals_with_mode
 from stallwatch.operators.ordering import with_row_number
 from stallwatch.plans.orders import DELIVERY_MEASURES, dated_orders, roll_up_reviews, with_buyers
@@ -43,11 +43,18 @@ def translate_products(market: Marketplace) -> DataFrame:
 
 def categorize_lines(market: Marketplace) -> DataFrame:
     """Add each line's local category name and its ``category``: English if known, else local."""
+    return with_categories(market.items, market, market.item_keys)
+
+
+def with_categories(
+    rows: DataFrame, market: Marketplace, keys_like: KeyProbe | None = None
+) -> DataFrame:
+    """Add the columns of ``categorize_lines`` to any ``rows`` that have a ``product_id``."""
     english_or_local = "coalesce(product_category_name_english, product_category_name)"
     categories = translate_products(market).selectExpr(
         "product_id", "product_category_name", *fields(category=english_or_local)
     )
-    return look_up(market.items, categories, "product_id", "left", keys_like=market.item_keys)
+    return look_up(rows, categories, "product_id", "left", keys_like=keys_like)
 
 
 def order_sellers(items: DataFrame) -> DataFrame:

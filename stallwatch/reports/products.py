@@ -8,7 +8,7 @@ from stallwatch.cluster.workspace import materialize
 from stallwatch.functions import fields, literal, measures
 from stallwatch.operators.joins import look_up
 from stallwatch.operators.ordering import with_row_number
-from stallwatch.plans.facts import SALE_KEY, categorize_lines
+from stallwatch.plans.facts import SALE_KEY, with_categories
 from stallwatch.plans.orders import dated_orders, roll_up_reviews
 from stallwatch.policy import UNKNOWN
 from stallwatch.sources.marketplace import Marketplace
@@ -66,7 +66,7 @@ def _count_reviews(market: Marketplace) -> DataFrame:
             )
         )
     )
-    return categorize_lines(market.with_tables(order_items=materialize(counted))).selectExpr(
+    return with_categories(materialize(counted), market).selectExpr(
         "seller_id",
         "product_id",
         *fields(category=f"coalesce(category, {literal(UNKNOWN)})"),

@@ -29,6 +29,7 @@ from stallwatch.plans.queries import order_seller_facts, seller_momentum
 from stallwatch.plans.scores import score_panel
 from stallwatch.quality.queries import dropped_order_lines
 from stallwatch.reports.cohorts import build_queues
+from stallwatch.reports.queries import product_quality_audit
 from stallwatch.streaming.buyers import track_repeat_orders
 from stallwatch.streaming.interventions import refresh_interventions
 from stallwatch.streaming.monthly import track_fulfillment, track_sales, track_satisfaction
@@ -233,6 +234,14 @@ def test_salted_plans_match_their_definitions(spark, data_dir, configure, query)
     assert_matches_sql(query(spark, data_dir), data_dir, definition(query.__name__))
 
 
+def test_products_are_audited_when_no_table_fits_a_broadcast(spark, configure, tmp_path):
+    folder = marketplaces.write(marketplaces.odd(), tmp_path)
+    configure(MINIATURE_CLUSTER)
+    audit = product_quality_audit(spark, folder)
+    assert not audit.isEmpty()
+    assert_matches_sql(audit, folder, definition("product_quality_audit"))
+
+
 def test_lines_times_reviews_are_counted_without_being_paired(spark, market):
     skewed, hot = skewed_market(spark, market, "order_id"), ROWS // 3
     item_rows = hot * hot + ROWS - hot
