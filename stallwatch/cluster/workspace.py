@@ -92,6 +92,21 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return stored, observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` now, and hold them on the executors until the block ends.
+
+    Unlike a stored table they keep their partitioning and order, which spares later steps a
+    shuffle. A lost partition is computed again, so they should derive from stored tables.
+    """
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of Python rows, such as model parameters, as a table of known size.
 

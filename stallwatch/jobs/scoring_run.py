@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+import math
+from collections.abc import Callable, Collection, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.cluster.concurrency import run_together
-from stallwatch.cluster.workspace import materialize, scratch_scope
+from stallwatch.cluster.workspace import cached, materialize, scratch_scope
 from stallwatch.jobs.outputs import OutputFolders
 from stallwatch.models.effects import summarize_regressions
 from stallwatch.models.importance import HealthForest
 from stallwatch.models.segments import MAX_CLUSTERS, segment_sellers
 from stallwatch.operators.forest import ForestSettings
 from stallwatch.operators.kmeans import KMeansSettings
-from stallwatch.plans.panel import PANEL_COLUMNS, build_panel
+from stallwatch.plans.panel import PANEL_COLUMNS, PANEL_KEY, build_panel
 from stallwatch.plans.scores import score_panel
 from stallwatch.policy import PLAYBOOK, SCORECARD, Playbook, Scorecard
 from stallwatch.reports.dashboard import attach_segments, list_interventions
@@ -25,6 +27,8 @@ from stallwatch.sources.schemas import TABLES
 
 log = logging.getLogger(__name__)
 
+_MONTHS_PER_RANGE = 100_000
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -65,8 +69,9 @@ def run_scoring(
     """
     exports = Marketplace.from_csv(spark, data_dir, file_names=file_names, single_line=single_line)
     folders = OutputFolders(output_dir, dashboard_dir)
-    with scratch_scope(spark):
-        tables = compute_outputs(exports.staged(list(TABLES)), settings)
+    with scratch_scope(spark), ExitStack() as held:
+        market = exports.staged(list(TABLES))
+        tables = compute_outputs(market, settings, lambda rows: held.enter_context(cached(rows)))
         folders.write(spark, tables)
         report = RunReport(
             seller_months=tables["seller_month_scores"].count(),
@@ -80,10 +85,16 @@ def run_scoring(
 
 
 def compute_outputs(
-    market: Marketplace, settings: RunSettings = RunSettings()
+    market: Marketplace,
+    settings: RunSettings = RunSettings(),
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> dict[str, DataFrame]:
-    """The outputs by name, all backed by stored tables or fitted models."""
-    scored = materialize(score_panel(build_panel(market), settings.scorecard))
+    """The outputs by name, all backed by computed tables or fitted models.
+
+    ``keep`` computes and holds the two wide monthly tables. If it preserves their partitioning, the
+    steps by seller need no shuffle, and the three monthly outputs share one sort.
+    """
+    scored = keep(score_panel(build_panel(market), settings.scorecard))
     segments, importance, regressions = run_together(
         scored.sparkSession,
         [
@@ -94,12 +105,19 @@ def compute_outputs(
             lambda: summarize_regressions(scored),
         ],
     )
+    cores = scored.sparkSession.sparkContext.defaultParallelism
+    ranges = max(cores, math.ceil(scored.count() / _MONTHS_PER_RANGE))
+    dashboard = keep(
+        attach_segments(scored, segments, settings.playbook)
+        .repartitionByRange(ranges, *PANEL_KEY)
+        .sortWithinPartitions(*PANEL_KEY)
+    )
     return {
-        "seller_month_metrics": scored.select(*PANEL_COLUMNS),
-        "seller_month_scores": scored,
+        "seller_month_metrics": dashboard.select(*PANEL_COLUMNS),
+        "seller_month_scores": dashboard.select(*scored.columns),
         "seller_segments": segments,
         "driver_importance": importance,
         "driver_regressions": regressions,
-        "dashboard_dataset": attach_segments(scored, segments, settings.playbook),
+        "dashboard_dataset": dashboard,
         "intervention_list": list_interventions(segments),
     }

@@ -55,6 +55,10 @@ class KeyProbe:
         """The values of ``key`` that would each take half a task's share of the rows."""
         return _hot_shares(self.heaviest(key), self.total, self._rows)
 
+    def is_even(self, key: str) -> bool:
+        """Whether the table was measured, and no value of ``key`` other than null is hot."""
+        return self.total > 0 and not self.hot(key).keys() - {None}
+
     @cached_property
     def _measured(self) -> tuple[float, dict[str, dict[object, float]]]:
         if self._rows.isStreaming or _fits_a_broadcast(self._rows):

@@ -62,6 +62,15 @@ def order_sellers(items: DataFrame) -> DataFrame:
     return items.where(HAS_SALE_KEY).select(*SALE_KEY).distinct()
 
 
+def gather_orders(lines: DataFrame, market: Marketplace) -> DataFrame:
+    """The ``lines`` that belong to a sale, partitioned by order unless an order may be hot.
+
+    Rolling them up and joining them to the orders then take that one shuffle.
+    """
+    sold = lines.where(HAS_SALE_KEY)
+    return sold.repartition("order_id") if market.item_keys.is_even("order_id") else sold
+
+
 def roll_up_lines(items: DataFrame) -> DataFrame:
     """Sales value, freight and item count of each order and seller."""
     return items.where(HAS_SALE_KEY).groupBy(*SALE_KEY).agg(*measures(**_LINE_TOTALS))
@@ -69,11 +78,14 @@ def roll_up_lines(items: DataFrame) -> DataFrame:
 
 def roll_up_lines_with_category(market: Marketplace) -> DataFrame:
     """``roll_up_lines`` with the number of distinct products and the most frequent category."""
-    lines = categorize_lines(market).where(HAS_SALE_KEY)
+    lines = gather_orders(categorize_lines(market), market)
+    gather_by = ["order_id"] if market.item_keys.is_even("order_id") else SALE_KEY
     # A product has one category, so distinct products add up over categories.
     totals = {**_LINE_TOTALS, "product_count": "count(DISTINCT product_id)"}
     labelled = lines.withColumnRenamed("category", "primary_category")
-    return totals_with_mode(labelled, SALE_KEY, totals, "primary_category", UNKNOWN)
+    return totals_with_mode(
+        labelled, SALE_KEY, totals, "primary_category", UNKNOWN, gather_by=gather_by
+    )
 
 
 def build_sales(
@@ -89,7 +101,10 @@ def build_sales(
     # The joins by order come last and next to each other, so they share one shuffle of the orders.
     if reviews:
         orders = orders.join(roll_up_reviews(market.reviews), "order_id", "left")
-    lines = roll_up_lines_with_category(market) if categories else roll_up_lines(market.items)
+    if categories:
+        lines = roll_up_lines_with_category(market)
+    else:
+        lines = roll_up_lines(gather_orders(market.items, market))
     return look_up(lines, orders, "order_id", keys_like=market.item_keys)
 
 

@@ -11,7 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from stallwatch.functions import SECONDS_PER_DAY, clip, fields, measures, month_text, over
+from stallwatch.operators.lanes import lanes
 from stallwatch.operators.mode import totals_with_mode
+from stallwatch.operators.stacking import union_all
 from stallwatch.plans.facts import build_sales
 from stallwatch.policy import DELAY_LIMITS, MOMENTUM_LIMIT, UNKNOWN
 from stallwatch.sources.marketplace import Marketplace
@@ -122,13 +124,21 @@ _BUYER_METRICS = {
 
 def build_panel(market: Marketplace) -> DataFrame:
     """Every monthly metric of every seller, with the seller's place and main category."""
-    months = with_momentum(summarize_months(build_sales(market)))
-    return with_place(months, market.sellers).selectExpr(*PANEL_COLUMNS)
+    return union_all(
+        with_place(months, market.sellers).selectExpr(*PANEL_COLUMNS)
+        for months in _months_by_lane(build_sales(market), market)
+    )
 
 
 def build_metrics(market: Marketplace) -> DataFrame:
     """The panel without place and category, which no score needs and which cost three tables."""
-    return with_momentum(summarize_months(build_sales(market, categories=False)))
+    return union_all(_months_by_lane(build_sales(market, categories=False), market))
+
+
+def _months_by_lane(sales: DataFrame, market: Marketplace) -> list[DataFrame]:
+    """The months of ordinary sellers, whose sales are shuffled once, and those of any hot ones."""
+    by_seller = lanes(market.item_keys, "seller_id")
+    return [with_momentum(summarize_months(lane(sales))) for lane in by_seller]
 
 
 def summarize_months(sales: DataFrame) -> DataFrame:
