@@ -24,6 +24,8 @@ from stallwatch.cluster.sizing import is_single_machine
 from stallwatch.functions import measures
 
 LOCAL_SCRATCH = "STALLWATCH_LOCAL_SCRATCH"
+# For tables that are mostly ids. Snappy finds only repeats, and leaves random text at full size.
+DENSE_CODEC = "zstd"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -77,11 +79,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         store.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now, and return them as a table with no lineage behind it."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -88,14 +88,17 @@ def cast_fields(
     return text.selectExpr(*fields(**typed))
 
 
-def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+def write_csv(
+    rows: DataFrame, path: str, order_by: Sequence[str] = (), compression: str | None = None
+) -> None:
     """Publish ``rows`` as a folder of headed CSV files, in place of an earlier export.
 
-    With ``order_by`` the rows are sorted across the files, taken in name order.
+    With ``order_by`` the rows are sorted across the files, taken in name order. Files with a
+    ``compression``, such as ``gzip``, are read back like any others.
     """
     _writer(rows, path, order_by).options(
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_CSV_DIALECT
-    ).csv(path)
+    ).csv(path, compression=compression)
 
 
 def write_json(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:

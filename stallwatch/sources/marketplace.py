@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.cluster import filesystem
 from stallwatch.cluster.concurrency import run_together
-from stallwatch.cluster.workspace import materialize
+from stallwatch.cluster.workspace import DENSE_CODEC, materialize
 from stallwatch.operators.joins import KeyProbe
 from stallwatch.sources.files import NULL_TOKENS, cast_fields, scan_csv
 from stallwatch.sources.schemas import OPTIONAL_COLUMNS, TABLES, ddl
@@ -92,7 +92,7 @@ class Marketplace:
         """
 
         def stage(name: str) -> DataFrame:
-            return materialize(self.table(name).drop(*OPTIONAL_COLUMNS))
+            return materialize(self.table(name).drop(*OPTIONAL_COLUMNS), DENSE_CODEC)
 
         spark = self.table(tables[0]).sparkSession
         stored = run_together(spark, [partial(stage, name) for name in tables])

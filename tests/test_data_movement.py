@@ -2,7 +2,7 @@
 
 import pytest
 
-from stallwatch.cluster import workspace
+from stallwatch.cluster import sizing, workspace
 from stallwatch.definitions import definition
 from stallwatch.plans.panel import build_panel
 from stallwatch.sources import files
@@ -49,3 +49,16 @@ def test_a_cached_sorted_table_is_exported_without_another_sort(spark, tmp_path)
     assert (len(keys), keys) == (500, sorted(keys))
     assert not any(stage.rows_shuffled for stage in stages)
     assert not ordered.is_cached
+
+
+def test_staged_ids_take_well_under_their_length(spark):
+    market = Marketplace.from_frames(sellers=random_ids(spark, ROWS, "seller_id"))
+    assert sizing.estimated_bytes(market.staged(["sellers"]).sellers) < 22 * ROWS
+
+
+def test_a_compressed_export_reads_back_the_same(spark, tmp_path):
+    rows = workspace.small_frame(spark, [('two\r\n"lines"', 1), (None, 2)], "text string, n int")
+    files.write_csv(rows, str(tmp_path), compression="gzip")
+    found = files.read_csv(spark, str(tmp_path), dict(rows.dtypes))
+    assert {part.suffix for part in tmp_path.glob("part-*")} == {".gz"}
+    assert found.orderBy("n").collect() == rows.collect()
