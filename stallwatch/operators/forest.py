@@ -1,8 +1,9 @@
-"""An MLlib regression forest, grown as several smaller groves side by side.
+"""A regression forest: MLlib groves side by side for a small table, and shards for a large one.
 
 In MLlib every task sends a histogram for every open node of every tree, however few rows it holds,
 so adding partitions to get parallelism soon costs more than it gains. Trees are independent, so
-here the parallelism comes from the groves, and partitions can stay large.
+here the parallelism comes from the groves. Rows that outgrow one partition go to
+``sharded_forest``, which grows the same kind of trees from far fewer and smaller histograms.
 """
 
 from __future__ import annotations
@@ -21,6 +22,12 @@ from pyspark.sql import functions as F
 from stallwatch.cluster.concurrency import run_together
 from stallwatch.cluster.sizing import shuffle_partitions, task_memory_mb
 from stallwatch.functions import fields, weighted_sum
+from stallwatch.operators.sharded_forest import (
+    MAX_BINS,
+    MAX_DEPTH,
+    ShardedForest,
+    fit_sharded_forest,
+)
 
 _TREES_PER_GROVE = 40
 _ROWS_PER_PARTITION = 100_000
@@ -67,7 +74,7 @@ def fit_forest(
     features: Sequence[str],
     label: str,
     settings: ForestSettings = ForestSettings(),
-) -> Forest | None:
+) -> Forest | ShardedForest | None:
     """Grow each tree on its own bootstrap sample of all ``rows``; None if there are no rows.
 
     ``rows`` should be a stored table. Every feature is eligible at every split.
@@ -77,6 +84,8 @@ def fit_forest(
     partitions = math.ceil(rows.count() / _ROWS_PER_PARTITION)
     if not partitions:
         return None
+    if partitions > 1 and 0 < settings.max_depth <= MAX_DEPTH and 1 < settings.max_bins <= MAX_BINS:
+        return fit_sharded_forest(rows, ids, features, label, settings)
     # Cached with their lineage: they are shuffled once, and a lost partition is rebuilt in order.
     examples = _as_examples(rows, ids, features, partitions).select("_features", label).persist()
     # More room for histograms means fewer passes, and the same trees.
