@@ -3,9 +3,11 @@
 import pytest
 
 from stallwatch.cluster.workspace import materialize
+from stallwatch.models.importance import HealthForest, strongest_drivers
 from stallwatch.operators import forest
 from stallwatch.operators.forest import ForestSettings, fit_forest
 from tests.stages import watch_stages
+from tests.test_importance import FEW_TREES, planted
 
 FEATURES = ["strong", "weak", "noise"]
 SETTINGS = ForestSettings(trees=3)
@@ -31,3 +33,14 @@ def test_a_large_table_is_learned_and_predicted_with_one_shuffle_of_its_rows(spa
         found = predicted.selectExpr("count(prediction)", "max(abs(prediction - target))").first()
     assert tuple(found) == pytest.approx((120_000, 0), abs=0.05)
     assert sum(stage.rows_shuffled for stage in stages) < 120_000 + 200
+
+
+def test_shards_find_the_same_top_drivers_as_mllib(spark, monkeypatch):
+    def top(rows):
+        found = strongest_drivers(HealthForest(rows, FEW_TREES).importance(), count=2)
+        return {row.feature: row.importance for row in found.collect()}
+
+    expected = top(planted(spark, 2000))
+    monkeypatch.setattr(forest, "_ROWS_PER_PARTITION", 1000)
+    monkeypatch.delattr(forest, "_GroveRegressor")
+    assert top(planted(spark, 2000)) == pytest.approx(expected, abs=0.02)
