@@ -66,7 +66,7 @@ class StoredPanel:
     def _differences(self, fresh: DataFrame) -> DataFrame:
         """The rows that are new or revised. A revised one keeps its ``first_load``."""
         values = f"struct({', '.join(PANEL_COLUMNS)})"
-        touched = self._panel.read(keep=Touched(fresh, ["seller_id"]).keep)
+        touched = self._panel.read(keep=Touched(fresh, ["seller_id"]).narrow)
         stored = touched.selectExpr(*PANEL_KEY, *fields(_stored=values, _first="first_load"))
         return (
             fresh.join(stored, list(PANEL_KEY), "left")

@@ -7,38 +7,72 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.cluster.workspace import materialize_measured
-from stallwatch.operators.joins import look_up
+from stallwatch.cluster.workspace import materialize, materialize_measured
+from stallwatch.functions import fields, measures
+from stallwatch.operators.joins import KeyProbe, look_up
 
 # So few keys are also pushed into the scan, which then skips the pages that cannot hold them.
 MAX_PUSHED_KEYS = 1000
-# About two million ids. A batch with more is large enough to be worth a shuffle of the history.
-MAX_BROADCAST_BYTES = 128 * 2**20
+# About 37,000 ids. A batch with more is broadcast as a Bloom filter, at about a byte per key.
+MAX_BROADCAST_BYTES = 2 * 2**20
+# A key sets four bits in one 64-bit word of the filter, which lets some 3% of other keys through.
+_KEYS_PER_WORD = 8
+_BIT_SHIFTS = (40, 46, 52, 58)
+# The filter is broadcast, so beyond this size it lets more keys through instead of growing.
+_MAX_WORDS = 2**20
 
 
 class Touched:
-    """The values of the columns ``keys`` that occur in ``batch``, which is read once.
+    """The values of the columns ``keys`` that occur in ``batch``, which is read more than once.
 
     The size of the batch decides how rows are picked, and never which.
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
-        distinct = batch.select(*keys).dropna().distinct()
+        present = batch.select(*keys).dropna()
+        digest = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
         size = " + ".join(f"24 + octet_length(string({key}))" for key in keys)
-        values, measured = materialize_measured(distinct, count="count(*)", bytes=f"sum({size})")
-        self._values = values
-        self._is_small = (measured["bytes"] or 0) <= MAX_BROADCAST_BYTES
+        count, width = present.selectExpr(f"approx_count_distinct({digest})", f"avg({size})").head()
+        self._values = present.distinct()
+        self._is_small = count * (width or 0) <= MAX_BROADCAST_BYTES
         self._pushed = F.lit(True)
-        if 0 < measured["count"] <= MAX_PUSHED_KEYS and values.dtypes[0][1] in ("string", "bigint"):
-            leading = {value for [value] in values.select(keys[0]).collect()}
-            self._pushed = F.col(keys[0]).isin(*leading)
+        if self._is_small:
+            self._filter, measured = materialize_measured(self._values, count="count(*)")
+            self._passes = self._keys
+            is_plain = present.dtypes[0][1] in ("string", "bigint")
+            if 0 < measured["count"] <= MAX_PUSHED_KEYS and is_plain:
+                leading = {value for [value] in self._filter.select(keys[0]).collect()}
+                self._pushed = F.col(keys[0]).isin(*leading)
+        else:
+            word = f"pmod({digest}, {min(_MAX_WORDS, count // _KEYS_PER_WORD + 1)})"
+            bits = " | ".join(f"shiftleft(1L, int(({digest} >> {by}) & 63))" for by in _BIT_SHIFTS)
+            self._filter = materialize(
+                present.selectExpr(*fields(_word=word, _bits=bits))
+                .groupBy("_word")
+                .agg(*measures(_bits="bit_or(_bits)"))
+            )
+            self._passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
 
     def keep(self, history: DataFrame) -> DataFrame:
         """The rows of ``history`` with one of the batch's keys."""
-        candidates = history.where(self._pushed)
+        candidates = self.narrow(history)
+        return self.confirm(candidates, KeyProbe(candidates, self._keys[0]))
+
+    def narrow(self, history: DataFrame) -> DataFrame:
+        """The rows of ``keep``, and perhaps all rows of a few other keys. Nothing is shuffled."""
+        kept = history.where(self._pushed).join(F.broadcast(self._filter), self._passes, "semi")
+        return kept.select(*history.columns)
+
+    def confirm(self, rows: DataFrame, keys_like: KeyProbe | None = None) -> DataFrame:
+        """Drop the other keys from ``rows`` that were derived from those of ``narrow``.
+
+        It costs least once the rows are grouped by the keys. Give a probe if a key may be hot.
+        """
         if self._is_small:
-            kept = candidates.join(F.broadcast(self._values), self._keys, "semi")
+            return rows
+        if keys_like:
+            kept = look_up(rows, self._values, self._keys, "semi", keys_like=keys_like)
         else:
-            kept = look_up(candidates, self._values, self._keys, "semi")
-        return kept.select(*history.columns)
+            kept = rows.join(self._values, self._keys, "semi")
+        return kept.select(*rows.columns)

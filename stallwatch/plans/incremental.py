@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwatch.operators.joins import KeyProbe
+from stallwatch.operators.lanes import lanes
+from stallwatch.operators.stacking import union_all
 from stallwatch.operators.touched import Touched
 from stallwatch.plans.facts import SALE_KEY, build_sales
 from stallwatch.plans.panel import summarize_months, with_momentum
@@ -47,13 +52,19 @@ class SalesLedger:
         ``market`` holds everything that has arrived up to and including ``version``.
         """
         orders = Touched(mentions, ["order_id"])
-        mentioned = market.with_tables(
-            **{name: orders.keep(market.table(name)) for name in ORDER_TABLES}
-        )
-        sales = build_sales(mentioned, categories=self._categories)
+        tables = {name: orders.narrow(market.table(name)) for name in ORDER_TABLES}
+        accounts = Touched(tables["market_orders"], ["customer_id"]).narrow(market.accounts)
+        mentioned = market.with_tables(**tables, buyer_accounts=accounts)
+        candidates = build_sales(mentioned, categories=self._categories)
+        sales = orders.confirm(candidates, mentioned.item_keys)
         category = ["primary_category"] if self._categories else []
         self._sales.upsert(sales.select(*_SALE_COLUMNS, *category), version)
 
         sellers = Touched(self._sales.written_in(version), ["seller_id"])
-        history = self._sales.read(as_of=version, keep=sellers.keep)
-        return with_momentum(summarize_months(history))
+
+        def months(lane: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            # Merging the versions of a sale shares the lane's shuffle by seller.
+            history = self._sales.read(as_of=version, keep=lambda rows: lane(sellers.narrow(rows)))
+            return sellers.confirm(with_momentum(summarize_months(history)))
+
+        return union_all(map(months, lanes(KeyProbe(market.items, "seller_id"), "seller_id")))

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from stallwatch.cluster import filesystem
 from stallwatch.cluster.sizing import estimated_bytes
+from stallwatch.cluster.workspace import DENSE_CODEC
 from stallwatch.operators.ordering import top_k
 from stallwatch.operators.stacking import union_all
 from stallwatch.sources.files import MARK_SUCCESS
@@ -130,7 +131,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         folder = filesystem.join(self._path, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.option(MARK_SUCCESS, True).parquet(folder)
+        rows.write.option(MARK_SUCCESS, True).parquet(folder, compression=DENSE_CODEC)
         self._schema = rows.schema
         return folder
 

@@ -4,6 +4,7 @@ import pytest
 
 from stallwatch.cluster import sizing, workspace
 from stallwatch.definitions import definition
+from stallwatch.jobs.panel_loads import StoredPanel
 from stallwatch.plans.panel import build_panel
 from stallwatch.sources import files
 from stallwatch.sources.marketplace import Marketplace
@@ -62,3 +63,12 @@ def test_a_compressed_export_reads_back_the_same(spark, tmp_path):
     found = files.read_csv(spark, str(tmp_path), dict(rows.dtypes))
     assert {part.suffix for part in tmp_path.glob("part-*")} == {".gz"}
     assert found.orderBy("n").collect() == rows.collect()
+
+
+def test_a_small_load_does_not_shuffle_every_account(spark, base, configure, tmp_path):
+    idle = random_ids(spark, ROWS, "customer_id")
+    accounts = workspace.materialize(base.accounts.unionByName(idle, allowMissingColumns=True))
+    configure(MINIATURE_CLUSTER | {"spark.sql.shuffle.partitions": "2"})
+    with watch_stages(spark) as stages:
+        StoredPanel(spark, str(tmp_path)).apply(base.with_tables(buyer_accounts=accounts), 1)
+    assert 0 < sum(stage.rows_shuffled for stage in stages) < ROWS / 20
