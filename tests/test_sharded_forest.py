@@ -44,3 +44,18 @@ def test_shards_find_the_same_top_drivers_as_mllib(spark, monkeypatch):
     monkeypatch.setattr(forest, "_ROWS_PER_PARTITION", 1000)
     monkeypatch.delattr(forest, "_GroveRegressor")
     assert top(planted(spark, 2000)) == pytest.approx(expected, abs=0.02)
+
+
+def test_importance_is_the_share_of_variance_however_the_rows_arrive(spark):
+    rows = steps(spark, 6400)
+    first, second = (
+        forest.fit_sharded_forest(table, ["id"], FEATURES, "label", SETTINGS).importances()
+        for table in (rows, rows.repartition(5))
+    )
+    assert list(first) == list(second) == pytest.approx([100 / 101, 1 / 101, 0], abs=1e-3)
+    assert first[2] == 0
+
+
+def test_too_few_rows_for_two_leaves_are_not_split(spark):
+    fitted = forest.fit_sharded_forest(steps(spark, 16), ["id"], FEATURES, "label", SETTINGS)
+    assert not fitted.importances().any()
