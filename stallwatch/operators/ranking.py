@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallwatch.cluster.sizing import estimated_bytes
 from stallwatch.functions import fields, measures, number_array, over, tie_key
@@ -46,12 +47,16 @@ def percentile(rank_sum: str, pool_size: str) -> str:
     return f"(50 * ({rank_sum}) / {pool_size})"
 
 
-def with_rank_sums(rows: DataFrame, ids: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+def with_rank_sums(
+    rows: DataFrame, ids: Sequence[str], values: Mapping[str, str], gather_by: Sequence[str] = ()
+) -> DataFrame:
     """Rank several columns over all rows at once.
 
     Args:
         ids: Columns that identify a row.
         values: For each ``rank_sum`` column to add, the column to rank, which must not be null.
+        gather_by: Some of ``ids`` by which rows meet their several ranks, if the next step needs
+            that partitioning.
 
     Returns:
         ``rows`` with those columns and ``pool_size``, the number of rows.
@@ -62,8 +67,15 @@ def with_rank_sums(rows: DataFrame, ids: Sequence[str], values: Mapping[str, str
 
     ranked = with_pooled_rank_sum(_unpivot(rows, ids, values), ids, "_value", "_pool", len(values))
     by_row = {name: f"max(if(_pool = {pool}, rank_sum, NULL))" for pool, name in enumerate(values)}
-    return rows.join(
-        ranked.groupBy(*ids).agg(*measures(**by_row, pool_size="max(pool_size)")), list(ids)
+    rest = F.struct(*(rows[name] for name in rows.columns if name not in ids))
+    # A join would insist on partitions by all of the ids; an aggregation makes do with some.
+    return (
+        ranked.select(*ids, "_pool", "rank_sum", "pool_size")
+        .unionByName(rows.select(*ids, rest.alias("_rest")), allowMissingColumns=True)
+        .repartition(*(gather_by or ids))
+        .groupBy(*ids)
+        .agg(*measures(_rest="any_value(_rest, true)", **by_row, pool_size="max(pool_size)"))
+        .select(*ids, "_rest.*", *values, "pool_size")
     )
 
 

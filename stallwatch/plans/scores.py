@@ -118,7 +118,8 @@ def health_band(scorecard: Scorecard = SCORECARD) -> str:
 
 def _with_scores(rows: DataFrame, names: Sequence[str], scorecard: Scorecard) -> DataFrame:
     """Add the named composites' scores and the band, keeping each rank in ``_<name>``."""
-    ranked = with_rank_sums(rows, PANEL_KEY, {f"_{name}": f"{name}_z" for name in names})
+    values = {f"_{name}": f"{name}_z" for name in names}
+    ranked = with_rank_sums(rows, PANEL_KEY, values, gather_by=["seller_id"])
     scores = {f"{name}_score": percentile(f"_{name}", "pool_size") for name in names}
     return ranked.selectExpr("*", *fields(**scores, health_band=health_band(scorecard)))
 

@@ -6,12 +6,13 @@ from stallwatch.cluster import sizing, workspace
 from stallwatch.definitions import definition
 from stallwatch.jobs.panel_loads import StoredPanel
 from stallwatch.plans.panel import build_panel
+from stallwatch.plans.scores import score_panel
 from stallwatch.sources import files
 from stallwatch.sources.marketplace import Marketplace
 from tests import marketplaces
 from tests.comparison import assert_matches_sql
 from tests.stages import watch_stages
-from tests.test_scale import MINIATURE_CLUSTER, ROWS, skewed_market
+from tests.test_scale import MINIATURE_CLUSTER, ROWS, final_plan, skewed_market
 
 
 @pytest.fixture
@@ -72,3 +73,7 @@ def test_a_small_load_does_not_shuffle_every_account(spark, base, configure, tmp
     with watch_stages(spark) as stages:
         StoredPanel(spark, str(tmp_path)).apply(base.with_tables(buyer_accounts=accounts), 1)
     assert 0 < sum(stage.rows_shuffled for stage in stages) < ROWS / 20
+
+
+def test_rescoring_shuffles_once_to_rank_and_once_by_seller(base, capsys):
+    assert final_plan(score_panel(build_panel(base)), capsys).count("Exchange ") == 2
