@@ -85,13 +85,14 @@ def track_satisfaction(
         sales = build_sales(touched, buyers=False, reviews=False, categories=False)
         dated = materialize(sales.select(*SALE_KEY, "order_month"))
         verdicts.upsert(look_up(dated, with_review_flags(revised_orders), "order_id"), batch)
+        months = Touched(verdicts.written_in(batch), PANEL_KEY)
         metrics = (
-            verdicts.read(keep=Touched(dated, PANEL_KEY).keep)
+            verdicts.read(keep=months.narrow)
             .groupBy(*PANEL_KEY)
             .agg(*measures(**REVIEW_TOTALS))
             .selectExpr(*PANEL_KEY, *fields(reviewed_orders="_reviewed", **REVIEW_METRICS))
         )
-        table.upsert(metrics, batch)
+        table.upsert(months.confirm(metrics), batch)
 
     order_means = (
         reviews.where(f"order_id IS NOT NULL AND {RAW_REVIEW_SCORE} IS NOT NULL")

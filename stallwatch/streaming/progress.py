@@ -40,7 +40,8 @@ def track_order_progress(
         )
         sales = materialize(once_per_seller(orders, market))
         standings.upsert(sales, batch)
-        tallies.upsert(_tally(standings.read(keep=Touched(sales, _DUE_TOGETHER).keep)), batch)
+        touched = Touched(sales, _DUE_TOGETHER)
+        tallies.upsert(touched.confirm(_tally(standings.read(keep=touched.narrow))), batch)
 
     def read() -> DataFrame:
         [[now]] = clock.read(

@@ -20,6 +20,7 @@ class Stage:
     rows_written: int = 0
     rows_shuffled: int = 0
     most_rows_fetched: int = 0
+    result_bytes: int = 0
 
 
 def event_log_settings(folder: Path) -> dict[str, str]:
@@ -59,6 +60,7 @@ def watch_stages(spark: SparkSession) -> Iterator[list[Stage]]:
         stage.rows_read += metrics["Input Metrics"]["Records Read"]
         stage.rows_written += metrics["Output Metrics"]["Records Written"]
         stage.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        stage.result_bytes += metrics["Result Size"]
         fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
         stage.most_rows_fetched = max(stage.most_rows_fetched, fetched)
     found += stages.values()

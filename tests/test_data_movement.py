@@ -5,6 +5,7 @@ import pytest
 from stallwatch.cluster import sizing, workspace
 from stallwatch.definitions import definition
 from stallwatch.jobs.panel_loads import StoredPanel
+from stallwatch.operators import touched
 from stallwatch.plans.panel import build_panel
 from stallwatch.plans.scores import score_panel
 from stallwatch.sources import files
@@ -77,3 +78,14 @@ def test_a_small_load_does_not_shuffle_every_account(spark, base, configure, tmp
 
 def test_rescoring_shuffles_once_to_rank_and_once_by_seller(base, capsys):
     assert final_plan(score_panel(build_panel(base)), capsys).count("Exchange ") == 2
+
+
+def test_a_large_batch_picks_its_rows_without_broadcasting_its_keys(spark, configure):
+    batch, history = (workspace.materialize(random_ids(spark, n * ROWS)) for n in (2, 6))
+    configure(MINIATURE_CLUSTER | {"spark.sql.shuffle.partitions": "2"})
+    with watch_stages(spark) as stages:
+        keys = touched.Touched(batch, ["key"])
+        kept = workspace.materialize(keys.keep(history))
+    assert sum(stage.result_bytes for stage in stages) < 8 * batch.count()
+    assert kept.count() == kept.intersect(batch).count() == batch.count()
+    assert keys.narrow(history).count() < 1.15 * batch.count()
