@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stallwatch.cluster.workspace import materialize
+from stallwatch.cluster.workspace import DENSE_CODEC, materialize
 from stallwatch.functions import fields, measures
 from stallwatch.plans.orders import dated_orders, with_buyers
 from stallwatch.sources.marketplace import Marketplace
@@ -28,7 +28,7 @@ def track_repeat_orders(
         known = narrow_market(market, batch, "customer_id", "buyer_accounts")
         bought = with_buyers(dated_orders(batch), known.with_tables(market_orders=batch))
         return (
-            once_per_seller(materialize(bought.select(*_PURCHASE).dropna()), market)
+            once_per_seller(materialize(bought.select(*_PURCHASE).dropna(), DENSE_CODEC), market)
             .groupBy(*PAIR_KEY)
             .agg(
                 *measures(

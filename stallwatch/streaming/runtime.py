@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stallwatch.cluster import filesystem
-from stallwatch.cluster.workspace import materialize, scratch_path, scratch_scope
+from stallwatch.cluster.workspace import DENSE_CODEC, materialize, scratch_path, scratch_scope
 from stallwatch.functions import measures
 from stallwatch.operators.touched import Touched
 from stallwatch.sources.schemas import STREAMS, ddl
@@ -104,7 +104,7 @@ class Destination:
 
         def run(rows: DataFrame, batch: int) -> None:
             with scratch_scope(spark):
-                rows.write.parquet(path := scratch_path(spark, "batch"))
+                rows.write.parquet(path := scratch_path(spark, "batch"), compression=DENSE_CODEC)
                 handle(spark.read.schema(rows.schema).parquet(path), batch)
 
         return self.start(spark, changes.writeStream.outputMode(mode).foreachBatch(run))
@@ -131,10 +131,17 @@ class Destination:
                 return
             totals = contribute(rows)
             if stored:
-                fresh = materialize(totals)
+                fresh = materialize(totals, DENSE_CODEC)
                 merged = {name: f"{merge}({name})" for name, merge in merges.items()}
-                both = fresh.unionByName(table.read(keep=Touched(fresh, keys).keep))
-                totals = both.groupBy(*keys).agg(*measures(**merged)).to(fresh.schema)
+                earlier = table.read(keep=Touched(fresh, keys).narrow)
+                totals = (
+                    fresh.selectExpr("*", "true AS _is_fresh")
+                    .unionByName(earlier.selectExpr("*", "false AS _is_fresh"))
+                    .groupBy(*keys)
+                    .agg(*measures(**merged, _is_fresh="bool_or(_is_fresh)"))
+                    .where("_is_fresh")
+                    .to(fresh.schema)
+                )
             table.upsert(totals, batch)
 
         query = self.for_each_batch(changes, add)

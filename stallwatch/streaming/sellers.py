@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame
 from stallwatch.cluster.workspace import materialize
 from stallwatch.operators.joins import look_up
 from stallwatch.operators.touched import Touched
-from stallwatch.plans.facts import order_sellers
+from stallwatch.plans.facts import gather_orders, order_sellers
 from stallwatch.sources.marketplace import Marketplace
 
 
 def narrow_market(market: Marketplace, batch: DataFrame, key: str, *tables: str) -> Marketplace:
-    """``market`` with only those rows of ``tables`` whose ``key`` occurs in ``batch``."""
+    """``market`` with ``tables`` cut down for a join to ``batch`` on ``key``."""
     touched = Touched(batch, [key])
-    return market.with_tables(**{name: touched.keep(market.table(name)) for name in tables})
+    return market.with_tables(**{name: touched.narrow(market.table(name)) for name in tables})
 
 
 def once_per_seller(orders: DataFrame, market: Marketplace) -> DataFrame:
     """Repeat each order of a batch for each of its distinct sellers."""
     lines = narrow_market(market, orders, "order_id", "order_items").items
+    if market.item_keys.is_even("order_id"):
+        return order_sellers(gather_orders(lines, market)).join(orders, "order_id")
     return look_up(materialize(order_sellers(lines)), orders, "order_id")

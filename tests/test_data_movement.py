@@ -10,6 +10,8 @@ from stallwatch.plans.panel import build_panel
 from stallwatch.plans.scores import score_panel
 from stallwatch.sources import files
 from stallwatch.sources.marketplace import Marketplace
+from stallwatch.streaming.runtime import Destination
+from stallwatch.streaming.sellers import once_per_seller
 from tests import marketplaces
 from tests.comparison import assert_matches_sql
 from tests.stages import watch_stages
@@ -89,3 +91,27 @@ def test_a_large_batch_picks_its_rows_without_broadcasting_its_keys(spark, confi
     assert sum(stage.result_bytes for stage in stages) < 8 * batch.count()
     assert kept.count() == kept.intersect(batch).count() == batch.count()
     assert keys.narrow(history).count() < 1.15 * batch.count()
+
+
+def test_a_batch_meets_its_sellers_in_one_shuffle_of_the_lines(spark, base, configure):
+    market = skewed_market(spark, base, hot=None)
+    configure(MINIATURE_CLUSTER)
+    orders = workspace.materialize(market.orders.select("order_id").coalesce(1))
+    with watch_stages(spark) as stages:
+        assert once_per_seller(orders, market).count() == ROWS
+    assert sum(stage.rows_shuffled for stage in stages) < 2.5 * ROWS
+    assert sum(stage.rows_written for stage in stages) < ROWS / 4
+
+
+def test_only_totals_that_a_batch_adds_to_are_written_again(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(touched, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(touched, "_MAX_WORDS", 1)
+    inbox, destination = str(tmp_path / "inbox"), Destination(str(tmp_path / "stream"))
+    for count in (300, 100):
+        random_ids(spark, count).write.parquet(inbox, "append")
+        stream = spark.readStream.schema("key string").parquet(inbox)
+        totals = destination.accumulate(
+            stream, lambda rows: rows.groupBy("key").count(), ["key"], {"count": "sum"}, ["count"]
+        ).result()
+    assert sorted(count for _, count in totals.collect()) == [1] * 200 + [2] * 100
+    assert spark.read.parquet(f"{destination.path()}/*").count() == 400
