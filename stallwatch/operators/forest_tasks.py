@@ -22,12 +22,18 @@ Level = tuple[np.ndarray, np.ndarray]
 # So many rows, with what is derived from them, stay in the processor's cache.
 _CHUNK_ROWS = 2**15
 _DRAW_STEPS = 2**16
+# Bitmaps cost one bit per row and node. Further down it is cheaper to look up each row's own node.
+_BITMAP_LEVELS = 7
 
 
 def pack(
     batches: Iterator[pa.RecordBatch], edges: Sequence[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn one shard's rows of number, label and features into one row of labels and bins."""
+    """Turn one shard's rows of number, label and features into one row of labels and bins.
+
+    Rows that are in the same features' commonest bins are put together, so that many features are
+    constant within a chunk. ``places`` says where each row came from.
+    """
     number, labels, bins = None, [], []
     for batch in filter(len, batches):
         shard, label, *features = batch.columns
@@ -35,7 +41,15 @@ def pack(
         labels.append(label.to_numpy())
         bins.append(_to_bins(features, edges))
     if labels:
-        yield _row(shard=number, labels=np.hstack(labels).tobytes(), bins=np.hstack(bins).tobytes())
+        labels, bins = np.hstack(labels), np.hstack(bins)
+        is_common = [column == np.bincount(column).argmax() for column in bins]
+        places = np.lexsort(sorted(is_common, key=np.count_nonzero))
+        yield _row(
+            shard=number,
+            places=places.astype(np.int32).tobytes(),
+            labels=labels[places].tobytes(),
+            bins=_pick(bins, places).tobytes(),
+        )
 
 
 def tally(
@@ -52,23 +66,30 @@ def tally(
     """
     poisson = np.cumsum([1 / math.e / math.factorial(copies) for copies in range(12)])
     copies_of = np.searchsorted(poisson * _DRAW_STEPS, np.arange(_DRAW_STEPS) + 0.5).astype("u1")
+    least_draw = int(copies_of.searchsorted(1))
     for row in _rows(batches):
-        shard, labels = row["shard"].as_py(), np.frombuffer(row["labels"].as_buffer())
+        shard, trees = row["shard"].as_py(), row["trees"].as_py()
+        labels = np.frombuffer(row["labels"].as_buffer())
+        places = np.frombuffer(row["places"].as_buffer(), np.int32).astype(np.intp)
         bins = np.frombuffer(row["bins"].as_buffer(), np.uint8).reshape(-1, len(labels))
-        for tree in row["trees"].as_py():
+        splits, uses = _upper_splits(levels, trees, (len(bins), max_bins))
+        spans = (slice(start, start + _CHUNK_ROWS) for start in range(0, len(labels), _CHUNK_ROWS))
+        chunks = [_Chunk(places[span], labels[span], bins[:, span], splits) for span in spans]
+        for tree in trees:
             # Seeded alike at every level, so a tree keeps its bootstrap sample.
-            random = np.random.default_rng([seed, tree, shard])
-            copies = copies_of[random.integers(_DRAW_STEPS, size=len(labels), dtype=np.uint16)]
-            cells = np.zeros((len(bins), means.shape[1] * max_bins), complex)
-            for start in range(0, len(labels), _CHUNK_ROWS):
-                drawn = start + np.flatnonzero(copies[start : start + _CHUNK_ROWS] > 0)
-                chunk = bins.take(drawn, axis=1)
-                nodes = _route(chunk, levels, tree)
-                amounts = copies[drawn].astype(complex)
-                amounts.imag = amounts.real * (labels[drawn] - means[tree][nodes])
-                first_cells = nodes * max_bins
-                for feature, column in enumerate(chunk):
-                    np.add.at(cells[feature], first_cells + column, amounts)
+            random = np.random.PCG64([seed, tree, shard])
+            draws = random.random_raw(math.ceil(len(labels) / 4)).view(np.uint16)
+            upper, lower = [level[tree] for level in uses], levels[len(uses) :]
+            cells = np.zeros((len(bins), means.shape[1], max_bins), complex)
+            for chunk in chunks:
+                own_draws = _pick(draws, chunk.places)
+                drawn = np.flatnonzero(own_draws >= least_draw)
+                nodes = _pick(_route_bitmaps(chunk.bitmaps, upper), drawn).astype(np.intp)
+                _descend(nodes, chunk.bins, drawn, lower, tree)
+                copies = _pick(copies_of, _pick(own_draws, drawn)).astype(float)
+                amounts = copies.astype(complex)
+                amounts.imag = copies * (_pick(chunk.labels, drawn) - _pick(means[tree], nodes))
+                chunk.add_to(cells, drawn, nodes, amounts)
             filled = cells.real > 0
             yield _row(
                 tree=tree,
@@ -107,6 +128,37 @@ def predictor(
     return predict
 
 
+class _Chunk:
+    """Consecutive rows of a shard, with what all trees of a task need to know about them.
+
+    Attributes:
+        bitmaps: For each pair of feature and cut in ``splits``, the rows that go right.
+    """
+
+    def __init__(
+        self, places: np.ndarray, labels: np.ndarray, bins: np.ndarray, splits: np.ndarray
+    ) -> None:
+        self.places, self.labels, self.bins = places, labels, bins.copy()
+        self.bitmaps = np.empty((len(splits), math.ceil(len(labels) / 8)), np.uint8)
+        for number, (feature, cut) in enumerate(splits.tolist()):
+            self.bitmaps[number] = np.packbits(bins[feature] > cut)
+        varies = np.ptp(bins, axis=1) > 0
+        self._varying, self._constant = np.flatnonzero(varies).tolist(), np.flatnonzero(~varies)
+
+    def add_to(
+        self, cells: np.ndarray, rows: np.ndarray, nodes: np.ndarray, amounts: np.ndarray
+    ) -> None:
+        """Add the ``amounts`` of ``rows`` to ``cells``, which go by feature, node and bin."""
+        first_cells = nodes * cells.shape[2]
+        for feature in self._varying:
+            own_cells = first_cells + _pick(self.bins[feature], rows)
+            np.add.at(cells[feature].ravel(), own_cells, amounts)
+        if len(self._constant):
+            totals = np.zeros(cells.shape[1], complex)
+            np.add.at(totals, nodes, amounts)
+            cells[self._constant, :, self.bins[self._constant, 0]] += totals
+
+
 def _best_splits(cells: np.ndarray, min_leaf_rows: int) -> np.ndarray:
     """Per node: feature, cut, fall in squared error, and each child's mean less the node's."""
     left = cells.transpose(1, 0, 2).cumsum(axis=2)
@@ -125,16 +177,57 @@ def _best_splits(cells: np.ndarray, min_leaf_rows: int) -> np.ndarray:
     return np.stack([feature, cut, gain, left_mean[best], right_mean[best]])
 
 
+def _upper_splits(
+    levels: Sequence[Level], trees: Sequence[int], shape: tuple[int, int]
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct pairs of feature and cut in the upper levels of ``trees``, and where they apply.
+
+    The second result gives a pair's number by level, tree and node. ``shape`` is the number of
+    features and bins.
+    """
+    upper, is_used = levels[:_BITMAP_LEVELS], np.zeros(shape, bool)
+    for features, cuts in upper:
+        is_used[features[trees], cuts[trees]] = True
+    numbers = is_used.cumsum().reshape(shape) - 1
+    return np.argwhere(is_used), [numbers[features, cuts] for features, cuts in upper]
+
+
+def _route_bitmaps(bitmaps: np.ndarray, uses: Sequence[np.ndarray]) -> np.ndarray:
+    """The node that each bit's row reaches in a tree that ``uses`` bitmaps by level and node."""
+    width = bitmaps.shape[1]
+    members, nodes = np.full((1, width), 255, np.uint8), np.zeros(8 * width, np.uint8)
+    for depth, numbers in enumerate(uses, start=1):
+        right = bitmaps[numbers]
+        right &= members
+        nodes += nodes
+        nodes += np.unpackbits(np.bitwise_or.reduce(right))
+        if depth < len(uses):
+            members ^= right
+            members = np.concatenate([members, right], axis=1).reshape(-1, width)
+    return nodes
+
+
 def _route(bins: np.ndarray, levels: Sequence[Level], tree: int) -> np.ndarray:
     """The node below ``levels`` that each row reaches."""
-    size = bins.shape[1]
-    flat, places, nodes = bins.ravel(), np.arange(size), np.zeros(size, np.intp)
+    nodes = np.zeros(bins.shape[1], np.intp)
+    _descend(nodes, bins, np.arange(len(nodes)), levels, tree)
+    return nodes
+
+
+def _descend(
+    nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray, levels: Sequence[Level], tree: int
+) -> None:
+    """Move the ``nodes`` of ``rows`` down through ``levels``, in place."""
     for features, cuts in levels:
-        starts = features[tree].astype(np.intp) * size
-        goes_right = flat.take(starts.take(nodes) + places) > cuts[tree].take(nodes)
+        starts = features[tree].astype(np.intp) * bins.shape[1]
+        goes_right = _pick(bins.ravel(), _pick(starts, nodes) + rows) > _pick(cuts[tree], nodes)
         nodes += nodes
         nodes += goes_right
-    return nodes
+
+
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[..., places]`` for places known to be in range, which spares NumPy's slow check."""
+    return values.take(places, axis=-1, mode="wrap")
 
 
 def _to_bins(features: Sequence[pa.Array], edges: Sequence[np.ndarray]) -> np.ndarray:

@@ -34,6 +34,7 @@ _MIN_SHARDS = 2
 _TREES_PER_TASK = 13
 # As in MLlib, a draw of fixed size places the edges of the bins. The trees learn from all rows.
 _EDGE_DRAWS = 50_000
+_SHARD_SCHEMA = "shard bigint, places binary, labels binary, bins binary"
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ def fit_sharded_forest(
         rows.repartition(max(_MIN_SHARDS, math.ceil(count / _ROWS_PER_SHARD)), *ids)
         .sortWithinPartitions(*ids)
         .selectExpr("spark_partition_id() AS shard", *values)
-        .mapInArrow(partial(pack, edges=edges), "shard bigint, labels binary, bins binary")
+        .mapInArrow(partial(pack, edges=edges), _SHARD_SCHEMA)
     )
     trees = np.arange(settings.trees)
     work = union_all(
