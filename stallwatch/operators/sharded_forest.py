@@ -1,6 +1,6 @@
 """A regression forest for large tables, grown level by level from histograms of their shards.
 
-The rows are shuffled and binned once. For each level, a task tallies one shard for a few trees, the
+The rows are shuffled and binned once. For each level, a task tallies one shard for some trees, the
 tallies are shuffled by tree, and only the chosen splits are collected. Parallelism comes from
 shards times trees, so shards can be large and their histograms few.
 """
@@ -31,7 +31,8 @@ MAX_DEPTH = 12
 
 _ROWS_PER_SHARD = 1_000_000
 _MIN_SHARDS = 2
-_TREES_PER_TASK = 13
+_MAX_TREES_PER_TASK = 50
+_TASKS_PER_CORE = 2
 # As in MLlib, a draw of fixed size places the edges of the bins. The trees learn from all rows.
 _EDGE_DRAWS = 50_000
 _SHARD_SCHEMA = "shard bigint, places binary, labels binary, bins binary"
@@ -80,16 +81,17 @@ def fit_sharded_forest(
     edges = [_place_edges(column, settings.max_bins) for column in columns]
 
     # Bootstrap draws follow a row's place in its shard, which is the same on every cluster.
+    shard_count = max(_MIN_SHARDS, math.ceil(count / _ROWS_PER_SHARD))
     shards = materialize(
-        rows.repartition(max(_MIN_SHARDS, math.ceil(count / _ROWS_PER_SHARD)), *ids)
+        rows.repartition(shard_count, *ids)
         .sortWithinPartitions(*ids)
         .selectExpr("spark_partition_id() AS shard", *values)
         .mapInArrow(partial(pack, edges=edges), _SHARD_SCHEMA)
     )
-    trees = np.arange(settings.trees)
+    trees, cores = np.arange(settings.trees), rows.sparkSession.sparkContext.defaultParallelism
     work = union_all(
         shards.selectExpr("*", *fields(trees=number_array(some, "int")))
-        for some in np.array_split(trees, math.ceil(len(trees) / _TREES_PER_TASK))
+        for some in _group_trees(trees, shard_count, cores)
     )
 
     levels: list[Level] = []
@@ -105,6 +107,12 @@ def fit_sharded_forest(
     return ShardedForest(features, edges, levels, means, gains)
 
 
+def _group_trees(trees: np.ndarray, shards: int, cores: int) -> list[np.ndarray]:
+    """As few groups as keep the cores busy, since each reads and prepares every shard anew."""
+    groups = max(len(trees) / _MAX_TREES_PER_TASK, _TASKS_PER_CORE * cores / shards)
+    return np.array_split(trees, min(len(trees), math.ceil(groups)))
+
+
 def _split_level(
     work: DataFrame,
     levels: Sequence[Level],

@@ -4,7 +4,7 @@ import pytest
 
 from stallwatch.cluster.workspace import materialize
 from stallwatch.models.importance import HealthForest, strongest_drivers
-from stallwatch.operators import forest
+from stallwatch.operators import forest, sharded_forest
 from stallwatch.operators.forest import ForestSettings, fit_forest
 from tests.stages import watch_stages
 from tests.test_importance import FEW_TREES, planted
@@ -59,3 +59,22 @@ def test_importance_is_the_share_of_variance_however_the_rows_arrive(spark):
 def test_too_few_rows_for_two_leaves_are_not_split(spark):
     fitted = forest.fit_sharded_forest(steps(spark, 16), ["id"], FEATURES, "label", SETTINGS)
     assert not fitted.importances().any()
+
+
+def test_a_level_of_300_trees_reads_each_of_many_shards_only_six_times(spark, monkeypatch):
+    monkeypatch.setattr(sharded_forest, "_ROWS_PER_SHARD", 1000)
+    rows, stumps = steps(spark, 4000), ForestSettings(max_depth=1)
+    with watch_stages(spark) as stages:
+        forest.fit_sharded_forest(rows, ["id"], FEATURES, "label", stumps)
+    [tallying] = [stage for stage in stages if stage.rows_shuffled == 4 * stumps.trees]
+    assert tallying.rows_read == 4 * 6
+
+
+def test_trees_do_not_depend_on_which_of_them_share_a_task(spark, monkeypatch):
+    rows = steps(spark, 2000).selectExpr("*", "label + noise AS target")
+    settings = ForestSettings(trees=3, max_depth=3)
+    apart = forest.fit_sharded_forest(rows, ["id"], FEATURES, "target", settings)
+    monkeypatch.setattr(sharded_forest, "_TASKS_PER_CORE", 0)
+    together = forest.fit_sharded_forest(rows, ["id"], FEATURES, "target", settings)
+    assert (apart.means == together.means).all()
+    assert (apart.gains == together.gains).all()
